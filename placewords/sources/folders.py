@@ -1,0 +1,109 @@
+"""Folders on shared storage: scratch space, checkpoints and replaceable outputs."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or glob pattern names, in name order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob pattern names anything."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files in and below what a path or glob pattern names."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
+def version_of(spark: SparkSession, pattern: str) -> str:
+    """A name for the present state of some files. It changes when one comes, goes or is written."""
+    files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    state = "count(*) || '-' || hex(ifnull(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return f"{pattern}@{files.selectExpr(state).first()[0]}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
+
+    Only a session on a single machine falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="placewords-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder on shared storage that lasts as long as the application."""
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them on shared storage, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a folder to write to, whose content ends up at `path`.
+
+    An earlier output stays in place until the new one is complete. It is then renamed to
+    `<path>.replaced-<id>` and not deleted, so a mistyped path destroys nothing.
+    """
+    path = path.rstrip("/")
+    if not exists(spark, path):
+        yield path
+        return
+    token = uuid.uuid4().hex[:12]
+    yield f"{path}.staged-{token}"
+    move(spark, path, f"{path}.replaced-{token}")
+    move(spark, f"{path}.staged-{token}", path)
+
+
+def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write rows as Parquet in place of any earlier output, and return what was written."""
+    spark = rows.sparkSession
+    with replacing(spark, path) as folder:
+        rows.write.parquet(folder, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
