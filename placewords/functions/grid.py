@@ -55,8 +55,8 @@ def cell_of_point(
 def edge(origin: str, steps: str, side: str = "side") -> str:
     """The double nearest to `origin + steps * side`, so that neighbours share identical edges."""
     # A plain product would exceed 38 digits, and Spark would cut it to six decimal places.
-    whole = f"cast(({steps}) * ({side} div 1) AS {EXACT_TYPE})"
-    fraction = f"cast({steps} AS decimal(18, 0)) * cast({side} % 1 AS decimal(18, 18))"
+    whole = f"cast(({steps}) * bigint({side}) AS {EXACT_TYPE})"
+    fraction = f"cast({steps} AS decimal(18, 0)) * cast({side} - bigint({side}) AS decimal(18, 18))"
     return f"double({exact(origin)} + {whole} + {fraction})"
 
 
@@ -131,6 +131,11 @@ class Grid:
         side, used_step = f"{self.side:f}BD", double_literal(self.side)
         return cell_of_point(tlx, tly, side, used_step, f"{self.n_cols}L", f"{self.n_rows}L")
 
+    @property
+    def cell_or_null(self) -> str:
+        """Like `cell_of_point`, but for any point: null if no cell holds it."""
+        return f"if({self.covered.holds_point}, {self.cell_of_point}, NULL)"
+
     @property
     def cell_shape(self) -> list[str]:
         """The bounds and edge flags of the cell whose number is in the column `cell_id`."""

@@ -1,8 +1,4 @@
-"""Describing and labelling the topics of a model that is held in one row.
-
-A model row has `vocabulary array<string>` and `topics array<struct<topic_id, weights>>`, where
-`weights[i]` belongs to `vocabulary[i]`. Fitted and saved models have the same form.
-"""
+"""Describing and labelling the topics of a model that is held in one row."""
 
 TERMS_PER_TOPIC = 10
 LABEL_SEPARATOR = "; "
@@ -10,7 +6,10 @@ LABEL_SEPARATOR = "; "
 # The non-null labels of a cell's `topics array<struct<topic_id, label, ...>>`, by topic.
 CELL_LABELS = "coalesce(array_compact(sort_array(topics).label), array())"
 
-_LABELLED_TOPICS = (
+DESCRIBED_TOPICS_TYPE = (
+    "array<struct<topic_id: int, top: array<struct<term_id: int, term: string, weight: double>>>>"
+)
+LABELLED_TOPICS_TYPE = (
     "array<struct<topic_id: int, terms: array<string>, label: string, weight: double>>"
 )
 
@@ -21,11 +20,12 @@ def joined(labels: str) -> str:
 
 
 def described_topics(n_terms: int = TERMS_PER_TOPIC) -> str:
-    """`array<struct<topic_id, top array<struct<term_id, term, weight>>>>`, by topic id.
+    """Each topic's heaviest terms as `top`, ties by lowest term id, in order of topic id.
 
-    `top` holds a topic's heaviest terms, ties by lowest term id. Places without a term or a
-    usable weight are skipped. The bare weights are sorted first to find a cutoff, so that structs
-    are built for a handful of terms and not for the whole vocabulary.
+    The row has `vocabulary array<string>` and `topics array<struct<topic_id, weights>>`, where
+    `weights[i]` belongs to `vocabulary[i]`. Places without a term or a usable weight are skipped.
+    The bare weights are sorted first to find a cutoff, so that structs are built for a handful of
+    terms and not for the whole vocabulary.
     """
     usable = """transform(topics, t -> struct(
         t.topic_id AS topic_id,
@@ -47,16 +47,16 @@ def described_topics(n_terms: int = TERMS_PER_TOPIC) -> str:
         )) AS top)))"""
 
 
-def labelled_topics(n_terms: int = TERMS_PER_TOPIC) -> str:
-    """`array<struct<topic_id, terms, label, weight>>`, by topic id.
+def labelled_topics(described: str) -> str:
+    """Give each of the described topics its `terms`, a `label` and the label's `weight`.
 
     Each topic takes its heaviest term that no earlier topic took, so this is a fold. Label and
     weight are null for a topic whose terms are all taken.
     """
     free = "filter(topic.top, c -> NOT exists(done, earlier -> earlier.label <=> c.term))"
     return f"""aggregate(
-        {described_topics(n_terms)},
-        cast(array() AS {_LABELLED_TOPICS}),
+        {described},
+        cast(array() AS {LABELLED_TOPICS_TYPE}),
         (done, topic) -> concat(done, transform(array(get({free}, 0)), choice -> struct(
             topic.topic_id AS topic_id,
             topic.top.term AS terms,

@@ -10,37 +10,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewords.functions.grid import Grid, edge
+from placewords.functions.grid import Grid
 from placewords.functions.numbers import EXACT_RESOLUTION, EXACT_TYPE, exact_distance
 from placewords.functions.rectangles import (
     BOUNDS,
     BOUNDS_AS_OLD,
+    COMMON_BOUNDS,
     OLD_BOUNDS,
     OVERLAP,
     common_share,
     holds_point,
 )
 from placewords.functions.text import Tokenizer
-from placewords.operators.cells import assign_cells
 from placewords.operators.ranking import largest_k, latest, top_k_by_score
 from placewords.operators.regions import SAME_AREA, distinct_areas
 from placewords.operators.requests import SAME_ANALYSIS, Questions, with_grid
 from placewords.operators.spatial_joins import overlapping_rectangles, points_in_rectangles
 from placewords.operators.stored_cells import latest_entries
-from placewords.operators.terms import as_topics, term_counts, weighted_top_terms, with_terms
+from placewords.operators.terms import (
+    as_topics,
+    count_terms,
+    term_counts,
+    terms_in_rectangles,
+    weighted_top_terms,
+)
 from placewords.sources.folders import materialize
 
 WEIGHT_TOLERANCE = 1e-12
 
 
 def scaled_topics(overlaps: DataFrame, *keep: str) -> DataFrame:
-    """`label, weight` for the `topics` of each old rectangle, scaled by its overlap with the new."""
+    """A row with `label` and `weight` for each of the `topics`, its weight multiplied by `f`."""
     scaled = "transform(topics, t -> struct(t.label AS label, t.weight * f AS weight))"
-    return (
-        overlaps.withColumn("f", F.expr(common_share(OLD_BOUNDS)))
-        .selectExpr(*keep, f"inline({scaled})")
-        .where("label IS NOT NULL AND weight IS NOT NULL")
-    )
+    topics = overlaps.selectExpr(*keep, f"inline({scaled})")
+    return topics.where("label IS NOT NULL AND weight IS NOT NULL")
 
 
 def heaviest_labels(candidates: DataFrame, group: Sequence[str], max_k: int) -> DataFrame:
@@ -50,40 +53,59 @@ def heaviest_labels(candidates: DataFrame, group: Sequence[str], max_k: int) ->
     return top.where("topic_rank <= k").drop("k")
 
 
+def _onto_lanes(rows: DataFrame, axis: str, near: str, far: str, length: str) -> DataFrame:
+    """Copy each row to the columns or rows of a grid that a stretch of the given length overlaps.
+
+    `near` and `far` are the distances of the overlap's ends from the grid's origin. Adds the lane
+    as `cell_<axis>`, and the part of the stretch that falls in it as `<axis>_share`.
+    """
+    overlap = """CASE
+        WHEN first = last THEN far - near
+        WHEN lane = first THEN side - near % side
+        WHEN lane = last THEN ifnull(nullif(far % side, 0), side)
+        ELSE side
+    END"""
+    lanes = f"sequence(first, least(last, n_{axis}s - 1))"
+    shares = f"transform({lanes}, lane -> struct(lane, double({overlap}) / length))"
+    return (
+        rows.selectExpr(
+            "*",
+            f"cast({near} AS {EXACT_TYPE}) AS near",
+            f"cast({far} AS {EXACT_TYPE}) AS far",
+            f"double({length}) AS length",
+        )
+        .selectExpr("*", "near div side AS first", f"(far - {EXACT_RESOLUTION}) div side AS last")
+        .selectExpr(
+            *rows.columns,
+            f"inline(if(first < n_{axis}s, {shares}, NULL)) AS (cell_{axis}, {axis}_share)",
+        )
+    )
+
+
 def onto_new_cells(old_cells: DataFrame) -> DataFrame:
     """Copy each old cell to the cells of a new grid that it overlaps, by arithmetic alone.
 
     A row holds the old cell in `old_tlx` and so on, and the new grid as its area's bounds, `side`,
-    `n_cols` and `n_rows`. It comes back with the new `cell_id` and that cell's bounds.
+    `n_cols` and `n_rows`. It comes back with the new `cell_id` and with `f`.
     """
-
-    def lanes(near: str, far: str, n_lanes: str) -> str:
-        first = f"{near} div side"
-        last = f"least(({far} - {EXACT_RESOLUTION}) div side, {n_lanes} - 1)"
-        return f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))"
-
-    columns = lanes(
-        exact_distance("tlx", "greatest(tlx, old_tlx)"),
-        exact_distance("tlx", "least(brx, old_brx)"),
-        "n_cols",
+    left, top, right, bottom = COMMON_BOUNDS
+    touching = old_cells.where(f"old_tlx < old_brx AND old_bry < old_tly AND {OVERLAP}")
+    in_columns = _onto_lanes(
+        touching,
+        "col",
+        near=exact_distance("tlx", left),
+        far=exact_distance("tlx", right),
+        length=exact_distance("old_tlx", "old_brx"),
     )
-    rows = lanes(
-        exact_distance("least(tly, old_tly)", "tly"),
-        exact_distance("greatest(bry, old_bry)", "tly"),
-        "n_rows",
+    in_cells = _onto_lanes(
+        in_columns,
+        "row",
+        near=exact_distance(top, "tly"),
+        far=exact_distance(bottom, "tly"),
+        length=exact_distance("old_bry", "old_tly"),
     )
-    return (
-        old_cells.where(f"old_tlx < old_brx AND old_bry < old_tly AND {OVERLAP}")
-        .selectExpr("*", f"{columns} AS cell_col")
-        .selectExpr("*", f"{rows} AS cell_row")
-        .selectExpr(
-            *(name for name in old_cells.columns if name not in BOUNDS),
-            "cell_row * n_cols + cell_col AS cell_id",
-            f"{edge('tlx', 'cell_col')} AS tlx",
-            f"{edge('tly', '-cell_row')} AS tly",
-            f"{edge('tlx', 'cell_col + 1')} AS brx",
-            f"{edge('tly', '-cell_row - 1')} AS bry",
-        )
+    return in_cells.selectExpr(
+        *old_cells.columns, "cell_row * n_cols + cell_col AS cell_id", "col_share * row_share AS f"
     )
 
 
@@ -98,7 +120,7 @@ def onto_grid(cells: DataFrame, grid: Grid, *keep: str) -> DataFrame:
             f"{grid.n_cols}L AS n_cols",
             f"{grid.n_rows}L AS n_rows",
         )
-    ).selectExpr(*keep, *OLD_BOUNDS, "cell_id", *grid.cell_shape)
+    ).select(*keep, "cell_id", "f")
 
 
 def regrid_topics(runs: DataFrame, entries: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -134,16 +156,13 @@ def merge_topics(
 
     stored = materialize(latest_entries(entries).select("run_id", *BOUNDS, "topics"))
     areas = chosen.select("question_id", "run_id", "k", *BOUNDS)
-    old = scaled_topics(overlapping_rectangles(areas, stored, ["run_id"]), "question_id", "k")
-
-    tokenized = with_terms(documents, tokenizer).select("doc_id", "dataset_id", "x", "y", "terms")
-    counts = (
-        points_in_rectangles(tokenized, chosen, ["dataset_id"], "doc_id")
-        .where(f"NOT {holds_point(*OLD_BOUNDS)}")
-        .select("question_id", "k", F.explode("terms").alias("term"))
-        .groupBy("question_id", "k", "term")
-        .agg(F.count("*").alias("term_count"))
+    reached = overlapping_rectangles(areas, stored, ["run_id"])
+    old = scaled_topics(reached.withColumn("f", F.expr(common_share(OLD_BOUNDS))), "question_id", "k")
+
+    outside = terms_in_rectangles(documents, chosen, tokenizer).where(
+        f"NOT {holds_point(*OLD_BOUNDS)}"
     )
+    counts = count_terms(outside, ["question_id", "k"])
     # A term outside the new part's own top k is beaten by k labels, whatever the old topics are.
     new = weighted_top_terms(counts, max_k, ["question_id", "k"]).selectExpr(
         "question_id", "k", "term AS label", "weight"
@@ -156,12 +175,20 @@ def regrid_accuracy(
     documents: DataFrame, old_grid: Grid, new_grid: Grid, tokenizer: Tokenizer, k: int
 ) -> DataFrame:
     """Per new cell: its `fresh` top terms, those `merged` from the old grid, and `n_shared`."""
+    placed = documents.selectExpr(
+        "text", f"{old_grid.cell_or_null} AS old_cell_id", f"{new_grid.cell_or_null} AS new_cell_id"
+    )
+    pieces = materialize(term_counts(placed, tokenizer, ["old_cell_id", "new_cell_id"]))
 
-    def counted(grid: Grid) -> DataFrame:
-        counts = term_counts(assign_cells(documents, grid), tokenizer)
+    def counted(cell_id: str) -> DataFrame:
+        counts = (
+            pieces.where(f"{cell_id} IS NOT NULL")
+            .groupBy(F.col(cell_id).alias("cell_id"), "term")
+            .agg(F.sum("term_count").alias("term_count"))
+        )
         return as_topics(weighted_top_terms(counts, k))
 
-    old_cells = counted(old_grid).selectExpr("topics", *old_grid.cell_shape)
+    old_cells = counted("old_cell_id").selectExpr("topics", *old_grid.cell_shape)
     candidates = scaled_topics(onto_grid(old_cells, new_grid, "topics"), "cell_id", f"{k} AS k")
     merged = (
         heaviest_labels(candidates, ["cell_id"], k)
@@ -169,7 +196,7 @@ def regrid_accuracy(
         .agg(F.expr("sort_array(collect_list(struct(topic_rank, label))).label AS merged"))
     )
     return (
-        counted(new_grid)
+        counted("new_cell_id")
         .join(merged, "cell_id", "left")
         .selectExpr("cell_id", "topics.label AS fresh", "ifnull(merged, array()) AS merged")
         .selectExpr("*", "size(array_intersect(fresh, merged)) AS n_shared")

@@ -42,8 +42,7 @@ def step_loads(points: DataFrame, area: Area, steps: Sequence[float]) -> DataFra
     """For each candidate step: its cells, the points it keeps and drops, and its fullest cell."""
     grids = {double_literal(step): Grid(area, step) for step in steps}
     placements = ", ".join(
-        f"({step} AS step, if({grid.covered.holds_point}, {grid.cell_of_point}, NULL) AS cell_id)"
-        for step, grid in grids.items()
+        f"({step} AS step, {grid.cell_or_null} AS cell_id)" for step, grid in grids.items()
     )
     sizes = ", ".join(f"({step}, {grid.n_cells}L)" for step, grid in grids.items())
     positions = filter_area(points, area).groupBy("x", "y").count()

@@ -4,17 +4,19 @@ MLlib fits one model per call and runs a job per iteration, which rules it out f
 cells. Here all models are fitted by the same few stages:
 
 * A group that fits in one shard is fitted from start to end by one task.
-* A crowded group has its vocabulary counted by Spark. Its first shard runs the opening iterations,
-  so that a topic id means the same everywhere. Then all its shards carry on from that model, each
-  on its own documents, and their models are averaged at intervals.
+* In a crowded group, the first shard runs the opening iterations, which settle what each topic id
+  means, while Spark counts the group's vocabulary. Then every shard carries on from that model on
+  its own documents, and the evidence that they gather is added up.
 
-A model is one row: the key, `n_docs`, `vocabulary`, `topics` (term probabilities, as in
-`functions.topics`) and `topic_mass`, which turns those back into pseudo-counts. Its size is bounded
-by the vocabulary size times `k`, however many documents it has seen.
+A model is one row, whose size depends on the vocabulary and `k` but not on the documents:
+
+* `n_docs`, and the `vocabulary` with its `term_counts`, most frequent first;
+* `evidence`: the occurrences credited to each term and topic, as a packed float32 matrix;
+* `described`: each topic's heaviest terms, in the form of `functions.topics.described_topics`.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,31 +25,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewords.functions.topics import DESCRIBED_TOPICS_TYPE, TERMS_PER_TOPIC
 from placewords.operators import variational
-from placewords.operators.shards import FAN, SHARD_TERMS, ShardedCorpus
+from placewords.operators.shards import SHARD_TERMS, ShardedCorpus
 from placewords.operators.terms import VOCABULARY_SIZE, vocabulary
 from placewords.operators.variational import Bags
 from placewords.sources.commits import no_rows
-from placewords.sources.folders import materialize
 
 MODEL_SCHEMA = (
-    "n_docs bigint, vocabulary array<string>, "
-    "topics array<struct<topic_id: int, weights: array<double>>>, topic_mass array<double>"
+    "n_docs bigint, vocabulary array<string>, term_counts array<bigint>, evidence binary, "
+    f"described {DESCRIBED_TOPICS_TYPE}"
 )
-# A shard's model also says how many documents it speaks for when models are averaged.
-_SHARD_MODEL_SCHEMA = f"{MODEL_SCHEMA}, shard_docs bigint"
 
-# Topics start as draws from Gamma(shape, 1 / shape): close to 1, and just unequal enough.
+# Evidence starts as draws from Gamma(shape, 1 / shape): close to 1, and just unequal enough.
 _INITIAL_SHAPE = 100.0
+# The part of the iterations that the first shard of a crowded group runs alone.
+_OPENING_SHARE = 0.3
+_EVIDENCE_UNIT = 2.0**-16
 
 
 @dataclass(frozen=True)
 class LdaSettings:
-    """What shapes a model. The learning schedule and the priors (1 / k) are MLlib's defaults.
+    """What shapes a model. Both Dirichlet priors are `1 / k`.
 
-    A mini-batch is `batch_fraction` of a shard, but `min_batch_docs` if it has that many. The
-    shards of a crowded group join in after `opening_iterations` and are averaged after every
-    `iterations_per_average`.
+    A mini-batch is `batch_fraction` of a shard, but `min_batch_docs` if the shard has that many.
     """
 
     k: int
@@ -56,20 +57,14 @@ class LdaSettings:
     vocabulary_size: int = VOCABULARY_SIZE
     batch_fraction: float = 0.05
     min_batch_docs: int = 32
-    learning_offset: float = 1024.0
+    learning_offset: float = 16.0
     learning_decay: float = 0.51
     shard_terms: int = SHARD_TERMS
-    opening_iterations: int = 20
-    iterations_per_average: int = 40
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
-            if name != "seed" and not value > 0:
-                raise ValueError(f"{name} must be above zero, not {value}")
-
-    @property
-    def prior(self) -> float:
-        return 1 / self.k
+            if not (value >= 0 if name == "seed" else value > 0):
+                raise ValueError(f"{name} is too small: {value}")
 
     def learning_rate(self, iteration: int, new_share: float) -> float:
         """How far an iteration moves the topics when `new_share` of the documents are new.
@@ -80,115 +75,140 @@ class LdaSettings:
         return min(scheduled, 1 - (1 - new_share) ** (1 / self.iterations))
 
 
-def read_model(rows: pa.Table | pa.RecordBatch, row: int = 0) -> tuple[pa.Array, np.ndarray]:
-    """A model row's vocabulary and its pseudo-counts by topic and term."""
-    mass = rows["topic_mass"][row].values.to_numpy()
-    weights = rows["topics"][row].values.field("weights").flatten().to_numpy()
-    return rows["vocabulary"][row].values, weights.reshape(len(mass), -1) * mass[:, None]
-
-
-def _model_row(terms: pa.Array, pseudo_counts: np.ndarray, n_docs: int, shard_docs: int) -> dict:
-    def one_list(values) -> pa.ListArray:
-        return pa.ListArray.from_arrays([0, len(values)], values)
-
-    k, n_terms = pseudo_counts.shape
-    mass = pseudo_counts.sum(axis=1)
-    weights = pa.ListArray.from_arrays(
-        np.arange(k + 1, dtype=np.int32) * n_terms, (pseudo_counts / mass[:, None]).ravel()
-    )
-    topics = pa.StructArray.from_arrays(
-        [np.arange(k, dtype=np.int32), weights], ["topic_id", "weights"]
-    )
-    return {
-        "n_docs": [n_docs],
-        "vocabulary": one_list(terms),
-        "topics": one_list(topics),
-        "topic_mass": one_list(mass),
-        "shard_docs": [shard_docs],
-    }
-
-
-def _most_frequent_terms(documents: pa.Table, size: int) -> pa.Array:
-    counts = pa.Table.from_struct_array(pc.value_counts(pc.list_flatten(documents["terms"])))
-    ranked = counts.sort_by([("counts", "descending"), ("values", "ascending")])
-    return ranked["values"].slice(0, size).combine_chunks()
-
+@dataclass
+class Model:
+    """A model row as a task holds it."""
 
-def _starting_model(
-    documents: pa.Table, start: pa.Table, settings: LdaSettings
-) -> tuple[pa.Array, np.ndarray]:
-    """The given model widened by the `admitted` terms, or a random one over them.
+    n_docs: int
+    vocabulary: pa.Array
+    term_counts: pa.Array
+    evidence: np.ndarray
 
-    Where Spark has not chosen the terms, the shard is its whole group and chooses them itself.
-    """
-    admitted = start["admitted"][0].values
-    if admitted is None:
-        admitted = _most_frequent_terms(documents, settings.vocabulary_size)
-    if not start["topics"][0].is_valid:
-        shape = (settings.k, len(admitted))
-        random = np.random.default_rng(settings.seed)
-        return admitted, random.gamma(_INITIAL_SHAPE, 1 / _INITIAL_SHAPE, shape)
-    terms, pseudo_counts = read_model(start)
-    added = admitted.filter(pc.invert(pc.is_in(admitted, terms)))
-    widened = np.pad(pseudo_counts, ((0, 0), (0, len(added))), constant_values=settings.prior)
-    return pa.concat_arrays([terms, added]), widened
+    @classmethod
+    def from_row(cls, rows: pa.Table | pa.RecordBatch, row: int = 0) -> "Model":
+        terms = rows["vocabulary"][row].values
+        evidence = np.frombuffer(rows["evidence"][row].as_buffer(), np.float32)
+        counts = rows["term_counts"][row].values
+        return cls(rows["n_docs"][row].as_py(), terms, counts, evidence.reshape(len(terms), -1))
 
-
-def _train_shard(
-    settings: LdaSettings, iterations: range, documents: pa.Table, start: pa.Table
+    @property
+    def k(self) -> int:
+        return self.evidence.shape[1]
+
+    def probabilities(self, topic: int) -> np.ndarray:
+        """The probability of each term in a topic."""
+        pseudo_counts = self.evidence[:, topic].astype(np.float64) + 1 / self.k
+        return pseudo_counts / pseudo_counts.sum()
+
+    def _heaviest_terms(self, topic: int) -> list[dict]:
+        weights = self.probabilities(topic)
+        n_terms = min(TERMS_PER_TOPIC, len(weights))
+        contenders = np.flatnonzero(weights >= np.partition(weights, -n_terms)[-n_terms])
+        return [
+            {"term_id": term_id, "term": self.vocabulary[term_id], "weight": weights[term_id]}
+            for term_id in contenders[np.argsort(-weights[contenders], stable=True)[:n_terms]]
+        ]
+
+    def to_row(self) -> dict:
+        def one_list(values: pa.Array) -> pa.ListArray:
+            return pa.ListArray.from_arrays([0, len(values)], values)
+
+        topics = [{"topic_id": topic, "top": self._heaviest_terms(topic)} for topic in range(self.k)]
+        return {
+            "n_docs": [self.n_docs],
+            "vocabulary": one_list(self.vocabulary),
+            "term_counts": one_list(self.term_counts),
+            "evidence": [self.evidence.tobytes()],
+            "described": [topics],
+        }
+
+
+def _evidence_for(terms: pa.Array, model: Model) -> np.ndarray:
+    """A model's evidence in the order of another vocabulary, with none for the terms it lacks."""
+    places = pc.index_in(terms, model.vocabulary).fill_null(-1).to_numpy()
+    return model.evidence[places] * (places >= 0)[:, None]
+
+
+def _learn(
+    model: Model, documents: pa.Table, group: pa.Table, settings: LdaSettings, iterations: range
 ) -> dict:
-    terms, pseudo_counts = _starting_model(documents, start, settings)
-    n_docs, shard_docs = start["n_docs"][0].as_py(), documents.num_rows
-    if shard_docs:
-        order = np.random.default_rng(settings.seed).permutation(shard_docs)
-        n_batches = min(int(1 / settings.batch_fraction), shard_docs // settings.min_batch_docs)
-        batches = Bags.of(documents["terms"].take(order), terms).split(max(n_batches, 1))
-        new_share = start["group_docs"][0].as_py() / n_docs
-        rates = {number: settings.learning_rate(number, new_share) for number in iterations}
-        variational.learn(pseudo_counts, batches, rates, n_docs, settings.prior)
-    if len(terms) > settings.vocabulary_size:
-        kept = np.argsort(-pseudo_counts.sum(axis=0), stable=True)[: settings.vocabulary_size]
-        terms, pseudo_counts = terms.take(kept), pseudo_counts[:, kept]
-    return _model_row(terms, pseudo_counts, n_docs, shard_docs)
-
-
-def _average_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge models over the same vocabulary, weighted by their documents."""
-    total, shard_docs = 0.0, 0
-    for models in batches:
-        for row, weight in enumerate(models["shard_docs"].to_pylist()):
-            terms, pseudo_counts = read_model(models, row)
-            total += pseudo_counts * weight
-            shard_docs += weight
-    if shard_docs:
-        merged = _model_row(terms, total / shard_docs, models["n_docs"][0].as_py(), shard_docs)
-        address = {name: models[name][:1] for name in models.column_names if name not in merged}
-        yield pa.record_batch(address | merged, schema=models.schema)
-
-
-def _train(
-    corpus: ShardedCorpus, start: DataFrame, settings: LdaSettings, iterations: range
-) -> DataFrame:
-    """Run the iterations on every shard, then average each group's models up a tree."""
-    models = corpus.apply(start, partial(_train_shard, settings, iterations), _SHARD_MODEL_SCHEMA)
-    for _ in corpus.tree_strides():
-        parents = models.withColumn("shard", F.expr(f"int(shard div {FAN})"))
-        models = parents.groupBy(corpus.key, "shard").applyInArrow(_average_shards, models.schema)
-    return models.drop("shard", "shard_docs")
-
-
-def _vocabularies(corpus: ShardedCorpus, size: int) -> DataFrame:
-    """Each group's `size` most frequent terms as the list `admitted`."""
+    """Run iterations on one shard. Its evidence is that of its own part of the group."""
+    n_here = documents.num_rows
+    order = np.random.default_rng(settings.seed).permutation(n_here)
+    n_batches = min(int(1 / settings.batch_fraction), n_here // settings.min_batch_docs)
+    batches = Bags.of(documents["terms"].take(order), model.vocabulary).split(max(n_batches, 1))
+    new_share = group["group_docs"][0].as_py() / model.n_docs
+    rates = {number: settings.learning_rate(number, new_share) for number in iterations}
+    evidence = variational.learn(model.evidence, batches, rates, n_here / new_share, 1 / model.k)
+    return replace(model, evidence=evidence).to_row()
+
+
+def _own_vocabulary(documents: pa.Table, earlier: Model | None, size: int) -> list[pa.Array]:
+    """The most frequent terms of a shard and of the model before it, and their counts."""
+    found = pc.value_counts(pc.list_flatten(documents["terms"]))
+    counts = pa.table(found.flatten(), ["term", "n"])
+    if earlier:
+        known = pa.table([earlier.vocabulary, earlier.term_counts], schema=counts.schema)
+        by_term = pa.concat_tables([counts, known]).group_by("term", use_threads=False)
+        counts = by_term.aggregate([("n", "sum")]).rename_columns(["term", "n"])
+    ranked = counts.sort_by([("n", "descending"), ("term", "ascending")]).slice(0, size)
+    return [column.combine_chunks() for column in ranked.columns]
+
+
+def _opening_iterations(settings: LdaSettings) -> int:
+    return int(settings.iterations * _OPENING_SHARE)
+
+
+def _fit_first_shard(settings: LdaSettings, documents: pa.Table, group: pa.Table) -> dict:
+    """Fit a whole small group, or open the fit of a crowded one."""
+    n_shards = group["n_shards"][0].as_py()
+    earlier = Model.from_row(group) if group["evidence"][0].is_valid else None
+    terms, counts = _own_vocabulary(documents, earlier, settings.vocabulary_size)
+    if earlier:
+        evidence = _evidence_for(terms, earlier) / n_shards
+    else:
+        random = np.random.default_rng(settings.seed)
+        draws = random.standard_gamma(_INITIAL_SHAPE, (len(terms), settings.k), np.float32)
+        evidence = draws / _INITIAL_SHAPE
+    n_docs = group["group_docs"][0].as_py() + (earlier.n_docs if earlier else 0)
+    stop = settings.iterations if n_shards == 1 else _opening_iterations(settings)
+    return _learn(Model(n_docs, terms, counts, evidence), documents, group, settings, range(stop))
+
+
+def _fit_any_shard(settings: LdaSettings, documents: pa.Table, group: pa.Table) -> dict:
+    """Carry on from a crowded group's opening model, over the whole group's vocabulary."""
+    opening = Model.from_row(group)
+    terms, counts = group["group_terms"][0].values.flatten()
+    model = Model(opening.n_docs, terms, counts, _evidence_for(terms, opening))
+    remaining = range(_opening_iterations(settings), settings.iterations)
+    return _learn(model, documents, group, settings, remaining)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge models over the same vocabulary, holding only a few of them at a time."""
+    # Whole multiples of a small unit add up to the same sum in whatever order the shards arrive.
+    units = 0
+    for rows in batches:
+        for row in range(rows.num_rows):
+            units += np.rint(Model.from_row(rows, row).evidence / _EVIDENCE_UNIT).astype(np.int64)
+    evidence = units.astype(np.float32) * _EVIDENCE_UNIT
+    merged = replace(Model.from_row(rows), evidence=evidence).to_row()
+    address = {name: rows[name][:1] for name in rows.column_names if name not in merged}
+    yield pa.record_batch(address | merged, schema=rows.schema)
+
+
+def _group_terms(corpus: ShardedCorpus, earlier: DataFrame, size: int) -> DataFrame:
+    """Per group, `group_terms`: its most frequent terms so far, with their counts."""
+    key = corpus.key
+    known = earlier.join(corpus.groups, key, "left_semi")
     counts = (
-        corpus.documents.select(corpus.key, F.explode("terms").alias("term"))
-        .groupBy(corpus.key, "term")
-        .agg(F.count("*").alias("term_count"))
-    )
-    return (
-        vocabulary(materialize(counts), size, [corpus.key])
-        .groupBy(corpus.key)
-        .agg(F.expr("sort_array(collect_list(struct(term_id, term))).term AS admitted"))
+        corpus.documents.selectExpr(key, "explode(terms) AS term", "1L AS n")
+        .union(known.selectExpr(key, "inline(arrays_zip(vocabulary, term_counts))"))
+        .groupBy(key, "term")
+        .agg(F.sum("n").alias("term_count"))
     )
+    ranked = "sort_array(collect_list(struct(term_id, struct(term, term_count) AS entry))).entry"
+    return vocabulary(counts, size, [key]).groupBy(key).agg(F.expr(f"{ranked} AS group_terms"))
 
 
 def fit(corpus: ShardedCorpus, settings: LdaSettings, earlier: DataFrame | None = None) -> DataFrame:
@@ -200,33 +220,29 @@ def fit(corpus: ShardedCorpus, settings: LdaSettings, earlier: DataFrame | None
     key = corpus.key
     if earlier is None:
         earlier = no_rows(corpus.groups.sparkSession, f"{key} bigint, {MODEL_SCHEMA}")
-    start = corpus.groups.join(earlier, key, "left").selectExpr(
-        key, "group_docs + ifnull(n_docs, 0) AS n_docs", "vocabulary", "topics", "topic_mass"
-    )
-    iterations = range(settings.iterations)
-    own_terms = start.selectExpr("*", "cast(NULL AS array<string>) AS admitted")
-    small_models = _train(corpus.small_groups(), own_terms, settings, iterations)
+
+    def fit_first_shards(part: ShardedCorpus) -> DataFrame:
+        groups = part.groups.join(earlier, key, "left")
+        task = partial(_fit_first_shard, settings)
+        return part.first_shards().apply(groups, task, MODEL_SCHEMA).drop("shard")
+
+    small_models = fit_first_shards(corpus.small_groups())
     if corpus.most_shards == 1:
         return small_models
 
     crowded = corpus.crowded_groups()
-    opening = min(settings.opening_iterations, settings.iterations // 2)
-    counted_terms = start.join(_vocabularies(crowded, settings.vocabulary_size), key)
-    models = _train(crowded.first_shards(), counted_terms, settings, iterations[:opening])
-    for first in iterations[opening :: settings.iterations_per_average]:
-        stretch = iterations[first : first + settings.iterations_per_average]
-        same_terms = models.selectExpr("*", "cast(array() AS array<string>) AS admitted")
-        models = _train(crowded, same_terms, settings, stretch)
-    return small_models.unionByName(models)
-
-
-def _infer_shard(documents: pa.Table, model: pa.Table) -> dict | None:
-    if not documents.num_rows:
-        return None
-    terms, pseudo_counts = read_model(model)
-    k = len(pseudo_counts)
-    shares = variational.topic_shares(pseudo_counts, Bags.of(documents["terms"], terms), 1 / k)
-    offsets = np.arange(documents.num_rows + 1, dtype=np.int32) * k
+    openings = fit_first_shards(crowded).join(
+        _group_terms(crowded, earlier, settings.vocabulary_size), key
+    )
+    models = crowded.apply(openings, partial(_fit_any_shard, settings), MODEL_SCHEMA)
+    return crowded.combine(models, _add_up).unionByName(small_models)
+
+
+def _infer_shard(documents: pa.Table, group: pa.Table) -> dict:
+    model = Model.from_row(group)
+    bags = Bags.of(documents["terms"], model.vocabulary)
+    shares = variational.topic_shares(model.evidence, bags, 1 / model.k)
+    offsets = np.arange(documents.num_rows + 1, dtype=np.int32) * model.k
     return {
         "doc_id": documents["doc_id"],
         "shares": pa.ListArray.from_arrays(offsets, shares.ravel()),

@@ -14,8 +14,7 @@ from placewords.functions.numbers import exact, exact_distance, finite
 from placewords.functions.rectangles import BOUNDS
 from placewords.functions.text import Tokenizer
 from placewords.operators.ranking import largest_k
-from placewords.operators.spatial_joins import points_in_rectangles
-from placewords.operators.terms import top_terms, with_terms
+from placewords.operators.terms import count_terms, terms_in_rectangles, top_terms
 from placewords.session import task_count
 from placewords.sources.folders import materialize
 
@@ -121,13 +120,9 @@ def top_terms_per_request(
     covered = questions.distinct.selectExpr(
         "*", f"{edge('tlx', 'n_cols')} AS brx", f"{edge('tly', '-n_rows')} AS bry"
     )
-    tokenized = with_terms(documents, tokenizer).select("doc_id", "dataset_id", "x", "y", "terms")
-    counts = (
-        points_in_rectangles(tokenized, covered, ["dataset_id"], "doc_id")
-        .selectExpr("question_id", "k", f"{cell_of_point()} AS cell_id", "terms")
-        .withColumn("term", F.explode("terms"))
-        .groupBy("question_id", "k", "cell_id", "term")
-        .agg(F.count("*").alias("term_count"))
+    placed = terms_in_rectangles(documents, covered, tokenizer).withColumn(
+        "cell_id", F.expr(cell_of_point())
     )
+    counts = count_terms(placed, ["question_id", "k", "cell_id"])
     top = top_terms(counts, largest_k(questions.distinct), ["question_id", "cell_id"])
     return questions.answer(top.where("term_rank <= k").drop("k"))

@@ -9,36 +9,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.functions.rectangles import BOUNDS
+from placewords.functions.text import Tokenizer
 from placewords.functions.topics import described_topics, labelled_topics
 from placewords.operators.itemsets import term_bitmaps
 from placewords.operators.shards import SHARD_TERMS, ShardedCorpus
-from placewords.operators.spatial_joins import points_in_rectangles
+from placewords.operators.terms import terms_in_rectangles
 from placewords.operators.variational import Bags, cache_sized
 from placewords.sources.folders import materialize
 
 
-def describe_topics(models: DataFrame, *keep: str) -> DataFrame:
-    """A row for each topic's heaviest terms: `topic_id, term_rank, term_id, term, weight`."""
+def describe_topics(models: DataFrame, described: str, *keep: str) -> DataFrame:
+    """A row for each topic's heaviest terms: `topic_id, term_rank, term_id, term, weight`.
+
+    `described` is that column of fitted models, or `described_topics()` for saved ones.
+    """
     return (
-        models.selectExpr(*keep, f"inline({described_topics()})")
+        models.selectExpr(*keep, f"inline({described})")
         .selectExpr(*keep, "topic_id", "posexplode(top) AS (place, entry)")
         .selectExpr(*keep, "topic_id", "place + 1 AS term_rank", "entry.*")
     )
 
 
-def label_topics(models: DataFrame, *keep: str) -> DataFrame:
+def label_topics(models: DataFrame, described: str, *keep: str) -> DataFrame:
     """A row for each topic: `topic_id, label, label_rank` (among its terms) and `weight`."""
-    return models.selectExpr(*keep, f"inline({labelled_topics()})").selectExpr(
+    return models.selectExpr(*keep, f"inline({labelled_topics(described)})").selectExpr(
         *keep, "topic_id", "label", "int(array_position(terms, label)) AS label_rank", "weight"
     )
 
 
-def _documents_of_models(models: DataFrame, tokenized: DataFrame, shard_terms: int) -> ShardedCorpus:
-    pairs = points_in_rectangles(
-        tokenized.select("doc_id", "dataset_id", "x", "y", "terms"),
-        models.select("model_id", "dataset_id", *BOUNDS),
-        ["dataset_id"],
-        "doc_id",
+def documents_of_models(
+    models: DataFrame, documents: DataFrame, tokenizer: Tokenizer, shard_terms: int = SHARD_TERMS
+) -> ShardedCorpus:
+    """For each saved model, the documents with terms of its dataset and closed rectangle."""
+    pairs = terms_in_rectangles(
+        documents, models.select("model_id", "dataset_id", *BOUNDS), tokenizer
     )
     return ShardedCorpus.of(pairs, "model_id", shard_terms)
 
@@ -51,7 +55,7 @@ def _mix_shard(iterations: int, documents: pa.Table, model: pa.Table) -> dict |
             column = stored.values.to_numpy(zero_copy_only=False)[: len(vocabulary)]
             weights[: len(column), place] = np.where(np.isnan(column), 0, column)
     is_known = (weights > 0).any(axis=1)
-    if not (documents.num_rows and is_known.any()):
+    if not is_known.any():
         return None
 
     bags, weights = Bags.of(documents["terms"], vocabulary.filter(is_known)), weights[is_known]
@@ -72,16 +76,14 @@ def _mix_shard(iterations: int, documents: pa.Table, model: pa.Table) -> dict |
     }
 
 
-def infer_topic_mix(
-    models: DataFrame, tokenized: DataFrame, iterations: int = 20, shard_terms: int = SHARD_TERMS
-) -> DataFrame:
+def infer_topic_mix(models: DataFrame, corpus: ShardedCorpus, iterations: int = 20) -> DataFrame:
     """Each document's `share` of every topic of the saved models that cover it.
 
     Starting from equal shares, each iteration of expectation maximisation shares out the `n_terms`
     occurrences that the model knows. A missing or NaN weight counts as 0, and a document without
     a known term gives no rows.
     """
-    mixes = _documents_of_models(models, tokenized, shard_terms).apply(
+    mixes = corpus.apply(
         models.select("model_id", "vocabulary", "topics"),
         partial(_mix_shard, iterations),
         "doc_id bigint, topic_id int, n_terms bigint, share double",
@@ -89,7 +91,7 @@ def infer_topic_mix(
     return mixes.where("n_terms > 0").drop("shard")
 
 
-def _overlap_shard(documents: pa.Table, topics: pa.Table) -> dict | None:
+def _overlap_shard(documents: pa.Table, topics: pa.Table) -> dict:
     """Count the documents that hold both and either term, for each pair of a topic's terms."""
     holders = term_bitmaps(documents, topics["terms"].combine_chunks().flatten().unique())
     rows = [
@@ -98,12 +100,10 @@ def _overlap_shard(documents: pa.Table, topics: pa.Table) -> dict | None:
         for pair, (a, b) in enumerate(combinations(terms, 2))
         if holders[a] or holders[b]
     ]
-    return dict(zip(("topic_id", "pair", "n_both", "n_either"), zip(*rows))) or None
+    return dict(zip(("topic_id", "pair", "n_both", "n_either"), zip(*rows)))
 
 
-def topic_coherence(
-    models: DataFrame, tokenized: DataFrame, shard_terms: int = SHARD_TERMS
-) -> DataFrame:
+def topic_coherence(models: DataFrame, corpus: ShardedCorpus) -> DataFrame:
     """Per saved topic, the mean Jaccard overlap of the documents that hold two of its top terms.
 
     `n_docs` counts the model's documents. `coherence` is null for a topic with under two terms.
@@ -113,7 +113,6 @@ def topic_coherence(
             "model_id", "topic_id", "top.term AS terms"
         )
     )
-    corpus = _documents_of_models(models, tokenized, shard_terms)
     overlaps = (
         corpus.apply(topics, _overlap_shard, "topic_id int, pair int, n_both long, n_either long")
         .groupBy("model_id", "topic_id", "pair")

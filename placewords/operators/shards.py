@@ -33,6 +33,7 @@ _MIN_DOCUMENT_LOAD = 16
 _TASKS_PER_SLOT = 3
 
 ShardTask = Callable[[pa.Table, pa.Table], dict | None]
+Merge = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,8 @@ class ShardedCorpus:
     """Tokenized documents in groups, kept on shared storage for several passes.
 
     `documents` has the `key`, `doc_id, terms, n_shards, shard`, and `groups` has the `key`,
-    `group_docs, n_shards`. A document's shard depends only on its id and its group's size, so the
-    results for a group depend neither on the cluster nor on the other groups.
+    `group_docs, n_shards`. Shard 0 is never empty. A document's shard depends only on its own
+    group, so the results for a group depend neither on the cluster nor on the other groups.
     """
 
     key: str
@@ -61,6 +62,7 @@ class ShardedCorpus:
             documents.groupBy(key)
             .agg(
                 F.expr("count(*) AS group_docs"),
+                F.expr("min(doc_id) AS first_doc"),
                 F.expr(f"sum(greatest(size(terms), {_MIN_DOCUMENT_LOAD})) AS load"),
             )
             .withColumn("n_shards", F.expr(n_shards))
@@ -73,15 +75,18 @@ class ShardedCorpus:
         ).first()
 
         if sizes.n_crowded:
-            crowded = groups.where("n_shards > 1").select(key, "n_shards")
-            documents = lookup_join(documents, crowded, sizes.n_crowded, [key], ["doc_id"], "left")
-            documents = documents.fillna(1, ["n_shards"])
+            crowded = groups.where("n_shards > 1").select(key, "n_shards", "first_doc")
+            sized = lookup_join(documents, crowded, sizes.n_crowded, [key], ["doc_id"], "left")
+            documents = sized.selectExpr(
+                *documents.columns,
+                "ifnull(n_shards, 1) AS n_shards",
+                "if(doc_id > first_doc, int(pmod(xxhash64(doc_id), n_shards)), 0) AS shard",
+            )
         else:
-            documents = documents.selectExpr("*", "1 AS n_shards")
-        documents = documents.selectExpr("*", "int(pmod(xxhash64(doc_id), n_shards)) AS shard")
+            documents = documents.selectExpr("*", "1 AS n_shards", "0 AS shard")
         slots = min(sizes.all_shards, task_count(tokenized.sparkSession))
         n_tasks = max(_TASKS_PER_SLOT * slots, math.ceil(sizes.load / full_shard))
-        return cls(key, documents, groups.drop("load"), sizes.most_shards, n_tasks)
+        return cls(key, documents, groups.drop("first_doc", "load"), sizes.most_shards, n_tasks)
 
     def small_groups(self) -> "ShardedCorpus":
         """The groups that fit in one shard."""
@@ -100,7 +105,7 @@ class ShardedCorpus:
             self, documents=self.documents.where(condition), groups=self.groups.where(condition)
         )
 
-    def tree_strides(self) -> Iterator[int]:
+    def _tree_strides(self) -> Iterator[int]:
         """1, FAN, FAN^2, ...: the levels of a tree whose leaves are the shards of any one group."""
         stride = 1
         while stride < self.most_shards:
@@ -108,32 +113,52 @@ class ShardedCorpus:
             stride *= FAN
 
     def apply(self, side: DataFrame, task: ShardTask, schema: str) -> DataFrame:
-        """Run `task(documents, side_rows)` on every shard whose group has rows in `side`.
+        """Run `task(documents, side_rows)` on every non-empty shard whose group has rows in `side`.
 
         The documents come in `doc_id` order, and the side rows with the columns of `groups`. The
         task returns the columns of `schema` as a dict, or None. Its rows get the key and `shard`.
         """
         address = [self.key, "shard"]
-        copies = side.join(self.groups, self.key).selectExpr("*", "0 AS shard")
-        for stride in reversed(list(self.tree_strides())):
-            children = f"sequence(shard, least(shard + {stride * FAN}, n_shards) - 1, {stride})"
-            copies = copies.withColumn("shard", F.expr(f"explode({children})"))
-            copies = copies.repartition(self.n_tasks, *address)
-
         result_type = StructType.fromDDL(f"{self.key} bigint, shard int, {schema}")
         arrow_type = to_arrow_schema(result_type)
 
         def run(place, documents, side_rows):
-            columns = task(documents.sort_by("doc_id"), side_rows) if side_rows.num_rows else None
-            if columns is None:
+            has_work = documents.num_rows and side_rows.num_rows
+            columns = task(documents.sort_by("doc_id"), side_rows) if has_work else None
+            if not columns:
                 return arrow_type.empty_table()
             n_rows = len(next(iter(columns.values())))
             constants = {name: pa.repeat(value, n_rows) for name, value in zip(address, place)}
             return pa.table(constants | columns, schema=arrow_type)
 
-        def by_shard(rows: DataFrame):
-            # Both sides stem from the same documents; renaming gives each its own column ids.
-            return rows.toDF(*rows.columns).repartition(self.n_tasks, *address).groupBy(*address)
-
-        documents = self.documents.select(*address, "doc_id", "terms")
-        return by_shard(documents).cogroup(by_shard(copies)).applyInArrow(run, result_type)
+        documents = self._to_tasks(self.documents.select(*address, "doc_id", "terms"))
+        copies = self._to_tasks(self._copied_to_shards(side))
+        grouping = [*address, "task"]
+        shards = documents.groupBy(grouping).cogroup(copies.groupBy(grouping))
+        return shards.applyInArrow(run, result_type)
+
+    def combine(self, results: DataFrame, merge: Merge) -> DataFrame:
+        """Reduce the rows that `apply` gave to one per group, up a tree of `merge` steps."""
+        for _ in self._tree_strides():
+            parents = results.withColumn("shard", F.expr(f"int(shard div {FAN})"))
+            results = parents.groupBy(self.key, "shard").applyInArrow(merge, results.schema)
+        return results.drop("shard")
+
+    def _copied_to_shards(self, side: DataFrame) -> DataFrame:
+        if "n_shards" not in side.columns:
+            side = side.join(self.groups, self.key)
+        copies = side.selectExpr("*", "0 AS shard")
+        for stride in reversed(list(self._tree_strides())):
+            children = f"sequence(shard, least(shard + {stride * FAN}, n_shards) - 1, {stride})"
+            copies = copies.withColumn("shard", F.expr(f"explode({children})"))
+            if stride > 1:
+                copies = self._to_tasks(copies).drop("task")
+        return copies
+
+    def _to_tasks(self, rows: DataFrame) -> DataFrame:
+        """Deal a group's shards to consecutive tasks, where hashing would pile some of them up."""
+        # Both sides of a cogroup stem from the same documents; renaming gives each its own columns.
+        dealt = rows.toDF(*rows.columns).selectExpr(
+            "*", f"int(pmod(bigint(hash({self.key})) + shard, {self.n_tasks})) AS task"
+        )
+        return dealt.repartitionById(self.n_tasks, "task")

@@ -7,11 +7,12 @@ cluster like any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewords.functions.text import Tokenizer
 from placewords.operators.ranking import first_rows, top_k
+from placewords.operators.spatial_joins import points_in_rectangles
 from placewords.sources.folders import materialize
 
 BY_CELL = ("cell_id",)
@@ -19,11 +20,36 @@ MOST_FREQUENT_FIRST = "term_count DESC, term"
 VOCABULARY_SIZE = 262_144
 
 
+def _with_any(rows: DataFrame, terms: Column) -> DataFrame:
+    # A plain filter would be pushed below the projection and tokenize every text twice.
+    non_empty = F.filter(F.array(terms), lambda found: F.size(found) > 0)
+    return rows.withColumn("terms", F.explode(non_empty))
+
+
 def with_terms(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace `text` by `terms` and drop the documents that have none."""
-    # A plain filter would be pushed below the projection and tokenize every text twice.
-    non_empty = F.filter(F.array(tokenizer.terms()), lambda terms: F.size(terms) > 0)
-    return documents.withColumn("terms", F.explode(non_empty)).drop("text")
+    return _with_any(documents, tokenizer.terms()).drop("text")
+
+
+def terms_in_rectangles(
+    documents: DataFrame, rectangles: DataFrame, tokenizer: Tokenizer
+) -> DataFrame:
+    """Pair rectangles with the `doc_id, x, y, terms` of their dataset's documents that have terms.
+
+    A text is tokenized once, however many rectangles hold it.
+    """
+    points = documents.select("doc_id", "dataset_id", "x", "y", tokenizer.terms().alias("terms"))
+    pairs = points_in_rectangles(points, rectangles, ["dataset_id"], "doc_id")
+    return _with_any(pairs, F.col("terms"))
+
+
+def count_terms(tokenized: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Count each term's occurrences per group, from rows that already have their `terms`."""
+    return (
+        tokenized.select(*group, F.explode("terms").alias("term"))
+        .groupBy(*group, "term")
+        .agg(F.count("*").alias("term_count"))
+    )
 
 
 def term_occurrences(documents: DataFrame, tokenizer: Tokenizer, *keep: str) -> DataFrame:
@@ -114,7 +140,9 @@ def vocabulary(
 ) -> DataFrame:
     """Keep each group's `size` most frequent terms and number them from 0 as `term_id`."""
     # Most terms share a few low counts, so their first letters split those buckets further.
-    bucketed = counts.selectExpr("*", "-term_count AS rarity", "left(term, 2) AS initials")
+    bucketed = counts.selectExpr(
+        "*", "ifnull(-term_count, 0) AS rarity", "ifnull(left(term, 2), '') AS initials"
+    )
     kept = first_rows(bucketed, group, ["rarity", "initials"], "term", str(size))
     return kept.selectExpr(*counts.columns, "int(position) AS term_id")
 

@@ -15,18 +15,16 @@ from placewords.operators.shards import ShardedCorpus
 from placewords.operators.variational import Bags
 
 
-def _score_shard(seed: int, documents: pa.Table, model: pa.Table) -> dict | None:
+def _score_shard(seed: int, documents: pa.Table, group: pa.Table) -> dict:
     """Infer each document's mix from a random half of its terms, and score the other half."""
-    if not documents.num_rows:
-        return None
-    terms, pseudo_counts = lda.read_model(model)
-    bags = Bags.of(documents["terms"], terms)
+    model = lda.Model.from_row(group)
+    bags = Bags.of(documents["terms"], model.vocabulary)
     hidden = np.random.default_rng(seed).binomial(bags.counts.astype(int), 0.5).astype(np.float32)
     shown = Bags(bags.term_ids, bags.counts - hidden, bags.first_line)
-    shares = variational.topic_shares(pseudo_counts, shown, 1 / len(pseudo_counts))
+    shares = variational.topic_shares(model.evidence, shown, 1 / model.k)
     likelihoods = sum(
-        share[bags.owner, None] * (counts / counts.sum())[bags.term_ids]
-        for share, counts in zip(shares.T, pseudo_counts)
+        share[bags.owner, None] * model.probabilities(topic)[bags.term_ids]
+        for topic, share in enumerate(shares.T)
     )
     return {
         "n_scored": [int(hidden.sum(dtype=np.float64))],

@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.functions.text import Tokenizer
-from placewords.functions.topics import labelled_topics
+from placewords.functions.topics import LABELLED_TOPICS_TYPE, labelled_topics
 from placewords.operators import lda
 from placewords.operators.lda import LdaSettings
 from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import top_terms, with_terms
 from placewords.sources.folders import materialize
 
-TOPICS_SCHEMA = (
-    "topics array<struct<topic_id: int, terms: array<string>, label: string, weight: double>>"
-)
+TOPICS_SCHEMA = f"topics {LABELLED_TOPICS_TYPE}"
 
 
 @dataclass(frozen=True)
@@ -37,7 +35,7 @@ class TopicSettings:
 
 def summarize_models(models: DataFrame, *keep: str) -> DataFrame:
     """Reduce fitted models to `n_docs` and their labelled `topics`."""
-    return models.selectExpr(*keep, "n_docs", f"{labelled_topics()} AS topics")
+    return models.selectExpr(*keep, "n_docs", f"{labelled_topics('described')} AS topics")
 
 
 def topic_rows(cells: DataFrame, *keep: str) -> DataFrame:

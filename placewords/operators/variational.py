@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 
 _LINE = 32
 _LEARNING_SWEEPS = 10
-_INFERENCE_SWEEPS = 50
+_INFERENCE_SWEEPS = 30
+_FAINTEST = 1e-6
 
 
 class Bags:
@@ -72,10 +73,10 @@ def exp_digamma(x: np.ndarray) -> np.ndarray:
     return (shifted + 1 / (24 * shifted)) * np.exp(-1 / x - 1 / (x + 1)) + 1e-15
 
 
-def _term_weights(pseudo_counts: np.ndarray, terms: np.ndarray | slice) -> np.ndarray:
-    """exp(E[log p(term | topic)]) by term and topic, scaled per term to suit single precision."""
-    weights = exp_digamma(pseudo_counts[:, terms].T) / exp_digamma(pseudo_counts.sum(axis=1))
-    return np.ascontiguousarray(weights / weights.max(axis=1, keepdims=True), np.float32)
+def _term_weights(pseudo_counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """exp(E[log p(term | topic)]), up to a common factor that suits single precision."""
+    divisors = exp_digamma(totals)
+    return exp_digamma(pseudo_counts) * (divisors.min() / divisors).astype(np.float32)
 
 
 def _settle(bags: Bags, slot_weights: np.ndarray, prior: float, sweeps: int) -> np.ndarray:
@@ -87,36 +88,43 @@ def _settle(bags: Bags, slot_weights: np.ndarray, prior: float, sweeps: int) ->
 
 
 def learn(
-    pseudo_counts: np.ndarray,
+    evidence: np.ndarray,
     batches: list[Bags],
     rates: Mapping[int, float],
-    n_docs: int,
+    n_docs: float,
     prior: float,
-) -> None:
-    """Update the topics in place, one mini-batch in turn for each iteration and learning rate.
+) -> np.ndarray:
+    """Update the evidence by term and topic from one mini-batch per iteration, at its rate.
 
     Each update moves towards the topics of a corpus of `n_docs` documents like the mini-batch's.
+    It only touches that batch's terms, because the fading of all counts is kept as one factor.
     """
     indexes = [np.unique(batch.term_ids, return_inverse=True) for batch in batches]
+    evidence, fading = evidence.copy(), 1.0
+    totals = evidence.sum(axis=0, dtype=np.float64)
     for iteration, rate in rates.items():
         batch = batches[iteration % len(batches)]
         terms, slots = indexes[iteration % len(batches)]
-        weights = _term_weights(pseudo_counts, terms)
+        known = evidence.take(terms, axis=0)
+        weights = _term_weights(prior + fading * known, prior * len(evidence) + fading * totals)
         slot_weights = weights.take(slots, axis=0)
         mix = exp_digamma(_settle(batch, slot_weights, prior, _LEARNING_SWEEPS))
         ratios = (batch.counts / batch.likelihoods(mix, slot_weights))[:, 0]
-        pulls = [
-            np.bincount(slots.ravel(), (ratios * share[:, None]).ravel())
-            for share in mix[batch.owner, 0].T
-        ]
-        pseudo_counts *= 1 - rate
-        pseudo_counts += rate * prior
-        pseudo_counts[:, terms] += rate * n_docs / batch.n_docs * weights.T * pulls
-
-
-def topic_shares(pseudo_counts: np.ndarray, bags: Bags, prior: float) -> np.ndarray:
+        fading *= 1 - rate
+        for topic, share in enumerate(mix[batch.owner, 0].T):
+            weights[:, topic] *= np.bincount(slots.ravel(), (ratios * share[:, None]).ravel())
+        gained = weights * (rate * n_docs / batch.n_docs / fading)
+        evidence[terms] = known + gained
+        totals += gained.sum(axis=0, dtype=np.float64)
+        if fading < _FAINTEST:
+            evidence, totals, fading = evidence * fading, totals * fading, 1.0
+    return fading * evidence
+
+
+def topic_shares(evidence: np.ndarray, bags: Bags, prior: float) -> np.ndarray:
     """Each document's expected share of each topic under a fitted model."""
-    weights = _term_weights(pseudo_counts, slice(None))
+    pseudo_counts = prior + evidence
+    weights = _term_weights(pseudo_counts, pseudo_counts.sum(axis=0, dtype=np.float64))
     posterior = np.concatenate(
         [
             _settle(part, weights[part.term_ids], prior, _INFERENCE_SWEEPS)[:, 0]

@@ -1,15 +1,15 @@
 """A quick, approximate answer for an area whose grid does not line up with any stored one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.grid import Grid
-from placewords.functions.rectangles import OLD_BOUNDS, common_share
 from placewords.operators.blending import onto_grid
 from placewords.operators.cells import assign_cells
 from placewords.operators.ranking import top_k
-from placewords.operators.topics import cell_topics, topic_rows
+from placewords.operators.topics import TopicSettings, cell_topics, topic_rows
 from placewords.plans.topic_store import TopicStore
-from placewords.sources.folders import materialize, publish
+from placewords.sources.folders import materialize, publish, version_of
+from placewords.sources.geo_csv import as_documents, read_document_files
 
 _CANDIDATE = ["cell_id", "origin", "origin_cell_id", "topic_id"]
 
@@ -33,7 +33,7 @@ def run_weighted(documents: DataFrame, grid: Grid, store: TopicStore, output: st
     if old_grid is not None:
         stored = store.saved_cells(old_grid).withColumnRenamed("cell_id", "origin_cell_id")
         old = onto_grid(stored, grid, "origin_cell_id", "n_docs", "topics").selectExpr(
-            "*", "'old' AS origin", f"{common_share(OLD_BOUNDS)} AS f"
+            "*", "'old' AS origin"
         )
         sources = sources.unionByName(old.select(sources.columns))
 
@@ -59,3 +59,12 @@ def run_weighted(documents: DataFrame, grid: Grid, store: TopicStore, output: st
         output,
     )
     return candidates.join(merged.select(*_CANDIDATE, "final_rank"), _CANDIDATE, "left")
+
+
+def run_weighted_on_files(
+    spark: SparkSession, dataset: str, grid: Grid, settings: TopicSettings, output: str, store: str
+) -> DataFrame:
+    """`run_weighted` for corpus files. `output` gets the `merged` lists and the `quarantine`."""
+    topic_store = TopicStore(spark, store, version_of(spark, dataset), settings)
+    documents = as_documents(read_document_files(spark, dataset, f"{output}/quarantine"))
+    return run_weighted(documents, grid, topic_store, f"{output}/merged")

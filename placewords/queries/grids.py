@@ -39,11 +39,7 @@ def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     whole, clipped = map_grid(30), Grid(MAP, 30, partial="clip")
     documents = Tables(spark, data_dir).read("geo_documents")
     return cells.assign_cells(documents, clipped).selectExpr(
-        "doc_id",
-        "x",
-        "y",
-        f"if({whole.covered.holds_point}, {whole.cell_of_point}, NULL) AS cell_id",
-        "cell_id AS clipped_cell_id",
+        "doc_id", "x", "y", f"{whole.cell_or_null} AS cell_id", "cell_id AS clipped_cell_id"
     )
 
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placewords.functions.topics import described_topics
 from placewords.operators import saved_models, topic_count, topics
+from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import with_terms
 from placewords.plans.web_corpus import categorize_pages
 from placewords.queries.defaults import CELL_MODEL, CORPUS_MODEL, placed_terms
@@ -12,21 +14,24 @@ from placewords.sources.tables import Tables
 _CANDIDATE_TOPIC_COUNTS = (2, 3, 5, 10)
 
 
-def _all_terms(tables: Tables) -> DataFrame:
-    return with_terms(tables.read_texts("geo_documents"), tables.tokenizer())
+def _models_and_documents(tables: Tables) -> tuple[DataFrame, ShardedCorpus]:
+    models, documents = tables.read("saved_models"), tables.read_texts("geo_documents")
+    return models, saved_models.documents_of_models(models, documents, tables.tokenizer())
 
 
 def fit_cell_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit five topics in every cell of side 6.25 and give each topic's weighted top terms."""
     models = topics.cell_models(placed_terms(Tables(spark, data_dir), 6.25), CELL_MODEL)
-    return saved_models.describe_topics(models, "cell_id", "n_docs").select(
+    return saved_models.describe_topics(models, "described", "cell_id", "n_docs").select(
         "cell_id", "topic_id", "term_rank", "n_docs", "term", "weight"
     )
 
 
 def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, label and write the twenty topics of the whole corpus, wherever its documents lie."""
-    labelled = topics.CorpusModel(_all_terms(Tables(spark, data_dir)), CORPUS_MODEL).topics()
+    tables = Tables(spark, data_dir)
+    tokenized = with_terms(tables.read_texts("geo_documents"), tables.tokenizer())
+    labelled = topics.CorpusModel(tokenized, CORPUS_MODEL).topics()
     output = f"{scratch_folder(spark, 'corpus-topics')}/topics"
     return publish(labelled.select("topic_id", "n_docs", "terms", "label"), output)
 
@@ -59,21 +64,21 @@ def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved topic as its ten heaviest terms."""
-    return saved_models.describe_topics(Tables(spark, data_dir).read("saved_models"), "model_id")
+    models = Tables(spark, data_dir).read("saved_models")
+    return saved_models.describe_topics(models, described_topics(), "model_id")
 
 
 def label_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each saved topic a one-word label that no earlier topic of its model has taken."""
-    return saved_models.label_topics(Tables(spark, data_dir).read("saved_models"), "model_id")
+    models = Tables(spark, data_dir).read("saved_models")
+    return saved_models.label_topics(models, described_topics(), "model_id")
 
 
 def infer_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved models to today's documents: each document's share of every topic."""
-    tables = Tables(spark, data_dir)
-    return saved_models.infer_topic_mix(tables.read("saved_models"), _all_terms(tables))
+    return saved_models.infer_topic_mix(*_models_and_documents(Tables(spark, data_dir)))
 
 
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved topic's terms still appear together in the documents of its rectangle."""
-    tables = Tables(spark, data_dir)
-    return saved_models.topic_coherence(tables.read("saved_models"), _all_terms(tables))
+    return saved_models.topic_coherence(*_models_and_documents(Tables(spark, data_dir)))

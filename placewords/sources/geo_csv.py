@@ -77,6 +77,11 @@ def read_document_files(spark: SparkSession, path: str, quarantine: str | None)
     return screen(parse_document_lines(read_lines(spark, path)), quarantine)
 
 
+def as_documents(parsed: DataFrame) -> DataFrame:
+    """The good corpus lines as `doc_id, x, y, text`. Repeated lines are separate documents."""
+    return parsed.where("verdict = 'ok'").selectExpr("line_id AS doc_id", "x", "y", "text")
+
+
 def read_url_files(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:
     """Parse URL files. Unreadable lines go to `quarantine`; without one they are an error."""
     return screen(parse_url_lines(read_lines(spark, path)), quarantine)

@@ -1,26 +1,19 @@
 """Small tools that several test modules share."""
 
-import inspect
 import math
-from collections.abc import Callable
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from placewords.queries import files, grids, models, regions, runs, stores, streams, terms, web
+from placewords.queries.catalog import QUERIES
 from placewords.queries.statements import statement
 from placewords.sources.tables import SCHEMAS
 
-QUERIES: dict[str, Callable] = {
-    name: function
-    for module in (files, grids, models, regions, runs, stores, streams, terms, web)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def march(day: float) -> datetime:
     """An instant in March 2026; the fraction is the time of day."""
@@ -81,3 +74,19 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(statement(name)).to_arrow_table()
+
+
+def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Run queries a few at a time, since on small tables each leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in names
+        }
+
+
+def selected(request, parameter: str = "name") -> list[str]:
+    """The values of a parameter among the tests of the requesting module that are going to run."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    calls = (test.callspec.params for test in tests if hasattr(test, "callspec"))
+    return sorted({call[parameter] for call in calls if parameter in call})

@@ -3,11 +3,16 @@
 import pytest
 
 from placewords.queries.statements import stated_queries
-from tests.helpers import QUERIES, assert_same_rows, run_statement
+from tests.helpers import assert_same_rows, run_queries, run_statement, selected
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    return run_queries(spark, data_dir, selected(request))
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
+def test_query_matches_its_statement(results, data_dir, name):
     expected = run_statement(name, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)
