@@ -40,7 +40,8 @@ def _settings(options: argparse.Namespace) -> TopicSettings:
 
 def topics(spark: SparkSession, options: argparse.Namespace) -> None:
     """Find k labelled topics in every cell of an area."""
-    job = (spark, options.dataset, _grid(options), _settings(options), options.output, options.store)
+    grid, settings = _grid(options), _settings(options)
+    job = (spark, options.dataset, grid, settings, options.output, options.store)
     if options.blend:
         run_weighted_on_files(*job)
     else:
@@ -61,9 +62,9 @@ def scatter(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def sweeps(spark: SparkSession, options: argparse.Namespace) -> None:
     """Time the topic job over input shares, area sizes, steps and overlaps."""
-    documents = as_documents(read_document_files(spark, options.dataset, f"{options.output}/quarantine"))
-    output = f"{options.output}/measurements"
-    measurements = run_sweeps(documents, _grid(options), _settings(options), output)
+    grid, settings = _grid(options), _settings(options)
+    lines = read_document_files(spark, options.dataset, f"{options.output}/quarantine")
+    measurements = run_sweeps(as_documents(lines), grid, settings, f"{options.output}/measurements")
     publish(summarize_timings(measurements), f"{options.output}/summary")
 
 

@@ -11,30 +11,34 @@ from decimal import Decimal
 from fractions import Fraction
 from typing import Literal
 
-from placewords.functions.numbers import (
-    EXACT_RESOLUTION,
-    EXACT_TYPE,
-    double_literal,
-    exact,
-    exact_distance,
-)
+from placewords.functions.numbers import EXACT_TYPE, double_literal, exact
 from placewords.functions.rectangles import Area
 
 # Doubles can misplace a point only if it is this close to an edge, relative to its coordinates.
 _EDGE_DOUBT = "1e-14D"
 
 
-def lane(start: str, end: str, side: str, used_step: str) -> str:
-    """The column or row that reaches `end` when cells are laid from `start` on.
+def edge(origin: str, steps: str, side: str = "side") -> str:
+    """The double nearest to `origin + steps * side`, so that neighbours share identical edges."""
+    # A plain product would exceed 38 digits, and Spark would cut it to six decimal places.
+    whole = f"cast(({steps}) * bigint({side}) AS {EXACT_TYPE})"
+    fraction = f"cast({steps} AS decimal(18, 0)) * cast({side} - bigint({side}) AS decimal(18, 18))"
+    return f"double({exact(origin)} + {whole} + {fraction})"
+
 
-    `side` is the cell side as a decimal and `used_step` the same as a double. Decimals are slow,
-    so they only settle the points on or next to an edge.
+def _lane(origin: str, point: str, sign: str, side: str, used_step: str, n_lanes: str) -> str:
+    """The column (`sign` is +) or row (-) of a coordinate, counted from the grid's `origin`.
+
+    Decimals are slow, so they only settle the points on or next to an edge.
     """
-    steps = f"(({end} - {start}) / {used_step})"
-    doubt = f"{_EDGE_DOUBT} * (abs({start}) + abs({end}))"
+    steps = f"({sign}({point} - {origin}) / {used_step})"
+    nearest = f"bigint(rint({steps}))"
+    doubt = f"{_EDGE_DOUBT} * (abs({origin}) + abs({point}))"
+    is_past_edge = f"{sign}{point} > {sign}{edge(origin, sign + nearest, side)}"
     return f"""CASE
-        WHEN abs({steps} - rint({steps})) * {used_step} > {doubt} THEN floor({steps})
-        ELSE ({exact_distance(start, end)} - {EXACT_RESOLUTION}) div {side}
+        WHEN abs({steps} - {nearest}) * {used_step} > {doubt} THEN floor({steps})
+        WHEN {is_past_edge} THEN least({nearest}, {n_lanes} - 1)
+        ELSE greatest({nearest} - 1, 0)
     END"""
 
 
@@ -46,18 +50,13 @@ def cell_of_point(
     n_cols: str = "n_cols",
     n_rows: str = "n_rows",
 ) -> str:
-    """The number of the cell that holds `x, y`, for a point known to lie on the grid."""
-    row = f"least({lane('y', tly, side, used_step)}, {n_rows} - 1)"
-    column = f"least({lane(tlx, 'x', side, used_step)}, {n_cols} - 1)"
-    return f"({row} * {n_cols} + {column})"
+    """The number of the cell that holds `x, y`, for a point known to lie on the grid.
 
-
-def edge(origin: str, steps: str, side: str = "side") -> str:
-    """The double nearest to `origin + steps * side`, so that neighbours share identical edges."""
-    # A plain product would exceed 38 digits, and Spark would cut it to six decimal places.
-    whole = f"cast(({steps}) * bigint({side}) AS {EXACT_TYPE})"
-    fraction = f"cast({steps} AS decimal(18, 0)) * cast({side} - bigint({side}) AS decimal(18, 18))"
-    return f"double({exact(origin)} + {whole} + {fraction})"
+    `side` is the cell side as a decimal, and `used_step` the same as a double.
+    """
+    row = _lane(tly, "y", "-", side, used_step, n_rows)
+    column = _lane(tlx, "x", "+", side, used_step, n_cols)
+    return f"({row} * {n_cols} + {column})"
 
 
 def _decimal(value: float) -> Decimal:

@@ -58,11 +58,16 @@ class Tokenizer:
             raise ValueError(f"A stop word list may hold at most {MAX_STOP_WORDS} words")
         return cls(frozenset(row.word for row in rows if row.word), charset)
 
+    def words(self, text: Column | str = "text") -> Column:
+        """A text cut into lower-case pieces, stop words and empty pieces still among them."""
+        if self.charset == "ascii":
+            return F.split(F.lower(strip_punctuation(text)), " ")
+        return F.split(F.lower(text), _UNICODE_SEPARATOR)
+
+    def is_term(self, word: Column) -> Column:
+        """Whether one of those pieces counts."""
+        return ~word.isin("", *sorted(self.stop_words))
+
     def terms(self, text: Column | str = "text") -> Column:
         """The terms of a text, in order and with repeats. Null text gives null."""
-        if self.charset == "ascii":
-            pieces = F.split(F.lower(strip_punctuation(text)), " ")
-        else:
-            pieces = F.split(F.lower(text), _UNICODE_SEPARATOR)
-        dropped = ["", *sorted(self.stop_words)]
-        return F.filter(pieces, lambda piece: ~piece.isin(dropped))
+        return F.filter(self.words(text), self.is_term)

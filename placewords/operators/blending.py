@@ -22,10 +22,11 @@ from placewords.functions.rectangles import (
     holds_point,
 )
 from placewords.functions.text import Tokenizer
+from placewords.operators.joins import salted_join
 from placewords.operators.ranking import largest_k, latest, top_k_by_score
 from placewords.operators.regions import SAME_AREA, distinct_areas
 from placewords.operators.requests import SAME_ANALYSIS, Questions, with_grid
-from placewords.operators.spatial_joins import overlapping_rectangles, points_in_rectangles
+from placewords.operators.spatial_joins import overlapping_rectangles
 from placewords.operators.stored_cells import latest_entries
 from placewords.operators.terms import (
     as_topics,
@@ -133,7 +134,8 @@ def regrid_topics(runs: DataFrame, entries: DataFrame, percents: Sequence[int])
     grids = with_grid(with_grid(runs).withColumn("step_percent", steps), scaled_side)
     old_cells = latest_entries(entries).selectExpr("run_id", "topics", *BOUNDS_AS_OLD)
     new_cell = ["run_id", "step_percent", "cell_id"]
-    candidates = scaled_topics(onto_new_cells(old_cells.join(grids, "run_id")), *new_cell, "k")
+    on_grids = salted_join(old_cells, grids, ["run_id"], spread_by=OLD_BOUNDS)
+    candidates = scaled_topics(onto_new_cells(on_grids), *new_cell, "k")
     return heaviest_labels(candidates, new_cell, largest_k(runs))
 
 
@@ -145,7 +147,7 @@ def merge_topics(
     tokenizer: Tokenizer,
 ) -> DataFrame:
     """Blend the newest overlapping run's topics with the top terms of each request's new part."""
-    questions = Questions.of(requests, SAME_AREA)
+    questions = Questions(requests, SAME_AREA)
     overlaps = overlapping_rectangles(questions.distinct, distinct_areas(runs), SAME_ANALYSIS)
     chosen = materialize(
         latest(overlaps, ["question_id"], "newest").select(
@@ -156,8 +158,10 @@ def merge_topics(
 
     stored = materialize(latest_entries(entries).select("run_id", *BOUNDS, "topics"))
     areas = chosen.select("question_id", "run_id", "k", *BOUNDS)
-    reached = overlapping_rectangles(areas, stored, ["run_id"])
-    old = scaled_topics(reached.withColumn("f", F.expr(common_share(OLD_BOUNDS))), "question_id", "k")
+    reached = overlapping_rectangles(areas, stored, ["run_id"]).withColumn(
+        "f", F.expr(common_share(OLD_BOUNDS))
+    )
+    old = scaled_topics(reached, "question_id", "k")
 
     outside = terms_in_rectangles(documents, chosen, tokenizer).where(
         f"NOT {holds_point(*OLD_BOUNDS)}"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from placewords.functions.grid import Grid, edge
 from placewords.functions.numbers import double_literal
 from placewords.functions.rectangles import Area
+from placewords.operators.joins import lookup_join
+from placewords.sources.folders import materialize
 
 
 def filter_area(points: DataFrame, area: Area) -> DataFrame:
@@ -96,3 +98,15 @@ def adaptive_cells(points: DataFrame, grid: Grid, parts: int, max_depth: int) ->
             "n_docs",
         )
     )
+
+
+def assign_adaptive_cells(
+    documents: DataFrame, leaves: DataFrame, grid: Grid, max_depth: int
+) -> DataFrame:
+    """Add the `depth` and `cell_id` of each document's leaf, as found by `adaptive_cells`."""
+    finest = grid.zoomed(max_depth)
+    placed = assign_cells(documents, finest).withColumnRenamed("cell_id", "finest_id")
+    occupied = placed.selectExpr("finest_id", "finest_id AS cell_id").distinct()
+    ancestors = with_zoom_levels(occupied, grid, max_depth).withColumnRenamed("zoom", "depth")
+    homes = materialize(ancestors.join(leaves, ["depth", "cell_id"], "left_semi"))
+    return lookup_join(placed, homes, homes.count(), ["finest_id"], ["doc_id"]).drop("finest_id")

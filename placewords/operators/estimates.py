@@ -11,6 +11,7 @@ from placewords.operators.cells import assign_cells, with_zoom_levels
 from placewords.operators.ranking import top_k
 from placewords.operators.sampling import sample_per_cell
 from placewords.operators.terms import term_occurrences
+from placewords.sources.folders import materialize
 
 # 2^13 registers: a standard error of about 1 % in 8 KB.
 _HLL_PRECISION = 13
@@ -40,7 +41,9 @@ def vocabulary_sizes(
     )
 
 
-def heavy_terms(documents: DataFrame, tokenizer: Tokenizer, share: float, error: float) -> DataFrame:
+def heavy_terms(
+    documents: DataFrame, tokenizer: Tokenizer, share: float, error: float
+) -> DataFrame:
     """The terms that make up `share` of a cell, with `term_count` off by at most `error` of it.
 
     Every such term is reported, and none below `share - 2 * error`. `cell_terms` is exact.
@@ -68,7 +71,7 @@ def widespread_terms(tokenized: DataFrame, percent: int, k: int, seed: int = 0)
     them, so its standard error is about `sqrt(doc_share / n_sampled)`.
     """
     holders = (
-        sample_per_cell(tokenized.select("cell_id", "doc_id", "terms"), percent, seed)
+        sample_per_cell(materialize(tokenized.select("cell_id", "doc_id", "terms")), percent, seed)
         .selectExpr("cell_id", "n_docs", "n_sampled", "explode(array_distinct(terms)) AS term")
         .groupBy("cell_id", "n_docs", "n_sampled", "term")
         .count()

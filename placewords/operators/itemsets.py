@@ -6,7 +6,6 @@ ever expanded into its pairs either: each shard holds a bitmap of documents per
 candidate with one AND.
 """
 
-from collections import defaultdict
 from functools import reduce
 from itertools import combinations
 from operator import and_
@@ -22,14 +21,14 @@ from placewords.sources.folders import materialize
 
 
 def term_bitmaps(documents: pa.Table, terms: pa.Array) -> dict[str, int]:
-    """For each of the terms, a number whose bit `d` is set if document `d` holds it; else 0."""
+    """For each of the terms, a number whose bit `d` is set if document `d` holds it."""
     ids = pc.index_in(pc.list_flatten(documents["terms"]), terms).fill_null(-1).to_numpy()
     holders = pc.list_parent_indices(documents["terms"]).to_numpy()
     bits = np.zeros((len(terms), documents.num_rows // 8 + 1), np.uint8)
     ids, holders = ids[ids >= 0], holders[ids >= 0]
     np.bitwise_or.at(bits, (ids, holders // 8), (1 << holders % 8).astype(np.uint8))
     bitmaps = (int.from_bytes(row.tobytes(), "little") for row in bits)
-    return defaultdict(int, zip(terms.to_pylist(), bitmaps))
+    return dict(zip(terms.to_pylist(), bitmaps))
 
 
 def _count_extensions(documents: pa.Table, families: pa.Table) -> dict | None:

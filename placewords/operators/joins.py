@@ -19,21 +19,22 @@ _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_SALT = 100
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """Estimate from a sample into how many parts each frequent key, by its hash, should go."""
+def _estimated_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
-    threshold = ROWS_PER_SALT * fraction
+    sample = rows.select(*on).sample(fraction, seed=0)
+    return sample.groupBy(*on).agg(F.expr(f"count(*) / {fraction}D AS count"))
+
+
+def _salts_of_hot_keys(key_counts: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """Into how many parts each of the most frequent keys, known by its hash, should go."""
     frequent = (
-        rows.select(F.xxhash64(*on).alias("key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(f"count > {threshold}")
+        key_counts.where(f"count > {ROWS_PER_SALT}")
+        .selectExpr(f"xxhash64({', '.join(on)})", "count")
         .orderBy(F.desc("count"))
         .limit(_MAX_HOT_KEYS)
     )
-    most = task_count(rows.sparkSession)
-    return {key: min(math.ceil(count / threshold), most) for key, count in frequent.collect()}
+    most = task_count(key_counts.sparkSession)
+    return {key: min(math.ceil(count / ROWS_PER_SALT), most) for key, count in frequent.collect()}
 
 
 def salted_join(
@@ -42,18 +43,21 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of `crowded` over several tasks.
 
     Rows of a hot key are dealt out by a hash of `spread_by`, and only their partners in `other`
-    are copied. The sample that finds the hot keys affects the balance and never the result.
+    are copied. Unless `key_counts` gives each key's `count`, a sample finds the hot ones. That
+    affects the balance and never the result.
     """
-    hot = _salts_of_hot_keys(crowded, on)
+    if key_counts is None:
+        key_counts = _estimated_counts(crowded, on)
+    hot = _salts_of_hot_keys(key_counts, on)
     if not hot:
         return crowded.join(other, list(on), how)
-    salts = F.broadcast(
-        crowded.sparkSession.createDataFrame(list(hot.items()), "key_hash bigint, n_salts int")
-    )
+    entries = ", ".join(f"({key_hash}L, {n_salts})" for key_hash, n_salts in hot.items())
+    salts = F.broadcast(crowded.sparkSession.sql(f"VALUES {entries} AS hot(key_hash, n_salts)"))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         keyed = rows.withColumn("key_hash", F.xxhash64(*on)).join(salts, "key_hash", "left")

@@ -113,7 +113,7 @@ class Model:
         def one_list(values: pa.Array) -> pa.ListArray:
             return pa.ListArray.from_arrays([0, len(values)], values)
 
-        topics = [{"topic_id": topic, "top": self._heaviest_terms(topic)} for topic in range(self.k)]
+        topics = [(topic, self._heaviest_terms(topic)) for topic in range(self.k)]
         return {
             "n_docs": [self.n_docs],
             "vocabulary": one_list(self.vocabulary),
@@ -211,7 +211,9 @@ def _group_terms(corpus: ShardedCorpus, earlier: DataFrame, size: int) -> DataFr
     return vocabulary(counts, size, [key]).groupBy(key).agg(F.expr(f"{ranked} AS group_terms"))
 
 
-def fit(corpus: ShardedCorpus, settings: LdaSettings, earlier: DataFrame | None = None) -> DataFrame:
+def fit(
+    corpus: ShardedCorpus, settings: LdaSettings, earlier: DataFrame | None = None
+) -> DataFrame:
     """One model for each group of the corpus.
 
     A group that has a model in `earlier` carries on from it without its old documents, and takes

@@ -45,11 +45,8 @@ def sums_in_rectangles(
     along_x = positions.selectExpr("*", "0 AS side").unionByName(
         edges.select("x", "side").distinct(), allowMissingColumns=True
     )
-    slabs = materialize(
-        running_sum(
-            with_bucket(along_x, "x", x_cuts, "strip"), [], "strip", "x, side", {"slab": "abs(side)"}
-        )
-    )
+    in_strips = with_bucket(along_x, "x", x_cuts, "strip")
+    slabs = materialize(running_sum(in_strips, [], "strip", "x, side", {"slab": "abs(side)"}))
     n_bits = (slabs.agg(F.max("slab")).first()[0] or 1).bit_length()
 
     corners = edges.join(slabs.where("side <> 0").select("x", "side", "slab"), ["x", "side"])

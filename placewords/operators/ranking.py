@@ -38,7 +38,7 @@ def latest(rows: DataFrame, key: Sequence[str], *recency: str) -> DataFrame:
 
 
 def largest_k(rows: DataFrame) -> int:
-    """The greatest value in the column `k`: a constant bound for groups that each have their own."""
+    """The greatest value in the column `k`: one bound for groups that each have their own."""
     return rows.agg(F.max("k")).first()[0] or 0
 
 

@@ -82,7 +82,7 @@ def subtract_regions(requests: DataFrame, runs: DataFrame) -> DataFrame:
     A request is cut into horizontal bands at the edges of its overlaps. A sweep from left to right
     then finds the gaps in each band.
     """
-    questions = Questions.of(requests, SAME_AREA)
+    questions = Questions(requests, SAME_AREA)
     covers = _covers(questions.distinct, runs)
     # The n-th distinct edge from the top is where band n starts and band n - 1 ends.
     edges = covers.selectExpr("*", "explode(array(tly, bry)) AS y").selectExpr(
@@ -158,7 +158,7 @@ def uncovered_documents(requests: DataFrame, runs: DataFrame, documents: DataFra
         .groupBy(position)
         .agg(F.collect_set("k").alias("covered_for"))
     )
-    questions = Questions.of(requests, SAME_AREA)
+    questions = Questions(requests, SAME_AREA)
     counts = (
         points_in_rectangles(
             positions.join(coverage, position, "left"), questions.distinct, ["dataset_id"]
@@ -175,7 +175,7 @@ def uncovered_documents(requests: DataFrame, runs: DataFrame, documents: DataFra
 
 def request_sizes(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """Per request, the `n_docs` and `n_chars` that its area selects from all datasets."""
-    questions = Questions.of(requests, BOUNDS)
+    questions = Questions(requests, BOUNDS)
     sizes = documents.selectExpr("x", "y", "1 AS n_docs", "length(text) AS n_chars")
     return questions.answer(
         sums_in_rectangles(sizes, questions.distinct, "question_id", ["n_docs", "n_chars"])

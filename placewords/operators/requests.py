@@ -4,7 +4,7 @@ Requests and runs carry the same arguments: `dataset_id`, `k`, the bounds of an
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from placewords.functions.grid import cell_of_point, edge
 from placewords.functions.numbers import exact, exact_distance, finite
 from placewords.functions.rectangles import BOUNDS
 from placewords.functions.text import Tokenizer
+from placewords.operators.joins import salted_join
 from placewords.operators.ranking import largest_k
 from placewords.operators.terms import count_terms, terms_in_rectangles, top_terms
 from placewords.session import task_count
@@ -90,31 +91,35 @@ def cells_of_grids(grids: DataFrame, *keep: str) -> DataFrame:
     return blocks.selectExpr(*keep, f"inline({cells})")
 
 
-class Questions(NamedTuple):
-    """The distinct questions of a request log, so that a repeated one is worked out only once."""
+class Questions:
+    """The distinct questions of a request log, so that a repeated one is worked out only once.
 
-    distinct: DataFrame
-    askers: DataFrame
+    `distinct` has a `question_id` and the columns in `arguments`.
+    """
 
-    @classmethod
-    def of(cls, requests: DataFrame, arguments: Sequence[str]) -> "Questions":
-        """`distinct` has `question_id` and the arguments; `askers` maps it to each `request_id`."""
-        distinct = materialize(
-            requests.groupBy(*arguments).agg(F.min("request_id").alias("question_id"))
+    def __init__(self, requests: DataFrame, arguments: Sequence[str]) -> None:
+        self._requests = requests.select("request_id", *arguments)
+        self._arguments = list(arguments)
+        self._counted = materialize(
+            requests.groupBy(*arguments).agg(
+                F.expr("min(request_id) AS question_id"), F.expr("count(*) AS count")
+            )
         )
-        askers = requests.join(distinct, list(arguments)).select("request_id", "question_id")
-        return cls(distinct, askers)
+        self.distinct = self._counted.drop("count")
 
     def answer(self, answers: DataFrame, how: str = "inner") -> DataFrame:
-        """Give each request the rows that were found for its question."""
-        return self.askers.join(answers, "question_id", how).drop("question_id")
+        """Give each `request_id` the rows that were found for its question."""
+        join = partial(salted_join, spread_by=["request_id"], key_counts=self._counted)
+        asked = join(self._requests, self.distinct, self._arguments)
+        askers = asked.select("request_id", "question_id")
+        return join(askers, answers, ["question_id"], how=how).drop("question_id")
 
 
 def top_terms_per_request(
     requests: DataFrame, documents: DataFrame, tokenizer: Tokenizer
 ) -> DataFrame:
     """Answer valid requests with word counts, each on its own dataset and grid and with its `k`."""
-    questions = Questions.of(
+    questions = Questions(
         with_grid(requests), [*SAME_ANALYSIS, "tlx", "tly", "side", "used_step", "n_cols", "n_rows"]
     )
     covered = questions.distinct.selectExpr(

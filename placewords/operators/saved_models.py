@@ -93,12 +93,12 @@ def infer_topic_mix(models: DataFrame, corpus: ShardedCorpus, iterations: int =
 
 def _overlap_shard(documents: pa.Table, topics: pa.Table) -> dict:
     """Count the documents that hold both and either term, for each pair of a topic's terms."""
-    holders = term_bitmaps(documents, topics["terms"].combine_chunks().flatten().unique())
+    bitmaps = term_bitmaps(documents, topics["terms"].combine_chunks().flatten().unique())
     rows = [
-        (topic_id, pair, (holders[a] & holders[b]).bit_count(), (holders[a] | holders[b]).bit_count())
+        (topic_id, pair, (one & other).bit_count(), (one | other).bit_count())
         for topic_id, terms in zip(topics["topic_id"].to_pylist(), topics["terms"].to_pylist())
-        for pair, (a, b) in enumerate(combinations(terms, 2))
-        if holders[a] or holders[b]
+        for pair, (one, other) in enumerate(combinations(map(bitmaps.get, terms), 2))
+        if one or other
     ]
     return dict(zip(("topic_id", "pair", "n_both", "n_either"), zip(*rows)))
 

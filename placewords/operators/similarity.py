@@ -71,7 +71,8 @@ def similar_cells(counts: DataFrame, k: int) -> DataFrame:
         )
         .join(norms, "cell_id")
         .join(norms.toDF("other_cell_id", "other_norm"), "other_cell_id")
-        .selectExpr("cell_id", "other_cell_id", "least(product / (norm * other_norm), 1) similarity")
+        .withColumn("similarity", F.expr("least(product / (norm * other_norm), 1)"))
+        .select("cell_id", "other_cell_id", "similarity")
     )
     return top_k_by_score(
         similarities, ["cell_id"], "similarity", "other_cell_id", k, _TOLERANCE, "similar_rank"

@@ -99,8 +99,10 @@ def overlapping_rectangles(new: DataFrame, old: DataFrame, on: Sequence[str]) ->
     member, and is reported by the one tile that holds the bottom-left corner of the overlap.
     """
     sound = "tlx < brx AND bry < tly"
-    new_levelled, old_levelled = _with_own_level(new.where(sound)), _with_own_level(old.where(sound))
-    levels = _rows_per_level(new_levelled.select("own_level").union(old_levelled.select("own_level")))
+    new_levelled, old_levelled = (_with_own_level(side.where(sound)) for side in (new, old))
+    levels = _rows_per_level(
+        new_levelled.select("own_level").union(old_levelled.select("own_level"))
+    )
 
     # `host` names the side that is at its own level. It keeps two small rectangles from meeting
     # in a large tile, and gives equal levels to `new`.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewords.functions.text import Tokenizer
+from placewords.operators.joins import salted_join
 from placewords.operators.ranking import first_rows, top_k
 from placewords.operators.spatial_joins import points_in_rectangles
 from placewords.sources.folders import materialize
@@ -54,7 +55,9 @@ def count_terms(tokenized: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def term_occurrences(documents: DataFrame, tokenizer: Tokenizer, *keep: str) -> DataFrame:
     """One row with `term` and the columns in `keep` for every term of every text."""
-    return documents.select(*keep, F.explode(tokenizer.terms()).alias("term"))
+    # Filtering rows, unlike filtering the array, stays within Spark's generated code.
+    words = documents.select(*keep, F.explode(tokenizer.words()).alias("term"))
+    return words.where(tokenizer.is_term(F.col("term")))
 
 
 def term_counts(
@@ -96,26 +99,24 @@ def as_topics(top: DataFrame, group: Sequence[str] = BY_CELL) -> DataFrame:
 
 def corpus_sizes(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per cell: `n_rows, n_docs` (with terms), `n_terms, vocabulary_size, longest_doc`."""
-    lengths = (
-        documents.select("cell_id", F.size(tokenizer.terms()).alias("length"))
-        .selectExpr("cell_id", "greatest(length, 0L) AS length")
+    # A term's place tells where documents start and how long they get. A wordless one has no term.
+    return (
+        documents.select("cell_id", F.posexplode_outer(tokenizer.terms()).alias("place", "term"))
+        .groupBy("cell_id", "term")
+        .agg(
+            F.expr("count(term) AS term_count"),
+            F.expr("count_if(ifnull(place, 0) = 0) AS openings"),
+            F.expr("max(place) + 1L AS reach"),
+        )
         .groupBy("cell_id")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(length > 0) AS n_docs"),
-            F.expr("sum(length) AS n_terms"),
-            F.expr("max(length) AS longest_doc"),
+            F.expr("sum(openings) AS n_rows"),
+            F.expr("sum(if(term IS NULL, 0, openings)) AS n_docs"),
+            F.expr("sum(term_count) AS n_terms"),
+            F.expr("count(term) AS vocabulary_size"),
+            F.expr("ifnull(max(reach), 0) AS longest_doc"),
         )
     )
-    vocabularies = term_counts(documents, tokenizer).groupBy("cell_id").count()
-    return lengths.join(vocabularies, "cell_id", "left").selectExpr(
-        "cell_id",
-        "n_rows",
-        "n_docs",
-        "n_terms",
-        "ifnull(count, 0) AS vocabulary_size",
-        "longest_doc",
-    )
 
 
 def document_term_counts(tokenized: DataFrame) -> DataFrame:
@@ -154,15 +155,18 @@ def cell_vocabularies(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> Data
         .groupBy("cell_id", "term")
         .agg(F.sum("n").alias("term_count"), F.count("*").alias("doc_count"))
     )
-    return vocabulary(materialize(counts), size)
+    return vocabulary(counts, size)
 
 
 def count_vectors(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Sparse term counts over each cell's own vocabulary: `doc_id, term_id, cell_id, n`."""
     tokenized = materialize(tokenized.select("doc_id", "cell_id", "terms"))
-    term_ids = cell_vocabularies(tokenized, size).select("cell_id", "term", "term_id")
-    return (
-        document_term_counts(tokenized)
-        .join(term_ids, ["cell_id", "term"])
-        .select("doc_id", "term_id", "cell_id", "n")
+    numbered = materialize(vocabulary(count_terms(tokenized, BY_CELL), size))
+    vectors = salted_join(
+        document_term_counts(tokenized),
+        numbered.drop("term_count"),
+        ["cell_id", "term"],
+        spread_by=["doc_id"],
+        key_counts=numbered.withColumnRenamed("term_count", "count"),
     )
+    return vectors.select("doc_id", "term_id", "cell_id", "n")

@@ -1,14 +1,17 @@
 """The topics of map cells or of a whole corpus, and the documents that go with them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewords.functions.grid import Grid
 from placewords.functions.text import Tokenizer
 from placewords.functions.topics import LABELLED_TOPICS_TYPE, labelled_topics
 from placewords.operators import lda
+from placewords.operators.cells import adaptive_cells, assign_adaptive_cells
 from placewords.operators.lda import LdaSettings
 from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import top_terms, with_terms
@@ -70,12 +73,51 @@ def cell_topics(documents: DataFrame, settings: TopicSettings) -> DataFrame:
     tokenized = with_terms(documents, settings.tokenizer)
     if settings.method == "count":
         return _counted_topics(tokenized, settings.model.k)
-    return summarize_models(cell_models(tokenized, settings.model), "cell_id")
+    return summarize_models(fit_models(tokenized, settings.model), "cell_id")
 
 
-def cell_models(tokenized: DataFrame, settings: LdaSettings) -> DataFrame:
-    """An independent model for each `cell_id` of tokenized documents."""
-    return lda.fit(ShardedCorpus.of(tokenized, "cell_id", settings.shard_terms), settings)
+def fit_models(tokenized: DataFrame, settings: LdaSettings, key: str = "cell_id") -> DataFrame:
+    """An independent model for each value of `key` among tokenized documents."""
+    return lda.fit(ShardedCorpus.of(tokenized, key, settings.shard_terms), settings)
+
+
+def adaptive_topics(
+    documents: DataFrame, grid: Grid, settings: TopicSettings, parts: int, max_depth: int
+) -> DataFrame:
+    """`depth, cell_id`, bounds, `n_docs, topics` for the `adaptive_cells` that have terms."""
+    leaves = materialize(adaptive_cells(documents, grid, parts, max_depth).drop("n_docs"))
+    leaf_id = f"cell_id * {max_depth + 1} + depth"
+    placed = assign_adaptive_cells(documents, leaves, grid, max_depth)
+    found = cell_topics(placed.withColumn("cell_id", F.expr(leaf_id)), settings)
+    return (
+        leaves.withColumn("leaf_id", F.expr(leaf_id))
+        .join(found.withColumnRenamed("cell_id", "leaf_id"), "leaf_id")
+        .drop("leaf_id")
+    )
+
+
+def topic_stability(tokenized: DataFrame, settings: LdaSettings, n_refits: int) -> DataFrame:
+    """Each cell's topics with their `stability`: how well they come back under other seeds.
+
+    Per refit, a topic scores the largest Jaccard overlap of its terms with those of any topic of
+    the same cell. `stability` is the mean score, so 1 marks a theme and a value near 0 an accident.
+    """
+    if n_refits < 1:
+        raise ValueError(f"Stability needs at least one refit, not {n_refits}")
+    corpus = ShardedCorpus.of(tokenized, "cell_id", settings.shard_terms)
+    first, *refits = (
+        summarize_models(lda.fit(corpus, replace(settings, seed=settings.seed + shift)), "cell_id")
+        for shift in range(n_refits + 1)
+    )
+    overlap = "size(array_intersect(terms, other)) / size(array_union(terms, other))"
+    return (
+        first.selectExpr("cell_id", "n_docs", "inline(topics)")
+        .join(reduce(DataFrame.unionByName, refits).drop("n_docs"), "cell_id")
+        .withColumn("score", F.expr(f"array_max(transform(topics.terms, other -> {overlap}))"))
+        .withColumn("terms", F.array_join("terms", " "))
+        .groupBy("cell_id", "topic_id", "n_docs", "terms", "label")
+        .agg(F.avg("score").alias("stability"))
+    )
 
 
 def cluster_documents(tokenized: DataFrame, settings: LdaSettings) -> DataFrame:

@@ -27,8 +27,8 @@ def _lowest_connected(links: pd.DataFrame) -> pd.DataFrame:
         low, high = sorted(map(lowest, pair))
         if low != high:
             lower[high] = low
-    zones = list(lower)
-    return pd.DataFrame({"old_id": zones, "new_id": [lowest(zone) for zone in zones]}, dtype="int64")
+    merges = [(zone, lowest(zone)) for zone in lower]
+    return pd.DataFrame(merges, columns=["old_id", "new_id"], dtype="int64")
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def label_zones(cells: DataFrame, grid: Grid, tile_growth: int = 16) -> DataFram
         raise ValueError(f"Tiles must at least double from pass to pass, not grow by {tile_growth}")
     n_cols = grid.n_cols
     cells = materialize(cells.select("cell_id", "label"))
-    right_and_below = f"array(if((cell_id + 1) % {n_cols} > 0, cell_id + 1, NULL), cell_id + {n_cols})"
+    right, below = f"if((cell_id + 1) % {n_cols} > 0, cell_id + 1, NULL)", f"cell_id + {n_cols}"
     links = (
-        cells.selectExpr("*", f"explode({right_and_below}) AS other_id")
+        cells.selectExpr("*", f"explode(array({right}, {below})) AS other_id")
         .join(cells.withColumnRenamed("cell_id", "other_id"), ["other_id", "label"])
         .selectExpr("cell_id", "other_id", "cell_id AS zone_id", "other_id AS other_zone_id")
     )

@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from placewords.functions.rectangles import BOUNDS_SCHEMA
 from placewords.functions.text import Tokenizer
-from placewords.operators import stored_cells
 from placewords.operators.requests import SAME_ANALYSIS, cells_of_grids, with_grid
-from placewords.operators.stored_cells import CELL_OF_RUN, SAME_CELL
+from placewords.operators.stored_cells import (
+    CELL_OF_RUN,
+    SAME_CELL,
+    compact_entries,
+    count_topics,
+    latest_entries,
+    run_labels,
+    stale_cells,
+)
 from placewords.sources.commits import KeyedTable, Table
 from placewords.sources.folders import materialize
 from placewords.sources.tables import SCHEMAS
@@ -40,7 +47,7 @@ class CellLog:
         """
         allows_reuse = "ifnull(recomputation, 0) <> 0 AS allows_reuse"
         grids = with_grid(requests).selectExpr("*", allows_reuse)
-        known = stored_cells.latest_entries(self.table.read(), SAME_CELL).selectExpr(
+        known = latest_entries(self.table.read(), SAME_CELL).selectExpr(
             *SAME_CELL, "true AS allows_reuse", "true AS reused", "topics"
         )
         cells = materialize(
@@ -54,7 +61,7 @@ class CellLog:
             .agg(F.expr("min(request_id) AS asker"), F.expr("min_by(cell_id, request_id) cell_id"))
             .selectExpr("xxhash64('request', asker) AS run_id", "cell_id", *SAME_CELL)
         )
-        counted = materialize(stored_cells.count_topics(distinct, CELL_OF_RUN, documents, tokenizer))
+        counted = materialize(count_topics(distinct, CELL_OF_RUN, documents, tokenizer))
         self._append(counted.withColumn("saved_at", F.current_timestamp()))
 
         found = counted.where("size(topics) > 0").select(*SAME_CELL, "topics")
@@ -67,8 +74,8 @@ class CellLog:
         A new entry supersedes each stale one. It is dated to the arrival of the newest document it
         counted and not to the clock, so a document that lands during the refresh is not missed.
         """
-        stale = materialize(stored_cells.stale_cells(self.table.read(), documents))
-        recounted = materialize(stored_cells.count_topics(stale, ["entry_id"], documents, tokenizer))
+        stale = materialize(stale_cells(self.table.read(), documents))
+        recounted = materialize(count_topics(stale, ["entry_id"], documents, tokenizer))
         self._append(recounted.withColumn("saved_at", F.col("last_loaded")))
         return recounted.drop("entry_id", "saved_at")
 
@@ -79,7 +86,7 @@ def write_compacted(entries: DataFrame, path: str) -> DataFrame:
     The log appears at `path` complete or not at all. Entries also carry their `n_versions`.
     """
     log = Table(entries.sparkSession, path, f"{SCHEMAS['computed_cells']}, n_versions bigint")
-    log.replace(stored_cells.compact_entries(entries))
+    log.replace(compact_entries(entries))
     return log.read()
 
 
@@ -96,7 +103,7 @@ class RegionStore:
 
     def save(self, runs: DataFrame, entries: DataFrame) -> None:
         """Add valid runs with the labels of their entries, replacing any that were saved before."""
-        regions = materialize(stored_cells.run_labels(runs, entries))
+        regions = materialize(run_labels(runs, entries))
         # Sorted files let a lookup skip by Parquet's statistics, without a folder per dataset.
         self.table.merge(regions.orderBy(*SAME_ANALYSIS, "run_id"))
 

@@ -1,4 +1,4 @@
-"""Stores that follow the fetch log: the latest response of each URL, and the corpus made of them."""
+"""Stores that follow the fetch log: each URL's latest response, and the corpus made of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

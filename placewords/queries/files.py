@@ -66,7 +66,7 @@ def area_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus so that `min_percent <= p` reads a random sample of p percent and no more."""
+    """Write the corpus so that `min_percent <= p` reads only a random sample of p percent."""
     documents = nested_samples(Tables(spark, data_dir).read("geo_documents"))
     output = f"{scratch_folder(spark, 'samples')}/documents"
     return publish(documents, output, "min_percent").select("doc_id", "min_percent")

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placewords.functions.rectangles import BOUNDS
 from placewords.functions.topics import described_topics
 from placewords.operators import saved_models, topic_count, topics
 from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import with_terms
 from placewords.plans.web_corpus import categorize_pages
-from placewords.queries.defaults import CELL_MODEL, CORPUS_MODEL, placed_terms
+from placewords.queries.defaults import CELL_MODEL, CORPUS_MODEL, map_grid, placed_terms
 from placewords.sources.folders import publish, scratch_folder
 from placewords.sources.tables import Tables
 
@@ -21,7 +22,7 @@ def _models_and_documents(tables: Tables) -> tuple[DataFrame, ShardedCorpus]:
 
 def fit_cell_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit five topics in every cell of side 6.25 and give each topic's weighted top terms."""
-    models = topics.cell_models(placed_terms(Tables(spark, data_dir), 6.25), CELL_MODEL)
+    models = topics.fit_models(placed_terms(Tables(spark, data_dir), 6.25), CELL_MODEL)
     return saved_models.describe_topics(models, "described", "cell_id", "n_docs").select(
         "cell_id", "topic_id", "term_rank", "n_docs", "term", "weight"
     )
@@ -36,6 +37,30 @@ def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(labelled.select("topic_id", "n_docs", "terms", "label"), output)
 
 
+def dataset_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five labelled topics for each dataset as a whole, to see what a delivery is about."""
+    tables = Tables(spark, data_dir)
+    tokenized = with_terms(tables.read_texts("geo_documents"), tables.tokenizer())
+    models = topics.fit_models(tokenized, CELL_MODEL, key="dataset_id")
+    rows = topics.topic_rows(topics.summarize_models(models, "dataset_id"), "dataset_id", "n_docs")
+    return rows.select("dataset_id", "topic_id", "n_docs", "terms", "label")
+
+
+def adaptive_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five labelled topics per cell of the adaptive grid: fine in towns, coarse in the country."""
+    tables = Tables(spark, data_dir)
+    settings = topics.TopicSettings(CELL_MODEL, tables.tokenizer())
+    documents = tables.read_texts("geo_documents")
+    cells = topics.adaptive_topics(documents, map_grid(100), settings, parts=100, max_depth=10)
+    rows = topics.topic_rows(cells, "depth", "cell_id", *BOUNDS, "n_docs")
+    return rows.select("depth", "cell_id", "topic_id", *BOUNDS, "n_docs", "terms", "label")
+
+
+def topic_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics of each cell of side 25 come back in two refits from other random starts."""
+    return topics.topic_stability(placed_terms(Tables(spark, data_dir), 25), CELL_MODEL, n_refits=2)
+
+
 def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every document under its main topic in the model of its cell of side 25."""
     clusters = topics.cluster_documents(placed_terms(Tables(spark, data_dir), 25), CELL_MODEL)

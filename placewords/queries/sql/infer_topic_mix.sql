@@ -6,7 +6,8 @@ WITH RECURSIVE evidence AS (
 ),
 starts AS (
     SELECT model_id, doc_id, topic_id, sum(n)::bigint AS n_terms
-    FROM (SELECT DISTINCT model_id, doc_id, term, n FROM evidence) JOIN saved_topics USING (model_id)
+    FROM (SELECT DISTINCT model_id, doc_id, term, n FROM evidence)
+    JOIN saved_topics USING (model_id)
     GROUP BY ALL
 ),
 mixes AS (

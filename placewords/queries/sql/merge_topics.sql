@@ -10,6 +10,7 @@ old AS (
         (least(ask.brx, cell.brx) - greatest(ask.tlx, cell.tlx)) / (cell.brx - cell.tlx) AS across,
         (least(ask.tly, cell.tly) - greatest(ask.bry, cell.bry)) / (cell.tly - cell.bry) AS down
     FROM chosen AS ask JOIN saved_cells AS cell USING (run_id)
+    WHERE cell.tlx < cell.brx AND cell.bry < cell.tly
 ),
 new AS (
     SELECT request_id, unnest(terms) AS term

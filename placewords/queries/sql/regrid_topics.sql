@@ -12,7 +12,7 @@ gathered AS (
     SELECT run_id, new_cells.k, step_percent, new_cells.cell_id, unnest(topics, max_depth := 2),
         (least((x + s) / 1e6, brx) - greatest(x / 1e6, tlx)) / (brx - tlx) AS across,
         (least(y / 1e6, tly) - greatest((y - s) / 1e6, bry)) / (tly - bry) AS down
-    FROM new_cells JOIN saved_cells USING (run_id)
+    FROM new_cells JOIN saved_cells USING (run_id) WHERE tlx < brx AND bry < tly
 ),
 best AS (
     SELECT run_id, k, step_percent, cell_id, label, max(weight * across * down) AS weight

@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT make_timestamp(epoch_us(seen_at))::date - unnest([0, 1, 2]) AS window_start, cell_id, term
+    SELECT make_timestamp(epoch_us(seen_at))::date - unnest([0, 1, 2]) AS window_start,
+        cell_id, term
     FROM occurrences WHERE side = 25 AND seen_at IS NOT NULL
 )
 SELECT window_start, cell_id,

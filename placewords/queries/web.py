@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewords.operators import crawl
 from placewords.operators.cells import assign_cells
+from placewords.operators.ranking import quantile_cuts, with_bucket
 from placewords.operators.terms import top_terms
 from placewords.plans.page_store import PageStore, VisitCorpus, corpus_changes
 from placewords.plans.web_corpus import build_corpus_files, located_visits
@@ -25,8 +26,8 @@ def _responses(tables: Tables) -> DataFrame:
 def crawl_urls_to_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw files of URL sets and the fetched pages into the corpus that topic runs read."""
     tables = Tables(spark, data_dir)
-    output = scratch_folder(spark, "crawl")
-    return build_corpus_files(spark, tables.path("url_lines"), tables.read("http_responses"), output)
+    fetches, output = tables.read("http_responses"), scratch_folder(spark, "crawl")
+    return build_corpus_files(spark, tables.path("url_lines"), fetches, output)
 
 
 def explode_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +45,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store of each URL's latest response from three batches of the fetch log.
 
-    The batches overlap in time and the first is merged twice, as under at-least-once delivery.
+    The newest batch arrives first and once more at the end, as under at-least-once delivery.
     """
     fetches = Tables(spark, data_dir).read("http_responses")
+    (cuts,) = quantile_cuts(fetches, ["fetched_at"], 3)
+    batches = with_bucket(fetches, "fetched_at", cuts, "batch")
     store = PageStore(spark, scratch_folder(spark, "page-store"))
     for batch in (2, 0, 1, 2):
-        store.merge(fetches.where(f"pmod(hash(fetch_id), 3) = {batch}"))
+        store.merge(batches.where(f"batch = {batch}"))
     return store.table.read().select(
         "url", "fetch_id", "fetched_at", "status", "content_type", "html", "usable"
     )

@@ -12,6 +12,8 @@ SETTINGS = {
     # Keep a sketch per map cell in memory, instead of sorting the words once 128 cells are open.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -26,11 +26,8 @@ class _Commit(NamedTuple):
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it fold away."""
-    return spark.sql(f"SELECT inline(cast(array() AS {_array_of(schema)}))").limit(0)
-
-
-def _array_of(schema: str) -> str:
-    return f"array<{StructType.fromDDL(schema).simpleString()}>"
+    row_type = StructType.fromDDL(schema).simpleString()
+    return spark.sql(f"SELECT inline(cast(NULL AS array<{row_type}>)) LIMIT 0")
 
 
 class Table:
@@ -45,9 +42,9 @@ class Table:
         self.path = path
         self.schema = schema
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows to those the table holds."""
-        self._write(rows, _APPEND, number)
+    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Add rows to those the table holds, and return them as written."""
+        return self._read_folders([self._write(rows, _APPEND, number)])
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make these rows the table's whole content. They may be derived from the table itself."""
@@ -55,10 +52,7 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a commit. Later writes do not show in it."""
-        folders = [commit.folder for commit in self._live_commits(before)]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read_folders([commit.folder for commit in self._live_commits(before)])
 
     def live_numbers(self) -> list[int]:
         """The numbers of the commits that make up the table now; none if it was never written."""
@@ -88,14 +82,18 @@ class Table:
             live.append(commit)
         return live
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> None:
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None) -> str:
         stem = f"{self.path}/{self.next_number() if number is None else number:010d}"
         attempt = len(matching_paths(self.spark, f"{stem}-*"))
-        (
-            rows.to(StructType.fromDDL(self.schema))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{stem}-{attempt:04d}-{kind}")
-        )
+        folder = f"{stem}-{attempt:04d}-{kind}"
+        writer = rows.to(StructType.fromDDL(self.schema)).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        return folder
 
 
 class KeyedTable:

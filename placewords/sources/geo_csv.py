@@ -20,6 +20,8 @@ _FIELD = rf'(?:"{_QUOTED_CONTENT})?+[^,]*+'
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # Left at its default, the reader would drop NUL characters from quoted texts.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -69,4 +69,5 @@ class RequestReuse(StreamingJob):
         remembered = self.remembered.read(before=batch_id)
         self.decisions.append(decide(requests, remembered), batch_id)
         areas = remembered.unionByName(requests.where("is_fresh").select(remembered.columns))
-        self.remembered.replace(latest(areas, SAME_ANALYSIS, "requested_at", "request_id"), batch_id)
+        newest = latest(areas, SAME_ANALYSIS, "requested_at", "request_id")
+        self.remembered.replace(newest, batch_id)

@@ -11,6 +11,7 @@ from placewords.operators.terms import term_counts, top_terms
 from placewords.sources.folders import materialize
 from placewords.streaming.job import StreamingJob
 
+_DAILY_COUNT = "day date, cell_id bigint, term string, term_count bigint"
 _RANKED_TERM = "cell_id bigint, term_rank int, term string, term_count bigint"
 
 
@@ -57,7 +58,7 @@ class WindowTerms(StreamingJob):
         super().__init__(spark, folder)
         self.grid, self.tokenizer, self.k, self.days = grid, tokenizer, k, days
         self.top_terms = self.table("top_terms", f"window_start date, {_RANKED_TERM}")
-        self._daily = self.table("daily", "day date, cell_id bigint, term string, term_count bigint")
+        self._daily = self.table("daily", _DAILY_COUNT)
 
     def transform(self, documents: DataFrame) -> DataFrame:
         dated = assign_cells(documents.where("seen_at IS NOT NULL"), self.grid)
@@ -69,9 +70,8 @@ class WindowTerms(StreamingJob):
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         window = ["window_start", "cell_id"]
-        added = term_counts(batch, self.tokenizer, ["day", "cell_id"])
-        self._daily.append(added, batch_id)
-        touched = materialize(self._in_windows(batch.select("day", "cell_id")).distinct())
+        added = self._daily.append(term_counts(batch, self.tokenizer, ["day", "cell_id"]), batch_id)
+        touched = materialize(self._in_windows(added.select("day", "cell_id")).distinct())
         earliest = touched.agg(F.min("window_start")).first()[0]
         counts = (
             self._in_windows(self._daily.read().where(F.col("day") >= earliest))

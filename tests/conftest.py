@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from placewords.operators import joins
 from placewords.session import build_session
 
 
@@ -19,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,13 +33,3 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
-
-
-@pytest.fixture
-def large_scale_joins(spark, monkeypatch):
-    """Make small inputs take the routes of large ones: nothing is broadcast, hot keys are salted."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -3,13 +3,16 @@
 import math
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from placewords.operators import joins
 from placewords.queries.catalog import QUERIES
 from placewords.queries.statements import statement
 from placewords.sources.tables import SCHEMAS
@@ -20,6 +23,24 @@ def march(day: float) -> datetime:
     return datetime(2026, 3, 1, tzinfo=UTC) + timedelta(days=day - 1)
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str):
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession):
+    """Make small inputs take the routes of large ones: no broadcasts, and hot keys salted."""
+    no_broadcasts = configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+    with no_broadcasts, patch.multiple(joins, BROADCAST_ROWS=-1, ROWS_PER_SALT=5):
+        yield
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of all columns or of the given ones."""
     rows = (frame.selectExpr(*columns) if columns else frame).collect()

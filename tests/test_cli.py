@@ -44,7 +44,7 @@ def test_topics_are_reused_until_the_files_change(spark, run, tmp_path):
 
 def test_a_flat_area_is_rejected_before_anything_is_written(run, tmp_path):
     with pytest.raises(ValueError, match="flat or inverted"):
-        run("topics", 5, 0, 0, 9, 0, 1, "any.csv", "--output", tmp_path, "--store", tmp_path)
+        run("topics", 5, 0, 0, 9, 0, 1, "any.csv", 0, "--output", tmp_path, "--store", tmp_path)
     assert not list(tmp_path.iterdir())
 
 

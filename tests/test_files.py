@@ -10,7 +10,7 @@ from placewords import Area
 from placewords.sources import geo_csv, located_corpus, result_lines
 from placewords.sources.lines import UnreadableLineError, read_lines
 from placewords.sources.tables import LINES_SCHEMA
-from tests.helpers import plan_of, rows_of
+from tests.helpers import configured, plan_of, rows_of
 
 NAN, INF = float("nan"), float("inf")
 DOCUMENT = "x double, y double, text string"
@@ -55,11 +55,8 @@ def test_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path):
     (tmp_path / "deeper").mkdir()
     for name in ("a.csv", "deeper/b.csv"):
         (tmp_path / name).write_text("".join(f"{n}\r\n" if n % 7 else "\n" for n in range(1, 901)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "1000"):
         lines = rows_of(read_lines(spark, str(tmp_path)), "line_id", "line_no", "line")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     numbers = [*range(1, 901)] * 2
     assert lines == [(i, n, str(n) if n % 7 else "") for i, n in enumerate(numbers, 1)]
 
@@ -79,7 +76,7 @@ def test_unreadable_lines_are_quarantined_or_fail_the_read(spark, tmp_path):
 
 def test_exported_documents_read_back_exactly_in_all_three_readers(spark, tmp_path):
     chance = random.Random(2)
-    alphabet = ['"', '"', ",", "\\", " ", "\t", "a", "#", "null", "🙂", "\0", "\x85", "﻿", "'"]
+    alphabet = ['"', '"', ",", "\\", " ", "\t", "a", "#", "null", "🙂", "\0", "\x85", "\ufeff", "'"]
     texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(3000)]
     rows = [(chance.uniform(-1e9, 1e9), chance.random() * 1e-7, text) for text in texts]
     folder = tmp_path / "corpus"

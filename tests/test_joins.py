@@ -1,13 +1,14 @@
 """Salted and spatial joins and range sums, against nested loops in Python."""
 
 import random
+from contextlib import nullcontext
 
 import pytest
 
 from placewords.operators import joins
 from placewords.operators.range_sums import sums_in_rectangles
 from placewords.operators.spatial_joins import overlapping_rectangles, points_in_rectangles
-from tests.helpers import rows_of
+from tests.helpers import as_if_large, configured, rows_of
 
 NAN, INF = float("nan"), float("inf")
 POINT = "point long, g int, x double, y double"
@@ -39,20 +40,17 @@ def holds(box: tuple, point: tuple) -> bool:
 
 
 @pytest.fixture(params=["broadcast", "salted"])
-def either_route(request):
-    if request.param == "salted":
-        request.getfixturevalue("large_scale_joins")
+def either_route(spark, request):
+    with as_if_large(spark) if request.param == "salted" else nullcontext():
+        yield
 
 
-def test_a_hot_key_is_spread_over_tasks_and_keeps_all_its_rows(spark, large_scale_joins):
+def test_a_hot_key_is_spread_over_tasks_and_keeps_all_its_rows(spark):
     crowded = spark.range(900).selectExpr("id", "if(id < 600, 0, nullif(id, 899)) AS key")
     other = spark.range(700).selectExpr("id AS key", "explode(array('a', 'b')) AS value")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with as_if_large(spark), configured(spark, "spark.sql.adaptive.enabled", "false"):
         joined = joins.salted_join(crowded, other, ["key"], ["id"], "left")
         found = rows_of(joined, "key", "id", "value", "spark_partition_id()")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [row[:3] for row in found] == rows_of(crowded.join(other, "key", "left"))
     assert len({task for key, *_, task in found if key == 0}) >= 4
 

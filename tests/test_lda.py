@@ -41,7 +41,7 @@ def mixed_cells(spark):
 
 @pytest.fixture(scope="module")
 def fitted(mixed_cells):
-    return summaries(topics.cell_models(mixed_cells, TWO_TOPICS))
+    return summaries(topics.fit_models(mixed_cells, TWO_TOPICS))
 
 
 def test_exp_digamma_is_close_to_the_slope_of_log_gamma():
@@ -63,7 +63,7 @@ def test_a_cell_with_one_term_can_label_only_one_topic(fitted):
 
 def test_a_fit_depends_neither_on_row_order_nor_on_cell_numbers_or_neighbours(mixed_cells, fitted):
     moved = mixed_cells.where("cell_id < 2").selectExpr("cell_id + 40 AS cell_id", "doc_id", "terms")
-    again = summaries(topics.cell_models(moved.repartition(3, "terms"), TWO_TOPICS))
+    again = summaries(topics.fit_models(moved.repartition(3, "terms"), TWO_TOPICS))
     assert [again[40].topics, again[41].topics] == [fitted[0].topics, fitted[1].topics]
 
 
@@ -82,12 +82,12 @@ def test_many_shards_are_served_and_merged_through_a_tree(spark, monkeypatch):
 
 def test_one_giant_document_leaves_the_other_shards_empty(spark):
     giant = tokenized(spark, {7: [" ".join(planted_texts(7, 600))]})
-    assert summaries(topics.cell_models(giant, TWO_TOPICS))[7].n_docs == 1
+    assert summaries(topics.fit_models(giant, TWO_TOPICS))[7].n_docs == 1
 
 
 def test_both_routes_keep_exactly_the_most_frequent_terms(spark):
     texts = {0: [*planted_texts(0, 100), "rare"], 1: [*planted_texts(1, 600), "rare"]}
-    models = topics.cell_models(tokenized(spark, texts), replace(TWO_TOPICS, vocabulary_size=25))
+    models = topics.fit_models(tokenized(spark, texts), replace(TWO_TOPICS, vocabulary_size=25))
     for cell, vocabulary, counts in rows_of(models, "cell_id", "vocabulary", "term_counts"):
         ranked = sorted(Counter(" ".join(texts[cell]).split()).items(), key=lambda e: (-e[1], e[0]))
         assert list(zip(vocabulary, counts)) == ranked[:25]
@@ -100,7 +100,7 @@ def test_models_carry_on_with_new_terms_and_keep_what_they_knew(spark):
         for cell, size in ((0, 100), (1, 400))
     }
     corpus = ShardedCorpus.of(tokenized(spark, later), "cell_id", TWO_TOPICS.shard_terms)
-    updated = summaries(lda.fit(corpus, TWO_TOPICS, topics.cell_models(first, TWO_TOPICS)))
+    updated = summaries(lda.fit(corpus, TWO_TOPICS, topics.fit_models(first, TWO_TOPICS)))
     for cell, n_docs in ((0, 300), (1, 600)):
         assert updated[cell].n_docs == n_docs
         assert themes_found(updated[cell].topics) == [{f"c{cell}t0"}, {f"c{cell}t1"}]
@@ -115,6 +115,14 @@ def test_documents_cluster_by_their_planted_theme(mixed_cells):
     assert len({(row.cell_id, row.topic_id) for row in planted}) == 4
 
 
+def test_planted_topics_are_stable_and_those_of_noise_are_not(spark):
+    themes = [" ".join(f"t{number % 2}w{word}" for word in range(10)) for number in range(200)]
+    noise = [f"only{number} here{number}" for number in range(200)]
+    scores = topics.topic_stability(tokenized(spark, {0: themes, 1: noise}), TWO_TOPICS, 2).collect()
+    assert [row.stability for row in scores if row.cell_id == 0] == [1, 1]
+    assert max(row.stability for row in scores if row.cell_id == 1) < 0.5
+
+
 def test_held_out_perplexity_finds_the_planted_number_of_topics(spark):
     documents = tokenized(spark, {0: planted_texts(0, 200, 2), 1: planted_texts(1, 200, 1), 2: ["a"]})
     scores = choose_topic_count(documents, [1, 2]).collect()

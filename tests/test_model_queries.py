@@ -6,11 +6,12 @@ from itertools import combinations, product
 from statistics import correlation, mean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests import corpus_facts
 from tests.corpus_facts import documents_by_cell
-from tests.helpers import run_queries
+from tests.helpers import run_queries, run_statement
 
 NAMES = [
     "timing_sweeps",
@@ -23,6 +24,9 @@ NAMES = [
     "urls_to_topics",
     "fit_cell_topics",
     "corpus_topics",
+    "dataset_topics",
+    "adaptive_topics",
+    "topic_stability",
     "cluster_documents",
     "categorize_urls",
     "cell_topic_shares",
@@ -106,6 +110,32 @@ def test_corpus_topics(result, documents):
     assert_labelled_models({"all": rows}, {"all": documents}, k=20)
 
 
+def test_dataset_topics(result, documents, data_dir):
+    table = pq.read_table(f"{data_dir}/geo_documents.parquet", columns=["doc_id", "dataset_id"])
+    dataset_of, datasets = dict(zip(*table.to_pydict().values())), defaultdict(list)
+    for document in documents:
+        datasets[dataset_of[document.key]].append(document)
+    assert_labelled_models(grouped(result("dataset_topics"), "dataset_id"), datasets)
+
+
+def test_adaptive_topics(result, documents, data_dir):
+    levels = [documents_by_cell(documents, 100 / 2**depth) for depth in range(11)]
+    leaves = run_statement("adaptive_grid", data_dir).select(["depth", "cell_id"]).to_pydict()
+    cells = {
+        (depth, cell_id): levels[depth][cell_id]
+        for depth, cell_id in zip(*leaves.values())
+        if cell_id in levels[depth]
+    }
+    rows = [row | {"leaf": (row["depth"], row["cell_id"])} for row in result("adaptive_topics")]
+    assert_labelled_models(grouped(rows, "leaf"), cells)
+
+
+def test_topic_stability(result, documents):
+    rows = result("topic_stability")
+    assert_labelled_models(grouped(rows, "cell_id"), documents_by_cell(documents, 25))
+    assert all(0 <= row["stability"] <= 1 for row in rows)
+
+
 def test_stream_online_topics(result, documents):
     rows = grouped(result("stream_online_topics"), "cell_id")
     assert_labelled_models(rows, documents_by_cell(documents, 50))
