@@ -11,9 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Slots per line of `Bags`: about the distinct terms of a typical document.
 _LINE = 32
-_LEARNING_SWEEPS = 10
+# A document's topic mix settles slowly while the topics are still alike, and quickly afterwards.
+_EARLY_ITERATIONS = 20
+_EARLY_SWEEPS = 10
+_LATER_SWEEPS = 4
 _INFERENCE_SWEEPS = 30
+# The fading is applied to the evidence before single precision runs out of range.
 _FAINTEST = 1e-6
 
 
@@ -108,7 +113,8 @@ def learn(
         known = evidence.take(terms, axis=0)
         weights = _term_weights(prior + fading * known, prior * len(evidence) + fading * totals)
         slot_weights = weights.take(slots, axis=0)
-        mix = exp_digamma(_settle(batch, slot_weights, prior, _LEARNING_SWEEPS))
+        sweeps = _EARLY_SWEEPS if iteration < _EARLY_ITERATIONS else _LATER_SWEEPS
+        mix = exp_digamma(_settle(batch, slot_weights, prior, sweeps))
         ratios = (batch.counts / batch.likelihoods(mix, slot_weights))[:, 0]
         fading *= 1 - rate
         for topic, share in enumerate(mix[batch.owner, 0].T):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placewords.operators.joins import lookup_join
 from placewords.sources.folders import materialize, publish
-from placewords.sources.tables import LINES_SCHEMA
+from placewords.sources.tables import LINES_SCHEMA, read_for_text_work
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
 
@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A path that ends in `.parquet` is taken as a table of lines that were landed earlier.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES_SCHEMA).parquet(path)
+        return read_for_text_work(spark, path, LINES_SCHEMA)
     # Positions count up within a split, so numbering the splits numbers the lines without a sort.
     lines = materialize(
         spark.read.text(path, recursiveFileLookup=True).selectExpr(

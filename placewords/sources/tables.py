@@ -51,6 +51,18 @@ SCHEMAS = {
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
+def read_for_text_work(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table for work on its texts, which costs far more than the scan.
+
+    A table too small to occupy half of the cores is dealt out to all of them by its first column.
+    Any larger table is left as it is scanned.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    splits = size_in_bytes(spark, path) / _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, rows.columns[0]) if splits < cores / 2 else rows
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each table as `<name>.parquet`, be it one file or a folder of files."""
@@ -65,15 +77,7 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read_texts(self, name: str) -> DataFrame:
-        """Read a table for work on its texts, which costs far more than the scan.
-
-        A table too small to occupy half of the cores is dealt out to all of them by its id. Any
-        larger table is left as it is scanned.
-        """
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = size_in_bytes(self.spark, self.path(name)) / _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores, rows.columns[0]) if splits < cores / 2 else rows
+        return read_for_text_work(self.spark, self.path(name), SCHEMAS[name])
 
     def tokenizer(self, charset: Charset = "ascii") -> Tokenizer:
         """A tokenizer that drops the stop words of all languages in the `stop_words` table."""
