@@ -18,11 +18,11 @@ from placewords.plans.web_corpus import build_corpus_files
 from placewords.plans.weighted_reuse import run_weighted_on_files
 from placewords.queries.catalog import QUERIES
 from placewords.session import build_session
-from placewords.sources.folders import publish
 from placewords.sources.geo_csv import as_documents, read_document_files, write_corpus
 from placewords.sources.lines import read_lines
 from placewords.sources.tables import SCHEMAS
 from placewords.sources.timing_files import read_timing_files
+from placewords.storage import publish
 
 
 def _grid(options: argparse.Namespace) -> Grid:
@@ -43,9 +43,9 @@ def topics(spark: SparkSession, options: argparse.Namespace) -> None:
     grid, settings = _grid(options), _settings(options)
     job = (spark, options.dataset, grid, settings, options.output, options.store)
     if options.blend:
-        run_weighted_on_files(*job)
+        run_weighted_on_files(*job, options.multiline)
     else:
-        run_on_files(*job, reuse=bool(options.reuse), n_saves=options.saves)
+        run_on_files(*job, bool(options.reuse), options.saves, options.multiline)
 
 
 def corpus(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,7 +63,8 @@ def scatter(spark: SparkSession, options: argparse.Namespace) -> None:
 def sweeps(spark: SparkSession, options: argparse.Namespace) -> None:
     """Time the topic job over input shares, area sizes, steps and overlaps."""
     grid, settings = _grid(options), _settings(options)
-    lines = read_document_files(spark, options.dataset, f"{options.output}/quarantine")
+    quarantine = f"{options.output}/quarantine"
+    lines = read_document_files(spark, options.dataset, quarantine, options.multiline)
     measurements = run_sweeps(as_documents(lines), grid, settings, f"{options.output}/measurements")
     publish(summarize_timings(measurements), f"{options.output}/summary")
 
@@ -84,6 +85,7 @@ def _add_run_arguments(command: argparse.ArgumentParser) -> None:
         command.add_argument(name, type=float, help=f"{meaning} edge of the area")
     command.add_argument("step", type=float, help="side of a cell")
     command.add_argument("dataset", help="corpus CSV file or folder")
+    command.add_argument("--multiline", action="store_true", help="quoted texts may span lines")
     command.add_argument("--method", choices=["lda", "count"], default="lda")
     command.add_argument("--iterations", type=int, default=LdaSettings.iterations)
     command.add_argument("--seed", type=int, default=LdaSettings.seed)

@@ -35,7 +35,7 @@ from placewords.operators.terms import (
     terms_in_rectangles,
     weighted_top_terms,
 )
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 WEIGHT_TOLERANCE = 1e-12
 

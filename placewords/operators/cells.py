@@ -9,7 +9,7 @@ from placewords.functions.grid import Grid, edge
 from placewords.functions.numbers import double_literal
 from placewords.functions.rectangles import Area
 from placewords.operators.joins import lookup_join
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 
 def filter_area(points: DataFrame, area: Area) -> DataFrame:

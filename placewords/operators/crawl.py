@@ -7,12 +7,17 @@ once per page, never per visit.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewords.functions.numbers import finite
 from placewords.functions.text import Tokenizer
 from placewords.functions.web import IS_WEB_PAGE, page_text, split_url_set
 from placewords.operators.joins import salted_join
 from placewords.operators.ranking import latest, top_k
 from placewords.operators.terms import term_counts
 
+VISIT_DOCUMENTS_SCHEMA = (
+    "record_id bigint, url_pos int, url string, x double, y double, text string"
+)
+
 _OUTCOME = f"""CASE
     WHEN status IS NULL THEN 'no_response'
     WHEN status <> 200 THEN 'bad_status'
@@ -33,6 +38,11 @@ def distinct_visits(records: DataFrame) -> DataFrame:
     return explode_urls(records.dropDuplicates(["record_id"]))
 
 
+def located_visits(records: DataFrame) -> DataFrame:
+    """`record_id, url_pos, url, x, y` of the distinct visits that have a finite position."""
+    return distinct_visits(records.where(finite("x", "y")).select("record_id", "x", "y", "urls"))
+
+
 def latest_responses(fetches: DataFrame) -> DataFrame:
     """The last fetch of each URL, even if it failed."""
     return latest(fetches, ["url"], "fetched_at", "fetch_id")

@@ -11,7 +11,7 @@ from placewords.operators.cells import assign_cells, with_zoom_levels
 from placewords.operators.ranking import top_k
 from placewords.operators.sampling import sample_per_cell
 from placewords.operators.terms import term_occurrences
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 # 2^13 registers: a standard error of about 1 % in 8 KB.
 _HLL_PRECISION = 13

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.operators.shards import SHARD_TERMS, ShardedCorpus
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 
 def term_bitmaps(documents: pa.Table, terms: pa.Array) -> dict[str, int]:

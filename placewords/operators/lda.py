@@ -30,7 +30,7 @@ from placewords.operators import variational
 from placewords.operators.shards import SHARD_TERMS, ShardedCorpus
 from placewords.operators.terms import VOCABULARY_SIZE, vocabulary
 from placewords.operators.variational import Bags
-from placewords.sources.commits import no_rows
+from placewords.session import no_rows
 
 MODEL_SCHEMA = (
     "n_docs bigint, vocabulary array<string>, term_counts array<bigint>, evidence binary, "

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from placewords.functions.numbers import finite
 from placewords.operators.ranking import quantile_cuts, running_sum, with_bucket
 from placewords.session import task_count
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 # `side` orders a lower edge (-1) before and an upper edge (1) after the points (0) that lie on it,
 # which makes rectangles closed. It is also the sign with which the edge counts.

@@ -16,7 +16,7 @@ from placewords.functions.rectangles import (
 from placewords.operators.range_sums import sums_in_rectangles
 from placewords.operators.requests import SAME_ANALYSIS, Questions, with_grid
 from placewords.operators.spatial_joins import overlapping_rectangles, points_in_rectangles
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 SAME_AREA = (*SAME_ANALYSIS, *BOUNDS)
 
@@ -155,6 +155,8 @@ def uncovered_documents(requests: DataFrame, runs: DataFrame, documents: DataFra
     positions = documents.groupBy(position).count()
     coverage = (
         points_in_rectangles(positions, runs.select(*SAME_AREA).distinct(), ["dataset_id"])
+        .select(*position, "k")
+        .distinct()
         .groupBy(position)
         .agg(F.collect_set("k").alias("covered_for"))
     )

@@ -17,7 +17,7 @@ from placewords.operators.joins import salted_join
 from placewords.operators.ranking import largest_k
 from placewords.operators.terms import count_terms, terms_in_rectangles, top_terms
 from placewords.session import task_count
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 # Stored results only answer requests that agree in these columns.
 SAME_ANALYSIS = ("dataset_id", "k")

@@ -15,7 +15,7 @@ from placewords.operators.itemsets import term_bitmaps
 from placewords.operators.shards import SHARD_TERMS, ShardedCorpus
 from placewords.operators.terms import terms_in_rectangles
 from placewords.operators.variational import Bags, cache_sized
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 
 def describe_topics(models: DataFrame, described: str, *keep: str) -> DataFrame:

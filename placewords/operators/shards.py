@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from placewords.operators.joins import lookup_join
 from placewords.session import task_count
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 # A group is split once its documents hold more terms than this.
 SHARD_TERMS = 500_000

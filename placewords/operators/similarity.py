@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.operators.ranking import top_k_by_score
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 # Cells per dense matrix, which bounds a task's memory on a grid of any size.
 CELLS_PER_BLOCK = 512

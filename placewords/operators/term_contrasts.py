@@ -9,7 +9,7 @@ from placewords.functions.text import Tokenizer
 from placewords.operators.cells import assign_cells
 from placewords.operators.ranking import top_k, top_k_by_score
 from placewords.operators.terms import group_totals
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 _SCORE_TOLERANCE = 1e-9
 

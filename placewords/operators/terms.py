@@ -14,7 +14,7 @@ from placewords.functions.text import Tokenizer
 from placewords.operators.joins import salted_join
 from placewords.operators.ranking import first_rows, top_k
 from placewords.operators.spatial_joins import points_in_rectangles
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 BY_CELL = ("cell_id",)
 MOST_FREQUENT_FIRST = "term_count DESC, term"

@@ -15,7 +15,7 @@ from placewords.operators.cells import adaptive_cells, assign_adaptive_cells
 from placewords.operators.lda import LdaSettings
 from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import top_terms, with_terms
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 TOPICS_SCHEMA = f"topics {LABELLED_TOPICS_TYPE}"
 
@@ -144,8 +144,12 @@ class CorpusModel:
 
     def categories(self) -> DataFrame:
         """Each `doc_id` with its main `topic_id`, that topic's `share`, `terms` and `label`."""
+        return self.with_topic_terms(lda.main_topics(self.mixes()))
+
+    def with_topic_terms(self, rows: DataFrame) -> DataFrame:
+        """Add the `terms` and `label` of each row's `topic_id`, by broadcasting the `k` topics."""
         descriptions = self.topics().select("topic_id", "terms", "label")
-        return lda.main_topics(self.mixes()).join(F.broadcast(descriptions), "topic_id")
+        return rows.join(F.broadcast(descriptions), "topic_id")
 
 
 def cell_topic_shares(tokenized: DataFrame, settings: LdaSettings) -> DataFrame:
@@ -158,5 +162,5 @@ def cell_topic_shares(tokenized: DataFrame, settings: LdaSettings) -> DataFrame:
         .selectExpr("cell_id", "posexplode(shares) AS (topic_id, share)")
         .groupBy("cell_id", "topic_id")
         .agg(F.count("*").alias("n_docs"), F.avg("share").alias("share"))
-        .join(F.broadcast(model.topics().select("topic_id", "terms")), "topic_id")
+        .transform(model.with_topic_terms)
     )

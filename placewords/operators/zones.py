@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.functions.grid import Grid
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 
 
 def _lowest_connected(links: pd.DataFrame) -> pd.DataFrame:

@@ -16,8 +16,8 @@ from placewords.operators.stored_cells import (
     stale_cells,
 )
 from placewords.sources.commits import KeyedTable, Table
-from placewords.sources.folders import materialize
 from placewords.sources.tables import SCHEMAS
+from placewords.storage import materialize
 
 
 class CellLog:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.web import IS_WEB_PAGE
 from placewords.operators import crawl
-from placewords.plans.web_corpus import VISIT_DOCUMENTS_SCHEMA
+from placewords.operators.crawl import VISIT_DOCUMENTS_SCHEMA
 from placewords.sources.commits import KeyedTable
-from placewords.sources.folders import materialize
 from placewords.sources.tables import SCHEMAS
+from placewords.storage import materialize
 
 _VISIT = ["record_id", "url_pos"]
 

@@ -3,25 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.grid import Grid
-from placewords.functions.numbers import finite
 from placewords.operators import crawl
 from placewords.operators.cells import assign_cells
 from placewords.operators.terms import with_terms
 from placewords.operators.topics import CorpusModel, TopicSettings, cell_topics
 from placewords.plans.topic_run import write_result
 from placewords.sources.commits import Table
-from placewords.sources.folders import materialize, publish
 from placewords.sources.geo_csv import read_url_files, write_corpus
-
-VISIT_DOCUMENTS_SCHEMA = (
-    "record_id bigint, url_pos int, url string, x double, y double, text string"
-)
-
-
-def located_visits(records: DataFrame) -> DataFrame:
-    """`record_id, url_pos, url, x, y` of each visit with a finite position, once."""
-    located = records.where(finite("x", "y")).select("record_id", "x", "y", "urls")
-    return crawl.distinct_visits(located)
+from placewords.storage import materialize, publish
 
 
 def build_corpus_files(
@@ -50,10 +39,10 @@ def run_from_visits(
     The corpus is a stage of its own in `<output>/corpus`. A restart with the same `output` that
     finds it complete goes straight to the topics, so new inputs need a new `output`.
     """
-    corpus = Table(records.sparkSession, f"{output}/corpus", VISIT_DOCUMENTS_SCHEMA)
+    corpus = Table(records.sparkSession, f"{output}/corpus", crawl.VISIT_DOCUMENTS_SCHEMA)
     if not corpus.live_numbers():
         pages = crawl.readable_pages(crawl.latest_responses(fetches), keep_words_apart=True)
-        corpus.replace(crawl.attach_pages(located_visits(records), pages))
+        corpus.replace(crawl.attach_pages(crawl.located_visits(records), pages))
     documents = corpus.read().selectExpr("xxhash64(record_id, url_pos) AS doc_id", "x", "y", "text")
     cells = cell_topics(assign_cells(documents, grid), settings)
     return write_result(cells.selectExpr("*", *grid.cell_shape), output)

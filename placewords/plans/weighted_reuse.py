@@ -8,8 +8,8 @@ from placewords.operators.cells import assign_cells
 from placewords.operators.ranking import top_k
 from placewords.operators.topics import TopicSettings, cell_topics, topic_rows
 from placewords.plans.topic_store import TopicStore
-from placewords.sources.folders import materialize, publish, version_of
 from placewords.sources.geo_csv import as_documents, read_document_files
+from placewords.storage import materialize, publish, version_of
 
 _CANDIDATE = ["cell_id", "origin", "origin_cell_id", "topic_id"]
 
@@ -62,9 +62,15 @@ def run_weighted(documents: DataFrame, grid: Grid, store: TopicStore, output: st
 
 
 def run_weighted_on_files(
-    spark: SparkSession, dataset: str, grid: Grid, settings: TopicSettings, output: str, store: str
+    spark: SparkSession,
+    dataset: str,
+    grid: Grid,
+    settings: TopicSettings,
+    output: str,
+    store: str,
+    multiline: bool = False,
 ) -> DataFrame:
     """`run_weighted` for corpus files. `output` gets the `merged` lists and the `quarantine`."""
     topic_store = TopicStore(spark, store, version_of(spark, dataset), settings)
-    documents = as_documents(read_document_files(spark, dataset, f"{output}/quarantine"))
-    return run_weighted(documents, grid, topic_store, f"{output}/merged")
+    lines = read_document_files(spark, dataset, f"{output}/quarantine", multiline)
+    return run_weighted(as_documents(lines), grid, topic_store, f"{output}/merged")

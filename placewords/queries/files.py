@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.rectangles import BOUNDS
 from placewords.functions.topics import joined
-from placewords.operators.sampling import geotag, nested_samples
+from placewords.operators.sampling import geotag
 from placewords.operators.stored_cells import latest_entries
+from placewords.plans.reports import write_samples
 from placewords.queries.defaults import CENTRE
 from placewords.sources import geo_csv, located_corpus, result_lines
-from placewords.sources.folders import publish, scratch_folder
 from placewords.sources.tables import Tables
+from placewords.storage import scratch_folder
 
 
 def read_geo_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +67,10 @@ def area_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus so that `min_percent <= p` reads only a random sample of p percent."""
-    documents = nested_samples(Tables(spark, data_dir).read("geo_documents"))
+    """Cut the corpus into nested random samples from 15 to 100 percent, and write them."""
     output = f"{scratch_folder(spark, 'samples')}/documents"
-    return publish(documents, output, "min_percent").select("doc_id", "min_percent")
+    samples = write_samples(Tables(spark, data_dir).read("geo_documents"), output)
+    return samples.select("doc_id", "min_percent")
 
 
 def geotag_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,25 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from placewords.functions.grid import Grid
 from placewords.functions.rectangles import BOUNDS
 from placewords.operators import cells
-from placewords.operators.requests import cells_of_grids, valid, with_grid, with_verdict
+from placewords.operators.requests import cells_of_grids, valid, with_grid
 from placewords.operators.terms import corpus_sizes
+from placewords.plans.reports import screen_requests
 from placewords.queries.defaults import MAP, map_grid, placed_documents
-from placewords.sources.folders import publish, scratch_folder
 from placewords.sources.tables import Tables
+from placewords.storage import scratch_folder
 
 _CANDIDATE_STEPS = (1, 3, 7, 12, 25, 30, 40, 60, 150)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each logged request a verdict and the grid it would use; quarantine the rejected."""
-    requests = with_verdict(Tables(spark, data_dir).read("area_requests"))
-    rejected = requests.where("verdict <> 'ok'")
-    publish(rejected, f"{scratch_folder(spark, 'requests')}/quarantine")
-    return (
-        with_grid(requests.where("verdict = 'ok'"))
-        .unionByName(rejected, allowMissingColumns=True)
-        .select("request_id", "verdict", "used_step", "n_cols", "n_rows")
-    )
+    quarantine = f"{scratch_folder(spark, 'requests')}/quarantine"
+    checked = screen_requests(Tables(spark, data_dir).read("area_requests"), quarantine)
+    return checked.select("request_id", "verdict", "used_step", "n_cols", "n_rows")
 
 
 def make_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from placewords.functions.topics import described_topics
 from placewords.operators import saved_models, topic_count, topics
 from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import with_terms
+from placewords.plans.reports import write_corpus_topics
 from placewords.plans.web_corpus import categorize_pages
 from placewords.queries.defaults import CELL_MODEL, CORPUS_MODEL, map_grid, placed_terms
-from placewords.sources.folders import publish, scratch_folder
 from placewords.sources.tables import Tables
+from placewords.storage import scratch_folder
 
 _CANDIDATE_TOPIC_COUNTS = (2, 3, 5, 10)
 
@@ -31,10 +32,10 @@ def fit_cell_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, label and write the twenty topics of the whole corpus, wherever its documents lie."""
     tables = Tables(spark, data_dir)
-    tokenized = with_terms(tables.read_texts("geo_documents"), tables.tokenizer())
-    labelled = topics.CorpusModel(tokenized, CORPUS_MODEL).topics()
+    settings = topics.TopicSettings(CORPUS_MODEL, tables.tokenizer())
     output = f"{scratch_folder(spark, 'corpus-topics')}/topics"
-    return publish(labelled.select("topic_id", "n_docs", "terms", "label"), output)
+    written = write_corpus_topics(tables.read_texts("geo_documents"), settings, output)
+    return written.select("topic_id", "n_docs", "terms", "label")
 
 
 def dataset_topics(spark: SparkSession, data_dir: str) -> DataFrame:

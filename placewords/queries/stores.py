@@ -8,8 +8,8 @@ from placewords.operators import blending, stored_cells
 from placewords.operators.requests import valid
 from placewords.plans.cell_log import CellLog, RegionStore, write_compacted
 from placewords.queries.defaults import K, map_grid
-from placewords.sources.folders import scratch_folder
 from placewords.sources.tables import Tables
+from placewords.storage import scratch_folder
 
 _LABELS = f"{joined(CELL_LABELS)} AS labels"
 

@@ -1,13 +1,13 @@
 """What the documents of each cell say, by counting their terms."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placewords.operators import estimates, similarity, term_contrasts, terms
-from placewords.operators.cells import filter_area, with_zoom_levels
+from placewords.operators.cells import filter_area
 from placewords.operators.itemsets import frequent_term_sets
 from placewords.operators.requests import top_terms_per_request, valid
 from placewords.operators.zones import label_zones
+from placewords.plans.reports import write_zoom_levels
 from placewords.queries.defaults import (
     CENTRE,
     K,
@@ -16,8 +16,8 @@ from placewords.queries.defaults import (
     placed_documents,
     placed_terms,
 )
-from placewords.sources.folders import publish, scratch_folder
 from placewords.sources.tables import Tables
+from placewords.storage import scratch_folder
 
 _RANKED_TERM = ("cell_id", "term_rank", "term", "term_count")
 
@@ -54,16 +54,11 @@ def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zoom_level_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the top terms of every cell at zoom 0 to 5, so that a map can zoom without a run."""
-    whole_map, max_zoom = map_grid(100), 5
-    finest = cell_term_counts(Tables(spark, data_dir), whole_map.zoomed(max_zoom).step)
-    counts = (
-        with_zoom_levels(finest, whole_map, max_zoom)
-        .groupBy("zoom", "cell_id", "term")
-        .agg(F.sum("term_count").alias("term_count"))
-    )
-    top = terms.weighted_top_terms(counts, K, ["zoom", "cell_id"])
+    tables = Tables(spark, data_dir)
+    documents = tables.read_texts("geo_documents")
     output = f"{scratch_folder(spark, 'zoom-levels')}/terms"
-    return publish(top.select("zoom", *_RANKED_TERM, "cell_terms"), output, "zoom")
+    levels = write_zoom_levels(documents, map_grid(100), 5, tables.tokenizer(), K, output)
+    return levels.select("zoom", *_RANKED_TERM, "cell_terms")
 
 
 def request_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from placewords.operators.cells import assign_cells
 from placewords.operators.ranking import quantile_cuts, with_bucket
 from placewords.operators.terms import top_terms
 from placewords.plans.page_store import PageStore, VisitCorpus, corpus_changes
-from placewords.plans.web_corpus import build_corpus_files, located_visits
+from placewords.plans.reports import write_crawl_list
+from placewords.plans.web_corpus import build_corpus_files
 from placewords.queries.defaults import K, map_grid
-from placewords.sources.folders import materialize, publish, scratch_folder
 from placewords.sources.tables import Tables
+from placewords.storage import materialize, scratch_folder
 
 _IN_FIRST_CRAWL = "fetched_at < TIMESTAMP '2026-03-16 00:00:00Z'"
 
@@ -61,8 +62,8 @@ def page_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the next crawl's list: the visited URLs that have no answer yet."""
     tables = Tables(spark, data_dir)
-    pending = crawl.pending_urls(crawl.distinct_visits(tables.read("geo_urls")), _responses(tables))
-    return publish(pending, f"{scratch_folder(spark, 'next-crawl')}/urls")
+    output = f"{scratch_folder(spark, 'next-crawl')}/urls"
+    return write_crawl_list(tables.read("geo_urls"), tables.read("http_responses"), output)
 
 
 def crawl_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def refresh_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a corpus from the fetches before 16 March 2026, merge the rest and show the changes."""
     tables = Tables(spark, data_dir)
     fetches = tables.read("http_responses")
-    visits = materialize(located_visits(tables.read("geo_urls")))
+    visits = materialize(crawl.located_visits(tables.read("geo_urls")))
     corpus = VisitCorpus(spark, scratch_folder(spark, "corpus"))
     corpus.refresh(visits, fetches.where(_IN_FIRST_CRAWL))
     first_version = corpus.documents.read()

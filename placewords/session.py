@@ -1,8 +1,9 @@
-"""The Spark session that the command line uses. The library itself runs on any session."""
+"""Session helpers. The library runs on any session; the command line uses `build_session`."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,3 +32,9 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have when its work is not proportional to its input bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it fold away."""
+    row_type = StructType.fromDDL(schema).simpleString()
+    return spark.sql(f"SELECT inline(cast(NULL AS array<{row_type}>)) LIMIT 0")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placewords.sources.folders import matching_paths
+from placewords.session import no_rows
+from placewords.storage import matching_paths
 
 _APPEND = "append"
 _REPLACE = "replace"
@@ -24,12 +25,6 @@ class _Commit(NamedTuple):
     folder: str
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so that joins with it fold away."""
-    row_type = StructType.fromDDL(schema).simpleString()
-    return spark.sql(f"SELECT inline(cast(NULL AS array<{row_type}>)) LIMIT 0")
-
-
 class Table:
     """A table that can be appended to or replaced.
 

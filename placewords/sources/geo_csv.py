@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from placewords.functions.numbers import finite, parse_number
 from placewords.functions.text import MAX_TEXT_LENGTH
-from placewords.sources.folders import replacing
-from placewords.sources.lines import read_lines, screen
+from placewords.sources.lines import numbered, read_lines, screen
+from placewords.storage import replacing
 
 CORPUS_HEADERS = ("x,y,text", "x,y,document")
 
@@ -74,9 +74,24 @@ def parse_url_lines(lines: DataFrame) -> DataFrame:
     return _parse_records(lines, "urls", ())
 
 
-def read_document_files(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:
-    """Parse corpus files. Unreadable lines go to `quarantine`; without one they are an error."""
-    return screen(parse_document_lines(read_lines(spark, path)), quarantine)
+def _read_multiline_records(spark: SparkSession, path: str) -> DataFrame:
+    """Let Spark's CSV reader find where records end, and hand each on as if it were one line."""
+    reader = spark.read.schema("x string, y string, text string").options(**_CSV_OPTIONS)
+    records = reader.csv(path, header=False, multiLine=True, recursiveFileLookup=True)
+    quoted = """if(text RLIKE '[",]', concat('"', replace(text, '"', '""'), '"'), text)"""
+    return numbered(records, f"concat_ws(',', ifnull(x, ''), ifnull(y, ''), {quoted})")
+
+
+def read_document_files(
+    spark: SparkSession, path: str, quarantine: str | None, multiline: bool = False
+) -> DataFrame:
+    """Parse corpus files. Unreadable lines go to `quarantine`; without one they are an error.
+
+    With `multiline`, quoted texts may hold line breaks. Each file is then read by one task, and
+    `line_no` counts records.
+    """
+    lines = _read_multiline_records(spark, path) if multiline else read_lines(spark, path)
+    return screen(parse_document_lines(lines), quarantine)
 
 
 def as_documents(parsed: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewords.operators.joins import lookup_join
-from placewords.sources.folders import materialize, publish
 from placewords.sources.tables import LINES_SCHEMA, read_for_text_work
+from placewords.storage import materialize, publish
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
 
@@ -21,13 +21,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_for_text_work(spark, path, LINES_SCHEMA)
-    # Positions count up within a split, so numbering the splits numbers the lines without a sort.
+    return numbered(spark.read.text(path, recursiveFileLookup=True), "value")
+
+
+def numbered(scan: DataFrame, line: str) -> DataFrame:
+    """Number the rows of a file scan from 1, within each file and over all files by name."""
+    # Positions count up within a split, so only the splits, one row each, need to be put in order.
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        scan.selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS position",
-            "value AS line",
+            f"{line} AS line",
         )
     )
     splits = materialize(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.numbers import double_literal, finite
 from placewords.functions.rectangles import Area
-from placewords.sources.folders import publish
+from placewords.storage import publish
 
 # Points further out share the outermost tiles, so stray coordinates cannot multiply the folders.
 _OUTERMOST_TILE = 32

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from placewords.functions.numbers import finite, parse_number, plain_decimal
 from placewords.functions.rectangles import BOUNDS
 from placewords.functions.topics import CELL_LABELS, joined
-from placewords.sources.commits import no_rows
-from placewords.sources.folders import exists, replacing
+from placewords.session import no_rows
 from placewords.sources.lines import read_lines, screen
 from placewords.sources.tables import LINES_SCHEMA
+from placewords.storage import exists, replacing
 
 
 def format_result_lines(cells: DataFrame) -> DataFrame:

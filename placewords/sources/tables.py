@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.rectangles import BOUNDS_SCHEMA
 from placewords.functions.text import Charset, Tokenizer
-from placewords.sources.folders import size_in_bytes
+from placewords.storage import size_in_bytes
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 

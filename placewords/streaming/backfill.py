@@ -2,12 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from placewords.operators.ranking import quantile_cuts, with_bucket
-from placewords.sources.folders import exists, make_folder, move, scratch_folder
+from placewords.storage import exists, make_folder, move, scratch_folder
 from placewords.streaming.job import StreamingJob, read_feed
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class History(NamedTuple):
     """Stored rows, and the non-null timestamp or number column that orders their arrival."""
@@ -16,6 +18,17 @@ class History(NamedTuple):
     arrival: str
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session for the stream alone, so that its settings do not leak into the caller's."""
+    session = spark.newSession()
+    # State partitions are never coalesced, so Spark's default of 200 suits only some clusters.
+    partitions = spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+    session.conf.set(_PARTITIONS, partitions)
+    # No job emits rows when the watermark moves, and the next delivery evicts old state anyway.
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    return session
+
+
 def backfill(job: StreamingJob, *histories: History, n_batches: int = 4) -> None:
     """Feed a new job one history per input, cut at the same points into about equal batches.
 
@@ -25,14 +38,14 @@ def backfill(job: StreamingJob, *histories: History, n_batches: int = 4) -> None
     spark = job.spark
     first = histories[0]
     (cuts,) = quantile_cuts(first.rows, [first.arrival], n_batches)
-    folders, feeds = [], []
+    session, folders, feeds = _stream_session(spark), [], []
     for rows, arrival in histories:
         folder = scratch_folder(spark, "backfill")
         batches = with_bucket(rows, arrival, cuts, "delivery")
         batches.write.parquet(f"{folder}/waiting", partitionBy="delivery")
         make_folder(spark, f"{folder}/inbox")
         folders.append(folder)
-        feeds.append(read_feed(spark, f"{folder}/inbox", rows.schema.toDDL()))
+        feeds.append(read_feed(session, f"{folder}/inbox", rows.schema.toDDL()))
 
     for delivery in range(len(cuts) + 1):
         for folder in folders:

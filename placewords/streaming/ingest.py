@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewords.functions.rectangles import Area
-from placewords.sources.folders import materialize
 from placewords.sources.geo_csv import parse_document_lines
 from placewords.sources.lines import QUARANTINE_SCHEMA, unreadable
+from placewords.storage import materialize
 from placewords.streaming.job import StreamingJob
 
 _TALLIES = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placewords.functions.rectangles import BOUNDS, BOUNDS_SCHEMA, OVERLAP, common_share
 from placewords.operators.ranking import latest, running_max
 from placewords.operators.requests import SAME_ANALYSIS, valid
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 from placewords.streaming.job import StreamingJob
 
 # Structs compare field by field, so the greatest of these is the latest area.

@@ -8,7 +8,7 @@ from placewords.functions.grid import Grid
 from placewords.functions.text import Tokenizer
 from placewords.operators.cells import assign_cells
 from placewords.operators.terms import term_counts, top_terms
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 from placewords.streaming.job import StreamingJob
 
 _DAILY_COUNT = "day date, cell_id bigint, term string, term_count bigint"

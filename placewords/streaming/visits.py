@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from placewords.functions.web import IS_WEB_PAGE
 from placewords.operators import crawl
-from placewords.plans.web_corpus import VISIT_DOCUMENTS_SCHEMA, located_visits
-from placewords.sources.folders import materialize
+from placewords.storage import materialize
 from placewords.streaming.job import StreamingJob
 
 
@@ -18,12 +17,12 @@ class VisitsToCorpus(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, fetches: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.corpus = self.table("corpus", VISIT_DOCUMENTS_SCHEMA)
+        self.corpus = self.table("corpus", crawl.VISIT_DOCUMENTS_SCHEMA)
         pages = crawl.readable_pages(crawl.latest_responses(fetches), keep_words_apart=False)
         self._pages = materialize(pages.select("url", "text"))
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return located_visits(records)
+        return crawl.located_visits(records)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         self.corpus.append(crawl.attach_pages(materialize(batch), self._pages), batch_id)

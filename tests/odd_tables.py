@@ -21,7 +21,8 @@ COORDINATES = [0, -0.0, 10, 12.5, 25, 30, 41.1, 41.2, 41.3, 41.4, 50, 58.6, 75,
 NOWHERE = [None, NAN, INF, -INF, -0.5, 100.001]
 WORDS = ["lake", "Lake!", "ski", "wine", "a-b", "it's", "|", "7", "für", "THE", "雲", "x\ny", ""]
 URLS = [f"http://{name}.test/" for name in ("a", "A", "b", "c", "d", "e,f", "g")] + ["not a url"]
-PAGES = [None, "", "<p> </p>", "<P>lake</P>ski &amp;amp;  wine", '<a title="1 > 0">3 < 4</a> lake']
+READABLE_PAGES = ["<P>lake</P>ski &amp;amp;  wine", '<a title="1 > 0">3 < 4</a> lake']
+PAGES = [None, "", "<p> </p>", *READABLE_PAGES * 5]
 INSTANTS = [
     march(day) + timedelta(microseconds=shift) for day in (2, 3, 9, 16, 17, 30) for shift in (0, -1)
 ]
@@ -31,6 +32,15 @@ class _Maker(random.Random):
     def one(self, *options):
         return self.choice(options)
 
+    def maybe(self, value):
+        return None if self.random() < 0.1 else value
+
+    def when(self):
+        return self.choice(INSTANTS)
+
+    def dataset(self) -> int:
+        return self.choice(DATASETS)
+
     def ids(self, count: int) -> list[int]:
         return self.sample([*range(-5, count), *range(2**33, 2**33 + count)], count)
 
@@ -43,7 +53,8 @@ class _Maker(random.Random):
         return " ".join(self.choices(WORDS, k=self.one(0, 1, 3, 9)))
 
     def url_set(self) -> str:
-        entries = self.choices([*URLS, "", f"\xa0{URLS[0]}\t", "never fetched"], k=self.one(0, 2, 5))
+        known = [*URLS, "", f"\xa0{URLS[0]}\t", "never fetched"]
+        entries = self.choices(known, k=self.one(0, 2, 5))
         return "{" + "|".join(entries) + self.one("}", "")
 
     def area(self) -> tuple:
@@ -67,65 +78,62 @@ class _Maker(random.Random):
     def topics(self) -> list | None:
         labels, weights = [None, "lake", "ski", "old"], [None, 0, 0.1, 0.2, 0.4]
         chosen = self.sample(range(4), self.one(0, 2, 4))
-        return self.one(None, *[[(n, self.choice(labels), self.choice(weights)) for n in chosen]] * 4)
+        return self.maybe([(n, self.choice(labels), self.choice(weights)) for n in chosen])
 
     def model(self) -> tuple:
         vocabulary = self.sample(["lake", "ski", "wine", "|", "7", *"pqrstuvw"], self.one(0, 1, 13))
         weights = [self.choices([None, NAN, 0, 0.1, 0.1, 0.3], k=self.one(2, 14)) for _ in range(3)]
         return vocabulary, list(zip(self.sample(range(9), self.one(0, 4, 4)), [*weights, None]))
 
-    def tables(self) -> dict[str, list[tuple]]:
-        def when():
-            return self.choice(INSTANTS)
+    def arguments(self) -> tuple:
+        return self.one(1, 2, 2, 2, 0), *self.area(), self.one(12.5, 12.5, 25, 7, 500, 0, NAN)
 
-        def dataset():
-            return self.choice(DATASETS)
+    def sighting(self, content: str) -> tuple:
+        return *self.position(), self.maybe(content), self.maybe(self.when()), self.when()
 
-        def maybe(value):
-            return None if self.random() < 0.1 else value
+    def fetch(self) -> tuple:
+        status = self.one(*[200] * 8, 404, None)
+        content_type = self.one(*["text/html"] * 8, "Text/HTML", None)
+        return self.choice(URLS), self.when(), status, content_type, self.choice(PAGES)
 
-        def arguments():
-            return self.one(1, 2, 2, 2, 0), *self.area(), self.one(12.5, 12.5, 25, 7, 500, 0, NAN)
+    def saved_cell(self) -> tuple:
+        bounds = self.one(self.area(), (25, 75, 37.5, 62.5), (37.5, 62.5, 50, 50))
+        shape = (*bounds, self.one(True, False), self.one(True, False))
+        return self.one(0, 1, 3), self.dataset(), self.one(2, 2, 0), *shape, self.topics()
 
-        def saved_cell():
-            shape = self.one(self.area(), (25, 75, 37.5, 62.5), (37.5, 62.5, 50, 50))
-            return dataset(), self.one(2, 2, 0), *shape, self.one(True, False), self.one(True, False)
+    def timing(self) -> tuple:
+        return self.one(1, 2), "step_size", self.maybe(self.randrange(9)), self.one(*NOWHERE, 0, 60)
 
+    def tables(self) -> dict[str, list[tuple]]:
         run_ids = self.ids(30)
-        records = [
-            (i, *self.position(), maybe(self.url_set()), maybe(when()), when()) for i in self.ids(80)
-        ]
+        records = [(i, *self.sighting(self.url_set())) for i in self.ids(80)]
         entries = [
-            (i, self.choice([*run_ids, 77]), self.one(0, 1, 3), *saved_cell(), self.topics(), when())
-            for i in self.ids(150)
+            (i, self.one(*run_ids, 77), *self.saved_cell(), self.when()) for i in self.ids(150)
         ]
-        types = ["text/html"] * 6 + ["Text/HTML", None]
+        reuse_flags = [None, 0, 1, 1, -2]
         return {
             "geo_documents": [
-                (i, dataset(), *self.position(), maybe(self.text()), maybe(when()), when())
-                for i in self.ids(300)
+                (i, self.dataset(), *self.sighting(self.text())) for i in self.ids(300)
             ],
             "geo_urls": records + self.choices(records, k=40),
-            "http_responses": [
-                (i, self.choice(URLS), when(), maybe(self.one(*[200] * 6, 404)), self.choice(types), page)
-                for i, page in zip(self.ids(24), PAGES + PAGES[3:] * 10)
-            ],
+            "http_responses": [(i, *self.fetch()) for i in self.ids(24)],
             "area_requests": [
-                (i, maybe(dataset()), *arguments(), self.one(None, 0, 1, 1, -2), when())
-                for i in self.ids(120)
+                (i, self.maybe(self.dataset()), *self.arguments(), reuse, self.when())
+                for i, reuse in zip(self.ids(120), reuse_flags * 24)
+            ],
+            "computed_regions": [
+                (i, self.dataset(), *self.arguments(), self.when()) for i in run_ids
             ],
-            "computed_regions": [(i, dataset(), *arguments(), when()) for i in run_ids],
             "computed_cells": entries + self.choices(entries, k=40),
-            "saved_models": [(i, dataset(), *self.area(), *self.model()) for i in self.ids(30)],
+            "saved_models": [
+                (i, self.dataset(), *self.area(), *self.model()) for i in self.ids(30)
+            ],
             "corpus_lines": self.lines(lambda: self.csv_line(self.text())),
             "url_lines": self.lines(lambda: self.csv_line(self.url_set())),
             "store_lines": self.lines(self.result_line),
             "stop_words": [("the", "english"), ("the", "italian"), ("für", "german")],
-            "run_timings": [
-                (self.one(1, 2), "step_size", maybe(self.randrange(9)), self.choice(NOWHERE + [0, 60]))
-                for _ in range(90)
-            ],
-            "documents": [(i, maybe(self.text())) for i in self.ids(20)],
+            "run_timings": [self.timing() for _ in range(90)],
+            "documents": [(i, self.maybe(self.text())) for i in self.ids(20)],
         }
 
 

@@ -17,8 +17,8 @@ def run(spark, monkeypatch):
 
 
 def test_topics_are_reused_until_the_files_change(spark, run, tmp_path):
-    corpus, out = tmp_path / "corpus.csv", tmp_path / "out"
-    command = ["topics", 1, -5, 5, 5, 0, 5, corpus, 1, "--output", out, "--store", tmp_path / "store"]
+    corpus, out, store = tmp_path / "corpus.csv", tmp_path / "out", tmp_path / "store"
+    command = ["topics", 1, -5, 5, 5, 0, 5, corpus, 1, "--output", out, "--store", store]
 
     def result():
         return rows_of(spark.read.parquet(str(out / "cells")), "cell_id", "reused", "topics.label")
@@ -50,7 +50,10 @@ def test_a_flat_area_is_rejected_before_anything_is_written(run, tmp_path):
 
 def test_corpus_reports_why_visits_were_skipped(spark, run, tmp_path):
     (tmp_path / "urls.csv").write_text("1,2,{a.test|a.test|b.test|c.test}\n")
-    log = [(1, "a.test", march(2), 200, "text/html", "<p>a, b"), (2, "b.test", march(2), 404, "", "")]
+    log = [
+        (1, "a.test", march(2), 200, "text/html", "<p>a, b"),
+        (2, "b.test", march(2), 404, "text/html", "<p>gone"),
+    ]
     spark.createDataFrame(log, SCHEMAS["http_responses"]).write.parquet(str(tmp_path / "log"))
     run("corpus", tmp_path / "urls.csv", tmp_path / "log", "--output", tmp_path / "out")
     assert rows_of(read_corpus(spark, str(tmp_path / "out/corpus"))) == [(1, 2, "a, b")] * 2
@@ -64,7 +67,8 @@ def test_corpus_reports_why_visits_were_skipped(spark, run, tmp_path):
 def test_scatter_gives_every_line_a_position(spark, run, tmp_path):
     (tmp_path / "texts.txt").write_text("one, two\nthree\n")
     run("scatter", 7, 7, tmp_path / "texts.txt", "--output", tmp_path / "out")
-    assert rows_of(read_corpus(spark, str(tmp_path / "out"))) == [(7, 7, "one, two"), (7, 7, "three")]
+    written = read_corpus(spark, str(tmp_path / "out"))
+    assert rows_of(written) == [(7, 7, "one, two"), (7, 7, "three")]
 
 
 def test_timings_take_the_logarithm_of_the_mean(spark, run, tmp_path):

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from placewords.sources import folders
+from placewords import storage
 from placewords.sources.commits import KeyedTable, Table
 from tests.helpers import rows_of
 
@@ -60,8 +60,8 @@ def test_merges_replace_delete_and_restore_keys(spark, tmp_path):
 
 
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
-    first, second = (folders.scratch_folder(spark, "test") for _ in range(2))
-    assert first != second and folders.exists(spark, first)
+    first, second = (storage.scratch_folder(spark, "test") for _ in range(2))
+    assert first != second and storage.exists(spark, first)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     assert first.startswith(configured or spark.sparkContext.getCheckpointDir())
 
@@ -71,4 +71,4 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        folders.shared_folder(cluster)
+        storage.shared_folder(cluster)

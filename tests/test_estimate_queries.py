@@ -9,6 +9,7 @@ import pytest
 
 from placewords import Tokenizer
 from placewords.operators import estimates, sampling
+from placewords.plans import reports
 from placewords.queries import files, terms
 from tests.corpus_facts import documents_by_cell, read_documents
 from tests.helpers import rows_of
@@ -56,9 +57,9 @@ def test_approx_heavy_terms(spark, large_dir, documents):
 
 
 def test_a_heavy_term_is_found_among_a_flood_of_unique_ones(spark):
-    flood = spark.range(200_000).selectExpr("0L AS cell_id", "if(id % 200 = 0, 0, id) || '' AS text")
-    ((_, cell_terms, term, count),) = estimates.heavy_terms(flood, Tokenizer(), 0.005, 0.001).collect()
-    assert (cell_terms, term, count) == (200_000, "0", pytest.approx(1000, abs=200))
+    flood = spark.range(200_000).selectExpr("0L AS cell_id", "string(if(id % 200 = 0, 0, id)) text")
+    heavy = estimates.heavy_terms(flood, Tokenizer(), share=0.005, error=0.001)
+    assert rows_of(heavy) == [(0, 200_000, "0", pytest.approx(1000, abs=200))]
 
 
 def test_sampled_top_terms(spark, large_dir, documents):
@@ -78,7 +79,7 @@ def test_sampled_top_terms(spark, large_dir, documents):
 
 
 def test_each_cell_is_sampled_at_exactly_its_size(spark):
-    cells = spark.range(1021).selectExpr("id AS doc_id", "least(id div 1000, 1) + id div 1020 cell_id")
+    cells = spark.range(1021).selectExpr("id AS doc_id", "id div 1000 + id div 1020 AS cell_id")
     sizes = sampling.sample_per_cell(cells, 15).groupBy("cell_id").count()
     assert rows_of(sizes) == [(0, 150), (1, 3), (2, 1)]
 
@@ -94,6 +95,14 @@ def test_sample_corpus(spark, large_dir):
             assert abs(size - len(ids) * percent / 100) <= 3 * math.sqrt(len(ids))
 
 
+def test_written_samples_read_back_nested(spark, tmp_path):
+    folder = str(tmp_path / "samples")
+    reports.write_samples(spark.range(400).toDF("doc_id"), folder)
+    samples = (reports.read_sample(spark, folder, percent) for percent in (15, 60, 100))
+    small, large, whole = (set(rows_of(sample)) for sample in samples)
+    assert set() < small < large < whole == {(doc_id,) for doc_id in range(400)}
+
+
 def test_geotag_documents(spark, large_dir):
     tagged = files.geotag_documents(spark, large_dir).toArrow().sort_by("doc_id")
     source = pq.read_table(f"{large_dir}/documents.parquet").sort_by("doc_id")

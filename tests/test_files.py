@@ -43,7 +43,8 @@ def test_corpus_lines_get_the_first_verdict_that_applies(spark):
         "x,y,text,more": bad,
     }
     parsed = geo_csv.parse_document_lines(as_lines(spark, cases))
-    assert {row[0]: row[1:] for row in rows_of(parsed, "line", "verdict", "x", "y", "text")} == cases
+    found = rows_of(parsed, "line", "verdict", "x", "y", "text")
+    assert {row[0]: row[1:] for row in found} == cases
 
 
 def test_a_line_with_very_many_quotes_is_read_whole(spark):
@@ -103,6 +104,8 @@ def test_texts_with_line_breaks_survive_when_quoted(spark, tmp_path):
     rows = [(1.0, 2.0, 'one,\n"two"\n'), (3.0, 4.0, " three ")]
     geo_csv.write_corpus(spark.createDataFrame(rows, DOCUMENT), str(tmp_path / "out"), "document")
     assert rows_of(geo_csv.read_corpus(spark, str(tmp_path / "out"), multiline=True)) == rows
+    records = geo_csv.read_document_files(spark, str(tmp_path / "out"), None, multiline=True)
+    assert rows_of(geo_csv.as_documents(records), "x", "y", "text") == rows
 
 
 def test_a_rerun_replaces_the_output_but_a_failed_one_leaves_it(spark, tmp_path):

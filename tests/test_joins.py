@@ -56,7 +56,8 @@ def test_a_hot_key_is_spread_over_tasks_and_keeps_all_its_rows(spark):
 
 
 def test_points_meet_exactly_the_rectangles_that_hold_them(spark, either_route):
-    odd = [(0.0, 0.0, 0.0, 0.0), (-INF, 1.0, INF, -1.0), (0.0, NAN, 1.0, 0.0), (5.0, 1.0, -5.0, 0.0)]
+    odd = [(0.0, 0.0, 0.0, 0.0), (-INF, 1.0, INF, -1.0), (0.0, NAN, 1.0, 0.0)]
+    odd.append((5.0, 1.0, -5.0, 0.0))
     rectangles = boxes(6, 60) + [(100 + n, n % 2, *bounds) for n, bounds in enumerate(odd)]
     pairs = points_in_rectangles(
         spark.createDataFrame(points(), POINT),

@@ -54,15 +54,16 @@ def test_small_and_crowded_cells_recover_their_own_planted_topics(fitted):
     assert {cell: row.n_docs for cell, row in fitted.items()} == {0: 200, 1: 1200, 2: 1}
     for cell in (0, 1):
         assert themes_found(fitted[cell].topics) == [{f"c{cell}t0"}, {f"c{cell}t1"}]
-        assert [topic.weight for topic in fitted[cell].topics] == pytest.approx([0.055] * 2, abs=0.01)
+        weights = [topic.weight for topic in fitted[cell].topics]
+        assert weights == pytest.approx([0.055] * 2, abs=0.01)
 
 
 def test_a_cell_with_one_term_can_label_only_one_topic(fitted):
-    assert list(map(tuple, fitted[2].topics)) == [(0, ["lone"], "lone", 1), (1, ["lone"], None, None)]
+    assert fitted[2].topics == [(0, ["lone"], "lone", 1), (1, ["lone"], None, None)]
 
 
 def test_a_fit_depends_neither_on_row_order_nor_on_cell_numbers_or_neighbours(mixed_cells, fitted):
-    moved = mixed_cells.where("cell_id < 2").selectExpr("cell_id + 40 AS cell_id", "doc_id", "terms")
+    moved = mixed_cells.where("cell_id < 2").selectExpr("cell_id + 40 cell_id", "doc_id", "terms")
     again = summaries(topics.fit_models(moved.repartition(3, "terms"), TWO_TOPICS))
     assert [again[40].topics, again[41].topics] == [fitted[0].topics, fitted[1].topics]
 
@@ -118,14 +119,15 @@ def test_documents_cluster_by_their_planted_theme(mixed_cells):
 def test_planted_topics_are_stable_and_those_of_noise_are_not(spark):
     themes = [" ".join(f"t{number % 2}w{word}" for word in range(10)) for number in range(200)]
     noise = [f"only{number} here{number}" for number in range(200)]
-    scores = topics.topic_stability(tokenized(spark, {0: themes, 1: noise}), TWO_TOPICS, 2).collect()
+    documents = tokenized(spark, {0: themes, 1: noise})
+    scores = topics.topic_stability(documents, TWO_TOPICS, n_refits=2).collect()
     assert [row.stability for row in scores if row.cell_id == 0] == [1, 1]
     assert max(row.stability for row in scores if row.cell_id == 1) < 0.5
 
 
 def test_held_out_perplexity_finds_the_planted_number_of_topics(spark):
-    documents = tokenized(spark, {0: planted_texts(0, 200, 2), 1: planted_texts(1, 200, 1), 2: ["a"]})
-    scores = choose_topic_count(documents, [1, 2]).collect()
+    texts = {0: planted_texts(0, 200, n_themes=2), 1: planted_texts(1, 200, n_themes=1), 2: ["a"]}
+    scores = choose_topic_count(tokenized(spark, texts), [1, 2]).collect()
     assert {row.cell_id: row.k for row in scores if row.recommended} == {0: 2, 1: 1, 2: 1}
     perplexity = {row.k: row.perplexity for row in scores if row.cell_id == 0}
     assert perplexity == pytest.approx({1: 40, 2: 20}, rel=0.05)

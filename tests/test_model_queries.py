@@ -1,7 +1,6 @@
-"""The queries that fit models have no single right answer, so their form and quality are checked."""
+"""Queries that fit models have no single right answer, so their form and quality are checked."""
 
 from collections import Counter, defaultdict
-from functools import cache
 from itertools import combinations, product
 from statistics import correlation, mean
 
@@ -148,7 +147,8 @@ def test_resume_topic_run(result, documents):
 
 
 def test_reuse_topic_run(result, documents):
-    runs = {n: grouped(r, "cell_id") for n, r in grouped(result("reuse_topic_run"), "run_no").items()}
+    by_run = grouped(result("reuse_topic_run"), "run_no")
+    runs = {run_no: grouped(rows, "cell_id") for run_no, rows in by_run.items()}
     for run_no, area in enumerate([(0, 100, 75, 25), (25, 75, 100, 0), (25, 75, 100, 0)], 1):
         assert_labelled_models(runs[run_no], documents_by_cell(documents, 12.5, area))
 
@@ -179,8 +179,8 @@ def test_weighted_reuse_run(result, documents):
 
 
 def test_fit_cell_topics(result, documents):
-    cells, rows_by_cell = documents_by_cell(documents, 6.25), result("fit_cell_topics")
-    rows_by_cell = grouped(rows_by_cell, "cell_id")
+    cells = documents_by_cell(documents, 6.25)
+    rows_by_cell = grouped(result("fit_cell_topics"), "cell_id")
     assert rows_by_cell.keys() == cells.keys()
     models = []
     for cell_id, members in cells.items():
@@ -250,20 +250,18 @@ def test_cell_topic_shares(result, documents):
     assert len(topics) == 20
     assert_topics_hang_together([(on_the_map, [terms.split(" ") for _, terms in topics])])
 
-    @cache
-    def term_sets(cell_id):
-        return [set(document.terms) for document in cells[cell_id]]
+    def mean_terms_held(row):
+        listed = set(row["terms"].split(" "))
+        return mean(len(listed.intersection(document.terms)) for document in cells[row["cell_id"]])
 
     large = [row for row in rows if row["n_docs"] >= 50]
-    held = [
-        mean(len(terms.intersection(row["terms"].split(" "))) for terms in term_sets(row["cell_id"]))
-        for row in large
-    ]
+    held = list(map(mean_terms_held, large))
     assert correlation([row["share"] for row in large], held) >= 0.4
 
 
 def test_choose_topic_count(result, documents):
-    scores, cells = grouped(result("choose_topic_count"), "cell_id"), documents_by_cell(documents, 25)
+    scores = grouped(result("choose_topic_count"), "cell_id")
+    cells = documents_by_cell(documents, 25)
     assert scores.keys() == cells.keys()
     for cell_id, rows in scores.items():
         (best,) = (row for row in rows if row["recommended"])

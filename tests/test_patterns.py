@@ -16,11 +16,12 @@ from tests.helpers import rows_of
 
 def test_frequent_sets_are_exact_across_shards_when_a_third_of_the_rows_are_copies(spark):
     chance = random.Random(10)
-    groups = {g: [chance.choices("abcdefgh|'", k=5) for _ in range(n)] for g, n in ((0, 200), (1, 9))}
+    baskets = [chance.choices("abcdefgh|'", k=5) for _ in range(209)]
+    groups = {0: baskets[:200], 1: baskets[200:]}
     groups[0] += [list("abcdefghijkl")] * 100
     rows = [(g, 1000 * g + n, terms) for g in groups for n, terms in enumerate(groups[g])]
     frame = spark.createDataFrame(rows, "g long, doc_id long, terms array<string>")
-    found = frequent_term_sets(frame, "g", max_size=4, min_docs=2, min_support=0.07, shard_terms=999)
+    found = frequent_term_sets(frame, "g", 4, min_docs=2, min_support=0.07, shard_terms=999)
 
     counts = Counter(
         (g, subset)

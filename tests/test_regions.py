@@ -74,7 +74,11 @@ def test_old_topics_are_scaled_and_repeated_labels_keep_their_larger_weight(spar
 
 def test_an_old_cell_is_shared_out_among_the_new_cells_it_overlaps(spark):
     old = spark.createDataFrame(
-        [("wide", 0.05, 0.3, 0.45, 0.2), ("aligned", 0.1, 0.1, 0.2, 0.0), ("out", 0.3, 1.0, 2.0, 0.0)],
+        [
+            ("wide", 0.05, 0.3, 0.45, 0.2),
+            ("aligned", 0.1, 0.1, 0.2, 0.0),
+            ("in the leftover strip", 0.3, 1.0, 2.0, 0.0),
+        ],
         "name string, tlx double, tly double, brx double, bry double",
     )
     shared = rows_of(blending.onto_grid(old, Grid(Area(0, 0.3, 0.35, 0), 0.1), "name"))

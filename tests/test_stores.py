@@ -60,7 +60,8 @@ def test_a_refresh_writes_only_the_changed_documents_and_only_once(spark, tmp_pa
     for _ in range(2):
         corpus.refresh(visits, later)
 
-    assert rows_of(corpus_changes(before, corpus.documents.read()), "url", "change_type", "text") == [
+    changes = corpus_changes(before, corpus.documents.read())
+    assert rows_of(changes, "url", "change_type", "text") == [
         ("added", "inserted", "two"),
         ("edited", "updated", "two"),
         ("gone", "deleted", None),

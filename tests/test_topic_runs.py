@@ -78,7 +78,8 @@ def test_a_restart_ignores_half_written_cells_and_fits_nothing_twice(
 
 def test_blending_scales_old_topics_and_leaves_the_store_alone(spark, tmp_path):
     rows = [(1.0, 9.0, "lake lake lake"), (10.0, 5.0, "ski"), (15.0, 0.0, "ski" + " wine" * 7)]
-    texts, store = as_documents(spark, rows), TopicStore(spark, str(tmp_path / "store"), "v1", COUNT)
+    texts = as_documents(spark, rows)
+    store = TopicStore(spark, str(tmp_path / "store"), "v1", COUNT)
     TopicRun(texts, Grid(Area(0, 10, 10, 0), 10), store).finish()
     blended = run_weighted(texts, Grid(Area(5, 10, 15, 0), 10), store, str(tmp_path / "out"))
 
