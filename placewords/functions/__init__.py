@@ -1,5 +1,5 @@
 """Row-level expressions. Nothing here reads, shuffles or starts a job.
 
-Text helpers take and return columns. Arithmetic helpers take and return Spark SQL text, which
-keeps long formulas readable; use them in `where`, `selectExpr` or `expr`.
+Helpers take and return Spark SQL text, for use in `where`, `selectExpr` or `expr`. That keeps long
+formulas readable and plans quick to build. Only `web`, which needs a Python step, works on columns.
 """

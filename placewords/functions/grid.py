@@ -6,7 +6,7 @@ columns although doubles would make it two.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from decimal import Decimal
 from fractions import Fraction
 from typing import Literal
@@ -16,13 +16,15 @@ from placewords.functions.rectangles import Area
 
 # Doubles can misplace a point only if it is this close to an edge, relative to its coordinates.
 _EDGE_DOUBT = "1e-14D"
+_LARGEST = 10**17
 
 
 def edge(origin: str, steps: str, side: str = "side") -> str:
     """The double nearest to `origin + steps * side`, so that neighbours share identical edges."""
     # A plain product would exceed 38 digits, and Spark would cut it to six decimal places.
+    units = f"cast(bigint({side}) AS decimal(18, 0))"
     whole = f"cast(({steps}) * bigint({side}) AS {EXACT_TYPE})"
-    fraction = f"cast({steps} AS decimal(18, 0)) * cast({side} - bigint({side}) AS decimal(18, 18))"
+    fraction = f"cast({steps} AS decimal(18, 0)) * cast({side} - {units} AS decimal(18, 18))"
     return f"double({exact(origin)} + {whole} + {fraction})"
 
 
@@ -80,6 +82,8 @@ class Grid:
             raise ValueError(f"The step must be a finite number above zero, not {self.step}")
         if self.partial not in ("drop", "clip"):
             raise ValueError(f"partial must be 'drop' or 'clip', not {self.partial!r}")
+        if max(*map(abs, astuple(self.area)), self.n_cells, 1 / self.side) >= _LARGEST:
+            raise ValueError(f"The grid is too large or too fine for exact edges: {self}")
 
     @property
     def _width(self) -> Decimal:

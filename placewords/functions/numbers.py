@@ -1,8 +1,5 @@
 """Finite, exact and printable numbers."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Two digits short of Spark's widest decimal, so that two additions lose nothing.
 EXACT_TYPE = "decimal(36, 18)"
 EXACT_RESOLUTION = "0.000000000000000001BD"
@@ -32,13 +29,13 @@ def exact_distance(start: str, end: str) -> str:
     return f"({exact(end)} - {exact(start)})"
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: str) -> str:
     """Read a decimal number with optional sign, exponent and padding; anything else is null.
 
     This is stricter than a cast, which would accept `nan`, `inf` and `12d`. An exponent that is
     too large still gives an infinity.
     """
-    return F.regexp_extract(text, _DECIMAL_NUMBER, 1).try_cast("double")
+    return f"try_cast(regexp_extract({text}, r'{_DECIMAL_NUMBER}', 1) AS double)"
 
 
 def plain_decimal(value: str) -> str:

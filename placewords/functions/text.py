@@ -1,13 +1,13 @@
 """Turning text into terms."""
 
+import re
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 Charset = Literal["ascii", "unicode"]
 
@@ -21,9 +21,14 @@ _NOT_ASCII_TERM = f"[^{string.ascii_letters}{string.digits} '|]"
 _UNICODE_SEPARATOR = r"[^\p{L}\p{N}']+"
 
 
-def strip_punctuation(text: Column | str) -> Column:
+def string_literal(value: str) -> str:
+    """A Python string as a SQL string. The brace is escaped so that `${...}` stays plain text."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+
+
+def strip_punctuation(text: str) -> str:
     """Delete all but ASCII letters, digits, spaces, apostrophes and pipes, leaving no gap."""
-    return F.regexp_replace(text, _NOT_ASCII_TERM, "")
+    return f"regexp_replace({text}, {string_literal(_NOT_ASCII_TERM)}, '')"
 
 
 @dataclass(frozen=True)
@@ -58,16 +63,17 @@ class Tokenizer:
             raise ValueError(f"A stop word list may hold at most {MAX_STOP_WORDS} words")
         return cls(frozenset(row.word for row in rows if row.word), charset)
 
-    def words(self, text: Column | str = "text") -> Column:
+    def words(self, text: str = "text") -> str:
         """A text cut into lower-case pieces, stop words and empty pieces still among them."""
         if self.charset == "ascii":
-            return F.split(F.lower(strip_punctuation(text)), " ")
-        return F.split(F.lower(text), _UNICODE_SEPARATOR)
+            return f"split(lower({strip_punctuation(text)}), ' ')"
+        return f"split(lower({text}), {string_literal(_UNICODE_SEPARATOR)})"
 
-    def is_term(self, word: Column) -> Column:
+    def is_term(self, word: str) -> str:
         """Whether one of those pieces counts."""
-        return ~word.isin("", *sorted(self.stop_words))
+        dropped = ", ".join(map(string_literal, sorted({"", *self.stop_words})))
+        return f"{word} NOT IN ({dropped})"
 
-    def terms(self, text: Column | str = "text") -> Column:
+    def terms(self, text: str = "text") -> str:
         """The terms of a text, in order and with repeats. Null text gives null."""
-        return F.filter(self.words(text), self.is_term)
+        return f"filter({self.words(text)}, word -> {self.is_term('word')})"

@@ -65,7 +65,12 @@ def salted_join(
 
     dealt = salted(crowded, f"pmod(hash({', '.join(spread_by)}), coalesce(n_salts, 1))")
     copied = salted(other, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
-    return dealt.join(copied, [*on, "salt"], how).drop("salt")
+    return dealt.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether a narrow table of at most this many rows may be sent to every executor."""
+    return n_rows <= BROADCAST_ROWS
 
 
 def lookup_join(
@@ -77,6 +82,7 @@ def lookup_join(
     how: str = "inner",
 ) -> DataFrame:
     """Join with a narrow table of at most `lookup_rows` rows: broadcast if few, else salted."""
-    if lookup_rows <= BROADCAST_ROWS:
+    if fits_broadcast(lookup_rows):
         return crowded.join(F.broadcast(lookup), list(on), how)
-    return salted_join(crowded, lookup, on, spread_by, how)
+    # Spark's own estimate overlooks exploded rows, and might broadcast the table after all.
+    return salted_join(crowded, lookup.hint("merge"), on, spread_by, how)

@@ -9,14 +9,14 @@ then decides.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from placewords.functions.rectangles import BOUNDS, BOUNDS_AS_OLD, OVERLAP, holds_point
-from placewords.operators import joins
+from placewords.operators.joins import fits_broadcast, lookup_join, salted_join
 
 _TILE = ["level", "tile_x", "tile_y"]
 # Tiles have the side 4^level, and a rectangle is at most two of them long.
-_MOST_TILES_PER_RECTANGLE = 9
+_MOST_TILES_AT_OWN_LEVEL = 9
+_MOST_TILES_AT_COARSER_LEVEL = 4
 # Coordinates and sizes are clamped, for tiling only, so that tile numbers fit in 64 bits.
 _FARTHEST = "1e12D"
 _SHORTEST = "1e-6D"
@@ -71,25 +71,19 @@ def points_in_rectangles(
     index = _on_touched_tiles(_at_levels(levelled, census).where("level = own_level")).select(
         *rectangles.columns, *_TILE
     )
-    points = points.where(_IS_POINT)
+    index_rows = sum(census.values()) * _MOST_TILES_AT_OWN_LEVEL
 
-    def lookups(rows: DataFrame) -> DataFrame:
-        return _at_levels(rows, census).selectExpr(
+    def looked_up(rows: DataFrame) -> DataFrame:
+        probes = _at_levels(rows.where(_IS_POINT), census).selectExpr(
             *rows.columns, "level", f"{_tile('x')} AS tile_x", f"{_tile('y')} AS tile_y"
         )
+        neighbours = lookup_join(probes, index, index_rows, [*on, *_TILE], ["x", "y"])
+        return neighbours.where(holds_point(*BOUNDS)).drop(*_TILE)
 
-    def inside(candidates: DataFrame) -> DataFrame:
-        return candidates.where(holds_point(*BOUNDS)).drop(*_TILE)
-
-    key = [*on, *_TILE]
-    if sum(census.values()) * _MOST_TILES_PER_RECTANGLE <= joins.BROADCAST_ROWS:
-        return inside(lookups(points).join(F.broadcast(index), key))
-    if point_id is None:
-        return inside(joins.salted_join(lookups(points), index, key, ["x", "y"]))
+    if point_id is None or fits_broadcast(index_rows):
+        return looked_up(points)
     position = [*on, "x", "y"]
-    positions = points.select(position).distinct()
-    matches = inside(joins.salted_join(lookups(positions), index, key, ["x", "y"]))
-    return joins.salted_join(points, matches, position, [point_id])
+    return salted_join(points, looked_up(points.select(position).distinct()), position, [point_id])
 
 
 def overlapping_rectangles(new: DataFrame, old: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -116,8 +110,10 @@ def overlapping_rectangles(new: DataFrame, old: DataFrame, on: Sequence[str]) ->
     ).selectExpr(
         *(name for name in old.columns if name not in BOUNDS), *BOUNDS_AS_OLD, *_TILE, "host"
     )
+    most_entries = 2 * _MOST_TILES_AT_OWN_LEVEL + len(levels) * _MOST_TILES_AT_COARSER_LEVEL
+    index_rows = sum(levels.values()) * most_entries
     return (
-        joins.salted_join(new_index, old_index, [*on, *_TILE, "host"], new.columns)
+        lookup_join(new_index, old_index, index_rows, [*on, *_TILE, "host"], new.columns)
         .where(OVERLAP)
         .where(f"tile_x = {_tile('greatest(tlx, old_tlx)')}")
         .where(f"tile_y = {_tile('greatest(bry, old_bry)')}")

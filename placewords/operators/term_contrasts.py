@@ -61,7 +61,7 @@ def rising_terms(documents: DataFrame, grid: Grid, tokenizer: Tokenizer, k: int)
     holders = (
         assign_cells(documents.where("seen_at IS NOT NULL"), grid)
         .withColumn("week_start", F.expr(utc_week_start("seen_at")))
-        .withColumn("term", F.explode(F.array_distinct(tokenizer.terms())))
+        .withColumn("term", F.expr(f"explode(array_distinct({tokenizer.terms()}))"))
         .groupBy("cell_id", "term", "week_start")
         .agg(F.count("*").alias("n_docs"))
     )

@@ -7,7 +7,7 @@ cluster like any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.functions.text import Tokenizer
@@ -21,10 +21,9 @@ MOST_FREQUENT_FIRST = "term_count DESC, term"
 VOCABULARY_SIZE = 262_144
 
 
-def _with_any(rows: DataFrame, terms: Column) -> DataFrame:
+def _with_any(rows: DataFrame, terms: str) -> DataFrame:
     # A plain filter would be pushed below the projection and tokenize every text twice.
-    non_empty = F.filter(F.array(terms), lambda found: F.size(found) > 0)
-    return rows.withColumn("terms", F.explode(non_empty))
+    return rows.withColumn("terms", F.expr(f"explode(filter(array({terms}), t -> size(t) > 0))"))
 
 
 def with_terms(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -39,9 +38,9 @@ def terms_in_rectangles(
 
     A text is tokenized once, however many rectangles hold it.
     """
-    points = documents.select("doc_id", "dataset_id", "x", "y", tokenizer.terms().alias("terms"))
+    points = documents.selectExpr("doc_id", "dataset_id", "x", "y", f"{tokenizer.terms()} AS terms")
     pairs = points_in_rectangles(points, rectangles, ["dataset_id"], "doc_id")
-    return _with_any(pairs, F.col("terms"))
+    return _with_any(pairs, "terms")
 
 
 def count_terms(tokenized: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -56,8 +55,8 @@ def count_terms(tokenized: DataFrame, group: Sequence[str]) -> DataFrame:
 def term_occurrences(documents: DataFrame, tokenizer: Tokenizer, *keep: str) -> DataFrame:
     """One row with `term` and the columns in `keep` for every term of every text."""
     # Filtering rows, unlike filtering the array, stays within Spark's generated code.
-    words = documents.select(*keep, F.explode(tokenizer.words()).alias("term"))
-    return words.where(tokenizer.is_term(F.col("term")))
+    words = documents.selectExpr(*keep, f"explode({tokenizer.words()}) AS term")
+    return words.where(tokenizer.is_term("term"))
 
 
 def term_counts(
@@ -101,7 +100,7 @@ def corpus_sizes(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per cell: `n_rows, n_docs` (with terms), `n_terms, vocabulary_size, longest_doc`."""
     # A term's place tells where documents start and how long they get. A wordless one has no term.
     return (
-        documents.select("cell_id", F.posexplode_outer(tokenizer.terms()).alias("place", "term"))
+        documents.selectExpr("cell_id", f"posexplode_outer({tokenizer.terms()}) AS (place, term)")
         .groupBy("cell_id", "term")
         .agg(
             F.expr("count(term) AS term_count"),

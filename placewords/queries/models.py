@@ -85,7 +85,7 @@ def cell_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try 2, 3, 5 and 10 topics in each cell of side 25 and recommend by held-out perplexity."""
     tokenized = placed_terms(Tables(spark, data_dir), 25)
-    return topic_count.choose_topic_count(tokenized, _CANDIDATE_TOPIC_COUNTS)
+    return topic_count.choose_topic_count(tokenized, _CANDIDATE_TOPIC_COUNTS, CELL_MODEL)
 
 
 def describe_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """CSV files of geotagged records: `x,y,text` for documents and `x,y,{url|...}` for visits."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +8,13 @@ from placewords.functions.text import MAX_TEXT_LENGTH
 from placewords.sources.lines import numbered, read_lines, screen
 from placewords.storage import replacing
 
-CORPUS_HEADERS = ("x,y,text", "x,y,document")
+_IS_CORPUS_HEADER = "line IN ('x,y,text', 'x,y,document')"
 
 # Spark's CSV reader cannot tell an empty field from a missing one and guesses at stray quotes, so
 # lines of unknown quality are matched instead. A field is quoted only if it opens with a quote.
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_CONTENT})?+[^,]*+'
+_TWO_FIELDS = rf"\A{_FIELD},{_FIELD},"
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -27,29 +26,26 @@ _CSV_OPTIONS = {
 }
 
 
-def _parse_records(lines: DataFrame, payload: str, headers: Sequence[str]) -> DataFrame:
-    def field(position: int):
-        before = rf"\A(?:{_FIELD},){{{position}}}"
-        return F.regexp_extract("line", rf'{before}"?+((?<="){_QUOTED_CONTENT}|[^,]*+)', 1)
-
-    line = F.col("line")
-    fields = lines.withColumns(
-        {
-            "x": parse_number(field(0)),
-            "y": parse_number(field(1)),
-            "content": field(2),
-            "is_header": line.isin(list(headers)),
-            "is_complete": line.rlike(rf"\A{_FIELD},{_FIELD},"),
-            "is_quoted": line.rlike(rf'\A{_FIELD},{_FIELD},"'),
-        }
+def _field(position: int) -> str:
+    """A field of `line` without the quotes around it."""
+    pattern = rf'\A(?:{_FIELD},){{{position}}}"?+((?<="){_QUOTED_CONTENT}|[^,]*+)'
+    return f"regexp_extract(line, r'{pattern}', 1)"
+
+
+def _parse_records(lines: DataFrame, payload: str, is_header: str) -> DataFrame:
+    fields = lines.selectExpr(
+        "*",
+        f"{parse_number(_field(0))} AS x",
+        f"{parse_number(_field(1))} AS y",
+        f"{_field(2)} AS content",
     )
     verdict = f"""CASE
-        WHEN is_header THEN 'header'
-        WHEN is_complete IS NOT TRUE THEN 'short'
+        WHEN {is_header} THEN 'header'
+        WHEN (line RLIKE r'{_TWO_FIELDS}') IS NOT TRUE THEN 'short'
         WHEN {finite("x", "y")} THEN 'ok'
         ELSE 'bad_coordinate'
     END"""
-    unquoted = """if(is_quoted, replace(content, '""', '"'), content)"""
+    unquoted = f"""if(line RLIKE r'{_TWO_FIELDS}"', replace(content, '""', '"'), content)"""
     return fields.selectExpr("*", f"{verdict} AS verdict").selectExpr(
         *lines.columns,
         "verdict",
@@ -66,12 +62,12 @@ def parse_document_lines(lines: DataFrame) -> DataFrame:
     The verdict is `header` (anywhere in a file), `short`, `bad_coordinate` or `ok`. Fields after
     the third are ignored, so an unquoted text ends at its first comma. Works on streams too.
     """
-    return _parse_records(lines, "text", CORPUS_HEADERS)
+    return _parse_records(lines, "text", _IS_CORPUS_HEADER)
 
 
 def parse_url_lines(lines: DataFrame) -> DataFrame:
     """Add `verdict, reason, x, y, urls` to the lines of URL files, which have no header."""
-    return _parse_records(lines, "urls", ())
+    return _parse_records(lines, "urls", is_header="false")
 
 
 def _read_multiline_records(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,6 @@ Older output folders also hold a line with the elapsed seconds after the cells o
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placewords.functions.numbers import finite, parse_number, plain_decimal
 from placewords.functions.rectangles import BOUNDS
@@ -31,9 +30,8 @@ def write_result_lines(lines: DataFrame, path: str) -> None:
 def parse_result_lines(lines: DataFrame) -> DataFrame:
     """Sort lines by `kind` into `region` (bounds and `labels`), `elapsed` and `bad`."""
     fields = lines.selectExpr("*", "split(line, ',', 5) AS fields")
-    numbers = fields.withColumns(
-        {name: parse_number(F.get("fields", place)) for place, name in enumerate(BOUNDS)}
-    )
+    corners = (f"{parse_number(f'get(fields, {n})')} AS {name}" for n, name in enumerate(BOUNDS))
+    numbers = fields.selectExpr("*", *corners)
     reason = f"""CASE
         WHEN size(fields) = 1 AND {finite("tlx")} THEN NULL
         WHEN size(fields) < 5 THEN 'short'

@@ -127,7 +127,7 @@ def test_planted_topics_are_stable_and_those_of_noise_are_not(spark):
 
 def test_held_out_perplexity_finds_the_planted_number_of_topics(spark):
     texts = {0: planted_texts(0, 200, n_themes=2), 1: planted_texts(1, 200, n_themes=1), 2: ["a"]}
-    scores = choose_topic_count(tokenized(spark, texts), [1, 2]).collect()
+    scores = choose_topic_count(tokenized(spark, texts), [1, 2], TWO_TOPICS).collect()
     assert {row.cell_id: row.k for row in scores if row.recommended} == {0: 2, 1: 1, 2: 1}
     perplexity = {row.k: row.perplexity for row in scores if row.cell_id == 0}
     assert perplexity == pytest.approx({1: 40, 2: 20}, rel=0.05)

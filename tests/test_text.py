@@ -11,7 +11,8 @@ from tests.helpers import rows_of
 
 def evaluate(spark, expression, inputs) -> list:
     frame = spark.createDataFrame(list(enumerate(inputs)), "place int, text string")
-    return [value for _, value in sorted(frame.select("place", expression).collect())]
+    column = F.expr(expression) if isinstance(expression, str) else expression
+    return [value for _, value in sorted(frame.select("place", column).collect())]
 
 
 def assert_maps(spark, expression, cases: dict) -> None:
@@ -48,6 +49,12 @@ def test_stop_words_follow_the_languages_and_repeats_stay(spark):
     assert evaluate(spark, english.terms(), line) == [["della", "und", "lago", "lago"]]
 
 
+def test_any_stop_word_survives_as_a_literal(spark):
+    words = ["it's", "back\\slash\\", "${spark.app.name}", "\\%_", "two\nlines", '"--/*;', "雲"]
+    literals = ", ".join(map(text.string_literal, words))
+    assert evaluate(spark, f"array({literals})", [""]) == [words]
+
+
 def test_an_oversized_stop_word_table_is_refused(spark, monkeypatch):
     monkeypatch.setattr(text, "MAX_STOP_WORDS", 3)
     with pytest.raises(ValueError):
