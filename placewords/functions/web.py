@@ -60,9 +60,7 @@ def _decode_entities(texts: pd.Series) -> pd.Series:
 
 def html_to_text(page: Column | str, markup_becomes: str = "") -> Column:
     """Replace scripts, styles, comments and tags, then decode the entities once."""
-    # Without this mark, a later filter on the text would extract every page a second time.
-    decode = _decode_entities.asNondeterministic()
-    return decode(F.regexp_replace(page, _MARKUP, markup_becomes))
+    return _decode_entities(F.regexp_replace(page, _MARKUP, markup_becomes))
 
 
 def normalize_whitespace(text: Column, separator: str = "") -> Column:

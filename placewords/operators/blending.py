@@ -30,7 +30,7 @@ from placewords.operators.spatial_joins import overlapping_rectangles
 from placewords.operators.stored_cells import latest_entries
 from placewords.operators.terms import (
     as_topics,
-    count_terms,
+    counts_of_terms,
     term_counts,
     terms_in_rectangles,
     weighted_top_terms,
@@ -66,8 +66,10 @@ def _onto_lanes(rows: DataFrame, axis: str, near: str, far: str, length: str) ->
         WHEN lane = last THEN ifnull(nullif(far % side, 0), side)
         ELSE side
     END"""
-    lanes = f"sequence(first, least(last, n_{axis}s - 1))"
-    shares = f"transform({lanes}, lane -> struct(lane, double({overlap}) / length))"
+    last_on_grid = f"least(last, n_{axis}s - 1)"
+    shares = f"""transform(
+        sequence(first, {last_on_grid}),
+        lane -> struct(lane, try_divide(double({overlap}), length)))"""
     return (
         rows.selectExpr(
             "*",
@@ -78,7 +80,7 @@ def _onto_lanes(rows: DataFrame, axis: str, near: str, far: str, length: str) ->
         .selectExpr("*", "near div side AS first", f"(far - {EXACT_RESOLUTION}) div side AS last")
         .selectExpr(
             *rows.columns,
-            f"inline(if(first < n_{axis}s, {shares}, NULL)) AS (cell_{axis}, {axis}_share)",
+            f"inline(if(first <= {last_on_grid}, {shares}, NULL)) AS (cell_{axis}, {axis}_share)",
         )
     )
 
@@ -166,7 +168,7 @@ def merge_topics(
     outside = terms_in_rectangles(documents, chosen, tokenizer).where(
         f"NOT {holds_point(*OLD_BOUNDS)}"
     )
-    counts = count_terms(outside, ["question_id", "k"])
+    counts = counts_of_terms(outside, ["question_id", "k"])
     # A term outside the new part's own top k is beaten by k labels, whatever the old topics are.
     new = weighted_top_terms(counts, max_k, ["question_id", "k"]).selectExpr(
         "question_id", "k", "term AS label", "weight"

@@ -50,12 +50,10 @@ def latest_responses(fetches: DataFrame) -> DataFrame:
 
 def extract_pages(responses: DataFrame, keep_words_apart: bool) -> DataFrame:
     """Replace `html` by the readable `text`, and add the `outcome` of a visit to the page."""
-    body = F.expr(f"if({IS_WEB_PAGE}, html, NULL)")
-    return (
-        responses.withColumn("text", page_text(body, keep_words_apart))
-        .drop("html")
-        .withColumn("outcome", F.expr(_OUTCOME))
-    )
+    text = page_text(F.expr(f"if({IS_WEB_PAGE}, html, NULL)"), keep_words_apart)
+    # Filters stop at a generator. Pushed below a projection, each would extract the text again.
+    pages = responses.withColumn("text", F.explode(F.array(text))).drop("html")
+    return pages.withColumn("outcome", F.expr(_OUTCOME))
 
 
 def readable_pages(responses: DataFrame, keep_words_apart: bool) -> DataFrame:

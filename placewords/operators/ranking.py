@@ -73,7 +73,7 @@ def first_rows(
 
     Rows are ordered by the `bucket` columns ascending and then by `order`. Positions count from 0,
     and `limit` may refer to `group_size`. Buckets that start past the limit are never sorted.
-    `rows` is read twice; both reads share one shuffle if the bucket columns are not nullable.
+    `rows` is read twice, so it should be stored unless it comes straight from a shuffle.
     """
     keys = [*group, *bucket]
     starts = (

@@ -15,7 +15,7 @@ from placewords.functions.rectangles import BOUNDS
 from placewords.functions.text import Tokenizer
 from placewords.operators.joins import salted_join
 from placewords.operators.ranking import largest_k
-from placewords.operators.terms import count_terms, terms_in_rectangles, top_terms
+from placewords.operators.terms import counts_of_terms, terms_in_rectangles, top_terms
 from placewords.session import task_count
 from placewords.storage import materialize
 
@@ -128,6 +128,6 @@ def top_terms_per_request(
     placed = terms_in_rectangles(documents, covered, tokenizer).withColumn(
         "cell_id", F.expr(cell_of_point())
     )
-    counts = count_terms(placed, ["question_id", "k", "cell_id"])
+    counts = counts_of_terms(placed, ["question_id", "k", "cell_id"])
     top = top_terms(counts, largest_k(questions.distinct), ["question_id", "cell_id"])
     return questions.answer(top.where("term_rank <= k").drop("k"))

@@ -24,8 +24,8 @@ SHARD_TERMS = 500_000
 # No task writes copies for, or combines the results of, more shards than this.
 FAN = 32
 
-# Past this many shards they grow, up to this many times their first size, before there are more of
-# them. That keeps the side data, which every shard gets, small next to the shard's documents.
+# A growing group first gets up to 8 shards, then shards up to 8 times as large, then more of those.
+# Large shards keep the side data, which each of them gets, small next to their documents.
 _SHARD_GROWTH = 8
 # What a document costs at least, in terms, however short it is.
 _MIN_DOCUMENT_LOAD = 16

@@ -21,6 +21,7 @@ _MOST_TILES_AT_COARSER_LEVEL = 4
 _FARTHEST = "1e12D"
 _SHORTEST = "1e-6D"
 
+# Spark orders NaN above everything, even infinity.
 _IS_RECTANGLE = "tlx <= brx AND bry <= tly AND NOT isnan(brx) AND NOT isnan(tly)"
 _IS_POINT = "x <= double('inf') AND y <= double('inf')"
 

@@ -43,7 +43,7 @@ def terms_in_rectangles(
     return _with_any(pairs, "terms")
 
 
-def count_terms(tokenized: DataFrame, group: Sequence[str]) -> DataFrame:
+def counts_of_terms(tokenized: DataFrame, group: Sequence[str]) -> DataFrame:
     """Count each term's occurrences per group, from rows that already have their `terms`."""
     return (
         tokenized.select(*group, F.explode("terms").alias("term"))
@@ -140,6 +140,7 @@ def vocabulary(
 ) -> DataFrame:
     """Keep each group's `size` most frequent terms and number them from 0 as `term_id`."""
     # Most terms share a few low counts, so their first letters split those buckets further.
+    # Nullable buckets would get an inferred filter that keeps Spark from reusing the counts.
     bucketed = counts.selectExpr(
         "*", "ifnull(-term_count, 0) AS rarity", "ifnull(left(term, 2), '') AS initials"
     )
@@ -154,13 +155,13 @@ def cell_vocabularies(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> Data
         .groupBy("cell_id", "term")
         .agg(F.sum("n").alias("term_count"), F.count("*").alias("doc_count"))
     )
-    return vocabulary(counts, size)
+    return vocabulary(materialize(counts), size)
 
 
 def count_vectors(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Sparse term counts over each cell's own vocabulary: `doc_id, term_id, cell_id, n`."""
     tokenized = materialize(tokenized.select("doc_id", "cell_id", "terms"))
-    numbered = materialize(vocabulary(count_terms(tokenized, BY_CELL), size))
+    numbered = materialize(vocabulary(counts_of_terms(tokenized, BY_CELL), size))
     vectors = salted_join(
         document_term_counts(tokenized),
         numbered.drop("term_count"),

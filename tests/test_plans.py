@@ -32,7 +32,8 @@ def test_a_text_is_tokenized_once(plan, name):
 
 
 def test_a_page_is_extracted_once_and_only_where_its_text_is_needed(plan):
-    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan("url_top_terms"))) == 1
+    text = plan("url_top_terms")
+    assert text.count("_decode_entities(") == text.count("array_join(") == 1
     assert "html:string" not in plan("cell_top_pages")
 
 
