@@ -14,6 +14,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewords.session import task_count
+
+# Spark only cuts lists before the shuffle up to this length, by default.
+_LONGEST_SHORT_LIST = 1000
+
 _UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -27,8 +32,15 @@ def top_k(
     rows: DataFrame, group: Sequence[str], order: str, k: int, rank: str = "rank"
 ) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`."""
-    ranked = rows.selectExpr("*", f"row_number() {_over(group, order)} AS {rank}")
-    return ranked.where(f"{rank} <= {k}")
+
+    def best(candidates: DataFrame, within: Sequence[str]) -> DataFrame:
+        ranked = candidates.selectExpr("*", f"row_number() {_over(within, order)} AS {rank}")
+        return ranked.where(f"{rank} <= {k}")
+
+    if k > _LONGEST_SHORT_LIST:
+        salted = rows.selectExpr("*", f"pmod(hash(*), {task_count(rows.sparkSession)}) AS _salt")
+        rows = best(salted, [*group, "_salt"]).drop(rank, "_salt")
+    return best(rows, group)
 
 
 def latest(rows: DataFrame, key: Sequence[str], *recency: str) -> DataFrame:

@@ -27,7 +27,9 @@ def distinctive_terms(counts: DataFrame, k: int) -> DataFrame:
         .withColumn("score", F.expr("term_count * ln((all_cells + 1) / (n_cells + 1))"))
         .drop("all_cells")
     )
-    return top_k_by_score(scored, ["cell_id"], "score", "term", k, _SCORE_TOLERANCE, "term_rank")
+    # Most of a vocabulary can share one score, and only the first k of those terms can be listed.
+    few = top_k(scored, ["cell_id", "score"], "term", k).drop("rank")
+    return top_k_by_score(few, ["cell_id"], "score", "term", k, _SCORE_TOLERANCE, "term_rank")
 
 
 def term_hotspots(counts: DataFrame, min_count: int) -> DataFrame:

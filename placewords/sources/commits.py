@@ -114,6 +114,7 @@ class KeyedTable:
         """The table as it is now. Later merges do not show in it."""
         numbers = self._log.live_numbers()
         rows = self._log.read()
+        columns = rows.drop("commit_no", "is_deleted").columns
         if len(numbers) > 1:
             changed = (
                 rows.where(f"commit_no > {numbers[0]}")
@@ -123,7 +124,7 @@ class KeyedTable:
             rows = rows.join(changed, self.key, "left").where(
                 "last_change IS NULL OR last_change = commit_no"
             )
-        return rows.where("NOT is_deleted").drop("commit_no", "is_deleted", "last_change")
+        return rows.where("NOT is_deleted").select(columns)
 
     def _stamped(self, rows: DataFrame, delete_where: str) -> DataFrame:
         number = self._log.next_number()

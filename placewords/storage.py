@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_TRACES_OF_A_WRITE = "{_SUCCESS,_temporary,part-*}"
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as that file system takes it."""
@@ -89,12 +91,14 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a folder to write to, whose content ends up at `path`.
 
     An earlier output stays in place until the new one is complete. It is then renamed to
-    `<path>.replaced-<id>` and not deleted, so a mistyped path destroys nothing.
+    `<path>.replaced-<id>` and not deleted. A path that holds anything else is refused.
     """
     path = path.rstrip("/")
     if not exists(spark, path):
         yield path
         return
+    if not exists(spark, f"{path}/{_TRACES_OF_A_WRITE}") and size_in_bytes(spark, path):
+        raise FileExistsError(f"{path} is in use and does not look like an earlier output")
     token = uuid.uuid4().hex[:12]
     yield f"{path}.staged-{token}"
     move(spark, path, f"{path}.replaced-{token}")

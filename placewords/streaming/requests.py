@@ -9,8 +9,9 @@ from placewords.operators.requests import SAME_ANALYSIS, valid
 from placewords.storage import materialize
 from placewords.streaming.job import StreamingJob
 
+_ARRIVAL = ("requested_at", "request_id")
 # Structs compare field by field, so the greatest of these is the latest area.
-_DATED_AREA = f"struct(requested_at, request_id, {', '.join(BOUNDS)})"
+_DATED_AREA = f"struct({', '.join(_ARRIVAL + BOUNDS)})"
 _ACTION = f"""CASE
     WHEN is_fresh THEN 'fresh'
     WHEN stored IS NULL THEN 'cold'
@@ -20,17 +21,16 @@ _ACTION = f"""CASE
 END"""
 
 
-def decide(requests: DataFrame, remembered: DataFrame) -> DataFrame:
+def _decide(requests: DataFrame, remembered: DataFrame) -> DataFrame:
     """`request_id, action, stored_request_id, common_share` for one batch of valid requests.
 
     Each request is compared with the latest fresh one before it in the batch, or else with the
-    remembered one. A busy dataset is worked through minute by minute in parallel.
+    remembered one. `part` numbers consecutive stretches of the requests, which run in parallel.
     """
-    by_minute = requests.selectExpr("*", "unix_seconds(requested_at) div 60 AS minute")
     in_batch = {"in_batch": f"if(is_fresh, {_DATED_AREA}, NULL)"}
     before = remembered.selectExpr(*SAME_ANALYSIS, f"{_DATED_AREA} AS before_batch")
     return (
-        running_max(by_minute, SAME_ANALYSIS, "minute", "requested_at, request_id", in_batch)
+        running_max(requests, SAME_ANALYSIS, "part", ", ".join(_ARRIVAL), in_batch)
         .join(before, list(SAME_ANALYSIS), "left")
         .withColumn("stored", F.expr("if(is_fresh, NULL, coalesce(in_batch, before_batch))"))
         .selectExpr("*", *(f"stored.{name} AS old_{name}" for name in BOUNDS))
@@ -65,9 +65,9 @@ class RequestReuse(StreamingJob):
         return valid(requests).selectExpr("*", "ifnull(recomputation, 0) = 0 AS is_fresh")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        requests = materialize(batch)
+        in_order = batch.repartitionByRange(*SAME_ANALYSIS, *_ARRIVAL)
+        requests = materialize(in_order.withColumn("part", F.spark_partition_id()))
         remembered = self.remembered.read(before=batch_id)
-        self.decisions.append(decide(requests, remembered), batch_id)
+        self.decisions.append(_decide(requests, remembered), batch_id)
         areas = remembered.unionByName(requests.where("is_fresh").select(remembered.columns))
-        newest = latest(areas, SAME_ANALYSIS, "requested_at", "request_id")
-        self.remembered.replace(newest, batch_id)
+        self.remembered.replace(latest(areas, SAME_ANALYSIS, *_ARRIVAL), batch_id)

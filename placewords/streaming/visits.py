@@ -1,5 +1,6 @@
 """Jobs on the live log of geotagged URL sets."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,21 @@ from placewords.storage import materialize
 from placewords.streaming.job import StreamingJob
 
 
+def _without_nearby_copies(records: DataFrame) -> DataFrame:
+    """Drop the repeats of a `record_id` that are read together.
+
+    Unlike its batch form, a streaming `dropDuplicates` shuffles every row, so a flood of copies of
+    one record would otherwise land in one task.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            _, firsts = np.unique(batch["record_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return records.mapInArrow(thin_out, records.schema)
+
+
 class VisitsToCorpus(StreamingJob):
     """Appends a document to `corpus` for each visit to a page that has already been fetched.
 
@@ -22,7 +38,7 @@ class VisitsToCorpus(StreamingJob):
         self._pages = materialize(pages.select("url", "text"))
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return crawl.located_visits(records)
+        return crawl.located_visits(_without_nearby_copies(records))
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         self.corpus.append(crawl.attach_pages(materialize(batch), self._pages), batch_id)
@@ -82,6 +98,7 @@ class VisitFetchPairs(StreamingJob):
     def transform(self, records: DataFrame, fetches: DataFrame) -> DataFrame:
         distinct = (
             records.select("record_id", "urls", "loaded_at")
+            .transform(_without_nearby_copies)
             .withWatermark("loaded_at", self.max_disorder)
             .dropDuplicates(["record_id", "loaded_at"])
         )

@@ -35,9 +35,12 @@ def configured(spark: SparkSession, setting: str, value: str):
 
 @contextmanager
 def as_if_large(spark: SparkSession):
-    """Make small inputs take the routes of large ones: no broadcasts, and hot keys salted."""
-    no_broadcasts = configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
-    with no_broadcasts, patch.multiple(joins, BROADCAST_ROWS=-1, ROWS_PER_SALT=5):
+    """Make small inputs take the routes of large ones: several tasks, salts and no broadcasts."""
+    with (
+        configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        patch.multiple(joins, BROADCAST_ROWS=-1, ROWS_PER_SALT=5),
+    ):
         yield
 
 

@@ -120,6 +120,13 @@ def test_a_rerun_replaces_the_output_but_a_failed_one_leaves_it(spark, tmp_path)
     assert rows_of(geo_csv.read_corpus(spark, str(set_aside))) == [(1, 2, "first")]
 
 
+def test_a_folder_that_is_no_earlier_output_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        geo_csv.write_corpus(spark.createDataFrame([], DOCUMENT), str(tmp_path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_result_lines_are_plain_decimals_and_load_again(spark, tmp_path):
     cells = spark.createDataFrame(
         [

@@ -8,7 +8,7 @@ import pytest
 from placewords.operators import joins
 from placewords.operators.range_sums import sums_in_rectangles
 from placewords.operators.spatial_joins import overlapping_rectangles, points_in_rectangles
-from tests.helpers import as_if_large, configured, rows_of
+from tests.helpers import as_if_large, rows_of
 
 NAN, INF = float("nan"), float("inf")
 POINT = "point long, g int, x double, y double"
@@ -48,7 +48,7 @@ def either_route(spark, request):
 def test_a_hot_key_is_spread_over_tasks_and_keeps_all_its_rows(spark):
     crowded = spark.range(900).selectExpr("id", "if(id < 600, 0, nullif(id, 899)) AS key")
     other = spark.range(700).selectExpr("id AS key", "explode(array('a', 'b')) AS value")
-    with as_if_large(spark), configured(spark, "spark.sql.adaptive.enabled", "false"):
+    with as_if_large(spark):
         joined = joins.salted_join(crowded, other, ["key"], ["id"], "left")
         found = rows_of(joined, "key", "id", "value", "spark_partition_id()")
     assert [row[:3] for row in found] == rows_of(crowded.join(other, "key", "left"))

@@ -15,6 +15,13 @@ def test_scores_within_the_tolerance_tie_even_across_a_rounding_boundary(spark):
     assert rows_of(top, "g", "rank", "name") == [(1, 1, "z"), (1, 2, "a"), (2, 1, "a"), (2, 2, "b")]
 
 
+def test_a_long_top_list_is_exact(spark):
+    rows = spark.range(12_000).selectExpr("id div 11990 AS g", "id")
+    top = ranking.top_k(rows, ["g"], "id", k=1200)
+    expected = [(0, n, n + 1) for n in range(1200)] + [(1, 11990 + n, n + 1) for n in range(10)]
+    assert rows_of(top) == expected
+
+
 def test_first_rows_are_numbered_across_buckets(spark):
     chance = random.Random(3)
     groups = {g: sorted(chance.sample(range(1000), size)) for g, size in enumerate((1, 40, 400))}
