@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from placewords.session import build_session
+from tests.odd_tables import ThemedRows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,8 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def made_up_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("themed"), ThemedRows(1))

@@ -1,4 +1,4 @@
-"""Tiny input tables full of awkward values. Everything in them is made up for the tests.
+"""Small input tables full of awkward values. Everything in them is made up for the tests.
 
 Values are drawn from short lists, so that ties, repeats, shared edges and nulls are the rule.
 """
@@ -28,7 +28,11 @@ INSTANTS = [
 ]
 
 
-class _Maker(random.Random):
+class OddRows(random.Random):
+    """A seeded source of rows for every input table."""
+
+    urls = URLS
+
     def one(self, *options):
         return self.choice(options)
 
@@ -52,8 +56,11 @@ class _Maker(random.Random):
     def text(self) -> str:
         return " ".join(self.choices(WORDS, k=self.one(0, 1, 3, 9)))
 
+    def page(self) -> str | None:
+        return self.choice(PAGES)
+
     def url_set(self) -> str:
-        known = [*URLS, "", f"\xa0{URLS[0]}\t", "never fetched"]
+        known = [*self.urls, "", f"\xa0{URLS[0]}\t", "never fetched"]
         entries = self.choices(known, k=self.one(0, 2, 5))
         return "{" + "|".join(entries) + self.one("}", "")
 
@@ -94,7 +101,7 @@ class _Maker(random.Random):
     def fetch(self) -> tuple:
         status = self.one(*[200] * 8, 404, None)
         content_type = self.one(*["text/html"] * 8, "Text/HTML", None)
-        return self.choice(URLS), self.when(), status, content_type, self.choice(PAGES)
+        return self.choice(self.urls), self.when(), status, content_type, self.page()
 
     def saved_cell(self) -> tuple:
         bounds = self.one(self.area(), (25, 75, 37.5, 62.5), (37.5, 62.5, 50, 50))
@@ -137,9 +144,31 @@ class _Maker(random.Random):
         }
 
 
-def write_odd_tables(folder: Path, seed: int | None) -> str:
-    """Write all input tables to a folder. Without a seed, they have no rows."""
-    tables = {} if seed is None else _Maker(seed).tables()
+class ThemedRows(OddRows):
+    """The same faults in more rows, whose texts follow themes that each have a home town."""
+
+    urls = [*URLS, *(f"http://site{number}.test/" for number in range(600))]
+    theme = 0
+
+    def ids(self, count: int) -> list[int]:
+        return super().ids(1500)
+
+    def position(self) -> tuple:
+        """Half of the rows lie in the home town of the text that was drawn last."""
+        return self.one((15 * self.theme + 5, 80), super().position())
+
+    def text(self) -> str:
+        theme = self.theme = self.randrange(6)
+        words = [f"theme{theme}word{self.randrange(15)}" for _ in range(self.one(0, 20, 20, 40))]
+        return " ".join([*words, self.choice(WORDS)])
+
+    def page(self) -> str | None:
+        return self.maybe(f"<p>{self.text()}</p>")
+
+
+def write_tables(folder: Path, source: OddRows | None) -> str:
+    """Write all input tables to a folder. Without a source, they have no rows."""
+    tables = source.tables() if source else {}
     for name, ddl in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]

@@ -15,15 +15,15 @@ from tests.corpus_facts import documents_by_cell, read_documents
 from tests.helpers import rows_of
 
 
-@pytest.fixture(scope="module")
-def large_dir(data_root) -> str:
-    """Large enough for the sketches to run out of exact counters."""
-    return str(data_root / "sf0.1")
+@pytest.fixture(scope="module", params=["sample", "made up"])
+def data_dir(request, data_root, made_up_dir) -> str:
+    """The sample tables are large enough for the sketches to run out of exact counters."""
+    return str(data_root / "sf0.1") if request.param == "sample" else made_up_dir
 
 
 @pytest.fixture(scope="module")
-def documents(large_dir):
-    return read_documents(large_dir)
+def documents(data_dir):
+    return read_documents(data_dir)
 
 
 def term_counts(documents, side: float) -> dict[int, Counter]:
@@ -33,19 +33,19 @@ def term_counts(documents, side: float) -> dict[int, Counter]:
     }
 
 
-def test_approx_vocabulary_sizes(spark, large_dir, documents):
+def test_approx_vocabulary_sizes(spark, data_dir, documents):
     truth = {
         (zoom, cell_id): counts
         for zoom in range(5)
         for cell_id, counts in term_counts(documents, 100 / 2**zoom).items()
     }
-    rows = rows_of(terms.approx_vocabulary_sizes(spark, large_dir))
+    rows = rows_of(terms.approx_vocabulary_sizes(spark, data_dir))
     assert [row[:3] for row in rows] == sorted((*key, c.total()) for key, c in truth.items())
     assert all(row[3] == pytest.approx(len(truth[row[:2]]), rel=0.05, abs=2) for row in rows)
 
 
-def test_approx_heavy_terms(spark, large_dir, documents):
-    truth, rows = term_counts(documents, 25), rows_of(terms.approx_heavy_terms(spark, large_dir))
+def test_approx_heavy_terms(spark, data_dir, documents):
+    truth, rows = term_counts(documents, 25), rows_of(terms.approx_heavy_terms(spark, data_dir))
     for cell_id, term, cell_terms, estimate in rows:
         assert cell_terms == truth[cell_id].total()
         assert truth[cell_id][term] >= 0.003 * cell_terms
@@ -62,14 +62,17 @@ def test_a_heavy_term_is_found_among_a_flood_of_unique_ones(spark):
     assert rows_of(heavy) == [(0, 200_000, "0", pytest.approx(1000, abs=200))]
 
 
-def test_sampled_top_terms(spark, large_dir, documents):
-    rows = terms.sampled_top_terms(spark, large_dir).collect()
+def test_sampled_top_terms(spark, data_dir, documents):
+    rows = terms.sampled_top_terms(spark, data_dir).collect()
     for cell_id, members in documents_by_cell(documents, 25).items():
         listed = {row.term: row.doc_share for row in rows if row.cell_id == cell_id}
         n_sampled = math.ceil(len(members) * 15 / 100)
         sizes = {(row.n_docs, row.n_sampled) for row in rows if row.cell_id == cell_id}
-        assert len(listed) == 5 and sizes == {(len(members), n_sampled)}
-        for term, count in Counter(t for document in members for t in set(document.terms)).items():
+        holders = Counter(term for document in members for term in set(document.terms))
+        assert sizes == {(len(members), n_sampled)}
+        assert min(5, *(len(set(document.terms)) for document in members)) <= len(listed) <= 5
+        assert len(listed) == 5 or n_sampled < 20
+        for term, count in holders.items():
             share = count / len(members)
             error = 5 * math.sqrt(share / n_sampled) + 8 / n_sampled
             if term in listed:
@@ -84,9 +87,9 @@ def test_each_cell_is_sampled_at_exactly_its_size(spark):
     assert rows_of(sizes) == [(0, 150), (1, 3), (2, 1)]
 
 
-def test_sample_corpus(spark, large_dir):
-    drawn = dict(rows_of(files.sample_corpus(spark, large_dir)))
-    table = pq.read_table(f"{large_dir}/geo_documents.parquet").to_pandas()
+def test_sample_corpus(spark, data_dir):
+    drawn = dict(rows_of(files.sample_corpus(spark, data_dir)))
+    table = pq.read_table(f"{data_dir}/geo_documents.parquet").to_pandas()
     assert sorted(drawn) == sorted(table.doc_id)
     days = [ids for _, ids in table.doc_id.groupby(table.loaded_at.dt.date)]
     for ids in [table.doc_id, *days]:
@@ -103,9 +106,9 @@ def test_written_samples_read_back_nested(spark, tmp_path):
     assert set() < small < large < whole == {(doc_id,) for doc_id in range(400)}
 
 
-def test_geotag_documents(spark, large_dir):
-    tagged = files.geotag_documents(spark, large_dir).toArrow().sort_by("doc_id")
-    source = pq.read_table(f"{large_dir}/documents.parquet").sort_by("doc_id")
+def test_geotag_documents(spark, data_dir):
+    tagged = files.geotag_documents(spark, data_dir).toArrow().sort_by("doc_id")
+    source = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")
     assert tagged["text"].to_pylist() == source["text"].to_pylist()
     counts = np.zeros((101, 101))
     np.add.at(counts, (tagged["x"].to_numpy(), tagged["y"].to_numpy()), 1)

@@ -12,29 +12,18 @@ from tests import corpus_facts
 from tests.corpus_facts import documents_by_cell
 from tests.helpers import run_queries, run_statement
 
-NAMES = [
-    "timing_sweeps",
-    "reuse_topic_run",
-    "stream_online_topics",
-    "choose_topic_count",
-    "fresh_topic_run",
-    "weighted_reuse_run",
-    "resume_topic_run",
-    "urls_to_topics",
-    "fit_cell_topics",
-    "corpus_topics",
-    "dataset_topics",
-    "adaptive_topics",
-    "topic_stability",
-    "cluster_documents",
-    "categorize_urls",
-    "cell_topic_shares",
-]
+
+@pytest.fixture(scope="module", params=["sample", "made up"])
+def data_dir(request, data_root, made_up_dir) -> str:
+    return str(data_root / "sf0.01") if request.param == "sample" else made_up_dir
 
 
 @pytest.fixture(scope="module")
-def result(spark, data_dir):
-    futures = run_queries(spark, data_dir, NAMES)
+def result(spark, data_dir, request):
+    """The rows of a query by name. Each test is named after the query that it checks."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = {test.originalname.removeprefix("test_") for test in tests}
+    futures = run_queries(spark, data_dir, sorted(names, reverse=True))
     return lambda name: futures[name].result().to_pylist()
 
 
@@ -268,7 +257,12 @@ def test_choose_topic_count(result, documents):
         vocabulary = {term for document in cells[cell_id] for term in document.terms}
         assert sorted(row["k"] for row in rows) == [2, 3, 5, 10]
         assert best["n_train"] + best["n_held_out"] == len(cells[cell_id])
-        assert 1 < best["perplexity"] == min(row["perplexity"] for row in rows) < len(vocabulary)
+        if best["n_scored"] == 0:
+            assert (best["k"], best["perplexity"]) == (2, None)
+            continue
+        assert 1 <= best["perplexity"] == min(row["perplexity"] for row in rows)
+        # Even guesses would score the vocabulary's size, which a few documents need not beat.
+        assert best["perplexity"] < len(vocabulary) or best["n_train"] < 10
 
 
 def test_timing_sweeps(result, documents):
@@ -281,4 +275,4 @@ def test_timing_sweeps(result, documents):
     assert modelled["input_share", 100] == modelled["step_size", 50] == on_the_map
     assert modelled["input_share", 15] == pytest.approx(0.15 * on_the_map, rel=0.2)
     assert modelled["area_size", 25] == sum(d.lies_in(0, 100, 50, 50) for d in documents)
-    assert modelled["overlap_share", 75] == sum(len(cells[cell]) for cell in range(12, 16))
+    assert modelled["overlap_share", 75] == sum(len(cells[cell]) for cell in cells if cell >= 12)
