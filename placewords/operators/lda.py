@@ -37,10 +37,11 @@ MODEL_SCHEMA = (
     f"described {DESCRIBED_TOPICS_TYPE}"
 )
 
-# Evidence starts as draws from Gamma(shape, 1 / shape): close to 1, and just unequal enough.
-_INITIAL_SHAPE = 100.0
+# A new model is seeded from this many documents per topic, before it learns from all of them.
+_SEED_DOCS_PER_TOPIC = 200
 # The part of the iterations that the first shard of a crowded group runs alone.
 _OPENING_SHARE = 0.3
+# Whole multiples of this add up to the same sum in whatever order the shards arrive.
 _EVIDENCE_UNIT = 2.0**-16
 
 
@@ -129,6 +130,18 @@ def _evidence_for(terms: pa.Array, model: Model) -> np.ndarray:
     return model.evidence[places] * (places >= 0)[:, None]
 
 
+def _first_evidence(terms: pa.Array, documents: pa.Table, settings: LdaSettings) -> np.ndarray:
+    """Where a new model starts: rough clusters, plus about one occurrence of everything.
+
+    From noise alone, the words that all pages share let a few topics swallow the others.
+    """
+    random = np.random.default_rng(settings.seed)
+    chosen = random.permutation(documents.num_rows)[: _SEED_DOCS_PER_TOPIC * settings.k]
+    bags = Bags.of(documents["terms"].take(chosen), terms)
+    clusters = variational.cluster_counts(bags, len(terms), settings.k, random)
+    return clusters + random.uniform(0.9, 1.1, clusters.shape).astype(np.float32)
+
+
 def _learn(
     model: Model, documents: pa.Table, group: pa.Table, settings: LdaSettings, iterations: range
 ) -> dict:
@@ -167,9 +180,7 @@ def _fit_first_shard(settings: LdaSettings, documents: pa.Table, group: pa.Table
     if earlier:
         evidence = _evidence_for(terms, earlier) / n_shards
     else:
-        random = np.random.default_rng(settings.seed)
-        draws = random.standard_gamma(_INITIAL_SHAPE, (len(terms), settings.k), np.float32)
-        evidence = draws / _INITIAL_SHAPE
+        evidence = _first_evidence(terms, documents, settings)
     n_docs = group["group_docs"][0].as_py() + (earlier.n_docs if earlier else 0)
     stop = settings.iterations if n_shards == 1 else _opening_iterations(settings)
     return _learn(Model(n_docs, terms, counts, evidence), documents, group, settings, range(stop))
@@ -186,7 +197,6 @@ def _fit_any_shard(settings: LdaSettings, documents: pa.Table, group: pa.Table)
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge models over the same vocabulary, holding only a few of them at a time."""
-    # Whole multiples of a small unit add up to the same sum in whatever order the shards arrive.
     units = 0
     for rows in batches:
         for row in range(rows.num_rows):

@@ -13,11 +13,10 @@ import pyarrow.compute as pc
 
 # Slots per line of `Bags`: about the distinct terms of a typical document.
 _LINE = 32
-# A document's topic mix settles slowly while the topics are still alike, and quickly afterwards.
-_EARLY_ITERATIONS = 20
-_EARLY_SWEEPS = 10
-_LATER_SWEEPS = 4
+# How often a document's topic mix is refined while learning, and under a finished model.
+_LEARNING_SWEEPS = 4
 _INFERENCE_SWEEPS = 30
+_CLUSTERING_SWEEPS = 8
 # The fading is applied to the evidence before single precision runs out of range.
 _FAINTEST = 1e-6
 
@@ -92,6 +91,32 @@ def _settle(bags: Bags, slot_weights: np.ndarray, prior: float, sweeps: int) ->
     return posterior
 
 
+def cluster_counts(bags: Bags, n_terms: int, k: int, random: np.random.Generator) -> np.ndarray:
+    """The term counts of `k` rough clusters of the documents: spherical k-means on IDF weights."""
+    held = bags.counts[:, 0] > 0
+    terms, slots = np.unique(bags.term_ids, return_inverse=True)
+    holders = np.maximum(np.bincount(slots.ravel(), held.ravel()), 1)
+    weights = held * np.where(holders > 1, np.log(bags.n_docs / holders), 0)[slots]
+    lengths = np.sqrt(bags.per_document((weights**2).sum(axis=1)))
+    weights /= np.maximum(lengths, 1e-9)[bags.owner, None]
+
+    def totals(values: np.ndarray, cluster: np.ndarray) -> np.ndarray:
+        places = slots * k + cluster[bags.owner, None]
+        return np.bincount(places.ravel(), values.ravel(), len(terms) * k).reshape(-1, k)
+
+    cluster = random.integers(k, size=bags.n_docs)
+    for _ in range(_CLUSTERING_SWEEPS):
+        centres = totals(weights, cluster)
+        closeness = bags.per_document(weights[:, None] @ centres[slots])[:, 0]
+        # A document must not be drawn to a centre by its own part in it.
+        closeness[np.arange(bags.n_docs), cluster] -= 1
+        nearest = (closeness / np.maximum(np.linalg.norm(centres, axis=0), 1)).argmax(axis=1)
+        cluster = np.where(lengths > 0, nearest, cluster)
+    counts = np.zeros((n_terms, k), np.float32)
+    counts[terms] = totals(bags.counts, cluster)
+    return counts
+
+
 def learn(
     evidence: np.ndarray,
     batches: list[Bags],
@@ -113,8 +138,7 @@ def learn(
         known = evidence.take(terms, axis=0)
         weights = _term_weights(prior + fading * known, prior * len(evidence) + fading * totals)
         slot_weights = weights.take(slots, axis=0)
-        sweeps = _EARLY_SWEEPS if iteration < _EARLY_ITERATIONS else _LATER_SWEEPS
-        mix = exp_digamma(_settle(batch, slot_weights, prior, sweeps))
+        mix = exp_digamma(_settle(batch, slot_weights, prior, _LEARNING_SWEEPS))
         ratios = (batch.counts / batch.likelihoods(mix, slot_weights))[:, 0]
         fading *= 1 - rate
         for topic, share in enumerate(mix[batch.owner, 0].T):
