@@ -5,12 +5,13 @@ or range check confirms or drops each, and words nearby raise or lower its score
 possessive, so their time is linear and their stack flat on texts of any length.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewords.functions.text import string_literal
 from placewords.llm.words import texts_of
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, score: double>>"
@@ -21,74 +22,47 @@ SUPPORT_BONUS = 0.35
 DOUBT_PENALTY = 0.25
 MIN_SCORE = 0.5
 
+# Conditions on the string `proposal`.
+_DIGITS = "regexp_replace(proposal, '[^0-9]', '')"
+# The check digit of payment cards (ISO/IEC 7812).
+PASSES_LUHN = f"""aggregate(
+    transform(split(reverse({_DIGITS}), ''), (digit, i) -> int(digit) * (1 + i % 2)),
+    0, (total, value) -> total + if(value > 9, value - 9, value)) % 10 = 0"""
+# The check digits of international bank account numbers (ISO 13616).
+PASSES_MOD_97 = """aggregate(
+    split(regexp_replace(replace(proposal, ' '), '^(.{4})(.*)$', '$2$1'), ''),
+    0, (rest, sign) -> (rest * if(sign > '9', 100, 10) + int(conv(sign, 36, 10))) % 97) = 1"""
+_HAS_BYTE_PARTS = "forall(split(proposal, '[.]'), part -> (try_cast(part AS int) <= 255) IS TRUE)"
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, even if `body` uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
+def _has_digits(fewest: int, most: int) -> str:
+    return f"length({_DIGITS}) BETWEEN {fewest} AND {most}"
 
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of non-negative integers, by doubling: n log n steps, not n * n."""
 
-    def widen(partial: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(
-            partial, lambda own, i: combine(own, F.ifnull(F.get(partial, i - reach), F.lit(0)))
-        )
+def _let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for a `value` that is computed once, even inside a loop."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    def scan(bound: Column) -> Column:
-        last_step = F.floor(F.log2(F.size(bound) + 1)).cast("int")
-        return F.aggregate(F.sequence(F.lit(0), last_step), bound.cast("array<int>"), widen)
 
-    return _let(values, scan)
+def _running(values: str, combine: str) -> str:
+    """Running results over the named array of non-negative integers, by doubling the reach.
 
-
-def _digits(match: Column) -> Column:
-    return F.regexp_replace(match, "[^0-9]", "")
-
-
-def _has_digits(fewest: int, most: int) -> Callable[[Column], Column]:
-    return lambda match: F.length(_digits(match)).between(fewest, most)
-
-
-def passes_luhn(number: Column) -> Column:
-    """Whether the digits end in the check digit of payment cards (ISO/IEC 7812)."""
-
-    def worth(character: Column, place: Column) -> Column:
-        value = (F.ascii(character) - ord("0")) * (1 + place % 2)
-        return F.when(value > 9, value - 9).otherwise(value)
-
-    values = F.transform(F.split(F.reverse(_digits(number)), ""), worth)
-    return F.aggregate(values, F.lit(0), lambda total, value: total + value) % 10 == 0
-
-
-def passes_mod_97(account: Column) -> Column:
-    """Whether an international bank account number has the right check digits (ISO 13616)."""
-
-    def append(rest: Column, character: Column) -> Column:
-        value = F.conv(character, 36, 10).cast("int")
-        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
-
-    rotated = F.regexp_replace(F.replace(account, F.lit(" ")), "^(.{4})(.*)$", "$2$1")
-    return F.aggregate(F.split(rotated, ""), F.lit(0), append) == 1
-
-
-def _is_card(fewest: int, most: int) -> Callable[[Column], Column]:
-    return lambda match: _has_digits(fewest, most)(match) & passes_luhn(match)
-
-
-def _is_ip_address(match: Column) -> Column:
-    parts = F.split(match, r"\.")
-    return F.forall(parts, lambda part: F.ifnull(part.try_cast("int") <= 255, F.lit(False)))
+    `combine` merges `own` with `earlier`. This takes n log n steps, where a fold would take n * n.
+    """
+    earlier = "ifnull(get(so_far, place - shiftleft(1, step)), 0)"
+    widened = f"transform(so_far, (own, place) -> {_let('earlier', earlier, combine)})"
+    steps = f"sequence(0, int(log2(size({values}) + 1)))"
+    return f"aggregate({steps}, cast({values} AS array<int>), (so_far, step) -> {widened})"
 
 
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
 
-    `pattern` is a Java regular expression that never matches the empty string, and `confirm` tests
-    a match. A confirmed match starts at `score`. `support` and `doubt` list context words as
-    alternatives of a regular expression. Texts that lack the string `needs` are not searched.
+    `pattern` is a Java regular expression that never matches the empty string, and `confirm` is a
+    SQL condition on the `proposal` that it matched. A confirmed one starts at `score`. `support`
+    and `doubt` list context words as alternatives of a regular expression. Texts that lack the
+    string `needs` are not searched.
     """
 
     kind: str
@@ -96,43 +70,29 @@ class Recognizer:
     score: float
     support: str
     doubt: str = "example|sample|dummy|test"
-    confirm: Callable[[Column], Column] | None = None
+    confirm: str = "true"
     needs: str = ""
 
-    def _score(self, before: Column, after: Column) -> Column:
-        reach = F.lit(CONTEXT_CHARS)
-        context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
-
-        def mentions(words: str) -> Column:
-            return context.rlike(rf"(?iU)\b(?:{words})\b").cast("int")
-
-        change = SUPPORT_BONUS * mentions(self.support) - DOUBT_PENALTY * mentions(self.doubt)
-        return F.round(F.greatest(F.least(self.score + change, F.lit(1.0)), F.lit(0.0)), 6)
-
-    def _confirmed(self, matches: Column, gaps: Column) -> Column:
-        """The spans of `matches`, given the texts before, between and after them."""
-        strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-
-        def span(end: Column, i: Column) -> Column:
-            found = F.struct(
-                F.lit(self.kind).alias("kind"),
-                (end - F.length(matches[i])).alias("start"),
-                end.alias("end"),
-                self._score(gaps[i], gaps[i + 1]).alias("score"),
-            )
-            return F.when(self.confirm(matches[i]), found) if self.confirm else found
-
-        return F.array_compact(F.transform(_running(strides, lambda a, b: a + b), span))
-
-    def spans(self, text: Column) -> Column:
-        """The confirmed matches in a text that is not null, from left to right."""
-
-        def locate(matches: Column) -> Column:
-            spans = _let(F.split(text, self.pattern), lambda gaps: self._confirmed(matches, gaps))
-            return F.when(F.size(matches) > 0, spans)
-
-        found = _let(F.regexp_extract_all(text, F.lit(self.pattern), 0), locate)
-        return F.coalesce(F.when(text.contains(self.needs), found), F.array().cast(SPANS_TYPE))
+    def _score(self, before: str, after: str) -> str:
+        patterns = (rf"(?iU)\b(?:{words})\b" for words in (self.support, self.doubt))
+        supported, doubted = (f"int(context RLIKE {string_literal(words)})" for words in patterns)
+        moved = f"{self.score} + {SUPPORT_BONUS} * {supported} - {DOUBT_PENALTY} * {doubted}"
+        context = f"right({before}, {CONTEXT_CHARS}) || ' ' || left({after}, {CONTEXT_CHARS})"
+        return _let("context", context, f"double(greatest(least({moved}, 1), 0))")
+
+    def spans(self, text: str) -> str:
+        """The confirmed proposals in a text, from left to right."""
+        kind, pattern, needs = map(string_literal, (self.kind, self.pattern, self.needs))
+        span = f"""named_struct('kind', {kind}, 'start', ends[i] - length(proposal), 'end', ends[i],
+            'score', {self._score("gaps[i]", "gaps[i + 1]")})"""
+        confirmed = f"transform(proposals, (proposal, i) -> if({self.confirm}, {span}, NULL))"
+        # Spark gives no positions of matches, but the texts before and between them tell.
+        strides = "transform(proposals, (proposal, i) -> length(gaps[i]) + length(proposal))"
+        ends = _let("strides", strides, _running("strides", "own + earlier"))
+        found = _let("gaps", f"split({text}, {pattern})", _let("ends", ends, confirmed))
+        proposals = f"if(contains({text}, {needs}), regexp_extract_all({text}, {pattern}, 0), NULL)"
+        spans = f"if(size(proposals) > 0, array_compact({found}), cast(array() AS {SPANS_TYPE}))"
+        return _let("proposals", proposals, spans)
 
 
 _CARD_WORDS = "card|credit|debit|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta"
@@ -154,10 +114,15 @@ SELF_EVIDENT = (
         score=0.75,
         support="ip|address|host|server|client|login",
         doubt="version|release|build|section",
-        confirm=_is_ip_address,
+        confirm=_HAS_BYTE_PARTS,
     ),
     Recognizer(
-        "card", r"[0-9](?:[ -]?[0-9]){15,}+", 0.8, _CARD_WORDS, _OTHER_NUMBERS, _is_card(16, 19)
+        "card",
+        r"[0-9](?:[ -]?[0-9]){15,}+",
+        score=0.8,
+        support=_CARD_WORDS,
+        doubt=_OTHER_NUMBERS,
+        confirm=f"{_has_digits(16, 19)} AND {PASSES_LUHN}",
     ),
     Recognizer(
         "phone",
@@ -177,7 +142,7 @@ CONTEXT_DEPENDENT = (
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
         score=0.7,
         support="iban|account|bank|transfer|konto|compte|cuenta",
-        confirm=passes_mod_97,
+        confirm=PASSES_MOD_97,
     ),
     Recognizer(
         "short_card",
@@ -185,7 +150,7 @@ CONTEXT_DEPENDENT = (
         score=0.3,
         support=_CARD_WORDS,
         doubt=_OTHER_NUMBERS,
-        confirm=_is_card(13, 15),
+        confirm=f"{_has_digits(13, 15)} AND {PASSES_LUHN}",
     ),
     Recognizer(
         "local_phone",
@@ -201,7 +166,7 @@ CONTEXT_DEPENDENT = (
         score=0.35,
         support="ssn|social security",
         doubt=_OTHER_NUMBERS,
-        confirm=lambda match: ~match.rlike("^(?:000|666|9)|-00-|-0000"),
+        confirm="proposal NOT RLIKE '^(?:000|666|9)|-00-|-0000'",
         needs="-",
     ),
 )
@@ -210,15 +175,14 @@ RECOGNIZERS = SELF_EVIDENT + CONTEXT_DEPENDENT
 
 
 def personal_spans(
-    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
-) -> Column:
-    """The spans that score at least `min_score`, in the order of `recognizers` and then by start.
+    text: str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> str:
+    """SQL for the spans that score at least `min_score`, by recognizer and then by start.
 
     Offsets count code points from 0, and `end` is exclusive. Different kinds may overlap.
     """
-    whole = F.coalesce(text, F.lit(""))
-    spans = F.concat(*(recognizer.spans(whole) for recognizer in recognizers))
-    return F.filter(spans, lambda span: span.score >= min_score)
+    spans = ", ".join(recognizer.spans(text) for recognizer in recognizers)
+    return f"filter(concat({spans}), span -> span.score >= {min_score}D)"
 
 
 def find_personal_data(
@@ -230,8 +194,8 @@ def find_personal_data(
 
     A null or empty text has no spans. Rows are searched one by one, so ids may be null or repeated.
     """
-    spans = personal_spans(F.col("text"), recognizers, min_score)
-    return texts_of(documents).select("doc_id", spans.alias("spans"))
+    spans = personal_spans("text", recognizers, min_score)
+    return texts_of(documents).selectExpr("doc_id", f"{spans} AS spans")
 
 
 def redact(
@@ -243,20 +207,11 @@ def redact(
 
     Overlapping spans get one mark, of the kind that starts first. Null texts stay null.
     """
-    text = F.col("text")
-
-    def rewrite(spans: Column, covered: Column) -> Column:
-        def piece(span: Column, i: Column) -> Column:
-            done = F.ifnull(F.get(covered, i - 1), F.lit(0))
-            between = F.substring(text, done + 1, span.start - done)
-            return F.when(span.start >= done, F.format_string("%s<%s>", between, span.kind))
-
-        tail = F.substr(text, F.ifnull(F.array_max(covered), F.lit(0)) + 1)
-        return F.concat(F.array_join(F.transform(spans, piece), ""), tail)
-
-    def masked(spans: Column) -> Column:
-        return _let(_running(spans.end, F.greatest), lambda covered: rewrite(spans, covered))
-
-    found = personal_spans(text, recognizers, min_score)
-    in_order = F.array_sort(found, lambda one, other: one.start - other.start)
-    return documents.withColumn("text", _let(in_order, masked))
+    found = personal_spans("text", recognizers, min_score)
+    done = "ifnull(get(covered, i - 1), 0)"
+    piece = f"substring(text, {done} + 1, span.start - {done}) || '<' || span.kind || '>'"
+    pieces = f"transform(spans, (span, i) -> if(span.start >= {done}, {piece}, NULL))"
+    rewritten = f"array_join({pieces}, '') || substring(text, ifnull(array_max(covered), 0) + 1)"
+    masked = _let("covered", _running("spans.end", "greatest(own, earlier)"), rewritten)
+    in_order = f"array_sort({found}, (one, other) -> one.start - other.start)"
+    return documents.withColumn("text", F.expr(_let("spans", in_order, masked)))
