@@ -40,8 +40,8 @@ from placewords.session import task_count
 BLOCK_BYTES = 2**22
 SHARD_NGRAMS = 2**20
 
-# Held-out tokens are tallied by bucket and by their estimates, rounded to half a power of two.
-# That bounds the input of expectation-maximisation whatever the size of the corpus.
+# Held-out tokens of a bucket whose estimates agree to half a power of two are pooled into their
+# mean. That bounds the input of expectation-maximisation whatever the size of the corpus.
 _BUCKET_BITS, _LEVEL_BITS, _LEVELS_PER_OCTAVE = 6, 7, 2
 _ZERO_LEVEL = 2**_LEVEL_BITS - 1
 _HIGHEST_ORDER = 5
@@ -85,6 +85,12 @@ def _unpack_counts(rows: pa.Table) -> np.ndarray:
     return counts
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in any order, and which of them each key is."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
 def _make_blocks(block_bytes: int, batches) -> Iterator[pa.RecordBatch]:
     for number, chunk in enumerate(in_chunks(batches, block_bytes)):
         words = Words.split(pc.ascii_lower(chunk["text"]))
@@ -176,6 +182,11 @@ class _Estimator:
     train_tokens: int
     vocabulary_size: int
 
+    @property
+    def sums(self) -> list[str]:
+        """The columns of a pool that add up: its tokens, and their estimates of each order."""
+        return ["tokens", *(f"estimates_{n}" for n in range(1, self.order + 1))]
+
     def estimates(
         self, block: _Block, totals: pa.Table, deleted: bool
     ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -205,29 +216,28 @@ class _Estimator:
         """Per bucket, whether the uniform estimate and that of each order have a seen context."""
         shifts = _BUCKET_BITS * np.arange(self.order - 1)
         seen = (buckets[:, None] >> shifts) % 2**_BUCKET_BITS > 0
-        return np.column_stack([np.ones((len(buckets), 2)), seen])
+        return np.column_stack([np.tile([1.0, self.train_tokens > 0], (len(buckets), 1)), seen])
 
     def tally_held_out(self, blocks: pa.Table, totals: pa.Table) -> pa.Table:
         block = _Block(blocks)
         buckets, estimates, _ = self.estimates(block, totals, deleted=True)
         training = block.by_token(block.training)
-        keys = buckets[training]
-        for estimate in reversed(estimates):
+        keys, estimates = buckets[training], [estimate[training] for estimate in estimates]
+        for estimate in estimates:
             with np.errstate(divide="ignore"):
-                levels = np.rint(-_LEVELS_PER_OCTAVE * np.log2(estimate[training]))
+                levels = np.rint(-_LEVELS_PER_OCTAVE * np.log2(estimate))
             keys = keys << _LEVEL_BITS | np.minimum(levels, _ZERO_LEVEL).astype(np.int64)
-        keys, tokens = np.unique(keys, return_counts=True)
-        bucket, levels = np.divmod(keys, 2 ** (_LEVEL_BITS * self.order))
-        return pa.table({"bucket": bucket, "levels": levels, "tokens": tokens})
+        pools, pool_at = _distinct(keys)
+        bucket, levels = np.divmod(pools, 2 ** (_LEVEL_BITS * self.order))
+        sums = (np.bincount(pool_at, part).astype(float) for part in (None, *estimates))
+        return pa.table({"bucket": bucket, "levels": levels, **dict(zip(self.sums, sums))})
 
     def maximise(self, tally: pa.Table) -> pa.Table:
         """The weights that make one bucket's held-out tokens most likely."""
         tally = tally.sort_by("levels")
-        bucket, tokens = tally["bucket"].to_numpy()[:1], tally["tokens"].to_numpy()
-        shifts = _LEVEL_BITS * np.arange(self.order)
-        levels = (tally["levels"].to_numpy()[:, None] >> shifts) % 2**_LEVEL_BITS
-        estimates = np.where(levels == _ZERO_LEVEL, 0, 2 ** (-levels / _LEVELS_PER_OCTAVE))
-        estimates = np.insert(estimates, 0, 1 / (self.vocabulary_size + 1), axis=1)
+        bucket = tally["bucket"].to_numpy()[:1]
+        tokens, *sums = (tally[name].to_numpy() for name in self.sums)
+        estimates = np.column_stack([tokens / (self.vocabulary_size + 1), *sums]) / tokens[:, None]
         prior = PRIOR_TOKENS * self.usable(bucket)[0]
         weights, change = prior / prior.sum(), 1.0
         while change > _TOLERANCE:
@@ -239,8 +249,7 @@ class _Estimator:
     def score(self, learned: dict[int, list], blocks: pa.Table, totals: pa.Table) -> pa.Table:
         block = _Block(blocks)
         buckets, estimates, counts = self.estimates(block, totals, deleted=False)
-        encoded = pa.array(buckets).dictionary_encode()
-        present, bucket_at = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        present, bucket_at = _distinct(buckets)
         usable = self.usable(present)
         weights = np.array([learned.get(b, row / row.sum()) for b, row in zip(present, usable)])
         components = [1 / (self.vocabulary_size + 1), *estimates]
@@ -304,11 +313,11 @@ class InterpolatedModel:
 
     def _learn_weights(self) -> dict[int, list[float]]:
         estimator = self._estimator
-        tally_schema = "bucket bigint, levels bigint, tokens bigint"
+        sums = ", ".join(f"{name} double" for name in estimator.sums)
         weights = (
-            self._for_each_block(estimator.tally_held_out, tally_schema)
+            self._for_each_block(estimator.tally_held_out, f"bucket bigint, levels bigint, {sums}")
             .groupBy("bucket", "levels")
-            .agg(F.sum("tokens").alias("tokens"))
+            .agg(*(F.sum(name).alias(name) for name in estimator.sums))
             .groupBy("bucket")
             .applyInArrow(
                 lambda tally: estimator.maximise(tally), "bucket bigint, weights array<double>"
