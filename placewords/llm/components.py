@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placewords.llm.staging import stage
 from placewords.operators.joins import salted_join
+from placewords.storage import without_size_estimate
 
 
 def _minima(edges: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def _minima(edges: DataFrame) -> DataFrame:
 def _rewire(edges: DataFrame, minima: DataFrame, moved_end: str) -> DataFrame:
     """Replace each edge by one from `moved_end` to the minimum around the edge's node."""
     joined = salted_join(edges, minima, ["node"], ["neighbour"], key_counts=minima)
-    return stage(joined.selectExpr(f"{moved_end} AS node", "smallest AS neighbour").distinct())
+    moved = joined.selectExpr(f"{moved_end} AS node", "smallest AS neighbour")
+    return without_size_estimate(stage(moved.distinct()))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
