@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus, word for word or with other numbers, names and units.
 
-Both sides become templates, and their windows are joined by hash. Windows at the same offset between
-a document and an item form an alignment. It counts if its slots are consistent: what is one value in
-the item is one value in the document, so "Ann" may become "Bob" throughout but not "Bob" here and
-"Eve" there. Windows that are copied word for word always count.
+Both sides become templates, and their windows are joined by hash. Windows at the same offset
+between a document and an item form an alignment. It counts if its slots are consistent: what is one
+value in the item is one value in the document, so "Ann" may become "Bob" throughout but not "Bob"
+here and "Eve" there. Windows that are copied word for word always count.
 
 A Bloom filter of bounded size keeps nearly all other windows of the corpus out of the join. With a
 very large benchmark it lets more of them through, which costs time and changes no result.
@@ -36,8 +36,8 @@ _WINDOW_SCHEMA = "template bigint, position bigint, slots array<bigint>"
 class DecontaminationSettings:
     """An item has leaked if matching windows cover `leak_tokens` of its tokens or `leak_share`.
 
-    A window has `window_tokens` tokens, or all those of a shorter item. At least `min_words` of them
-    must be plain words, since a run of placeholders says nothing.
+    A window has `window_tokens` tokens, or all those of a shorter item. At least `min_words` of
+    them must be plain words, since a run of placeholders says nothing.
     """
 
     window_tokens: int = 8

@@ -12,7 +12,7 @@ class Template:
     text: str
 
 
-# By SPDX identifier or family: the category, then usual notices and sentences of the license itself.
+# By SPDX identifier or family: the category, then usual notices and sentences from the license.
 _WORDINGS = {
     "MIT": (
         "permissive",

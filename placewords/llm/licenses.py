@@ -163,7 +163,7 @@ def find_licenses(
     A match has the `license`, its `category`, the `containment` and the span from `first_word` up
     to `end_word`. Words are runs of letters and digits, in any case, counted from 0.
 
-    A null or empty text has no matches. Rows are scanned one by one, so ids may be null or repeated.
+    A null or empty text has no matches. Each row is scanned alone, so ids may be null or repeated.
     """
     index = TemplateIndex(templates, settings)
     return texts_of(documents).mapInArrow(partial(_scan, index), _RESULT_SCHEMA)

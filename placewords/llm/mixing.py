@@ -137,7 +137,8 @@ class SourceMix:
         epochs = "if(taken > 0, sequence(0, int((taken - 1) div size)), NULL)"
         words = "taken - epoch * size"
         leading_words = f"r'^(?:{_SPACE}*+{_NOT_SPACE}++){{' || ({words}) || '}}+'"
-        text = f"if({words} < size, regexp_extract(document.text, {leading_words}, 0), document.text)"
+        shortened = f"regexp_extract(document.text, {leading_words}, 0)"
+        text = f"if({words} < size, {shortened}, document.text)"
         taken = F.col("document").withField("text", F.expr(text)).withField("epoch", F.col("epoch"))
         repeated = rows.selectExpr("document", "size", "taken", f"explode({epochs}) AS epoch")
         return repeated.select(taken.alias("taken")).select("taken.*")

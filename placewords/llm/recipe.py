@@ -38,7 +38,9 @@ def held_out_from_quality() -> Column:
     return in_fold(0, 5)
 
 
-def quality_classifier(spark: SparkSession, documents: DataFrame, data_dir: str) -> QualityClassifier:
+def quality_classifier(
+    spark: SparkSession, documents: DataFrame, data_dir: str
+) -> QualityClassifier:
     """A classifier fitted to the `quality` column of the table `labels`."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out_from_quality())
     return QualityClassifier.fit(documents, labels.selectExpr("doc_id", "quality AS label"))

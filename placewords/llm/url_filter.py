@@ -1,7 +1,7 @@
 """Allowing and blocking URLs by rules, and by the company their hosts keep where no rule fits.
 
 Trust flows from trusted hosts along links (Gyöngyi, Garcia-Molina and Pedersen, 2004). Distrust
-flows from blocked hosts against the links, to the hosts that point at them (Krishnan and Raj, 2006).
+flows from blocked hosts against the links, to those that point at them (Krishnan and Raj, 2006).
 """
 
 from collections.abc import Sequence
