@@ -1,21 +1,23 @@
 """Online Latent Dirichlet Allocation for every group of a corpus at once.
 
-MLlib fits one model per call and runs a job per iteration, which rules it out for thousands of
-cells. Here all models are fitted by the same few stages:
+MLlib fits one model per call, which rules it out for thousands of cells. Here every group goes
+through the steps of `lda_steps`, and its size only decides where they run:
 
-* A group that fits in one shard is fitted from start to end by one task.
-* In a crowded group, the first shard runs the opening iterations, which settle what each topic id
-  means, while Spark counts the group's vocabulary. Then every shard carries on from that model on
-  its own documents, and the evidence that they gather is added up.
+* Groups that fit in one shard are packed together, and a task takes its pack through all steps.
+* Crowded groups advance together, by one Spark job per step. Each shard returns sums for the terms
+  that it saw, Spark adds them up, and each model is updated once.
 
-A model is one row, whose size depends on the vocabulary and `k` but not on the documents:
+A group gets the same model either way. A model is one row, whose size depends on the vocabulary and
+`k` but not on the documents:
 
 * `n_docs`, and the `vocabulary` with its `term_counts`, most frequent first;
 * `evidence`: the occurrences credited to each term and topic, as a packed float32 matrix;
 * `described`: each topic's heaviest terms, in the form of `functions.topics.described_topics`.
 """
 
-from collections.abc import Iterator
+import io
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -27,53 +29,32 @@ from pyspark.sql import functions as F
 
 from placewords.functions.topics import DESCRIBED_TOPICS_TYPE, TERMS_PER_TOPIC
 from placewords.operators import variational
-from placewords.operators.shards import SHARD_TERMS, ShardedCorpus
-from placewords.operators.terms import VOCABULARY_SIZE, vocabulary
+from placewords.operators.lda_steps import (
+    Documents,
+    Fits,
+    LdaSettings,
+    Step,
+    Tally,
+    learning_steps,
+    starting_steps,
+)
+from placewords.operators.shards import ShardedCorpus
+from placewords.operators.terms import counts_of_terms, vocabulary
 from placewords.operators.variational import Bags
-from placewords.session import no_rows
+from placewords.storage import materialize, publish, scratch_folder, without_size_estimate
 
 MODEL_SCHEMA = (
     "n_docs bigint, vocabulary array<string>, term_counts array<bigint>, evidence binary, "
     f"described {DESCRIBED_TOPICS_TYPE}"
 )
 
-# A new model is seeded from this many documents per topic, before it learns from all of them.
-_SEED_DOCS_PER_TOPIC = 200
-# The part of the iterations that the first shard of a crowded group runs alone.
-_OPENING_SHARE = 0.3
-# Whole multiples of this add up to the same sum in whatever order the shards arrive.
-_EVIDENCE_UNIT = 2.0**-16
-
-
-@dataclass(frozen=True)
-class LdaSettings:
-    """What shapes a model. Both Dirichlet priors are `1 / k`.
-
-    A mini-batch is `batch_fraction` of a shard, but `min_batch_docs` if the shard has that many.
-    """
+# A task holds about this many terms of one group at most.
+SHARD_TERMS = 4_000_000
+# Under a finished model, a document's mix is refined until less than this share of it moves.
+INFERENCE_TOLERANCE = 1e-3
 
-    k: int
-    iterations: int = 100
-    seed: int = 0
-    vocabulary_size: int = VOCABULARY_SIZE
-    batch_fraction: float = 0.05
-    min_batch_docs: int = 32
-    learning_offset: float = 16.0
-    learning_decay: float = 0.51
-    shard_terms: int = SHARD_TERMS
-
-    def __post_init__(self) -> None:
-        for name, value in vars(self).items():
-            if not (value >= 0 if name == "seed" else value > 0):
-                raise ValueError(f"{name} is too small: {value}")
-
-    def learning_rate(self, iteration: int, new_share: float) -> float:
-        """How far an iteration moves the topics when `new_share` of the documents are new.
-
-        The cap lets all iterations together replace no more than that share of what was learnt.
-        """
-        scheduled = (self.learning_offset + iteration + 1) ** -self.learning_decay
-        return min(scheduled, 1 - (1 - new_share) ** (1 / self.iterations))
+# A mini-batch takes a small part of each shard, so one task can see to several shards.
+_SHARDS_PER_BATCH_TASK = 4
 
 
 @dataclass
@@ -86,11 +67,10 @@ class Model:
     evidence: np.ndarray
 
     @classmethod
-    def from_row(cls, rows: pa.Table | pa.RecordBatch, row: int = 0) -> "Model":
-        terms = rows["vocabulary"][row].values
-        evidence = np.frombuffer(rows["evidence"][row].as_buffer(), np.float32)
-        counts = rows["term_counts"][row].values
-        return cls(rows["n_docs"][row].as_py(), terms, counts, evidence.reshape(len(terms), -1))
+    def from_row(cls, rows: pa.Table) -> "Model":
+        terms, counts = rows["vocabulary"][0].values, rows["term_counts"][0].values
+        evidence = np.frombuffer(rows["evidence"][0].as_buffer(), np.float32)
+        return cls(rows["n_docs"][0].as_py(), terms, counts, evidence.reshape(len(terms), -1))
 
     @property
     def k(self) -> int:
@@ -101,14 +81,12 @@ class Model:
         pseudo_counts = self.evidence[:, topic].astype(np.float64) + 1 / self.k
         return pseudo_counts / pseudo_counts.sum()
 
-    def _heaviest_terms(self, topic: int) -> list[dict]:
+    def _heaviest_terms(self, topic: int) -> list[tuple[int, str, float]]:
         weights = self.probabilities(topic)
         n_terms = min(TERMS_PER_TOPIC, len(weights))
         contenders = np.flatnonzero(weights >= np.partition(weights, -n_terms)[-n_terms])
-        return [
-            {"term_id": term_id, "term": self.vocabulary[term_id], "weight": weights[term_id]}
-            for term_id in contenders[np.argsort(-weights[contenders], stable=True)[:n_terms]]
-        ]
+        top = contenders[np.argsort(-weights[contenders], stable=True)[:n_terms]]
+        return list(zip(top.tolist(), self.vocabulary.take(top).tolist(), weights[top].tolist()))
 
     def to_row(self) -> dict:
         def one_list(values: pa.Array) -> pa.ListArray:
@@ -124,136 +102,213 @@ class Model:
         }
 
 
-def _evidence_for(terms: pa.Array, model: Model) -> np.ndarray:
-    """A model's evidence in the order of another vocabulary, with none for the terms it lacks."""
-    places = pc.index_in(terms, model.vocabulary).fill_null(-1).to_numpy()
-    return model.evidence[places] * (places >= 0)[:, None]
+def _is_given(group: pa.Table, column: str) -> bool:
+    return column in group.column_names and group[column][0].is_valid
 
 
-def _first_evidence(terms: pa.Array, documents: pa.Table, settings: LdaSettings) -> np.ndarray:
-    """Where a new model starts: rough clusters, plus about one occurrence of everything.
+def _own_vocabulary(documents: pa.Table, size: int) -> list[pa.Array]:
+    """The most frequent terms of some documents, and their counts."""
+    counts = pc.value_counts(pc.list_flatten(documents["terms"]))
+    order = pc.sort_indices(counts, [("counts", "descending"), ("values", "ascending")])
+    return counts.take(order[:size]).flatten()
 
-    From noise alone, the words that all pages share let a few topics swallow the others.
-    """
-    random = np.random.default_rng(settings.seed)
-    chosen = random.permutation(documents.num_rows)[: _SEED_DOCS_PER_TOPIC * settings.k]
-    bags = Bags.of(documents["terms"].take(chosen), terms)
-    clusters = variational.cluster_counts(bags, len(terms), settings.k, random)
-    return clusters + random.uniform(0.9, 1.1, clusters.shape).astype(np.float32)
-
-
-def _learn(
-    model: Model, documents: pa.Table, group: pa.Table, settings: LdaSettings, iterations: range
-) -> dict:
-    """Run iterations on one shard. Its evidence is that of its own part of the group."""
-    n_here = documents.num_rows
-    order = np.random.default_rng(settings.seed).permutation(n_here)
-    n_batches = min(int(1 / settings.batch_fraction), n_here // settings.min_batch_docs)
-    batches = Bags.of(documents["terms"].take(order), model.vocabulary).split(max(n_batches, 1))
-    new_share = group["group_docs"][0].as_py() / model.n_docs
-    rates = {number: settings.learning_rate(number, new_share) for number in iterations}
-    evidence = variational.learn(model.evidence, batches, rates, n_here / new_share, 1 / model.k)
-    return replace(model, evidence=evidence).to_row()
-
-
-def _own_vocabulary(documents: pa.Table, earlier: Model | None, size: int) -> list[pa.Array]:
-    """The most frequent terms of a shard and of the model before it, and their counts."""
-    found = pc.value_counts(pc.list_flatten(documents["terms"]))
-    counts = pa.table(found.flatten(), ["term", "n"])
-    if earlier:
-        known = pa.table([earlier.vocabulary, earlier.term_counts], schema=counts.schema)
-        by_term = pa.concat_tables([counts, known]).group_by("term", use_threads=False)
-        counts = by_term.aggregate([("n", "sum")]).rename_columns(["term", "n"])
-    ranked = counts.sort_by([("n", "descending"), ("term", "ascending")]).slice(0, size)
-    return [column.combine_chunks() for column in ranked.columns]
-
-
-def _opening_iterations(settings: LdaSettings) -> int:
-    return int(settings.iterations * _OPENING_SHARE)
-
-
-def _fit_first_shard(settings: LdaSettings, documents: pa.Table, group: pa.Table) -> dict:
-    """Fit a whole small group, or open the fit of a crowded one."""
-    n_shards = group["n_shards"][0].as_py()
-    earlier = Model.from_row(group) if group["evidence"][0].is_valid else None
-    terms, counts = _own_vocabulary(documents, earlier, settings.vocabulary_size)
-    if earlier:
-        evidence = _evidence_for(terms, earlier) / n_shards
+
+def _before_learning(
+    settings: LdaSettings, group: pa.Table, terms: pa.Array, counts: pa.Array
+) -> tuple[Model, Fits]:
+    """A group's model over the given vocabulary, with any evidence that it already had."""
+    n_new = group["group_docs"][0].as_py()
+    if _is_given(group, "evidence"):
+        earlier = Model.from_row(group)
+        places = pc.index_in(terms, earlier.vocabulary).fill_null(-1).to_numpy()
+        n_docs, evidence = earlier.n_docs + n_new, earlier.evidence[places] * (places >= 0)[:, None]
     else:
-        evidence = _first_evidence(terms, documents, settings)
-    n_docs = group["group_docs"][0].as_py() + (earlier.n_docs if earlier else 0)
-    stop = settings.iterations if n_shards == 1 else _opening_iterations(settings)
-    return _learn(Model(n_docs, terms, counts, evidence), documents, group, settings, range(stop))
-
-
-def _fit_any_shard(settings: LdaSettings, documents: pa.Table, group: pa.Table) -> dict:
-    """Carry on from a crowded group's opening model, over the whole group's vocabulary."""
-    opening = Model.from_row(group)
-    terms, counts = group["group_terms"][0].values.flatten()
-    model = Model(opening.n_docs, terms, counts, _evidence_for(terms, opening))
-    remaining = range(_opening_iterations(settings), settings.iterations)
-    return _learn(model, documents, group, settings, remaining)
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge models over the same vocabulary, holding only a few of them at a time."""
-    units = 0
-    for rows in batches:
-        for row in range(rows.num_rows):
-            units += np.rint(Model.from_row(rows, row).evidence / _EVIDENCE_UNIT).astype(np.int64)
-    evidence = units.astype(np.float32) * _EVIDENCE_UNIT
-    merged = replace(Model.from_row(rows), evidence=evidence).to_row()
-    address = {name: rows[name][:1] for name in rows.column_names if name not in merged}
-    yield pa.record_batch(address | merged, schema=rows.schema)
-
-
-def _group_terms(corpus: ShardedCorpus, earlier: DataFrame, size: int) -> DataFrame:
-    """Per group, `group_terms`: its most frequent terms so far, with their counts."""
-    key = corpus.key
-    known = earlier.join(corpus.groups, key, "left_semi")
-    counts = (
-        corpus.documents.selectExpr(key, "explode(terms) AS term", "1L AS n")
-        .union(known.selectExpr(key, "inline(arrays_zip(vocabulary, term_counts))"))
-        .groupBy(key, "term")
-        .agg(F.sum("n").alias("term_count"))
+        k = group["k"][0].as_py() if _is_given(group, "k") else settings.k
+        n_docs, evidence = n_new, np.zeros((len(terms), k), np.float32)
+    return Model(n_docs, terms, counts, evidence), Fits.of_one(evidence, n_docs, n_new, settings)
+
+
+def _fit_together(
+    settings: LdaSettings, is_new: bool, starts: Sequence[Fits], encoded: Sequence[pa.Table]
+) -> list[np.ndarray]:
+    """Take several whole groups through all steps, and return the evidence of each."""
+    fits = Fits.joined(starts)
+    first_terms = np.cumsum(fits.n_terms) - fits.n_terms
+    rows = pa.concat_tables(encoded)
+    model = np.repeat(np.arange(len(starts)), fits.n_new)
+    bags = Bags.of_ids(rows["terms"])
+    bags.term_ids += first_terms[model[bags.owner], None]
+    documents = Documents.of(bags, rows["doc_id"].to_numpy(), model, fits, settings.seed)
+    for step in (starting_steps(settings) if is_new else []) + learning_steps(settings):
+        fits = step.update(fits, step.tally(fits, documents))
+    return np.split(fits.evidence, first_terms[1:])
+
+
+def _with_term_ids(documents: pa.Table, terms: pa.Array) -> dict:
+    return {"doc_id": documents["doc_id"], "terms": variational.term_ids(documents["terms"], terms)}
+
+
+def _fit_pack(
+    settings: LdaSettings, pack: Iterable[tuple[int, pa.Table, pa.Table]]
+) -> Iterator[tuple[int, dict]]:
+    alike = defaultdict(list)
+    for key, documents, group in pack:
+        if _is_given(group, "group_terms"):
+            terms, counts = group["group_terms"][0].values.flatten()
+        else:
+            terms, counts = _own_vocabulary(documents, settings.vocabulary_size)
+        model, start = _before_learning(settings, group, terms, counts)
+        member = key, model, start, pa.table(_with_term_ids(documents, terms))
+        alike[model.k, not _is_given(group, "evidence")].append(member)
+    for (_, is_new), members in alike.items():
+        keys, models, *inputs = zip(*members)
+        for key, model, evidence in zip(keys, models, _fit_together(settings, is_new, *inputs)):
+            yield key, replace(model, evidence=evidence).to_row()
+
+
+def _packed(arrays: Iterable[np.ndarray]) -> list[bytes]:
+    """Arrays as a binary column of one row."""
+    buffer = io.BytesIO()
+    np.savez(buffer, *arrays)
+    return [buffer.getvalue()]
+
+
+def _unpacked(value: pa.BinaryScalar) -> Iterable[np.ndarray]:
+    return np.load(io.BytesIO(value.as_py())).values()
+
+
+def _crowded_start(settings: LdaSettings, group: pa.Table) -> tuple[Model, Fits]:
+    return _before_learning(settings, group, *group["group_terms"][0].values.flatten())
+
+
+def _encode_shard(settings: LdaSettings, documents: pa.Table, group: pa.Table) -> dict:
+    model, fits = _crowded_start(settings, group)
+    n_batches = np.repeat(fits.n_batches, documents.num_rows)
+    batch, _ = Documents.draw(documents["doc_id"].to_numpy(), n_batches, settings.seed)
+    return _with_term_ids(documents, model.vocabulary) | {"n_batches": n_batches, "batch": batch}
+
+
+def _tally_shard(step: Step, seed: int, rows: pa.Table, state: pa.Table) -> dict:
+    fits, model = Fits(*_unpacked(state["fits"][0])), np.zeros(rows.num_rows, int)
+    bags = Bags.of_ids(rows["terms"])
+    documents = Documents.of(bags, rows["doc_id"].to_numpy(), model, fits, seed)
+    return {"tally": _packed(step.tally(fits, documents))}
+
+
+def _total(tallies: pa.Table) -> Tally:
+    return Tally.total(Tally(*_unpacked(value)) for value in tallies["tally"])
+
+
+def _step_across_tasks(step: Step, seed: int, part: ShardedCorpus, states: DataFrame) -> DataFrame:
+    def update(state: pa.Table, tallies: pa.Table) -> dict:
+        fits = Fits(*_unpacked(state["fits"][0]))
+        if tallies.num_rows:
+            fits = step.update(fits, _total(tallies))
+        return {"n_shards": state["n_shards"], "fits": _packed(fits)}
+
+    tallies = part.apply(states, partial(_tally_shard, step, seed), "tally binary")
+    few = part.combine(tallies, lambda some: {"tally": _packed(_total(some))})
+    updated = part.apply_to_groups(states, few, update, "n_shards int, fits binary")
+    return without_size_estimate(materialize(updated))
+
+
+def _fit_across_tasks(corpus: ShardedCorpus, settings: LdaSettings, groups: DataFrame) -> DataFrame:
+    def begin(group: pa.Table, _: pa.Table) -> dict:
+        fits = _packed(_crowded_start(settings, group)[1])
+        is_new = [not _is_given(group, "evidence")]
+        return {"n_shards": group["n_shards"], "fits": fits, "is_new": is_new}
+
+    def finish(group: pa.Table, state: pa.Table) -> dict:
+        evidence = Fits(*_unpacked(state["fits"][0])).evidence
+        return replace(_crowded_start(settings, group)[0], evidence=evidence).to_row()
+
+    # With a folder per mini-batch, an iteration reads only its own documents.
+    encoded = corpus.apply(
+        groups,
+        partial(_encode_shard, settings),
+        "doc_id bigint, terms array<int>, n_batches bigint, batch bigint",
+    )
+    folder = scratch_folder(groups.sparkSession, "mini-batches")
+    corpus = replace(corpus, documents=publish(encoded, f"{folder}/documents", "batch"))
+    starts = materialize(
+        corpus.apply_to_groups(
+            groups, corpus.groups, begin, "n_shards int, fits binary, is_new boolean"
+        )
     )
-    ranked = "sort_array(collect_list(struct(term_id, struct(term, term_count) AS entry))).entry"
-    return vocabulary(counts, size, [key]).groupBy(key).agg(F.expr(f"{ranked} AS group_terms"))
 
+    states = starts.where("is_new").drop("is_new")
+    for step in [] if states.isEmpty() else starting_steps(settings):
+        states = _step_across_tasks(step, settings.seed, corpus, states)
+    states = states.union(starts.where("NOT is_new").drop("is_new"))
 
-def fit(
-    corpus: ShardedCorpus, settings: LdaSettings, earlier: DataFrame | None = None
-) -> DataFrame:
-    """One model for each group of the corpus.
+    batches, states = corpus.with_fewer_shards(states, _SHARDS_PER_BATCH_TASK)
+    cycles = [count for (count,) in corpus.documents.select("n_batches").distinct().collect()]
+    for step in learning_steps(settings):
+        folders = F.col("batch").isin([step.iteration % count for count in cycles])
+        due = batches.documents.where(folders).where(f"batch = {step.iteration} % n_batches")
+        states = _step_across_tasks(step, settings.seed, replace(batches, documents=due), states)
+    return corpus.apply_to_groups(groups, states, finish, MODEL_SCHEMA)
 
-    A group that has a model in `earlier` carries on from it without its old documents, and takes
-    up the terms that are new.
-    """
-    key = corpus.key
-    if earlier is None:
-        earlier = no_rows(corpus.groups.sparkSession, f"{key} bigint, {MODEL_SCHEMA}")
 
-    def fit_first_shards(part: ShardedCorpus) -> DataFrame:
-        groups = part.groups.join(earlier, key, "left")
-        task = partial(_fit_first_shard, settings)
-        return part.first_shards().apply(groups, task, MODEL_SCHEMA).drop("shard")
+def _with_group_terms(groups: DataFrame, counts: DataFrame, key: str, size: int) -> DataFrame:
+    """Add `group_terms`: each group's most frequent terms, with their counts."""
+    ranked = "sort_array(collect_list(struct(term_id, struct(term, term_count) AS entry))).entry"
+    lists = vocabulary(counts, size, [key]).groupBy(key).agg(F.expr(f"{ranked} AS group_terms"))
+    return groups.join(lists.hint("merge"), key)
+
 
-    small_models = fit_first_shards(corpus.small_groups())
+def _fit_groups(corpus: ShardedCorpus, settings: LdaSettings, groups: DataFrame) -> DataFrame:
+    small_models = corpus.small_groups().apply_to_packs(
+        groups.where("n_shards = 1"), partial(_fit_pack, settings), MODEL_SCHEMA
+    )
     if corpus.most_shards == 1:
         return small_models
+    crowded, groups = corpus.crowded_groups(), groups.where("n_shards > 1")
+    if "group_terms" not in groups.columns:
+        counts = counts_of_terms(crowded.documents, [corpus.key])
+        groups = _with_group_terms(groups, counts, corpus.key, settings.vocabulary_size)
+    return _fit_across_tasks(crowded, settings, materialize(groups)).unionByName(small_models)
+
 
-    crowded = corpus.crowded_groups()
-    openings = fit_first_shards(crowded).join(
-        _group_terms(crowded, earlier, settings.vocabulary_size), key
+def sharded(tokenized: DataFrame, key: str, shard_terms: int = SHARD_TERMS) -> ShardedCorpus:
+    """Documents in shards for fitting. The size of the shards does not change any model."""
+    return ShardedCorpus.of(tokenized, key, shard_terms, growth=1)
+
+
+def fit(
+    corpus: ShardedCorpus, settings: LdaSettings, topic_counts: DataFrame | None = None
+) -> DataFrame:
+    """One new model for each group. `topic_counts` may give groups a `k` of their own."""
+    groups = corpus.groups
+    if topic_counts is not None:
+        groups = groups.join(topic_counts.select(corpus.key, "k"), corpus.key, "left")
+    return _fit_groups(corpus, settings, groups)
+
+
+def carry_on(
+    corpus: ShardedCorpus, settings: LdaSettings, earlier: DataFrame, totals: DataFrame
+) -> DataFrame:
+    """Each group's model after learning from the corpus, starting from any in `earlier`.
+
+    `totals` has the `term_count` of all time for each `term` of these documents. Counts only grow,
+    so the most frequent terms of all time are among those and the earlier vocabulary.
+    """
+    key = corpus.key
+    groups = corpus.groups.join(earlier.hint("merge"), key, "left")
+    counts = (
+        totals.select(key, "term", "term_count")
+        .union(groups.selectExpr(key, "inline(arrays_zip(vocabulary, term_counts))"))
+        .groupBy(key, "term")
+        .agg(F.max("term_count").alias("term_count"))
     )
-    models = crowded.apply(openings, partial(_fit_any_shard, settings), MODEL_SCHEMA)
-    return crowded.combine(models, _add_up).unionByName(small_models)
+    groups = _with_group_terms(groups, counts, key, settings.vocabulary_size)
+    return _fit_groups(corpus, settings, groups)
 
 
 def _infer_shard(documents: pa.Table, group: pa.Table) -> dict:
     model = Model.from_row(group)
     bags = Bags.of(documents["terms"], model.vocabulary)
-    shares = variational.topic_shares(model.evidence, bags, 1 / model.k)
+    shares = variational.topic_shares(model.evidence, bags, INFERENCE_TOLERANCE)
     offsets = np.arange(documents.num_rows + 1, dtype=np.int32) * model.k
     return {
         "doc_id": documents["doc_id"],

@@ -6,11 +6,11 @@ as many shards as it needs. Tasks work on shards, and Spark combines their resul
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,18 +22,26 @@ from placewords.storage import materialize
 # A group is split once its documents hold more terms than this.
 SHARD_TERMS = 500_000
 # No task writes copies for, or combines the results of, more shards than this.
-FAN = 32
+FAN = 16
 
-# A growing group first gets up to 8 shards, then shards up to 8 times as large, then more of those.
-# Large shards keep the side data, which each of them gets, small next to their documents.
-_SHARD_GROWTH = 8
 # What a document costs at least, in terms, however short it is.
 _MIN_DOCUMENT_LOAD = 16
 # Shards differ in size, so a few tasks per slot even out the load.
 _TASKS_PER_SLOT = 3
+# Starting a task costs about as much as working on this many terms.
+_MIN_TASK_LOAD = 20_000
 
 ShardTask = Callable[[pa.Table, pa.Table], dict | None]
-Merge = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+PackTask = Callable[[Iterable[tuple[int, pa.Table, pa.Table]]], Iterable[tuple[int, dict]]]
+
+
+def _as_table(address: Iterable, columns: dict | None, schema: pa.Schema) -> pa.Table:
+    """A task's columns, after the constant ones with which the schema starts."""
+    if not columns:
+        return schema.empty_table()
+    n_rows = len(next(iter(columns.values())))
+    constants = {name: pa.repeat(value, n_rows) for name, value in zip(schema.names, address)}
+    return pa.table(constants | columns, schema=schema)
 
 
 @dataclass(frozen=True)
@@ -41,8 +49,8 @@ class ShardedCorpus:
     """Tokenized documents in groups, kept on shared storage for several passes.
 
     `documents` has the `key`, `doc_id, terms, n_shards, shard`, and `groups` has the `key`,
-    `group_docs, n_shards`. Shard 0 is never empty. A document's shard depends only on its own
-    group, so the results for a group depend neither on the cluster nor on the other groups.
+    `group_docs, n_shards`. A document's shard depends only on its own group, so the results for a
+    group depend neither on the cluster nor on the other groups.
     """
 
     key: str
@@ -50,19 +58,25 @@ class ShardedCorpus:
     groups: DataFrame
     most_shards: int
     n_tasks: int
+    load: int
 
     @classmethod
-    def of(cls, tokenized: DataFrame, key: str, shard_terms: int = SHARD_TERMS) -> "ShardedCorpus":
-        """Shard rows that have `doc_id`, `terms` and a non-null bigint column `key`."""
+    def of(
+        cls, tokenized: DataFrame, key: str, shard_terms: int = SHARD_TERMS, growth: int = 8
+    ) -> "ShardedCorpus":
+        """Shard rows that have `doc_id`, `terms` and a non-null bigint column `key`.
+
+        A growing group first gets up to `growth` shards, then shards up to `growth` times as large,
+        then more of those. Large shards keep the side data small next to their documents.
+        """
         documents = materialize(tokenized.select(key, "doc_id", "terms"))
-        full_shard = shard_terms * _SHARD_GROWTH
+        full_shard = shard_terms * growth
         n_shards = f"""int(greatest(
-            least(ceil(load / {shard_terms}), {_SHARD_GROWTH}), ceil(load / {full_shard})))"""
+            least(ceil(load / {shard_terms}), {growth}), ceil(load / {full_shard})))"""
         groups = materialize(
             documents.groupBy(key)
             .agg(
                 F.expr("count(*) AS group_docs"),
-                F.expr("min(doc_id) AS first_doc"),
                 F.expr(f"sum(greatest(size(terms), {_MIN_DOCUMENT_LOAD})) AS load"),
             )
             .withColumn("n_shards", F.expr(n_shards))
@@ -71,22 +85,23 @@ class ShardedCorpus:
             "count_if(n_shards > 1) AS n_crowded",
             "ifnull(max(n_shards), 1) AS most_shards",
             "ifnull(sum(n_shards), 1) AS all_shards",
-            "ifnull(sum(load), 0) AS load",
+            "ifnull(sum(load), 1) AS load",
         ).first()
 
         if sizes.n_crowded:
-            crowded = groups.where("n_shards > 1").select(key, "n_shards", "first_doc")
+            crowded = groups.where("n_shards > 1").select(key, "n_shards")
             sized = lookup_join(documents, crowded, sizes.n_crowded, [key], ["doc_id"], "left")
             documents = sized.selectExpr(
                 *documents.columns,
                 "ifnull(n_shards, 1) AS n_shards",
-                "if(doc_id > first_doc, int(pmod(xxhash64(doc_id), n_shards)), 0) AS shard",
+                "int(pmod(xxhash64(doc_id), ifnull(n_shards, 1))) AS shard",
             )
         else:
             documents = documents.selectExpr("*", "1 AS n_shards", "0 AS shard")
         slots = min(sizes.all_shards, task_count(tokenized.sparkSession))
-        n_tasks = max(_TASKS_PER_SLOT * slots, math.ceil(sizes.load / full_shard))
-        return cls(key, documents, groups.drop("first_doc", "load"), sizes.most_shards, n_tasks)
+        worthwhile = min(_TASKS_PER_SLOT * slots, sizes.load // _MIN_TASK_LOAD)
+        n_tasks = max(worthwhile, math.ceil(sizes.load / full_shard))
+        return cls(key, documents, groups.drop("load"), sizes.most_shards, n_tasks, sizes.load)
 
     def small_groups(self) -> "ShardedCorpus":
         """The groups that fit in one shard."""
@@ -96,21 +111,31 @@ class ShardedCorpus:
         """The groups that have several shards."""
         return self._where("n_shards > 1")
 
-    def first_shards(self) -> "ShardedCorpus":
-        """Only the first shard of each group."""
-        return replace(self, documents=self.documents.where("shard = 0"), most_shards=1)
+    def with_fewer_shards(self, side: DataFrame, factor: int) -> tuple["ShardedCorpus", DataFrame]:
+        """The corpus with every `factor` shards made one, and `side` with `n_shards` to match."""
+        corpus = replace(
+            self,
+            documents=self.documents.withColumn("shard", F.expr(f"int(shard div {factor})")),
+            most_shards=math.ceil(self.most_shards / factor),
+            n_tasks=math.ceil(self.n_tasks / factor),
+        )
+        return corpus, side.withColumn("n_shards", F.expr(f"int(ceil(n_shards / {factor}))"))
 
     def _where(self, condition: str) -> "ShardedCorpus":
         return replace(
             self, documents=self.documents.where(condition), groups=self.groups.where(condition)
         )
 
-    def _tree_strides(self) -> Iterator[int]:
+    def _tree_strides(self) -> list[int]:
         """1, FAN, FAN^2, ...: the levels of a tree whose leaves are the shards of any one group."""
-        stride = 1
-        while stride < self.most_shards:
-            yield stride
-            stride *= FAN
+        strides = []
+        while FAN ** len(strides) < self.most_shards:
+            strides.append(FAN ** len(strides))
+        return strides
+
+    def _result_types(self, columns: str) -> tuple[StructType, pa.Schema]:
+        result_type = StructType.fromDDL(f"{self.key} bigint, {columns}")
+        return result_type, to_arrow_schema(result_type)
 
     def apply(self, side: DataFrame, task: ShardTask, schema: str) -> DataFrame:
         """Run `task(documents, side_rows)` on every non-empty shard whose group has rows in `side`.
@@ -119,17 +144,12 @@ class ShardedCorpus:
         task returns the columns of `schema` as a dict, or None. Its rows get the key and `shard`.
         """
         address = [self.key, "shard"]
-        result_type = StructType.fromDDL(f"{self.key} bigint, shard int, {schema}")
-        arrow_type = to_arrow_schema(result_type)
+        result_type, arrow_type = self._result_types(f"shard int, {schema}")
 
         def run(place, documents, side_rows):
             has_work = documents.num_rows and side_rows.num_rows
             columns = task(documents.sort_by("doc_id"), side_rows) if has_work else None
-            if not columns:
-                return arrow_type.empty_table()
-            n_rows = len(next(iter(columns.values())))
-            constants = {name: pa.repeat(value, n_rows) for name, value in zip(address, place)}
-            return pa.table(constants | columns, schema=arrow_type)
+            return _as_table(place, columns, arrow_type)
 
         documents = self._to_tasks(self.documents.select(*address, "doc_id", "terms"))
         copies = self._to_tasks(self._copied_to_shards(side))
@@ -137,18 +157,62 @@ class ShardedCorpus:
         shards = documents.groupBy(grouping).cogroup(copies.groupBy(grouping))
         return shards.applyInArrow(run, result_type)
 
-    def combine(self, results: DataFrame, merge: Merge) -> DataFrame:
-        """Reduce the rows that `apply` gave to one per group, up a tree of `merge` steps."""
-        for _ in self._tree_strides():
+    def apply_to_packs(self, side: DataFrame, task: PackTask, schema: str) -> DataFrame:
+        """Give `task` many small groups at once, as `(key, documents, side_row)` of each.
+
+        `side` has one row per group. The task yields pairs of a key and the columns of `schema`.
+        """
+        key, (result_type, arrow_type) = self.key, self._result_types(schema)
+        n_packs = max(self.n_tasks, self.load // SHARD_TERMS)
+
+        def members(documents: pa.Table, groups: pa.Table) -> Iterator[tuple]:
+            keys = documents[key].to_numpy()
+            for place, own in enumerate(groups[key].to_pylist()):
+                start, stop = keys.searchsorted(own), keys.searchsorted(own, "right")
+                yield own, documents.slice(start, stop - start), groups.slice(place, 1)
+
+        def run(documents, groups):
+            results = task(members(documents.sort_by(key), groups))
+            return pa.concat_tables(_as_table([own], row, arrow_type) for own, row in results)
+
+        def packed(rows: DataFrame) -> GroupedData:
+            dealt = rows.toDF(*rows.columns).selectExpr(
+                "*", f"pmod(hash({key}), {n_packs}) AS pack", f"pack % {self.n_tasks} AS task"
+            )
+            return dealt.repartitionById(self.n_tasks, "task").groupBy("pack", "task")
+
+        packs = packed(self.documents.select(key, "doc_id", "terms")).cogroup(packed(side))
+        return packs.applyInArrow(run, result_type)
+
+    def apply_to_groups(
+        self, left: DataFrame, right: DataFrame, task: ShardTask, schema: str
+    ) -> DataFrame:
+        """Run `task(left_rows, right_rows)` once per group, on tables with few rows for each."""
+        result_type, arrow_type = self._result_types(schema)
+
+        def run(place, left_rows, right_rows):
+            return _as_table(place, task(left_rows, right_rows), arrow_type)
+
+        first, second = (rows.toDF(*rows.columns).groupBy(self.key) for rows in (left, right))
+        return first.cogroup(second).applyInArrow(run, result_type)
+
+    def combine(self, results: DataFrame, merge: Callable[[pa.Table], dict]) -> DataFrame:
+        """Reduce the rows that `apply` gave to at most FAN per group, up a tree of merges."""
+        arrow_type = to_arrow_schema(results.schema)
+
+        def run(place, rows):
+            return _as_table(place, merge(rows), arrow_type)
+
+        for _ in self._tree_strides()[1:]:
             parents = results.withColumn("shard", F.expr(f"int(shard div {FAN})"))
-            results = parents.groupBy(self.key, "shard").applyInArrow(merge, results.schema)
-        return results.drop("shard")
+            results = parents.groupBy(self.key, "shard").applyInArrow(run, results.schema)
+        return results
 
     def _copied_to_shards(self, side: DataFrame) -> DataFrame:
         if "n_shards" not in side.columns:
             side = side.join(self.groups, self.key)
         copies = side.selectExpr("*", "0 AS shard")
-        for stride in reversed(list(self._tree_strides())):
+        for stride in reversed(self._tree_strides()):
             children = f"sequence(shard, least(shard + {stride * FAN}, n_shards) - 1, {stride})"
             copies = copies.withColumn("shard", F.expr(f"explode({children})"))
             if stride > 1:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from placewords.operators import lda, variational
 from placewords.operators.sampling import draw
-from placewords.operators.shards import ShardedCorpus
 from placewords.operators.variational import Bags
 
 
@@ -21,7 +20,7 @@ def _score_shard(seed: int, documents: pa.Table, group: pa.Table) -> dict:
     bags = Bags.of(documents["terms"], model.vocabulary)
     hidden = np.random.default_rng(seed).binomial(bags.counts.astype(int), 0.5).astype(np.float32)
     shown = Bags(bags.term_ids, bags.counts - hidden, bags.first_line)
-    shares = variational.topic_shares(model.evidence, shown, 1 / model.k)
+    shares = variational.topic_shares(model.evidence, shown, lda.INFERENCE_TOLERANCE)
     likelihoods = sum(
         share[bags.owner, None] * model.probabilities(topic)[bags.term_ids]
         for topic, share in enumerate(shares.T)
@@ -46,7 +45,7 @@ def choose_topic_count(
     """
     is_held_out = f"{draw('held out', settings.seed, 100)} < {held_out_percent}"
     training, held_out = (
-        ShardedCorpus.of(tokenized.where(condition), "cell_id", settings.shard_terms)
+        lda.sharded(tokenized.where(condition), "cell_id")
         for condition in (f"NOT {is_held_out}", is_held_out)
     )
     candidates = sorted(set(candidates))

@@ -13,7 +13,6 @@ from placewords.functions.topics import LABELLED_TOPICS_TYPE, labelled_topics
 from placewords.operators import lda
 from placewords.operators.cells import adaptive_cells, assign_adaptive_cells
 from placewords.operators.lda import LdaSettings
-from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import top_terms, with_terms
 from placewords.storage import materialize
 
@@ -70,7 +69,11 @@ def _counted_topics(tokenized: DataFrame, k: int) -> DataFrame:
 
 def cell_topics(documents: DataFrame, settings: TopicSettings) -> DataFrame:
     """From `cell_id, doc_id, text` to `cell_id, n_docs, topics` for each cell that has terms."""
-    tokenized = with_terms(documents, settings.tokenizer)
+    return topics_from_terms(with_terms(documents, settings.tokenizer), settings)
+
+
+def topics_from_terms(tokenized: DataFrame, settings: TopicSettings) -> DataFrame:
+    """`cell_topics` for documents that already have their `terms`."""
     if settings.method == "count":
         return _counted_topics(tokenized, settings.model.k)
     return summarize_models(fit_models(tokenized, settings.model), "cell_id")
@@ -78,7 +81,7 @@ def cell_topics(documents: DataFrame, settings: TopicSettings) -> DataFrame:
 
 def fit_models(tokenized: DataFrame, settings: LdaSettings, key: str = "cell_id") -> DataFrame:
     """An independent model for each value of `key` among tokenized documents."""
-    return lda.fit(ShardedCorpus.of(tokenized, key, settings.shard_terms), settings)
+    return lda.fit(lda.sharded(tokenized, key), settings)
 
 
 def adaptive_topics(
@@ -104,7 +107,7 @@ def topic_stability(tokenized: DataFrame, settings: LdaSettings, n_refits: int)
     """
     if n_refits < 1:
         raise ValueError(f"Stability needs at least one refit, not {n_refits}")
-    corpus = ShardedCorpus.of(tokenized, "cell_id", settings.shard_terms)
+    corpus = lda.sharded(tokenized, "cell_id")
     first, *refits = (
         summarize_models(lda.fit(corpus, replace(settings, seed=settings.seed + shift)), "cell_id")
         for shift in range(n_refits + 1)
@@ -122,7 +125,7 @@ def topic_stability(tokenized: DataFrame, settings: LdaSettings, n_refits: int)
 
 def cluster_documents(tokenized: DataFrame, settings: LdaSettings) -> DataFrame:
     """`cell_id, doc_id, topic_id, share`: each document's main topic in its own cell's model."""
-    corpus = ShardedCorpus.of(tokenized, "cell_id", settings.shard_terms)
+    corpus = lda.sharded(tokenized, "cell_id")
     return lda.main_topics(lda.infer(corpus, lda.fit(corpus, settings)))
 
 
@@ -131,7 +134,7 @@ class CorpusModel:
 
     def __init__(self, tokenized: DataFrame, settings: LdaSettings) -> None:
         as_one_group = tokenized.selectExpr("*", "0L AS corpus_id")
-        self._corpus = ShardedCorpus.of(as_one_group, "corpus_id", settings.shard_terms)
+        self._corpus = lda.sharded(as_one_group, "corpus_id")
         self._model = materialize(lda.fit(self._corpus, settings))
 
     def topics(self) -> DataFrame:

@@ -1,24 +1,17 @@
-"""The array arithmetic that a task does on one shard of documents.
+"""Documents as arrays, and their topic mixes under given topics.
 
 The updates are those of Hoffman, Blei and Bach, "Online Learning for Latent Dirichlet Allocation"
-(2010). `lda` decides which documents a task sees and combines what the tasks learn.
+(2010). What is computed for a document never depends on the documents that lie next to it.
 """
 
-from collections.abc import Mapping
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Slots per line of `Bags`: about the distinct terms of a typical document.
 _LINE = 32
-# How often a document's topic mix is refined while learning, and under a finished model.
-_LEARNING_SWEEPS = 4
-_INFERENCE_SWEEPS = 30
-_CLUSTERING_SWEEPS = 8
-# The fading is applied to the evidence before single precision runs out of range.
-_FAINTEST = 1e-6
+# Repeated sweeps over this many lines stay in the processor's cache.
+_CACHED_LINES = 2048
 
 
 class Bags:
@@ -35,27 +28,29 @@ class Bags:
     @classmethod
     def of(cls, terms: pa.ChunkedArray, vocabulary: pa.Array) -> "Bags":
         """Count lists of terms, skipping those that the vocabulary lacks."""
-        ids = pc.index_in(pc.list_flatten(terms), vocabulary).fill_null(-1).to_numpy()
-        pairs = pc.list_parent_indices(terms).to_numpy() * len(vocabulary) + ids
+        return cls.of_ids(term_ids(terms, vocabulary))
+
+    @classmethod
+    def of_ids(cls, lists: pa.Array | pa.ChunkedArray) -> "Bags":
+        """Count lists of term ids, skipping the negative ones."""
+        ids = pc.list_flatten(lists).to_numpy()
+        pairs = pc.list_parent_indices(lists).to_numpy() << 32 | ids
         pairs, occurrences = np.unique(pairs[ids >= 0], return_counts=True)
-        document, term = np.divmod(pairs, len(vocabulary))
-        lengths = np.bincount(document, minlength=len(terms))
+        document, term = np.divmod(pairs, 2**32)
+        lengths = np.bincount(document, minlength=len(lists))
         first_line = np.append(0, np.cumsum(np.maximum(1, -(-lengths // _LINE))))
         padding_before = first_line[:-1] * _LINE - (np.cumsum(lengths) - lengths)
         slot = np.arange(len(pairs)) + padding_before[document]
-        term_ids = np.zeros((first_line[-1], _LINE), np.int32)
+        slots = np.zeros((first_line[-1], _LINE), np.int32)
         counts = np.zeros((first_line[-1], 1, _LINE), np.float32)
-        term_ids.ravel()[slot], counts.ravel()[slot] = term, occurrences
-        return cls(term_ids, counts, first_line)
-
-    def split(self, n_parts: int) -> list["Bags"]:
-        """Cut the documents into runs of about equal number."""
-        parts = []
-        for start, stop in pairwise(np.linspace(0, self.n_docs, n_parts + 1).astype(int)):
-            lines = slice(self.first_line[start], self.first_line[stop])
-            first_line = self.first_line[start : stop + 1] - lines.start
-            parts.append(Bags(self.term_ids[lines], self.counts[lines], first_line))
-        return parts
+        slots.ravel()[slot], counts.ravel()[slot] = term, occurrences
+        return cls(slots, counts, first_line)
+
+    def where(self, wanted: np.ndarray) -> "Bags":
+        """The documents for which `wanted` is true."""
+        lines = wanted[self.owner]
+        first_line = np.append(0, np.cumsum(np.diff(self.first_line)[wanted]))
+        return Bags(self.term_ids[lines], self.counts[lines], first_line)
 
     def per_document(self, lines: np.ndarray) -> np.ndarray:
         """Add up the values of each document's lines."""
@@ -71,100 +66,71 @@ class Bags:
         return mix * self.per_document(ratios @ slot_weights)
 
 
+def term_ids(terms: pa.ChunkedArray, vocabulary: pa.Array) -> pa.ListArray:
+    """Lists of terms as their places in the vocabulary, with -1 for the terms that it lacks."""
+    ids = pc.index_in(pc.list_flatten(terms), vocabulary).fill_null(-1).to_numpy()
+    offsets = np.append(0, np.cumsum(pc.list_value_length(terms).to_numpy()))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+
+def cache_sized(bags: Bags) -> list[Bags]:
+    """The documents in runs on which repeated sweeps are fast."""
+    starts = np.flatnonzero(np.diff(bags.first_line[:-1] // _CACHED_LINES, prepend=-1))
+    parts = []
+    for start, stop in zip(starts, [*starts[1:], bags.n_docs]):
+        lines = slice(bags.first_line[start], bags.first_line[stop])
+        first_line = bags.first_line[start : stop + 1] - lines.start
+        parts.append(Bags(bags.term_ids[lines], bags.counts[lines], first_line))
+    return parts
+
+
 def exp_digamma(x: np.ndarray) -> np.ndarray:
     """exp(digamma(x)) to within 0.2 %, kept above zero: two recurrence steps and the expansion."""
     shifted = x + 1.5
     return (shifted + 1 / (24 * shifted)) * np.exp(-1 / x - 1 / (x + 1)) + 1e-15
 
 
-def _term_weights(pseudo_counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """exp(E[log p(term | topic)]), up to a common factor that suits single precision."""
+def term_weights(pseudo_counts: np.ndarray, totals: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """exp(E[log p(term | topic)]), up to a factor per model that suits single precision.
+
+    Each term has its `pseudo_counts` by topic, and the number of its `model`'s row of `totals`.
+    """
     divisors = exp_digamma(totals)
-    return exp_digamma(pseudo_counts) * (divisors.min() / divisors).astype(np.float32)
-
-
-def _settle(bags: Bags, slot_weights: np.ndarray, prior: float, sweeps: int) -> np.ndarray:
-    """The Dirichlet parameters of each document's topic mix, given the topics."""
-    posterior = np.ones((bags.n_docs, 1, slot_weights.shape[2]), np.float32)
-    for _ in range(sweeps):
-        posterior = prior + bags.topic_counts(exp_digamma(posterior), slot_weights)
-    return posterior
-
-
-def cluster_counts(bags: Bags, n_terms: int, k: int, random: np.random.Generator) -> np.ndarray:
-    """The term counts of `k` rough clusters of the documents: spherical k-means on IDF weights."""
-    held = bags.counts[:, 0] > 0
-    terms, slots = np.unique(bags.term_ids, return_inverse=True)
-    holders = np.maximum(np.bincount(slots.ravel(), held.ravel()), 1)
-    weights = held * np.where(holders > 1, np.log(bags.n_docs / holders), 0)[slots]
-    lengths = np.sqrt(bags.per_document((weights**2).sum(axis=1)))
-    weights /= np.maximum(lengths, 1e-9)[bags.owner, None]
-
-    def totals(values: np.ndarray, cluster: np.ndarray) -> np.ndarray:
-        places = slots * k + cluster[bags.owner, None]
-        return np.bincount(places.ravel(), values.ravel(), len(terms) * k).reshape(-1, k)
-
-    cluster = random.integers(k, size=bags.n_docs)
-    for _ in range(_CLUSTERING_SWEEPS):
-        centres = totals(weights, cluster)
-        closeness = bags.per_document(weights[:, None] @ centres[slots])[:, 0]
-        # A document must not be drawn to a centre by its own part in it.
-        closeness[np.arange(bags.n_docs), cluster] -= 1
-        nearest = (closeness / np.maximum(np.linalg.norm(centres, axis=0), 1)).argmax(axis=1)
-        cluster = np.where(lengths > 0, nearest, cluster)
-    counts = np.zeros((n_terms, k), np.float32)
-    counts[terms] = totals(bags.counts, cluster)
-    return counts
-
-
-def learn(
-    evidence: np.ndarray,
-    batches: list[Bags],
-    rates: Mapping[int, float],
-    n_docs: float,
-    prior: float,
-) -> np.ndarray:
-    """Update the evidence by term and topic from one mini-batch per iteration, at its rate.
-
-    Each update moves towards the topics of a corpus of `n_docs` documents like the mini-batch's.
-    It only touches that batch's terms, because the fading of all counts is kept as one factor.
+    factors = (divisors.min(axis=1, keepdims=True) / divisors).astype(np.float32)
+    return exp_digamma(pseudo_counts) * factors.take(model, axis=0)
+
+
+def settle(bags: Bags, slot_weights: np.ndarray, tolerance: float) -> np.ndarray:
+    """The Dirichlet parameters of each document's topic mix, under a prior of `1 / k`.
+
+    A document is refined until one sweep moves less than `tolerance` of it between topics.
     """
-    indexes = [np.unique(batch.term_ids, return_inverse=True) for batch in batches]
-    evidence, fading = evidence.copy(), 1.0
-    totals = evidence.sum(axis=0, dtype=np.float64)
-    for iteration, rate in rates.items():
-        batch = batches[iteration % len(batches)]
-        terms, slots = indexes[iteration % len(batches)]
-        known = evidence.take(terms, axis=0)
-        weights = _term_weights(prior + fading * known, prior * len(evidence) + fading * totals)
-        slot_weights = weights.take(slots, axis=0)
-        mix = exp_digamma(_settle(batch, slot_weights, prior, _LEARNING_SWEEPS))
-        ratios = (batch.counts / batch.likelihoods(mix, slot_weights))[:, 0]
-        fading *= 1 - rate
-        for topic, share in enumerate(mix[batch.owner, 0].T):
-            weights[:, topic] *= np.bincount(slots.ravel(), (ratios * share[:, None]).ravel())
-        gained = weights * (rate * n_docs / batch.n_docs / fading)
-        evidence[terms] = known + gained
-        totals += gained.sum(axis=0, dtype=np.float64)
-        if fading < _FAINTEST:
-            evidence, totals, fading = evidence * fading, totals * fading, 1.0
-    return fading * evidence
-
-
-def topic_shares(evidence: np.ndarray, bags: Bags, prior: float) -> np.ndarray:
+    k = slot_weights.shape[2]
+    settled = np.empty((bags.n_docs, 1, k), np.float32)
+    places, moving = np.arange(bags.n_docs), np.ones(bags.n_docs, bool)
+    posterior = 1 / k + bags.topic_counts(np.ones_like(settled), slot_weights)
+    allowance = 2 * tolerance * np.einsum("dik->d", posterior)
+    while True:
+        refined = 1 / k + bags.topic_counts(exp_digamma(posterior), slot_weights)
+        stopping = moving & ~(np.einsum("dik->d", np.abs(refined - posterior)) >= allowance)
+        settled[places[stopping]] = refined[stopping]
+        posterior, moving = refined, moving ^ stopping
+        n_moving = np.count_nonzero(moving)
+        if not n_moving:
+            return settled
+        if 2 * n_moving + _LINE < len(moving):
+            slot_weights, bags = slot_weights[moving[bags.owner]], bags.where(moving)
+            places, posterior, allowance = places[moving], posterior[moving], allowance[moving]
+            moving = moving[moving]
+
+
+def topic_shares(evidence: np.ndarray, bags: Bags, tolerance: float) -> np.ndarray:
     """Each document's expected share of each topic under a fitted model."""
-    pseudo_counts = prior + evidence
-    weights = _term_weights(pseudo_counts, pseudo_counts.sum(axis=0, dtype=np.float64))
+    pseudo_counts = 1 / evidence.shape[1] + evidence
+    totals = pseudo_counts.sum(axis=0, dtype=np.float64, keepdims=True)
+    weights = term_weights(pseudo_counts, totals, np.zeros(1, int))
     posterior = np.concatenate(
-        [
-            _settle(part, weights[part.term_ids], prior, _INFERENCE_SWEEPS)[:, 0]
-            for part in cache_sized(bags)
-        ],
+        [settle(part, weights[part.term_ids], tolerance)[:, 0] for part in cache_sized(bags)],
         dtype=np.float64,
     )
     return posterior / posterior.sum(axis=1, keepdims=True)
-
-
-def cache_sized(bags: Bags) -> list[Bags]:
-    """Parts of a few hundred documents, on which repeated sweeps stay in the processor's cache."""
-    return bags.split(-(-bags.n_docs // 512))

@@ -86,6 +86,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def without_size_estimate(stored: DataFrame) -> DataFrame:
+    """Stored rows for the next turn of a loop, without the size that Spark had guessed for them.
+
+    A checkpoint keeps that guess and joins multiply guesses, so their digits would double with
+    every turn until planning takes longer than the work.
+    """
+    spark, rows = stored.sparkSession, stored._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a folder to write to, whose content ends up at `path`.

@@ -8,6 +8,9 @@ import pytest
 from placewords.session import build_session
 from tests.odd_tables import ThemedRows, write_tables
 
+# Small jobs end before the JVM's optimising compiler would pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,8 @@ def spark(tmp_path_factory):
             # Far from UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -4,6 +4,8 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import combinations, product
+from statistics import mean
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
@@ -71,3 +73,25 @@ def documents_by_cell(
             row = max(math.ceil((tly - document.y) / side) - 1, 0)
             cells[row * int((brx - tlx) / side) + column].append(document)
     return dict(cells)
+
+
+def assert_topics_hang_together(models: list[tuple[list, list[list[str]]]]) -> None:
+    """Over models of 200 documents, terms of one topic share twice the documents that others do."""
+    within, between = [], []
+    for documents, topics in models:
+        if len(documents) < 200:
+            continue
+        holders = defaultdict(set)
+        for number, document in enumerate(documents):
+            for term in document.terms:
+                holders[term].add(number)
+
+        def overlaps(pairs, holders=holders):
+            different = ((holders[a], holders[b]) for a, b in pairs if a != b)
+            return [len(a & b) / len(a | b) for a, b in different]
+
+        for terms in topics:
+            within += overlaps(combinations(terms, 2))
+        for one, other in combinations(topics, 2):
+            between += overlaps(product(one, other))
+    assert not between or mean(within) >= 2 * mean(between)

@@ -5,18 +5,22 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from placewords import Tokenizer
 from placewords.operators import lda, shards, topics, variational
-from placewords.operators.shards import ShardedCorpus
-from placewords.operators.terms import with_terms
+from placewords.operators.terms import counts_of_terms, with_terms
 from placewords.operators.topic_count import choose_topic_count
-from tests.helpers import rows_of
+from placewords.operators.variational import Bags
+from placewords.sources.tables import Tables
+from tests.corpus_facts import assert_topics_hang_together, read_documents
 from tests.planted import planted_texts, themes_found
 
-# Cells of 200 planted documents fit in one shard; those of 1,200 need five.
-TWO_TOPICS = lda.LdaSettings(k=2, shard_terms=12_000)
+TWO_TOPICS = lda.LdaSettings(k=2)
+# Across shards every step is a Spark job, so those tests take fewer of them.
+FEW_STEPS = replace(TWO_TOPICS, iterations=6, start_sweeps=2)
 
 
 def tokenized(spark, texts_by_cell: dict[int, list]):
@@ -50,7 +54,7 @@ def test_exp_digamma_is_close_to_the_slope_of_log_gamma():
     assert variational.exp_digamma(values) == pytest.approx(np.exp(slopes), rel=2e-3)
 
 
-def test_small_and_crowded_cells_recover_their_own_planted_topics(fitted):
+def test_small_and_large_cells_recover_their_own_planted_topics(fitted):
     assert {cell: row.n_docs for cell, row in fitted.items()} == {0: 200, 1: 1200, 2: 1}
     for cell in (0, 1):
         assert themes_found(fitted[cell].topics) == [{f"c{cell}t0"}, {f"c{cell}t1"}]
@@ -68,30 +72,74 @@ def test_a_fit_depends_neither_on_row_order_nor_on_cell_numbers_or_neighbours(mi
     assert [again[40].topics, again[41].topics] == [fitted[0].topics, fitted[1].topics]
 
 
-def test_many_shards_are_served_and_merged_through_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(shards, "FAN", 3)
-    settings = replace(TWO_TOPICS, shard_terms=600)
-    corpus = ShardedCorpus.of(tokenized(spark, {1: planted_texts(1, 1200)}), "cell_id", 600)
-    sizes = [count for _, count in corpus.documents.groupBy("shard").count().collect()]
-    assert len(sizes) == corpus.most_shards == 13 and max(sizes) < 150
+def test_a_mix_is_refined_until_it_stops_moving_whatever_lies_next_to_it():
+    random = np.random.default_rng(0)
+    evidence = random.gamma(0.5, 20, (60, 4)).astype(np.float32)
+    lists = pa.array([random.integers(60, size=1 + number) for number in range(150)])
+    rough, fine, finest = (
+        variational.topic_shares(evidence, Bags.of_ids(lists), tolerance)
+        for tolerance in (0.1, 1e-5, 1e-6)
+    )
+    assert np.abs(fine - finest).mean() < 0.001 and np.abs(rough - finest).mean() > 0.01
+    assert (variational.topic_shares(evidence, Bags.of_ids(lists[90:91]), 1e-5) == fine[90]).all()
 
-    models = lda.fit(corpus, settings).toArrow()
-    assert models.num_rows == 1
-    # Every shard's evidence arrived exactly once if it adds up to the 60,000 words.
-    assert lda.Model.from_row(models).evidence.sum() == pytest.approx(60_000, rel=0.01)
 
-
-def test_one_giant_document_leaves_the_other_shards_empty(spark):
-    giant = tokenized(spark, {7: [" ".join(planted_texts(7, 600))]})
-    assert summaries(topics.fit_models(giant, TWO_TOPICS))[7].n_docs == 1
+@pytest.fixture(scope="module")
+def one_corpus_thrice(spark):
+    """The same documents as groups of 1, 2 and 13 shards. Only the last has the third theme."""
+    texts = [*planted_texts(0, 700, n_themes=3), "rare"]
+    documents = tokenized(spark, {0: texts}).selectExpr(
+        "explode(array(1L, 2L, 13L)) AS cell_id", "doc_id", "terms"
+    )
+    corpus = lda.sharded(documents, "cell_id")
+    n_shards = F.expr("int(cell_id)")
+    shard = F.expr("int(if(doc_id % 3 = 2, cell_id - 1, doc_id % cell_id))")
+    return replace(
+        corpus,
+        documents=corpus.documents.withColumns({"n_shards": n_shards, "shard": shard}),
+        groups=corpus.groups.withColumn("n_shards", n_shards),
+        most_shards=13,
+    )
+
+
+def test_shards_change_nothing_and_a_theme_missing_from_the_first_is_found(
+    one_corpus_thrice, monkeypatch
+):
+    monkeypatch.setattr(shards, "FAN", 4)
+    models = lda.fit(one_corpus_thrice, replace(FEW_STEPS, k=5, vocabulary_size=60))
+    whole, halves, thirteenths = models.drop("cell_id").collect()
+    assert whole == halves == thirteenths
+
+    counts = Counter(" ".join(planted_texts(0, 700, n_themes=3)).split())
+    ranked = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))
+    assert list(zip(whole.vocabulary, whole.term_counts)) == ranked
+    assert np.frombuffer(whole.evidence, np.float32).sum() == pytest.approx(35_000, rel=0.01)
+    found = themes_found({"terms": [entry.term for entry in top]} for _, top in whole.described)
+    assert all({f"c0t{theme}"} in found for theme in range(3))
+
+
+def test_shards_change_nothing_when_models_carry_on(spark, one_corpus_thrice):
+    earlier = topics.fit_models(tokenized(spark, {0: planted_texts(0, 99)}), FEW_STEPS)
+    copies = earlier.withColumn("cell_id", F.expr("explode(array(1L, 2L, 13L))"))
+    totals = counts_of_terms(one_corpus_thrice.documents, ["cell_id"])
+    models = lda.carry_on(one_corpus_thrice, replace(FEW_STEPS, iterations=2), copies, totals)
+    whole, halves, thirteenths = models.drop("cell_id").collect()
+    assert whole == halves == thirteenths and whole.n_docs == 800
+
+
+def test_twenty_topics_from_shards_hang_together(spark, data_dir):
+    tables, settings = Tables(spark, data_dir), replace(FEW_STEPS, k=20, iterations=10)
+    documents = with_terms(tables.read("geo_documents"), tables.tokenizer())
+    corpus = lda.sharded(documents.selectExpr("*", "0L AS cell_id"), "cell_id", shard_terms=20_000)
+    assert corpus.most_shards > 4
+    terms = [topic.terms for topic in summaries(lda.fit(corpus, settings))[0].topics]
+    assert_topics_hang_together([(read_documents(data_dir), terms)])
 
 
-def test_both_routes_keep_exactly_the_most_frequent_terms(spark):
-    texts = {0: [*planted_texts(0, 100), "rare"], 1: [*planted_texts(1, 600), "rare"]}
-    models = topics.fit_models(tokenized(spark, texts), replace(TWO_TOPICS, vocabulary_size=25))
-    for cell, vocabulary, counts in rows_of(models, "cell_id", "vocabulary", "term_counts"):
-        ranked = sorted(Counter(" ".join(texts[cell]).split()).items(), key=lambda e: (-e[1], e[0]))
-        assert list(zip(vocabulary, counts)) == ranked[:25]
+def test_one_giant_document_leaves_the_other_shards_empty(spark):
+    giant = lda.sharded(tokenized(spark, {7: [" ".join(planted_texts(7, 600))]}), "cell_id", 12_000)
+    models = lda.fit(giant, replace(TWO_TOPICS, iterations=1, start_sweeps=1))
+    assert giant.most_shards == 3 and summaries(models)[7].n_docs == 1
 
 
 def test_models_carry_on_with_new_terms_and_keep_what_they_knew(spark):
@@ -100,8 +148,10 @@ def test_models_carry_on_with_new_terms_and_keep_what_they_knew(spark):
         cell: [f"{text} {f'c{cell}t0wnew ' * 20}" for text in planted_texts(cell, size, 1, seed=1)]
         for cell, size in ((0, 100), (1, 400))
     }
-    corpus = ShardedCorpus.of(tokenized(spark, later), "cell_id", TWO_TOPICS.shard_terms)
-    updated = summaries(lda.fit(corpus, TWO_TOPICS, topics.fit_models(first, TWO_TOPICS)))
+    corpus = lda.sharded(tokenized(spark, later), "cell_id")
+    totals = counts_of_terms(first.union(tokenized(spark, later)), ["cell_id"])
+    earlier = topics.fit_models(first, TWO_TOPICS)
+    updated = summaries(lda.carry_on(corpus, TWO_TOPICS, earlier, totals))
     for cell, n_docs in ((0, 300), (1, 600)):
         assert updated[cell].n_docs == n_docs
         assert themes_found(updated[cell].topics) == [{f"c{cell}t0"}, {f"c{cell}t1"}]
@@ -134,7 +184,7 @@ def test_held_out_perplexity_finds_the_planted_number_of_topics(spark):
     assert {row.n_train + row.n_held_out for row in scores} == {200, 1}
 
 
-@pytest.mark.parametrize("fault", [{"k": 0}, {"iterations": 0}, {"seed": -1}, {"shard_terms": 0}])
+@pytest.mark.parametrize("fault", [{"k": 0}, {"iterations": 0}, {"seed": -1}, {"tolerance": 0}])
 def test_senseless_settings_are_rejected(fault):
     with pytest.raises(ValueError):
         replace(TWO_TOPICS, **fault)
