@@ -6,6 +6,8 @@ changed in place or deleted. A table takes one writer at a time.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placewords.session import no_rows
-from placewords.storage import matching_paths
+from placewords.storage import exists, matching_paths, materialize
+
+MERGES_PER_COMPACTION = 16
 
 _APPEND = "append"
 _REPLACE = "replace"
@@ -24,6 +28,11 @@ class _Commit(NamedTuple):
     kind: str
     folder: str
 
+    @classmethod
+    def of(cls, folder: str) -> "_Commit":
+        digits, _, kind = folder.rpartition("/")[2].split("-")
+        return cls(int(digits), kind, folder)
+
 
 class Table:
     """A table that can be appended to or replaced.
@@ -49,9 +58,9 @@ class Table:
         """The table as it is now, or as it was before a commit. Later writes do not show in it."""
         return self._read_folders([commit.folder for commit in self._live_commits(before)])
 
-    def live_numbers(self) -> list[int]:
-        """The numbers of the commits that make up the table now; none if it was never written."""
-        return [commit.number for commit in self._live_commits()]
+    def live_numbers(self, before: int | None = None) -> list[int]:
+        """The numbers of the commits that `read` takes; none if the table was never written."""
+        return [commit.number for commit in self._live_commits(before)]
 
     def next_number(self) -> int:
         """The number that the next commit gets by default."""
@@ -63,19 +72,20 @@ class Table:
         return [path for path in matching_paths(self.spark, f"{self.path}/*") if path not in live]
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
+        """Only the folders from the last replacement on are opened."""
+        writes = map(_Commit.of, matching_paths(self.spark, f"{self.path}/*-*-*"))
+        earlier = (write for write in writes if before is None or write.number < before)
+        by_number = [list(attempts) for _, attempts in groupby(earlier, attrgetter("number"))]
         live: list[_Commit] = []
-        for marker in matching_paths(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            digits, _, kind = folder.rpartition("/")[2].split("-")
-            commit = _Commit(int(digits), kind, folder)
-            if before is not None and commit.number >= before:
-                break
-            if live and live[-1].number == commit.number:
-                continue
-            if kind == _REPLACE:
-                live.clear()
-            live.append(commit)
-        return live
+        for attempts in reversed(by_number):
+            if commit := next(filter(self._is_complete, attempts), None):
+                live.append(commit)
+                if commit.kind == _REPLACE:
+                    break
+        return live[::-1]
+
+    def _is_complete(self, write: _Commit) -> bool:
+        return exists(self.spark, f"{write.folder}/_SUCCESS")
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -92,29 +102,43 @@ class Table:
 
 
 class KeyedTable:
-    """A table in which later rows replace earlier ones with the same key.
+    """A table in which the rows of a merge replace all earlier ones with the same key.
 
-    A merge writes only the changed rows, however large the table is. Readers hide the rows that
-    were superseded, which gets cheap again after `compact`.
+    A merge writes only the changed rows, however large the table is, and readers hide the rows that
+    were superseded. To keep reading cheap, every MERGES_PER_COMPACTION-th merge rewrites the table.
+    Commit numbers work as in `Table`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self.key = list(key)
+        self._columns = StructType.fromDDL(schema).names
         self._log = Table(spark, path, f"{schema}, commit_no bigint, is_deleted boolean")
 
-    def merge(self, rows: DataFrame, delete_where: str = "false") -> None:
-        """Insert or replace by key. Rows that meet `delete_where` remove their key instead."""
-        self._log.append(self._stamped(rows, delete_where))
+    def merge(
+        self, rows: DataFrame, delete_where: str = "false", number: int | None = None
+    ) -> DataFrame:
+        """Insert or replace by key, and return those rows as written.
+
+        Rows that meet `delete_where` remove their key instead.
+        """
+        number = self._log.next_number() if number is None else number
+        changes = self._stamped(rows, number, delete_where)
+        if len(self._log.live_numbers(number)) < MERGES_PER_COMPACTION:
+            changes = self._log.append(changes, number)
+        else:
+            changes = materialize(changes)
+            others = self._stamped(self.read(number).join(changes, self.key, "left_anti"), number)
+            self._log.replace(others.union(changes.where("NOT is_deleted")), number)
+        return changes.where("NOT is_deleted").select(self._columns)
 
     def compact(self) -> None:
         """Rewrite the table without its superseded and deleted rows."""
-        self._log.replace(self._stamped(self.read(), "false"))
+        self._log.replace(self._stamped(self.read(), self._log.next_number()))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later merges do not show in it."""
-        numbers = self._log.live_numbers()
-        rows = self._log.read()
-        columns = rows.drop("commit_no", "is_deleted").columns
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a commit. Later merges do not show in it."""
+        numbers = self._log.live_numbers(before)
+        rows = self._log.read(before)
         if len(numbers) > 1:
             changed = (
                 rows.where(f"commit_no > {numbers[0]}")
@@ -124,8 +148,8 @@ class KeyedTable:
             rows = rows.join(changed, self.key, "left").where(
                 "last_change IS NULL OR last_change = commit_no"
             )
-        return rows.where("NOT is_deleted").select(columns)
+        return rows.where("NOT is_deleted").select(self._columns)
 
-    def _stamped(self, rows: DataFrame, delete_where: str) -> DataFrame:
-        number = self._log.next_number()
-        return rows.selectExpr("*", f"{number}L AS commit_no", f"{delete_where} AS is_deleted")
+    def _stamped(self, rows: DataFrame, number: int, delete_where: str = "false") -> DataFrame:
+        stamps = f"{number}L AS commit_no", f"{delete_where} AS is_deleted"
+        return rows.selectExpr(*self._columns, *stamps)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewords.functions.rectangles import BOUNDS, BOUNDS_SCHEMA, OVERLAP, common_share
+from placewords.operators.joins import salted_join
 from placewords.operators.ranking import latest, running_max
 from placewords.operators.requests import SAME_ANALYSIS, valid
 from placewords.storage import materialize
@@ -29,9 +30,10 @@ def _decide(requests: DataFrame, remembered: DataFrame) -> DataFrame:
     """
     in_batch = {"in_batch": f"if(is_fresh, {_DATED_AREA}, NULL)"}
     before = remembered.selectExpr(*SAME_ANALYSIS, f"{_DATED_AREA} AS before_batch")
+    compared = running_max(requests, SAME_ANALYSIS, "part", ", ".join(_ARRIVAL), in_batch)
+    sizes = requests.groupBy(*SAME_ANALYSIS).count()
     return (
-        running_max(requests, SAME_ANALYSIS, "part", ", ".join(_ARRIVAL), in_batch)
-        .join(before, list(SAME_ANALYSIS), "left")
+        salted_join(compared, before, SAME_ANALYSIS, ["request_id"], "left", sizes)
         .withColumn("stored", F.expr("if(is_fresh, NULL, coalesce(in_batch, before_batch))"))
         .selectExpr("*", *(f"stored.{name} AS old_{name}" for name in BOUNDS))
         .selectExpr(
@@ -56,9 +58,10 @@ class RequestReuse(StreamingJob):
             "decisions",
             "request_id bigint, action string, stored_request_id bigint, common_share double",
         )
-        self.remembered = self.table(
+        self.remembered = self.keyed_table(
             "remembered",
             f"dataset_id bigint, k int, requested_at timestamp, request_id bigint, {BOUNDS_SCHEMA}",
+            SAME_ANALYSIS,
         )
 
     def transform(self, requests: DataFrame) -> DataFrame:
@@ -69,5 +72,5 @@ class RequestReuse(StreamingJob):
         requests = materialize(in_order.withColumn("part", F.spark_partition_id()))
         remembered = self.remembered.read(before=batch_id)
         self.decisions.append(_decide(requests, remembered), batch_id)
-        areas = remembered.unionByName(requests.where("is_fresh").select(remembered.columns))
-        self.remembered.replace(latest(areas, SAME_ANALYSIS, *_ARRIVAL), batch_id)
+        newest = latest(requests.where("is_fresh"), SAME_ANALYSIS, *_ARRIVAL)
+        self.remembered.merge(newest, number=batch_id)

@@ -13,6 +13,8 @@ from placewords.streaming.job import StreamingJob
 
 _DAILY_COUNT = "day date, cell_id bigint, term string, term_count bigint"
 _RANKED_TERM = "cell_id bigint, term_rank int, term string, term_count bigint"
+_WINDOW_TERM = f"window_start date, {_RANKED_TERM}"
+_WINDOW = ["window_start", "cell_id"]
 
 
 class TopTerms(StreamingJob):
@@ -49,7 +51,7 @@ class WindowTerms(StreamingJob):
 
     A window starts at every UTC midnight and lasts `days`. Rows count however late they come, so
     no watermark could ever free streaming state. The counts go to a table by day instead, and each
-    batch ranks again only the windows and cells that it touches.
+    batch ranks and writes only the windows and cells that it touches.
     """
 
     def __init__(
@@ -57,7 +59,7 @@ class WindowTerms(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self.grid, self.tokenizer, self.k, self.days = grid, tokenizer, k, days
-        self.top_terms = self.table("top_terms", f"window_start date, {_RANKED_TERM}")
+        self.top_terms = self.keyed_table("top_terms", _WINDOW_TERM, _WINDOW)
         self._daily = self.table("daily", _DAILY_COUNT)
 
     def transform(self, documents: DataFrame) -> DataFrame:
@@ -69,15 +71,13 @@ class WindowTerms(StreamingJob):
         return rows.selectExpr("*", f"explode(array({starts})) AS window_start").drop("day")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        window = ["window_start", "cell_id"]
         added = self._daily.append(term_counts(batch, self.tokenizer, ["day", "cell_id"]), batch_id)
         touched = materialize(self._in_windows(added.select("day", "cell_id")).distinct())
         earliest = touched.agg(F.min("window_start")).first()[0]
         counts = (
             self._in_windows(self._daily.read().where(F.col("day") >= earliest))
-            .join(touched, window, "left_semi")
-            .groupBy(*window, "term")
+            .join(touched, _WINDOW, "left_semi")
+            .groupBy(*_WINDOW, "term")
             .agg(F.sum("term_count").alias("term_count"))
         )
-        untouched = self.top_terms.read(before=batch_id).join(touched, window, "left_anti")
-        self.top_terms.replace(untouched.unionByName(top_terms(counts, self.k, window)), batch_id)
+        self.top_terms.merge(top_terms(counts, self.k, _WINDOW), number=batch_id)

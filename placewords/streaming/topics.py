@@ -6,8 +6,7 @@ from placewords.functions.grid import Grid
 from placewords.functions.text import Tokenizer
 from placewords.operators import lda
 from placewords.operators.cells import assign_cells
-from placewords.operators.shards import ShardedCorpus
-from placewords.operators.terms import with_terms
+from placewords.operators.terms import BY_CELL, counts_of_terms, with_terms
 from placewords.operators.topics import TOPICS_SCHEMA, summarize_models
 from placewords.streaming.job import StreamingJob
 
@@ -17,6 +16,9 @@ class OnlineTopics(StreamingJob):
 
     A batch starts from the models of the batch before it and sees no earlier documents. If it is
     repeated after a failure, it starts from those same models, so nothing is learnt twice.
+
+    `term_totals` counts every term, in a vocabulary or not, so that one which grows slowly still
+    enters a full vocabulary. A batch writes only the cells and terms that it touches.
     """
 
     def __init__(
@@ -29,17 +31,27 @@ class OnlineTopics(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self.grid, self.tokenizer, self.settings = grid, tokenizer, settings
-        self.models = self.table("models", f"cell_id bigint, {lda.MODEL_SCHEMA}")
-        self.labels = self.table("labels", f"cell_id bigint, n_docs bigint, {TOPICS_SCHEMA}")
+        self.models = self.keyed_table("models", f"cell_id bigint, {lda.MODEL_SCHEMA}", BY_CELL)
+        self.labels = self.keyed_table(
+            "labels", f"cell_id bigint, n_docs bigint, {TOPICS_SCHEMA}", BY_CELL
+        )
+        self.term_totals = self.keyed_table(
+            "term_totals", "cell_id bigint, term string, term_count bigint", ["cell_id", "term"]
+        )
 
     def transform(self, documents: DataFrame) -> DataFrame:
         tokenized = with_terms(assign_cells(documents, self.grid), self.tokenizer)
         return tokenized.select("cell_id", "doc_id", "terms")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.models.read(before=batch_id)
-        corpus = ShardedCorpus.of(batch, "cell_id", self.settings.shard_terms)
-        untouched = earlier.join(corpus.groups, "cell_id", "left_anti")
-        updated = lda.fit(corpus, self.settings, earlier)
-        self.models.replace(untouched.unionByName(updated), batch_id)
-        self.labels.replace(summarize_models(self.models.read(), "cell_id"), batch_id)
+        corpus = lda.sharded(batch, "cell_id")
+        before = self.term_totals.read(before=batch_id).withColumnRenamed("term_count", "before")
+        grown = (
+            counts_of_terms(corpus.documents, BY_CELL)
+            .join(before, self.term_totals.key, "left")
+            .selectExpr("cell_id", "term", "term_count + ifnull(before, 0) AS term_count")
+        )
+        totals = self.term_totals.merge(grown, number=batch_id)
+        learnt = lda.carry_on(corpus, self.settings, self.models.read(before=batch_id), totals)
+        updated = self.models.merge(learnt, number=batch_id)
+        self.labels.merge(summarize_models(updated, "cell_id"), number=batch_id)

@@ -1,11 +1,14 @@
 """Jobs on the live log of geotagged URL sets."""
 
+from datetime import timedelta
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewords.functions.web import IS_WEB_PAGE
 from placewords.operators import crawl
+from placewords.operators.joins import lookup_join, salted_join
 from placewords.storage import materialize
 from placewords.streaming.job import StreamingJob
 
@@ -41,7 +44,11 @@ class VisitsToCorpus(StreamingJob):
         return crawl.located_visits(_without_nearby_copies(records))
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        self.corpus.append(crawl.attach_pages(materialize(batch), self._pages), batch_id)
+        visits = materialize(batch)
+        urls = visits.selectExpr("xxhash64(url) AS url_hash").distinct()
+        hashed = self._pages.withColumn("url_hash", F.xxhash64("url"))
+        visited = lookup_join(hashed, urls, visits.count(), ["url_hash"], ["url"]).drop("url_hash")
+        self.corpus.append(crawl.attach_pages(visits, visited), batch_id)
 
 
 class UrlQueue(StreamingJob):
@@ -76,49 +83,51 @@ class UrlQueue(StreamingJob):
 class VisitFetchPairs(StreamingJob):
     """Appends to `pairs` each visit with the web pages fetched for it within `max_wait`.
 
-    Watermarks drop a visit from the state once no fetch can match it any more. They assume that
-    neither log is out of order by more than `max_disorder`. The visits of each URL are spread over
-    `n_salts` state partitions, a number that must stay the same for the life of the checkpoint.
+    Either log may deliver a row at any time, and a watermark would lose the pairs of a late one.
+    So visits and fetches go to tables instead of streaming state. A batch is joined with the part
+    of them that lies near its own times, and writes the pairs whose later half it brings.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        max_wait: str = "24 hours",
-        max_disorder: str = "1 hour",
-        n_salts: int = 8,
+        self, spark: SparkSession, folder: str, max_wait: timedelta = timedelta(hours=24)
     ) -> None:
         super().__init__(spark, folder)
-        self.max_wait, self.max_disorder, self.n_salts = max_wait, max_disorder, n_salts
-        self.pairs = self.table(
-            "pairs", "record_id bigint, url_pos int, fetch_id bigint, wait_s bigint"
-        )
+        self._max_wait_micros = max_wait // timedelta(microseconds=1)
+        visit = "record_id bigint, url_pos int"
+        self.pairs = self.table("pairs", f"{visit}, fetch_id bigint, wait_s bigint")
+        self._visits = self.table("visits", f"{visit}, url string, loaded_at bigint")
+        self._fetches = self.table("fetches", "fetch_id bigint, url string, fetched_at bigint")
 
     def transform(self, records: DataFrame, fetches: DataFrame) -> DataFrame:
-        distinct = (
-            records.select("record_id", "urls", "loaded_at")
-            .transform(_without_nearby_copies)
-            .withWatermark("loaded_at", self.max_disorder)
-            .dropDuplicates(["record_id", "loaded_at"])
+        # Parquet skips by the range of plain numbers, but not of Spark's default timestamps.
+        sets = records.selectExpr("record_id", "urls", "unix_micros(loaded_at) AS loaded_at")
+        pages = fetches.where(IS_WEB_PAGE).selectExpr(
+            "fetch_id", "url", "unix_micros(fetched_at) AS fetched_at"
         )
-        visits = crawl.explode_urls(distinct).selectExpr(
-            "*", f"pmod(hash(record_id, url_pos), {self.n_salts}) AS salt"
-        )
-        pages = (
-            fetches.where(IS_WEB_PAGE)
-            .withWatermark("fetched_at", self.max_disorder)
-            .selectExpr(
-                "fetch_id",
-                "fetched_at",
-                "url AS page_url",
-                f"explode(sequence(0, {self.n_salts - 1})) AS page_salt",
-            )
-        )
-        in_time = f"fetched_at >= loaded_at AND fetched_at <= loaded_at + INTERVAL {self.max_wait}"
-        pairs = visits.join(pages, F.expr(f"url = page_url AND salt = page_salt AND {in_time}"))
-        wait_s = "(unix_micros(fetched_at) - unix_micros(loaded_at)) div 1000000 AS wait_s"
-        return pairs.selectExpr("record_id", "url_pos", "fetch_id", wait_s)
+        return sets.unionByName(pages, allowMissingColumns=True)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        self.pairs.append(batch, batch_id)
+        events, reach = materialize(batch), self._max_wait_micros
+        time = "ifnull(loaded_at, fetched_at)"
+        first, last = events.selectExpr(f"min({time})", f"max({time})").first()
+        if first is None:
+            return
+        old_visits, old_fetches = (
+            table.read(before=batch_id).where(F.col(column).between(first - reach, last + reach))
+            for table, column in ((self._visits, "loaded_at"), (self._fetches, "fetched_at"))
+        )
+        records = events.where("record_id IS NOT NULL").select("record_id", "urls", "loaded_at")
+        unseen = crawl.distinct_visits(records).join(old_visits, "record_id", "left_anti")
+        visits = self._visits.append(unseen, batch_id)
+        fetches = self._fetches.append(events.where("fetch_id IS NOT NULL"), batch_id)
+
+        def paired(some_visits: DataFrame, some_fetches: DataFrame) -> DataFrame:
+            return salted_join(some_visits, some_fetches, ["url"], ["record_id", "url_pos"])
+
+        pairs = (
+            paired(visits, fetches.unionByName(old_fetches))
+            .unionByName(paired(old_visits, fetches))
+            .where(f"fetched_at - loaded_at BETWEEN 0 AND {reach}")
+            .selectExpr("*", "(fetched_at - loaded_at) div 1000000 AS wait_s")
+        )
+        self.pairs.append(pairs, batch_id)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from placewords import storage
+from placewords.sources import commits
 from placewords.sources.commits import KeyedTable, Table
 from tests.helpers import rows_of
 
@@ -59,6 +60,17 @@ def test_merges_replace_delete_and_restore_keys(spark, tmp_path):
     assert rows_of(table.read()) == expected
 
 
+def test_numbered_merges_count_once_and_compact_from_time_to_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MERGES_PER_COMPACTION", 2)
+    table = KeyedTable(spark, str(tmp_path), "id long, batch int", ["id"])
+    for batch in (0, 1, 2, 2, 3):
+        changes = spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS batch")
+        assert rows_of(table.merge(changes, number=batch)) == rows_of(changes)
+    assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+    assert rows_of(table.read(before=2)) == [(0, 0), (1, 1), (2, 1)]
+    assert Table(spark, str(tmp_path), "id long").live_numbers() == [2, 3]
+
+
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     first, second = (storage.scratch_folder(spark, "test") for _ in range(2))
     assert first != second and storage.exists(spark, first)
