@@ -15,9 +15,17 @@ IS_WEB_PAGE = "(status = 200 AND contains(content_type, 'text/html'))"
 
 # The rest of a tag. A quote only opens a value after `=`, and hides any `>` until it closes.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+(?:>|\z)"""
+_SCRIPT_END = r"</script[\s/>]"
+# After `<!--` and until `-->`, a script may write an inner script, whose end tag is not its own.
+_INNER_SCRIPT = rf"<script[\s/>] (?: (?!-->|{_SCRIPT_END}) . )*+ (?: {_SCRIPT_END} )?+"
+_ESCAPED_SCRIPT = rf"<!(?=--) (?: {_INNER_SCRIPT} | (?!-->|{_SCRIPT_END}) . )*+"
+_SCRIPT = rf"(?: [^<]++ | {_ESCAPED_SCRIPT} | (?!{_SCRIPT_END}) < )*+"
 # Every branch also ends with the page, so unterminated markup is scanned once and not per `<`.
+# The second group is the content of a title or text area, in which nothing is markup.
 _MARKUP = rf"""(?isx) < (?:
-      (script|style) (?=[\s/>]) {_TAG_REST} .*? (?: </\1 (?=[\s/>]) {_TAG_REST} | \z)
+      script (?=[\s/>]) {_TAG_REST} {_SCRIPT} (?: </script {_TAG_REST} | \z)
+    | style (?=[\s/>]) {_TAG_REST} .*? (?: </style (?=[\s/>]) {_TAG_REST} | \z)
+    | (title|textarea) (?=[\s/>]) {_TAG_REST} (.*?) (?: </\1 (?=[\s/>]) {_TAG_REST} | \z)
     | /?[a-z] {_TAG_REST}
     | !-- (?: -?> | .*? (?: --!?> | \z))
     | [!?/] [^>]*+ (?: > | \z)
@@ -58,9 +66,14 @@ def _decode_entities(texts: pd.Series) -> pd.Series:
     return texts.map(_unescape, na_action="ignore")
 
 
-def html_to_text(page: Column | str, markup_becomes: str = "") -> Column:
-    """Replace scripts, styles, comments and tags, then decode the entities once."""
-    return _decode_entities(F.regexp_replace(page, _MARKUP, markup_becomes))
+def strip_markup(page: Column | str, keep_words_apart: bool) -> Column:
+    """Remove scripts, styles, comments and tags, or make each a line break."""
+    return F.regexp_replace(page, _MARKUP, "\n$2\n" if keep_words_apart else "$2")
+
+
+def decode_entities(text: Column) -> Column:
+    """Decode named and numeric entities once. Only a text with an ampersand is sent to Python."""
+    return F.coalesce(_decode_entities(F.when(text.contains("&"), text)), text)
 
 
 def normalize_whitespace(text: Column, separator: str = "") -> Column:
@@ -68,12 +81,16 @@ def normalize_whitespace(text: Column, separator: str = "") -> Column:
     return F.array_join(_trimmed_pieces(text, _PIECE_BORDER), separator)
 
 
+def readable_text(stripped: Column, keep_words_apart: bool) -> Column:
+    """A page without its markup as one line of text, as long as the corpus format allows."""
+    line = normalize_whitespace(decode_entities(stripped), " " if keep_words_apart else "")
+    return F.substring(line, 1, MAX_TEXT_LENGTH)
+
+
 def page_text(page: Column | str, keep_words_apart: bool) -> Column:
-    """The readable text of a page on one line, as long as the corpus format allows.
+    """The readable text of a page.
 
     Corpus files traditionally glue neighbouring elements and lines together. Topic models do
     better with `keep_words_apart`, which puts one space there.
     """
-    text = html_to_text(page, "\n" if keep_words_apart else "")
-    line = normalize_whitespace(text, " " if keep_words_apart else "")
-    return F.substring(line, 1, MAX_TEXT_LENGTH)
+    return readable_text(strip_markup(page, keep_words_apart), keep_words_apart)

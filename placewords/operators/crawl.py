@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from placewords.functions.numbers import finite
 from placewords.functions.text import Tokenizer
-from placewords.functions.web import IS_WEB_PAGE, page_text, split_url_set
+from placewords.functions.web import IS_WEB_PAGE, readable_text, split_url_set, strip_markup
 from placewords.operators.joins import salted_join
 from placewords.operators.ranking import latest, top_k
-from placewords.operators.terms import term_counts
+from placewords.operators.terms import with_terms
 
 VISIT_DOCUMENTS_SCHEMA = (
     "record_id bigint, url_pos int, url string, x double, y double, text string"
@@ -50,9 +50,10 @@ def latest_responses(fetches: DataFrame) -> DataFrame:
 
 def extract_pages(responses: DataFrame, keep_words_apart: bool) -> DataFrame:
     """Replace `html` by the readable `text`, and add the `outcome` of a visit to the page."""
-    text = page_text(F.expr(f"if({IS_WEB_PAGE}, html, NULL)"), keep_words_apart)
+    stripped = strip_markup(F.expr(f"if({IS_WEB_PAGE}, html, NULL)"), keep_words_apart)
     # Filters stop at a generator. Pushed below a projection, each would extract the text again.
-    pages = responses.withColumn("text", F.explode(F.array(text))).drop("html")
+    text = F.explode(F.array(readable_text(F.col("html"), keep_words_apart)))
+    pages = responses.withColumn("html", stripped).withColumn("text", text).drop("html")
     return pages.withColumn("outcome", F.expr(_OUTCOME))
 
 
@@ -112,6 +113,17 @@ def top_pages(visits: DataFrame, responses: DataFrame, k: int) -> DataFrame:
 
 
 def visited_term_counts(visits: DataFrame, pages: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Term counts per cell over all visits. A page is read once per cell, times its visits."""
-    visited = _visits_per_url(visits, "cell_id").join(pages, "url")
-    return term_counts(visited, tokenizer, copies="n_visits")
+    """Term counts per cell over all visits. Each page is tokenized once."""
+    return (
+        _visits_per_url(visits, "cell_id")
+        .join(with_terms(pages, tokenizer), "url")
+        .selectExpr("cell_id", "n_visits", "explode(terms) AS term")
+        .groupBy("cell_id", "term")
+        .agg(F.sum("n_visits").alias("term_count"))
+    )
+
+
+def visits_with_terms(corpus: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`with_terms` for visits that carry their page's text, tokenizing each `url` once."""
+    pages = with_terms(corpus.select("url", "text").distinct(), tokenizer)
+    return attach_pages(corpus.drop("text"), pages)

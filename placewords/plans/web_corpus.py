@@ -6,7 +6,7 @@ from placewords.functions.grid import Grid
 from placewords.operators import crawl
 from placewords.operators.cells import assign_cells
 from placewords.operators.terms import with_terms
-from placewords.operators.topics import CorpusModel, TopicSettings, cell_topics
+from placewords.operators.topics import CorpusModel, TopicSettings, topics_from_terms
 from placewords.plans.topic_run import write_result
 from placewords.sources.commits import Table
 from placewords.sources.geo_csv import read_url_files, write_corpus
@@ -43,8 +43,10 @@ def run_from_visits(
     if not corpus.live_numbers():
         pages = crawl.readable_pages(crawl.latest_responses(fetches), keep_words_apart=True)
         corpus.replace(crawl.attach_pages(crawl.located_visits(records), pages))
-    documents = corpus.read().selectExpr("xxhash64(record_id, url_pos) AS doc_id", "x", "y", "text")
-    cells = cell_topics(assign_cells(documents, grid), settings)
+    visits = assign_cells(corpus.read(), grid).selectExpr(
+        "cell_id", "xxhash64(record_id, url_pos) AS doc_id", "url", "text"
+    )
+    cells = topics_from_terms(crawl.visits_with_terms(visits, settings.tokenizer), settings)
     return write_result(cells.selectExpr("*", *grid.cell_shape), output)
 
 

@@ -105,6 +105,10 @@ def test_markup_and_entities_follow_html(spark):
         "a<p class=it's>b<p don't>c": "a b c",
         "3 < 4 <5 > 2": "3 < 4 <5 > 2",
         "a<SCRIPT type='x'>if (a<b) '<!--'</ScRiPt >b<style>p>a{}</style>c": "a b c",
+        "<title>the <script> tag</title><p>whole body</p>": "the <script> tag whole body",
+        "<TEXTAREA rows=2>if a<b then c>d &lt; $1</textarea >e": "if a<b then c>d < $1 e",
+        "<script><!--<script>x</script>secret--></script>ok": "ok",
+        "<script><!-- --><script></script>ok<script><!--<script>--></script>too": "ok too",
         "a<scripted>b</scripted>c": "a b c",
         "a<!-- <script> -->b<!-->c<?xml ?>d<!DOCTYPE html>e": "a b c d e",
         "&lt;b&gt; &amp;amp; &#233;&#xF6;&eacute &notanentity &Aogon;": "<b> &amp; éöé ¬anentity Ą",
@@ -116,8 +120,15 @@ def test_markup_and_entities_follow_html(spark):
     assert_maps(spark, web.page_text("text", keep_words_apart=True), cases)
 
 
+def test_only_texts_with_an_ampersand_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(web, "_decode_entities", lambda sent: F.concat(F.lit("sent "), sent))
+    cases = {'<a href="?a&b">plain</a>': "plain", "a &amp; b": "sent a &amp; b"}
+    assert_maps(spark, web.page_text("text", keep_words_apart=False), cases)
+
+
 def test_long_pages_are_cut_by_code_points_and_broken_markup_takes_linear_time(spark):
     pages = ["🙂" * 140_000, "ok" + "<a b='" * 100_000, "ok<p " + "a=b " * 100_000 + ">"]
     pages += ["ok" + "<!--<script>" * 100_000, "a" + "\t" * 130_000 + "b"]
+    pages += ["ok" + "<script><!--" * 100_000]
     length = F.length(web.page_text("text", keep_words_apart=False))
-    assert evaluate(spark, length, pages) == [text.MAX_TEXT_LENGTH, 2, 2, 2, 130_002]
+    assert evaluate(spark, length, pages) == [text.MAX_TEXT_LENGTH, 2, 2, 2, 130_002, 2]
