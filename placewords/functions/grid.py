@@ -7,28 +7,27 @@ columns although doubles would make it two.
 
 import math
 from dataclasses import astuple, dataclass
-from decimal import Decimal
 from fractions import Fraction
 from typing import Literal
 
-from placewords.functions.numbers import EXACT_TYPE, double_literal, exact
+from placewords.functions.numbers import UNIT_DIGITS, double_literal, from_units, in_units
 from placewords.functions.rectangles import Area
 
+# Cells, rows and columns are numbered in 64 bits.
+MOST_CELLS = 9 * 10**18
+
 # Doubles can misplace a point only if it is this close to an edge, relative to its coordinates.
 _EDGE_DOUBT = "1e-14D"
-_LARGEST = 10**17
 
 
-def edge(origin: str, steps: str, side: str = "side") -> str:
+def edge(origin: str, steps: str, side: str = "side", scale: str = "scale") -> str:
     """The double nearest to `origin + steps * side`, so that neighbours share identical edges."""
-    # A plain product would exceed 38 digits, and Spark would cut it to six decimal places.
-    units = f"cast(bigint({side}) AS decimal(18, 0))"
-    whole = f"cast(({steps}) * bigint({side}) AS {EXACT_TYPE})"
-    fraction = f"cast({steps} AS decimal(18, 0)) * cast({side} - {units} AS decimal(18, 18))"
-    return f"double({exact(origin)} + {whole} + {fraction})"
+    return from_units(f"{in_units(origin, scale)} + ({steps}) * {side}", scale)
 
 
-def _lane(origin: str, point: str, sign: str, side: str, used_step: str, n_lanes: str) -> str:
+def _lane(
+    origin: str, point: str, sign: str, side: str, scale: str, used_step: str, n_lanes: str
+) -> str:
     """The column (`sign` is +) or row (-) of a coordinate, counted from the grid's `origin`.
 
     Decimals are slow, so they only settle the points on or next to an edge.
@@ -36,7 +35,7 @@ def _lane(origin: str, point: str, sign: str, side: str, used_step: str, n_lanes
     steps = f"({sign}({point} - {origin}) / {used_step})"
     nearest = f"bigint(rint({steps}))"
     doubt = f"{_EDGE_DOUBT} * (abs({origin}) + abs({point}))"
-    is_past_edge = f"{sign}{point} > {sign}{edge(origin, sign + nearest, side)}"
+    is_past_edge = f"{sign}{point} > {sign}{edge(origin, sign + nearest, side, scale)}"
     return f"""CASE
         WHEN abs({steps} - {nearest}) * {used_step} > {doubt} THEN floor({steps})
         WHEN {is_past_edge} THEN least({nearest}, {n_lanes} - 1)
@@ -48,21 +47,22 @@ def cell_of_point(
     tlx: str = "tlx",
     tly: str = "tly",
     side: str = "side",
+    scale: str = "scale",
     used_step: str = "used_step",
     n_cols: str = "n_cols",
     n_rows: str = "n_rows",
 ) -> str:
     """The number of the cell that holds `x, y`, for a point known to lie on the grid.
 
-    `side` is the cell side as a decimal, and `used_step` the same as a double.
+    `side` is the cell side in units of `10 ** -scale`, and `used_step` the same as a double.
     """
-    row = _lane(tly, "y", "-", side, used_step, n_rows)
-    column = _lane(tlx, "x", "+", side, used_step, n_cols)
+    row = _lane(tly, "y", "-", side, scale, used_step, n_rows)
+    column = _lane(tlx, "x", "+", side, scale, used_step, n_cols)
     return f"({row} * {n_cols} + {column})"
 
 
-def _decimal(value: float) -> Decimal:
-    return Decimal(repr(float(value)))
+def _decimal(value: float) -> Fraction:
+    return Fraction(repr(float(value)))
 
 
 @dataclass(frozen=True)
@@ -82,23 +82,36 @@ class Grid:
             raise ValueError(f"The step must be a finite number above zero, not {self.step}")
         if self.partial not in ("drop", "clip"):
             raise ValueError(f"partial must be 'drop' or 'clip', not {self.partial!r}")
-        if max(*map(abs, astuple(self.area)), self.n_cells, 1 / self.side) >= _LARGEST:
-            raise ValueError(f"The grid is too large or too fine for exact edges: {self}")
+        numbers = [*map(_decimal, astuple(self.area)), self.side]
+        if self.n_cells >= MOST_CELLS or any(self._in_units(value) % 1 for value in numbers):
+            raise ValueError(f"The grid has too many cells or digits for exact edges: {self}")
+
+    @property
+    def _scale(self) -> int:
+        return UNIT_DIGITS - 1 - math.floor(math.log10(max(map(abs, astuple(self.area)))))
+
+    def _in_units(self, value: Fraction) -> Fraction:
+        return value * Fraction(10) ** self._scale
+
+    @property
+    def side_and_scale(self) -> tuple[str, str]:
+        """The cell side in whole units and the scale of those units, as SQL constants."""
+        return f"{self._in_units(self.side)}BD", f"({self._scale})"
 
     @property
-    def _width(self) -> Decimal:
+    def _width(self) -> Fraction:
         return _decimal(self.area.brx) - _decimal(self.area.tlx)
 
     @property
-    def _height(self) -> Decimal:
+    def _height(self) -> Fraction:
         return _decimal(self.area.tly) - _decimal(self.area.bry)
 
     @property
-    def side(self) -> Decimal:
+    def side(self) -> Fraction:
         return min(_decimal(self.step), self._width, self._height)
 
-    def _lanes(self, length: Decimal) -> int:
-        cells = Fraction(length) / Fraction(self.side)
+    def _lanes(self, length: Fraction) -> int:
+        cells = length / self.side
         return math.ceil(cells) if self.partial == "clip" else math.floor(cells)
 
     @property
@@ -131,8 +144,8 @@ class Grid:
     def cell_of_point(self) -> str:
         """The number of the cell that holds `x, y`, for a point in the covered area."""
         tlx, tly, _, _ = self.area.literals
-        side, used_step = f"{self.side:f}BD", double_literal(self.side)
-        return cell_of_point(tlx, tly, side, used_step, f"{self.n_cols}L", f"{self.n_rows}L")
+        sizes = double_literal(self.side), f"{self.n_cols}L", f"{self.n_rows}L"
+        return cell_of_point(tlx, tly, *self.side_and_scale, *sizes)
 
     @property
     def cell_or_null(self) -> str:
@@ -143,13 +156,13 @@ class Grid:
     def cell_shape(self) -> list[str]:
         """The bounds and edge flags of the cell whose number is in the column `cell_id`."""
         tlx, tly, brx, bry = self.area.literals
-        side = f"{self.side:f}BD"
+        side = self.side_and_scale
         row, column = f"(cell_id div {self.n_cols})", f"(cell_id % {self.n_cols})"
         return [
-            f"{edge(tlx, column, side)} AS tlx",
-            f"{edge(tly, f'-{row}', side)} AS tly",
-            f"least({edge(tlx, f'{column} + 1', side)}, {brx}) AS brx",
-            f"greatest({edge(tly, f'-{row} - 1', side)}, {bry}) AS bry",
+            f"{edge(tlx, column, *side)} AS tlx",
+            f"{edge(tly, f'-{row}', *side)} AS tly",
+            f"least({edge(tlx, f'{column} + 1', *side)}, {brx}) AS brx",
+            f"greatest({edge(tly, f'-{row} - 1', *side)}, {bry}) AS bry",
             f"{column} = 0 AS owns_left",
             f"{row} = 0 AS owns_top",
         ]

@@ -1,8 +1,9 @@
 """Finite, exact and printable numbers."""
 
-# Two digits short of Spark's widest decimal, so that two additions lose nothing.
-EXACT_TYPE = "decimal(36, 18)"
-EXACT_RESOLUTION = "0.000000000000000001BD"
+# A grid counts in whole units of 10 ** -scale, with a scale of its own that gives its largest bound
+# this many digits. That is one short of Spark's widest decimal, which leaves room for sums.
+UNIT_DIGITS = 37
+UNITS_TYPE = "decimal(38, 0)"
 
 _DECIMAL_NUMBER = r"\A *+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+) *+\z"
 # One forced decimal place, and enough optional ones for the smallest double.
@@ -19,14 +20,22 @@ def finite(*values: str) -> str:
     return "(" + " AND ".join(f"abs({value}) < double('inf')" for value in values) + ")"
 
 
-def exact(value: str) -> str:
-    """The decimal that a double prints as, so 0.1 is one tenth. Null from 1e18 upwards."""
-    return f"try_cast({value} AS {EXACT_TYPE})"
+def in_units(value: str, scale: str = "scale") -> str:
+    """The decimal that a double prints as, times `10 ** scale`, rounded. Null if too large."""
+    digits = f"substring_index(string({value}), 'E', 1)"
+    exponent = f"int(split_part(string({value}) || 'E0', 'E', 2))"
+    shifted = f"try_cast({digits} || 'E' || ({exponent} + {scale}) AS {UNITS_TYPE})"
+    return f"if({value} = 0, 0BD, {shifted})"
 
 
-def exact_distance(start: str, end: str) -> str:
-    """`end - start` as a decimal, free of binary noise: 41.4 - 41.1 is 0.3."""
-    return f"({exact(end)} - {exact(start)})"
+def from_units(units: str, scale: str = "scale") -> str:
+    """The double nearest to a whole number of units."""
+    return f"double(string({units}) || 'E' || -({scale}))"
+
+
+def units_between(start: str, end: str) -> str:
+    """`end - start` in units, free of binary noise: 41.4 - 41.1 is 0.3."""
+    return f"({in_units(end)} - {in_units(start)})"
 
 
 def parse_number(text: str) -> str:

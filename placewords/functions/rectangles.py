@@ -7,7 +7,7 @@ that pairs a requested rectangle with a stored one holds the latter in `OLD_BOUN
 import math
 from dataclasses import astuple, dataclass
 
-from placewords.functions.numbers import double_literal, exact_distance
+from placewords.functions.numbers import double_literal
 
 BOUNDS = ("tlx", "tly", "brx", "bry")
 OLD_BOUNDS = ("old_tlx", "old_tly", "old_brx", "old_bry")
@@ -35,12 +35,14 @@ def holds_point(tlx: str, tly: str, brx: str, bry: str) -> str:
     return f"(x >= {tlx} AND x <= {brx} AND y >= {bry} AND y <= {tly})"
 
 
-def surface(tlx: str, tly: str, brx: str, bry: str) -> str:
-    """Width times height. Rectangles of equal size get equal values wherever they lie."""
+def length(start: str, end: str) -> str:
+    """`end - start` as a double. Equal lengths of short decimals stay equal wherever they lie."""
+    first, last = (f"try_cast({value} AS decimal(36, 18))" for value in (start, end))
+    return f"ifnull(if({end} - {start} > 1e-6D, double({last} - {first}), NULL), {end} - {start})"
 
-    def length(start: str, end: str) -> str:
-        return f"coalesce(nullif(double({exact_distance(start, end)}), 0), {end} - {start})"
 
+def surface(tlx: str, tly: str, brx: str, bry: str) -> str:
+    """Width times height."""
     return f"({length(tlx, brx)} * {length(bry, tly)})"
 
 

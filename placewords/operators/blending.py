@@ -6,12 +6,13 @@ heaviest labels win.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.functions.grid import Grid
-from placewords.functions.numbers import EXACT_RESOLUTION, EXACT_TYPE, exact_distance
+from placewords.functions.numbers import UNITS_TYPE, from_units, units_between
 from placewords.functions.rectangles import (
     BOUNDS,
     BOUNDS_AS_OLD,
@@ -20,19 +21,20 @@ from placewords.functions.rectangles import (
     OVERLAP,
     common_share,
     holds_point,
+    length,
 )
 from placewords.functions.text import Tokenizer
 from placewords.operators.joins import salted_join
-from placewords.operators.ranking import largest_k, latest, top_k_by_score
+from placewords.operators.ranking import each_own_k, largest_k, latest, top_k_by_score
 from placewords.operators.regions import SAME_AREA, distinct_areas
-from placewords.operators.requests import SAME_ANALYSIS, Questions, with_grid
+from placewords.operators.requests import SAME_ANALYSIS, Questions, with_grid, with_side
 from placewords.operators.spatial_joins import overlapping_rectangles
 from placewords.operators.stored_cells import latest_entries
 from placewords.operators.terms import (
     as_topics,
-    counts_of_terms,
+    positions_in_rectangles,
     term_counts,
-    terms_in_rectangles,
+    term_counts_at_positions,
     weighted_top_terms,
 )
 from placewords.storage import materialize
@@ -50,14 +52,17 @@ def scaled_topics(overlaps: DataFrame, *keep: str) -> DataFrame:
 def heaviest_labels(candidates: DataFrame, group: Sequence[str], max_k: int) -> DataFrame:
     """Each group's `k` heaviest labels with `topic_rank`, where no `k` exceeds `max_k`."""
     distinct = candidates.groupBy(*group, "k", "label").agg(F.max("weight").alias("weight"))
-    top = top_k_by_score(distinct, group, "weight", "label", max_k, WEIGHT_TOLERANCE, "topic_rank")
-    return top.where("topic_rank <= k").drop("k")
 
+    def top(rows: DataFrame, k: int) -> DataFrame:
+        return top_k_by_score(rows, group, "weight", "label", k, WEIGHT_TOLERANCE, "topic_rank")
 
-def _onto_lanes(rows: DataFrame, axis: str, near: str, far: str, length: str) -> DataFrame:
-    """Copy each row to the columns or rows of a grid that a stretch of the given length overlaps.
+    return each_own_k(distinct, max_k, top, "topic_rank").drop("k")
 
-    `near` and `far` are the distances of the overlap's ends from the grid's origin. Adds the lane
+
+def _onto_lanes(rows: DataFrame, axis: str, near: str, far: str, whole: str) -> DataFrame:
+    """Copy each row to the columns or rows of a grid that a stretch of length `whole` overlaps.
+
+    `near` and `far` count the units from the grid's origin to the overlap's ends. Adds the lane
     as `cell_<axis>`, and the part of the stretch that falls in it as `<axis>_share`.
     """
     overlap = """CASE
@@ -69,15 +74,10 @@ def _onto_lanes(rows: DataFrame, axis: str, near: str, far: str, length: str) ->
     last_on_grid = f"least(last, n_{axis}s - 1)"
     shares = f"""transform(
         sequence(first, {last_on_grid}),
-        lane -> struct(lane, try_divide(double({overlap}), length)))"""
+        lane -> struct(lane, try_divide({from_units(overlap)}, length)))"""
     return (
-        rows.selectExpr(
-            "*",
-            f"cast({near} AS {EXACT_TYPE}) AS near",
-            f"cast({far} AS {EXACT_TYPE}) AS far",
-            f"double({length}) AS length",
-        )
-        .selectExpr("*", "near div side AS first", f"(far - {EXACT_RESOLUTION}) div side AS last")
+        rows.selectExpr("*", f"{near} AS near", f"{far} AS far", f"{whole} AS length")
+        .selectExpr("*", "near div side AS first", "(far - 1) div side AS last")
         .selectExpr(
             *rows.columns,
             f"inline(if(first <= {last_on_grid}, {shares}, NULL)) AS (cell_{axis}, {axis}_share)",
@@ -88,24 +88,24 @@ def _onto_lanes(rows: DataFrame, axis: str, near: str, far: str, length: str) ->
 def onto_new_cells(old_cells: DataFrame) -> DataFrame:
     """Copy each old cell to the cells of a new grid that it overlaps, by arithmetic alone.
 
-    A row holds the old cell in `old_tlx` and so on, and the new grid as its area's bounds, `side`,
-    `n_cols` and `n_rows`. It comes back with the new `cell_id` and with `f`.
+    A row holds the old cell in `old_tlx` and so on, and the new grid as its area's bounds, `scale`,
+    `side`, `n_cols` and `n_rows`. It comes back with the new `cell_id` and with `f`.
     """
     left, top, right, bottom = COMMON_BOUNDS
     touching = old_cells.where(f"old_tlx < old_brx AND old_bry < old_tly AND {OVERLAP}")
     in_columns = _onto_lanes(
         touching,
         "col",
-        near=exact_distance("tlx", left),
-        far=exact_distance("tlx", right),
-        length=exact_distance("old_tlx", "old_brx"),
+        near=units_between("tlx", left),
+        far=units_between("tlx", right),
+        whole=length("old_tlx", "old_brx"),
     )
     in_cells = _onto_lanes(
         in_columns,
         "row",
-        near=exact_distance(top, "tly"),
-        far=exact_distance(bottom, "tly"),
-        length=exact_distance("old_bry", "old_tly"),
+        near=units_between(top, "tly"),
+        far=units_between(bottom, "tly"),
+        whole=length("old_bry", "old_tly"),
     )
     return in_cells.selectExpr(
         *old_cells.columns, "cell_row * n_cols + cell_col AS cell_id", "col_share * row_share AS f"
@@ -114,12 +114,14 @@ def onto_new_cells(old_cells: DataFrame) -> DataFrame:
 
 def onto_grid(cells: DataFrame, grid: Grid, *keep: str) -> DataFrame:
     """`onto_new_cells` for cells with plain bounds and one grid that is known in advance."""
+    side, scale = grid.side_and_scale
     return onto_new_cells(
         cells.selectExpr(
             *keep,
             *BOUNDS_AS_OLD,
             *grid.area.columns,
-            f"{grid.side:f}BD AS side",
+            f"{side} AS side",
+            f"{scale} AS scale",
             f"{grid.n_cols}L AS n_cols",
             f"{grid.n_rows}L AS n_rows",
         )
@@ -128,12 +130,9 @@ def onto_grid(cells: DataFrame, grid: Grid, *keep: str) -> DataFrame:
 
 def regrid_topics(runs: DataFrame, entries: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Answer each valid run at other steps, given in percent of its cell side, from its cells."""
-    # The side is scaled in two parts because one product would be cut to fewer decimal places.
-    scaled_side = f"""
-        try_cast((side div 1) * 0.01BD * step_percent AS {EXACT_TYPE})
-        + cast(cast(side % 1 AS decimal(18, 18)) * 0.01BD * step_percent AS {EXACT_TYPE})"""
-    steps = F.explode(F.lit(sorted(set(percents))))
-    grids = with_grid(with_grid(runs).withColumn("step_percent", steps), scaled_side)
+    hundredth = f"cast(string(side) || 'E-2' AS {UNITS_TYPE})"
+    steps = with_grid(runs).withColumn("step_percent", F.explode(F.lit(sorted(set(percents)))))
+    grids = with_side(steps, f"try_multiply({hundredth}, step_percent)")
     old_cells = latest_entries(entries).selectExpr("run_id", "topics", *BOUNDS_AS_OLD)
     new_cell = ["run_id", "step_percent", "cell_id"]
     on_grids = salted_join(old_cells, grids, ["run_id"], spread_by=OLD_BOUNDS)
@@ -165,12 +164,11 @@ def merge_topics(
     )
     old = scaled_topics(reached, "question_id", "k")
 
-    outside = terms_in_rectangles(documents, chosen, tokenizer).where(
-        f"NOT {holds_point(*OLD_BOUNDS)}"
-    )
-    counts = counts_of_terms(outside, ["question_id", "k"])
+    outside = positions_in_rectangles(documents, chosen).where(f"NOT {holds_point(*OLD_BOUNDS)}")
+    counts = term_counts_at_positions(documents, outside, tokenizer, ["question_id", "k"])
     # A term outside the new part's own top k is beaten by k labels, whatever the old topics are.
-    new = weighted_top_terms(counts, max_k, ["question_id", "k"]).selectExpr(
+    top = partial(weighted_top_terms, group=["question_id", "k"])
+    new = each_own_k(counts, max_k, top, "term_rank").selectExpr(
         "question_id", "k", "term AS label", "weight"
     )
     merged = heaviest_labels(old.unionByName(new), ["question_id"], max_k)

@@ -76,7 +76,7 @@ def adaptive_cells(points: DataFrame, grid: Grid, parts: int, max_depth: int) ->
     n_cols = f"shiftleft({grid.n_cols}L, depth)"
     span = f"shiftleft(1L, {max_depth} - depth)"
     tlx, tly, _, _ = grid.area.literals
-    side = f"{finest.side:f}BD"
+    side = finest.side_and_scale
     return (
         with_zoom_levels(counts, grid, max_depth)
         .groupBy(F.col("zoom").alias("depth"), "cell_id")
@@ -91,10 +91,10 @@ def adaptive_cells(points: DataFrame, grid: Grid, parts: int, max_depth: int) ->
         .selectExpr(
             "depth",
             "cell_id",
-            f"{edge(tlx, f'cell_col * {span}', side)} AS tlx",
-            f"{edge(tly, f'-cell_row * {span}', side)} AS tly",
-            f"{edge(tlx, f'(cell_col + 1) * {span}', side)} AS brx",
-            f"{edge(tly, f'-(cell_row + 1) * {span}', side)} AS bry",
+            f"{edge(tlx, f'cell_col * {span}', *side)} AS tlx",
+            f"{edge(tly, f'-cell_row * {span}', *side)} AS tly",
+            f"{edge(tlx, f'(cell_col + 1) * {span}', *side)} AS brx",
+            f"{edge(tly, f'-(cell_row + 1) * {span}', *side)} AS bry",
             "n_docs",
         )
     )

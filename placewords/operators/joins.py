@@ -13,8 +13,8 @@ BROADCAST_ROWS = 500_000
 # A key is split once it holds more rows than this.
 ROWS_PER_SALT = 100_000
 
-# Any key beyond the most frequent ones holds under 1/_MAX_HOT_KEYS of the rows.
-_MAX_HOT_KEYS = 1000
+# Any key beyond the most frequent ones holds less than a tenth of an average task's rows.
+_HOT_KEYS_PER_TASK = 10
 # How many rows of a sample stand for ROWS_PER_SALT rows of the table.
 _SAMPLED_ROWS_PER_SALT = 100
 
@@ -27,13 +27,13 @@ def _estimated_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
 def _salts_of_hot_keys(key_counts: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """Into how many parts each of the most frequent keys, known by its hash, should go."""
+    most = task_count(key_counts.sparkSession)
     frequent = (
         key_counts.where(f"count > {ROWS_PER_SALT}")
         .selectExpr(f"xxhash64({', '.join(on)})", "count")
         .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
+        .limit(_HOT_KEYS_PER_TASK * most)
     )
-    most = task_count(key_counts.sparkSession)
     return {key: min(math.ceil(count / ROWS_PER_SALT), most) for key, count in frequent.collect()}
 
 

@@ -8,16 +8,18 @@ Orders are SQL text such as `"term_count DESC, term"`. Strings compare in code p
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.session import task_count
+from placewords.storage import materialize
 
 # Spark only cuts lists before the shuffle up to this length, by default.
 _LONGEST_SHORT_LIST = 1000
+_USUAL_K = 100
 
 _UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -54,6 +56,22 @@ def largest_k(rows: DataFrame) -> int:
     return rows.agg(F.max("k")).first()[0] or 0
 
 
+def each_own_k(
+    rows: DataFrame, max_k: int, top: Callable[[DataFrame, int], DataFrame], rank: str
+) -> DataFrame:
+    """The top list of groups that each have their own column `k`, which is at most `max_k`.
+
+    `top(rows, bound)` numbers the best rows in the column `rank`. Groups with a large `k` are
+    ranked apart, so that they do not keep the lists of all others from being cut early.
+    """
+    if max_k <= _USUAL_K:
+        return top(rows, max_k).where(f"{rank} <= k")
+    # Stored first, since Spark would push the two filters down and do all work twice.
+    rows = materialize(rows)
+    usual, large = rows.where(f"k <= {_USUAL_K}"), rows.where(f"k > {_USUAL_K}")
+    return top(usual, _USUAL_K).unionByName(top(large, max_k)).where(f"{rank} <= k")
+
+
 def top_k_by_score(
     rows: DataFrame,
     group: Sequence[str],

@@ -13,12 +13,14 @@ from placewords.functions.rectangles import (
     common_share,
     surface,
 )
+from placewords.operators.joins import salted_join
 from placewords.operators.range_sums import sums_in_rectangles
 from placewords.operators.requests import SAME_ANALYSIS, Questions, with_grid
 from placewords.operators.spatial_joins import overlapping_rectangles, points_in_rectangles
 from placewords.storage import materialize
 
 SAME_AREA = (*SAME_ANALYSIS, *BOUNDS)
+SAME_GRID = (*SAME_AREA, "side")
 
 _COMMON_AS_BOUNDS = tuple(f"{value} AS {name}" for value, name in zip(COMMON_BOUNDS, BOUNDS))
 
@@ -32,14 +34,15 @@ def distinct_areas(runs: DataFrame) -> DataFrame:
 
 def match_regions(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """The requests whose very area was run before: `n_runs`, the newest `run_id`, `same_grid`."""
-    grid = [*SAME_AREA, "side"]
-    known_grids = with_grid(runs).selectExpr(*grid, "true AS is_known").distinct()
-    return (
-        with_grid(requests)
-        .join(distinct_areas(runs), list(SAME_AREA))
-        .join(known_grids, grid, "left")
-        .selectExpr("request_id", "n_runs", "newest.run_id", "is_known IS NOT NULL AS same_grid")
+    questions = Questions(requests, [*SAME_AREA, "step"])
+    known_grids = with_grid(runs).selectExpr(*SAME_GRID, "true AS is_known").distinct()
+    matches = (
+        salted_join(questions.distinct, distinct_areas(runs), SAME_AREA, spread_by=["step"])
+        .transform(with_grid)
+        .join(known_grids, list(SAME_GRID), "left")
+        .selectExpr("question_id", "n_runs", "newest.run_id", "is_known IS NOT NULL AS same_grid")
     )
+    return questions.answer(matches)
 
 
 def intersect_regions(requests: DataFrame, runs: DataFrame) -> DataFrame:
@@ -76,6 +79,38 @@ def _covers(areas: DataFrame, runs: DataFrame) -> DataFrame:
     return overlaps.drop("is_whole").unionByName(walls).join(settled, "question_id", "left_anti")
 
 
+def _covered_up_to(*within: str) -> str:
+    """How far right the covers reach that come before this one from the left."""
+    return f"""max(brx) OVER (PARTITION BY {", ".join(within)} ORDER BY tlx, brx
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
+def _in_bands(covers: DataFrame) -> DataFrame:
+    """The covered stretches `tlx, brx` of each `band`, from covers of `first_band` to `end_band`.
+
+    Copying every cover to each of its bands would be quadratic. So a cover is first cut into a few
+    aligned runs of 1, 2, 4, ... bands, and the covers that overlap within such a run become one.
+    """
+    runs = """flatten(transform(sequence(0, int(log2(end_band))), level -> transform(
+        filter(
+            array(shiftright(first_band - 1, level) + 1, shiftright(end_band, level) - 1),
+            (place, i) -> place % 2 != i AND shiftleft(place, level) >= first_band
+                AND shiftleft(place + 1, level) <= end_band),
+        place -> struct(shiftleft(place, level) AS top, shiftleft(place + 1, level) AS below))))"""
+    run = ["question_id", "top", "below"]
+    opens_stretch = f"if(tlx <= {_covered_up_to(*run)}, NULL, tlx) AS opening"
+    stretch = f"max(opening) OVER (PARTITION BY {', '.join(run)} ORDER BY tlx, brx) AS stretch"
+    return (
+        covers.selectExpr("question_id", "tlx", "brx", f"inline({runs})")
+        .repartition(*run)
+        .selectExpr("*", opens_stretch)
+        .selectExpr("*", stretch)
+        .groupBy(*run, "stretch")
+        .agg(F.max("brx").alias("brx"))
+        .selectExpr("*", "stretch AS tlx", "explode(sequence(top, below - 1)) AS band")
+    )
+
+
 def subtract_regions(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """Cut what no run covers into rectangles, numbered top to bottom and then left to right.
 
@@ -93,13 +128,11 @@ def subtract_regions(requests: DataFrame, runs: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("*", "lead(y) OVER (PARTITION BY question_id ORDER BY band) AS next_y")
     )
-    covered_up_to = """max(brx) OVER (
-        PARTITION BY question_id, band ORDER BY tlx
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    covered_up_to = _covered_up_to("question_id", "band")
     gaps = (
         edges.groupBy("question_id", *BOUNDS)
         .agg(F.min("band").alias("first_band"), F.max("band").alias("end_band"))
-        .selectExpr("question_id", "tlx", "brx", "explode(sequence(first_band, end_band - 1)) band")
+        .transform(_in_bands)
         .repartition("question_id", "band")
         .selectExpr("question_id", "band", f"{covered_up_to} AS gap_start", "tlx AS gap_end")
         .where("gap_start < gap_end")
@@ -130,7 +163,7 @@ def region_corners(requests: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy(place)
         .agg(F.sum("n_runs").alias("n_runs"))
     )
-    return corners.join(depths, place, "left").selectExpr(
+    return salted_join(corners, depths, place, ["request_id"], "left").selectExpr(
         "request_id", "corner_no", "corner", "x", "y", "ifnull(n_runs, 0) AS n_runs"
     )
 

@@ -6,16 +6,16 @@ Requests and runs carry the same arguments: `dataset_id`, `k`, the bounds of an
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewords.functions.grid import cell_of_point, edge
-from placewords.functions.numbers import exact, exact_distance, finite
+from placewords.functions.grid import MOST_CELLS, cell_of_point, edge
+from placewords.functions.numbers import UNIT_DIGITS, finite, from_units, in_units
 from placewords.functions.rectangles import BOUNDS
 from placewords.functions.text import Tokenizer
 from placewords.operators.joins import salted_join
-from placewords.operators.ranking import largest_k
-from placewords.operators.terms import counts_of_terms, terms_in_rectangles, top_terms
+from placewords.operators.ranking import each_own_k, largest_k
+from placewords.operators.terms import positions_in_rectangles, term_counts_at_positions, top_terms
 from placewords.session import task_count
 from placewords.storage import materialize
 
@@ -44,21 +44,46 @@ def valid(requests: DataFrame) -> DataFrame:
     return requests.where(f"{_VERDICT} = 'ok'")
 
 
-def with_grid(requests: DataFrame, step: str = exact("step")) -> DataFrame:
-    """Add each valid request's `side` (a decimal), `used_step` (a double), `n_cols` and `n_rows`.
+def _unless_too_fine(is_held: str, value: str) -> str:
+    """`value`, or an error that names the grid if a valid one cannot be held exactly."""
+    grid = f"concat_ws(', ', {', '.join(BOUNDS)}, step)"
+    error = f"raise_error('Too many cells or digits for exact edges in the grid ' || {grid})"
+    return f"CASE WHEN {is_held} THEN {value} WHEN {_VERDICT} = 'ok' THEN {error} END"
 
-    `step` is the wanted side as a decimal. A grid too fine or too wide to count in 18 digits gets
-    null sizes, and so no cells.
+
+def with_grid(requests: DataFrame) -> DataFrame:
+    """Add each valid request's `scale`, `side`, `used_step`, `n_cols` and `n_rows`.
+
+    `side` counts whole units of `10 ** -scale`, and `used_step` is the same as a double. Numbers
+    of any magnitude are exact, but the job fails on a request whose own numbers span more than 37
+    digits, or that has more rows or columns than 64 bits can count.
     """
-    width, height = exact_distance("tlx", "brx"), exact_distance("bry", "tly")
+    largest = f"greatest({', '.join(f'abs({name})' for name in BOUNDS)})"
+    scale = f"try_cast({UNIT_DIGITS - 1} - floor(log10({largest})) AS int)"
+    # A step that is too large to count in units is larger than the area, and so plays no part.
+    is_whole = " AND ".join(
+        f"({from_units(f'{name}_units')} = {name}) IS NOT FALSE" for name in (*BOUNDS, "step")
+    )
+    units = {f"{name}_units": F.expr(in_units(name)) for name in (*BOUNDS, "step")}
+    measured = (
+        requests.withColumn("scale", F.expr(scale))
+        .withColumns(units)
+        .selectExpr("*", "brx_units - tlx_units AS width", "tly_units - bry_units AS height")
+    )
+    return with_side(measured, _unless_too_fine(is_whole, "step_units")).drop(*units)
 
-    def whole_cells(length: str) -> str:
-        return f"if(double({length}) < 1e18D * used_step, {length} div side, NULL)"
+
+def with_side(grids: DataFrame, wanted: str) -> DataFrame:
+    """Lay out the areas of `with_grid` again, for a `wanted` side in units."""
+
+    def whole_cells(length: str) -> Column:
+        is_countable = f"double({length}) < {MOST_CELLS}D * double(side)"
+        return F.expr(_unless_too_fine(is_countable, f"{length} div side"))
 
     return (
-        requests.withColumn("side", F.expr(f"least({step}, {width}, {height})"))
-        .withColumn("used_step", F.expr("double(side)"))
-        .withColumns({"n_cols": F.expr(whole_cells(width)), "n_rows": F.expr(whole_cells(height))})
+        grids.withColumn("side", F.expr(f"least({wanted}, width, height)"))
+        .withColumn("used_step", F.expr(from_units("side")))
+        .withColumns({"n_cols": whole_cells("width"), "n_rows": whole_cells("height")})
     )
 
 
@@ -70,7 +95,7 @@ def cells_of_grids(grids: DataFrame, *keep: str) -> DataFrame:
         return f"transform({lanes}, lane -> {edge(origin, sign + 'lane')})"
 
     blocks = (
-        grids.select(*keep, "tlx", "tly", "side", "n_cols", "n_rows")
+        grids.select(*keep, "tlx", "tly", "scale", "side", "n_cols", "n_rows")
         .selectExpr("*", f"explode(sequence(0L, n_rows - 1, {_BLOCK})) AS first_row")
         .selectExpr("*", f"explode(sequence(0L, n_cols - 1, {_BLOCK})) AS first_col")
         .repartition(task_count(grids.sparkSession), *keep, "first_row", "first_col")
@@ -119,15 +144,17 @@ def top_terms_per_request(
     requests: DataFrame, documents: DataFrame, tokenizer: Tokenizer
 ) -> DataFrame:
     """Answer valid requests with word counts, each on its own dataset and grid and with its `k`."""
-    questions = Questions(
-        with_grid(requests), [*SAME_ANALYSIS, "tlx", "tly", "side", "used_step", "n_cols", "n_rows"]
-    )
+    layout = ["tlx", "tly", "scale", "side", "used_step", "n_cols", "n_rows"]
+    questions = Questions(with_grid(requests), [*SAME_ANALYSIS, *layout])
     covered = questions.distinct.selectExpr(
         "*", f"{edge('tlx', 'n_cols')} AS brx", f"{edge('tly', '-n_rows')} AS bry"
     )
-    placed = terms_in_rectangles(documents, covered, tokenizer).withColumn(
+    placed = positions_in_rectangles(documents, covered).withColumn(
         "cell_id", F.expr(cell_of_point())
     )
-    counts = counts_of_terms(placed, ["question_id", "k", "cell_id"])
-    top = top_terms(counts, largest_k(questions.distinct), ["question_id", "cell_id"])
-    return questions.answer(top.where("term_rank <= k").drop("k"))
+    cell = ["question_id", "k", "cell_id"]
+    counts = term_counts_at_positions(documents, placed, tokenizer, cell)
+    top = each_own_k(
+        counts, largest_k(questions.distinct), partial(top_terms, group=cell), "term_rank"
+    )
+    return questions.answer(top.drop("k"))

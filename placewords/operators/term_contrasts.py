@@ -7,6 +7,7 @@ from placewords.functions.dates import utc_week_start
 from placewords.functions.grid import Grid
 from placewords.functions.text import Tokenizer
 from placewords.operators.cells import assign_cells
+from placewords.operators.joins import lookup_join
 from placewords.operators.ranking import top_k, top_k_by_score
 from placewords.operators.terms import group_totals
 from placewords.storage import materialize
@@ -37,7 +38,8 @@ def term_hotspots(counts: DataFrame, min_count: int) -> DataFrame:
 
     `lift` is the term's share of that cell over its share of the whole map.
     """
-    totals = group_totals(counts)
+    counts = materialize(counts)
+    totals = materialize(group_totals(counts))
     peaks = (
         counts.groupBy("term")
         .agg(
@@ -49,7 +51,7 @@ def term_hotspots(counts: DataFrame, min_count: int) -> DataFrame:
         .where(f"total_count >= {min_count}")
     )
     return (
-        peaks.join(totals, "cell_id")
+        lookup_join(peaks, totals, totals.count(), ["cell_id"], spread_by=["term"])
         .withColumn("map_terms", totals.agg(F.sum("cell_terms")).scalar())
         .selectExpr(*peaks.columns, "peak_count / cell_terms / (total_count / map_terms) AS lift")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.functions.grid import Grid
+from placewords.operators.joins import salted_join
 from placewords.storage import materialize
 
 
@@ -73,5 +74,7 @@ def label_zones(cells: DataFrame, grid: Grid, tile_growth: int = 16) -> DataFram
         links = _renamed(links.where(f"NOT {is_inner}"), "zone_id", merges)
         links = _renamed(links, "other_zone_id", merges)
 
-    sizes = zones.groupBy("zone_id").agg(F.count("*").alias("zone_cells"))
-    return zones.join(sizes, "zone_id").select("cell_id", "label", "zone_id", "zone_cells")
+    zones = materialize(zones)
+    sizes = zones.groupBy("zone_id").count()
+    sized = salted_join(zones, sizes, ["zone_id"], spread_by=["cell_id"], key_counts=sizes)
+    return sized.selectExpr("cell_id", "label", "zone_id", "count AS zone_cells")

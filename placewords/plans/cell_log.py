@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placewords.functions.rectangles import BOUNDS_SCHEMA
 from placewords.functions.text import Tokenizer
+from placewords.operators.joins import salted_join
 from placewords.operators.requests import SAME_ANALYSIS, cells_of_grids, with_grid
 from placewords.operators.stored_cells import (
     CELL_OF_RUN,
@@ -50,10 +51,11 @@ class CellLog:
         known = latest_entries(self.table.read(), SAME_CELL).selectExpr(
             *SAME_CELL, "true AS allows_reuse", "true AS reused", "topics"
         )
+        asked = materialize(cells_of_grids(grids, "request_id", *SAME_ANALYSIS, "allows_reuse"))
         cells = materialize(
-            cells_of_grids(grids, "request_id", *SAME_ANALYSIS, "allows_reuse")
-            .join(known, [*SAME_CELL, "allows_reuse"], "left")
-            .selectExpr("request_id", "cell_id", *SAME_CELL, "reused IS TRUE AS reused", "topics")
+            salted_join(asked, known, [*SAME_CELL, "allows_reuse"], ["request_id"], "left")
+            .fillna({"reused": False})
+            .select("request_id", "cell_id", *SAME_CELL, "reused", "topics")
         )
         wanted = cells.where("NOT reused").drop("topics")
         distinct = materialize(
@@ -65,7 +67,8 @@ class CellLog:
         self._append(counted.withColumn("saved_at", F.current_timestamp()))
 
         found = counted.where("size(topics) > 0").select(*SAME_CELL, "topics")
-        answered = cells.where("reused").unionByName(wanted.join(found, list(SAME_CELL)))
+        fresh = salted_join(wanted, found, SAME_CELL, spread_by=["request_id"])
+        answered = cells.where("reused").unionByName(fresh)
         return answered.select("request_id", "cell_id", "reused", "topics")
 
     def refresh(self, documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -55,6 +55,7 @@ def test_leftover_strips_are_dropped_or_clipped(spark):
         (0, 10, 10, 0, 50),
         (4e10, 4e10, 4e10 + 9.9, 4e10 - 6.6, 3.3),
         (0, 3e-9, 3e-9, 0, 1e-9),
+        (0, 3e-30, 3e-30, 0, 1e-30),
     ],
 )
 def test_points_on_and_next_to_edges_land_in_the_first_cell_that_holds_them(spark, arguments):
@@ -109,10 +110,33 @@ def test_request_grids_match_exact_fractions(spark):
     ]
 
 
-def test_grids_that_cannot_be_counted_have_no_cells(spark):
-    asked = [(1, 1, 5, 0.0, 1.0, 1.0, 0.0, 1e-30), (2, 1, 5, -1e300, 1.0, 1e300, 0.0, 1.0)]
-    grids = requests.with_grid(spark.createDataFrame(asked, REQUEST))
-    assert requests.cells_of_grids(grids, "request_id").count() == 0
+def test_long_huge_and_tiny_numbers_stay_exact(spark):
+    asked = [
+        (0.0, 0.01, 1.0, 0.0, 1 / 300),
+        (0.0, 0.003, 1.0, 0.0, 0.0010000000000000002),
+        (0.0, 2e18, 2e18, 0.0, 1e18),
+        (-1.5e308, 1e308, 1.5e308, -1e308, 1e308),
+        (1e-300, 3e-300, 4e-300, 0.0, 1.1e-300),
+        (0.1 + 0.2 - 0.3, 100.0, 100.0, 0.0, 25.0),
+    ]
+    frame = spark.createDataFrame([(i, 1, 5, *row) for i, row in enumerate(asked)], REQUEST)
+    grids = requests.with_grid(frame)
+    laid_out = rows_of(requests.cells_of_grids(grids, "request_id"))
+    for row, arguments in zip(sorted(grids.collect()), asked):
+        squares, grid = exact_cells(*arguments), Grid(Area(*arguments[:4]), arguments[4])
+        bounds = [tuple(map(float, square)) for square in squares]
+        assert row.used_step == float(squares[0][2] - squares[0][0])
+        assert (row.n_cols, row.n_rows) == (grid.n_cols, grid.n_rows)
+        assert [cell[4:8] for cell in laid_out if cell[0] == row.request_id] == bounds
+        assert [cell[1:5] for cell in rows_of(cells.grid_cells(spark, grid))] == bounds
+
+
+@pytest.mark.parametrize("asked", [(0.0, 1.0, 1.0, 0.0, 1e-30), (-1e300, 1.0, 1e300, 0.0, 1.0)])
+def test_grids_that_cannot_be_held_exactly_are_an_error(spark, asked):
+    with pytest.raises(Exception, match="Too many cells or digits"):
+        requests.with_grid(spark.createDataFrame([(1, 1, 5, *asked)], REQUEST)).collect()
+    with pytest.raises(ValueError, match="too many cells or digits"):
+        Grid(Area(*asked[:4]), asked[4])
 
 
 def test_the_first_fault_gives_the_verdict(spark):

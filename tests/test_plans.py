@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from placewords.operators.requests import top_terms_per_request, valid
 from placewords.queries.catalog import QUERIES
-from tests.helpers import plan_of
+from placewords.sources.tables import Tables
+from tests.helpers import plan_of, rows_of
 
 
 @pytest.fixture
@@ -31,9 +33,25 @@ def test_a_text_is_tokenized_once(plan, name):
     assert plan(name).count("regexp_replace(text") == 1
 
 
+def test_one_huge_k_leaves_the_other_lists_cut_before_the_shuffle(spark, data_root, capsys):
+    tables = Tables(spark, str(data_root / "sf0.001"))
+    usual = valid(tables.read("area_requests"))
+    huge = tables.read("geo_documents").selectExpr(
+        "-1L", "min(dataset_id)", "5000", "0D", "100D", "100D", "0D", "100D", "0", "NULL"
+    )
+    with_huge, without = (
+        top_terms_per_request(requests, tables.read("geo_documents"), tables.tokenizer())
+        for requests in (usual.union(huge), usual)
+    )
+    assert re.search(r"row_number\(\), 100, Partial", plan_of(with_huge, capsys))
+    assert rows_of(with_huge.where("request_id != -1")) == rows_of(without)
+    assert with_huge.where("request_id = -1").count() > 1000
+
+
 def test_a_page_is_extracted_once_and_only_where_its_text_is_needed(plan):
     text = plan("url_top_terms")
     assert text.count("_decode_entities(") == text.count("array_join(") == 1
+    assert text.count("(title|textarea)") == text.count("regexp_replace(text") == 1
     assert "html:string" not in plan("cell_top_pages")
 
 

@@ -1,11 +1,14 @@
 """Overlaps, differences and blended topics on hand-made rectangles."""
 
+import random
+from itertools import groupby, pairwise
+
 import pytest
 
 from placewords import Area, Grid
 from placewords.operators import blending, regions
 from placewords.sources.tables import SCHEMAS
-from tests.helpers import march, rows_of
+from tests.helpers import as_if_large, march, rows_of
 
 BOUNDS = ("tlx", "tly", "brx", "bry")
 # Each request with its factor f and its uncovered pieces, against the stored (0, 10, 10, 0).
@@ -55,6 +58,31 @@ def test_touching_nested_and_repeated_runs_leave_only_true_gaps(spark):
     ]
 
 
+def test_the_gaps_among_many_tangled_runs_equal_a_raster(spark):
+    chance = random.Random(0)
+    corners = [(chance.randrange(60), chance.randrange(60)) for _ in range(150)]
+    stored = [(x, y + chance.randint(1, 40), x + chance.randint(1, 4), y) for x, y in corners]
+    expected = []
+    for top, bottom in pairwise(sorted({0, 100, *(y for run in stored for y in run[1::2])})[::-1]):
+        covered = {x for a, b, c, d in stored if b >= top and d <= bottom for x in range(a, c)}
+        for is_covered, stretch in groupby(range(100), covered.__contains__):
+            columns = list(stretch)
+            if not is_covered:
+                expected.append((0, len(expected), columns[0], top, columns[-1] + 1, bottom))
+    pieces = regions.subtract_regions(requests(spark, [(0, 100, 100, 0)]), runs(spark, stored))
+    assert rows_of(pieces) == expected
+
+
+@pytest.mark.parametrize("operator", [regions.match_regions, regions.region_corners])
+def test_an_area_that_a_third_of_the_requests_repeat_is_spread_over_tasks(spark, operator):
+    areas = [(0, 10, 10, 0) if n % 3 == 0 else (n, 99, n + 1, 90) for n in range(300)]
+    with as_if_large(spark):
+        found = operator(requests(spark, areas), runs(spark, [(0, 10, 10, 0)]))
+        rows = rows_of(found, "request_id", "n_runs", "spark_partition_id()")
+    assert {request_id for request_id, n_runs, _ in rows if n_runs} == set(range(0, 300, 3))
+    assert len({task for _, n_runs, task in rows if n_runs}) > 4
+
+
 def test_old_topics_are_scaled_and_repeated_labels_keep_their_larger_weight(spark):
     lists = spark.createDataFrame(
         [
