@@ -9,16 +9,16 @@ from placewords.functions.grid import Grid
 from placewords.functions.rectangles import BOUNDS, Area
 from placewords.functions.text import DEFAULT_LANGUAGES, Tokenizer
 from placewords.operators.lda import LdaSettings
-from placewords.operators.sampling import geotag
 from placewords.operators.timings import summarize_timings
 from placewords.operators.topics import TopicSettings
+from placewords.plans.reports import write_geotagged
 from placewords.plans.sweeps import run_sweeps
 from placewords.plans.topic_run import run_on_files
 from placewords.plans.web_corpus import build_corpus_files
 from placewords.plans.weighted_reuse import run_weighted_on_files
 from placewords.queries.catalog import QUERIES
 from placewords.session import build_session
-from placewords.sources.geo_csv import as_documents, read_document_files, write_corpus
+from placewords.sources.geo_csv import as_documents, read_document_files
 from placewords.sources.lines import read_lines
 from placewords.sources.tables import SCHEMAS
 from placewords.sources.timing_files import read_timing_files
@@ -57,7 +57,7 @@ def corpus(spark: SparkSession, options: argparse.Namespace) -> None:
 def scatter(spark: SparkSession, options: argparse.Namespace) -> None:
     """Make corpus files from lines of text, giving each a random whole-number position."""
     texts = read_lines(spark, options.texts).selectExpr("line_id AS doc_id", "line AS text")
-    write_corpus(geotag(texts, options.low, options.high, options.seed), options.output, "document")
+    write_geotagged(texts, options.low, options.high, options.output, options.seed)
 
 
 def sweeps(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,7 +84,7 @@ def _add_run_arguments(command: argparse.ArgumentParser) -> None:
     for name, meaning in zip(BOUNDS, ("left", "top", "right", "bottom")):
         command.add_argument(name, type=float, help=f"{meaning} edge of the area")
     command.add_argument("step", type=float, help="side of a cell")
-    command.add_argument("dataset", help="corpus CSV file or folder")
+    command.add_argument("dataset", help="corpus CSV file or folder, or a table *.parquet")
     command.add_argument("--multiline", action="store_true", help="quoted texts may span lines")
     command.add_argument("--method", choices=["lda", "count"], default="lda")
     command.add_argument("--iterations", type=int, default=LdaSettings.iterations)

@@ -8,9 +8,10 @@ from placewords.functions.text import Tokenizer
 from placewords.operators import crawl
 from placewords.operators.cells import assign_cells, with_zoom_levels
 from placewords.operators.requests import with_grid, with_verdict
-from placewords.operators.sampling import SAMPLE_PERCENTS, nested_samples
+from placewords.operators.sampling import SAMPLE_PERCENTS, geotag, nested_samples
 from placewords.operators.terms import term_counts, weighted_top_terms, with_terms
 from placewords.operators.topics import CorpusModel, TopicSettings
+from placewords.sources.geo_csv import write_corpus
 from placewords.storage import publish
 
 
@@ -50,6 +51,18 @@ def write_zoom_levels(
     return publish(weighted_top_terms(counts, k, ["zoom", "cell_id"]), output, "zoom")
 
 
+def write_geotagged(texts: DataFrame, low: int, high: int, output: str, seed: int = 0) -> DataFrame:
+    """Give texts random positions, and write them as corpus CSV files and as a table.
+
+    The files go to `output`, and the table to `<output>.parquet`. Topic runs should read the table:
+    it keeps texts with line breaks whole, and can still be split among tasks.
+    """
+    placed = geotag(texts, low, high, seed).select("doc_id", "x", "y", "text")
+    documents = publish(placed, f"{output.rstrip('/')}.parquet")
+    write_corpus(documents, output, "document")
+    return documents
+
+
 def write_samples(documents: DataFrame, output: str, seed: int = 0) -> DataFrame:
     """Write each document once, in the folder of the smallest nested sample that holds it."""
     return publish(nested_samples(documents, seed=seed), output, "min_percent")

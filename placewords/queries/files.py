@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.rectangles import BOUNDS
 from placewords.functions.topics import joined
-from placewords.operators.sampling import geotag
 from placewords.operators.stored_cells import latest_entries
-from placewords.plans.reports import write_samples
-from placewords.queries.defaults import CENTRE
+from placewords.plans.reports import write_geotagged, write_samples
+from placewords.queries.defaults import CENTRE, MAP
 from placewords.sources import geo_csv, located_corpus, result_lines
 from placewords.sources.tables import Tables
 from placewords.storage import scratch_folder
@@ -61,7 +60,7 @@ def load_computed_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the corpus out by location, then read the centre of the map from its tiles alone."""
     folder = scratch_folder(spark, "located-corpus")
-    located_corpus.write_located(Tables(spark, data_dir).read("geo_documents"), folder, 25)
+    located_corpus.write_located(Tables(spark, data_dir).read("geo_documents"), folder, MAP, 25)
     schema = "doc_id bigint, x double, y double, text string"
     return located_corpus.read_area(spark, folder, CENTRE, schema)
 
@@ -74,7 +73,6 @@ def sample_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geotag_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give texts without a position a random one on the map, and write them as corpus CSV."""
-    documents = geotag(Tables(spark, data_dir).read_texts("documents"), low=0, high=100)
-    geo_csv.write_corpus(documents, f"{scratch_folder(spark, 'geotagged')}/corpus", "document")
-    return documents.select("doc_id", "x", "y", "text")
+    """Give texts without a position a random one on the map, and write them for topic runs."""
+    output = f"{scratch_folder(spark, 'geotagged')}/corpus"
+    return write_geotagged(Tables(spark, data_dir).read_texts("documents"), 0, 100, output)

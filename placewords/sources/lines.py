@@ -14,30 +14,43 @@ class UnreadableLineError(ValueError):
     """An input that must be clean holds a line that cannot be read."""
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read `line_id, file_name, line_no, line` from text files or folders of them.
+def is_table(path: str) -> bool:
+    """Whether a path names a Parquet table and not text files."""
+    return path.rstrip("/").endswith(".parquet")
 
-    A path that ends in `.parquet` is taken as a table of lines that were landed earlier.
-    """
-    if path.rstrip("/").endswith(".parquet"):
+
+def located(scan: DataFrame, line: str) -> DataFrame:
+    """The `line` of each row of a file scan, with its `file_name`, `split` and `position`."""
+    return scan.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
+        f"{line} AS line",
+    )
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, or of a table in which they were landed, to parse and `screen`."""
+    if is_table(path):
         return read_for_text_work(spark, path, LINES_SCHEMA)
-    return numbered(spark.read.text(path, recursiveFileLookup=True), "value")
+    return located(spark.read.text(path, recursiveFileLookup=True), "value")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read `line_id, file_name, line_no, line` from text files, folders of them or a table."""
+    lines = _stored_with_numbers(scan_lines(spark, path).selectExpr("*", "1L AS n_lines"))
+    return lines.select("line_id", "file_name", "line_no", "line")
 
 
-def numbered(scan: DataFrame, line: str) -> DataFrame:
-    """Number the rows of a file scan from 1, within each file and over all files by name."""
+def _stored_with_numbers(lines: DataFrame) -> DataFrame:
+    """Store lines. Located ones are numbered from 1, in each file and over all files by name."""
+    lines = materialize(lines)
+    if "split" not in lines.columns:
+        return lines
     # Positions count up within a split, so only the splits, one row each, need to be put in order.
-    lines = materialize(
-        scan.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            f"{line} AS line",
-        )
-    )
     splits = materialize(
         lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("n"), F.max("position").alias("last"))
+        .agg(F.sum("n_lines").alias("n"), F.max("position").alias("last"))
         .selectExpr(
             "file_name",
             "split",
@@ -45,9 +58,24 @@ def numbered(scan: DataFrame, line: str) -> DataFrame:
             "sum(n) OVER (PARTITION BY file_name ORDER BY split) - last AS no_shift",
         )
     )
-    shifted = lookup_join(lines, splits, splits.count(), ["file_name", "split"], ["position"])
-    return shifted.selectExpr(
-        "position + id_shift AS line_id", "file_name", "position + no_shift AS line_no", "line"
+    return (
+        lookup_join(lines, splits, splits.count(), ["file_name", "split"], ["position"])
+        .selectExpr("position + id_shift AS line_id", "position + no_shift AS line_no", "*")
+        .drop("split", "position", "id_shift", "no_shift")
+    )
+
+
+def _with_others_counted(parsed: DataFrame, wanted: str) -> DataFrame:
+    """Make one row of each split's readable lines with the same verdict that are not wanted."""
+    origin = [name for name in ("file_name", "split", "verdict") if name in parsed.columns]
+    place = "position" if "split" in origin else "line_id"
+    details = [name for name in parsed.columns if name not in origin]
+    kept = f"if(reason IS NOT NULL OR {wanted}, struct({', '.join(details)}), NULL) AS kept"
+    fields = [f"kept.{name}" for name in details if name != place]
+    return (
+        parsed.groupBy(*origin, F.expr(kept))
+        .agg(F.count("*").alias("n_lines"), F.max(place).alias(place))
+        .selectExpr(*origin, "n_lines", place, *fields)
     )
 
 
@@ -56,12 +84,18 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
 
 
-def screen(parsed: DataFrame, quarantine: str | None) -> DataFrame:
+def screen(parsed: DataFrame, quarantine: str | None, wanted: str | None = None) -> DataFrame:
     """Write the unreadable lines to `quarantine`, or fail on the first if there is no such path.
 
-    Returns all parsed lines, kept on shared storage so that they are not parsed again.
+    Returns the parsed lines with their numbers, kept on shared storage so that the input is read
+    only once. Lines that do not meet the condition `wanted` are only counted: they come back
+    without their fields, as rows that each stand for `n_lines` of them.
     """
-    parsed = materialize(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
+    parsed = parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+    if wanted is None:
+        parsed = _stored_with_numbers(parsed.selectExpr("*", "1L AS n_lines"))
+    else:
+        parsed = _stored_with_numbers(_with_others_counted(parsed, wanted))
     if quarantine is not None:
         publish(unreadable(parsed), quarantine)
     elif first := unreadable(parsed).orderBy("file_name", "line_no").first():

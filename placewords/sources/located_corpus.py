@@ -6,39 +6,40 @@ from placewords.functions.numbers import double_literal, finite
 from placewords.functions.rectangles import Area
 from placewords.storage import publish
 
-# Points further out share the outermost tiles, so stray coordinates cannot multiply the folders.
-_OUTERMOST_TILE = 32
 # Within a tile, rows are sorted by thin horizontal strip and then by x. That gives Parquet's row
 # groups narrow ranges in both coordinates.
 _STRIPS_PER_TILE = 64
-_TILE_COLUMNS = ("tile_side", "tile_x", "tile_y")
+_TILE_COLUMNS = ("tile_side", "first_tile", "last_tile", "tile_x", "tile_y")
 
 
 def _tile(coordinate: str) -> str:
-    tile = f"floor({coordinate} / tile_side)"
-    return f"int(least(greatest({tile}, -{_OUTERMOST_TILE}), {_OUTERMOST_TILE}))"
+    return f"least(greatest(floor({coordinate} / tile_side), first_tile), last_tile)"
 
 
-def write_located(documents: DataFrame, path: str, tile_side: float) -> None:
+def write_located(documents: DataFrame, path: str, extent: Area, tile_side: float) -> None:
     """Write documents to one folder per square tile, and those without a position apart.
 
+    Points beyond the map's `extent` share its outermost tiles, so that strays add no folders.
     The sort ends with `doc_id`, so even a single crowded position spreads over many files.
     """
     if not tile_side > 0:
         raise ValueError(f"The tile side must be above zero, not {tile_side}")
     publish(documents.where(f"{finite('x', 'y')} IS NOT TRUE"), f"{path}/unlocated")
+    low, high = map(double_literal, (min(extent.tlx, extent.bry), max(extent.brx, extent.tly)))
     order = ["tile_x", "tile_y", "strip", "x", "y", "doc_id"]
     tiled = (
         documents.where(finite("x", "y"))
-        .selectExpr("*", f"{double_literal(tile_side)} AS tile_side")
         .selectExpr(
             "*",
+            f"{double_literal(tile_side)} AS tile_side",
+            f"floor({low} / tile_side) AS first_tile",
+            f"floor({high} / tile_side) AS last_tile",
             f"{_tile('x')} AS tile_x",
             f"{_tile('y')} AS tile_y",
             f"floor(y / tile_side * {_STRIPS_PER_TILE}) AS strip",
         )
         .repartitionByRange(*order)
-        .sortWithinPartitions("tile_side", *order)
+        .sortWithinPartitions(*_TILE_COLUMNS, *order[2:])
         .drop("strip")
     )
     publish(tiled, f"{path}/located", *_TILE_COLUMNS)
@@ -47,8 +48,9 @@ def write_located(documents: DataFrame, path: str, tile_side: float) -> None:
 def read_area(spark: SparkSession, path: str, area: Area, schema: str) -> DataFrame:
     """Read the columns in `schema` for the documents of an area, from the tiles it touches."""
     tlx, tly, brx, bry = area.literals
+    numbers = ", ".join(f"{name} bigint" for name in _TILE_COLUMNS[1:])
     return (
-        spark.read.schema(f"{schema}, tile_side double, tile_x int, tile_y int")
+        spark.read.schema(f"{schema}, tile_side double, {numbers}")
         .parquet(f"{path}/located")
         .where(f"tile_x >= {_tile(tlx)} AND tile_x <= {_tile(brx)}")
         .where(f"tile_y >= {_tile(bry)} AND tile_y <= {_tile(tly)}")

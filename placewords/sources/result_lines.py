@@ -9,7 +9,7 @@ from placewords.functions.numbers import finite, parse_number, plain_decimal
 from placewords.functions.rectangles import BOUNDS
 from placewords.functions.topics import CELL_LABELS, joined
 from placewords.session import no_rows
-from placewords.sources.lines import read_lines, screen
+from placewords.sources.lines import scan_lines, screen
 from placewords.sources.tables import LINES_SCHEMA
 from placewords.storage import exists, replacing
 
@@ -59,5 +59,5 @@ def read_result_files(spark: SparkSession, path: str, quarantine: str | None) ->
 
     Bad lines go to `quarantine`; without one they are an error.
     """
-    lines = read_lines(spark, path) if exists(spark, path) else no_rows(spark, LINES_SCHEMA)
+    lines = scan_lines(spark, path) if exists(spark, path) else no_rows(spark, LINES_SCHEMA)
     return screen(parse_result_lines(lines), quarantine)

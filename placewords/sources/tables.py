@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.rectangles import BOUNDS_SCHEMA
 from placewords.functions.text import Charset, Tokenizer
-from placewords.storage import size_in_bytes
+from placewords.session import no_rows
+from placewords.storage import exists, size_in_bytes
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 
@@ -76,6 +77,11 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def read_if_present(self, name: str) -> DataFrame:
+        """The table, or no rows if it has not been written yet."""
+        is_there = exists(self.spark, self.path(name))
+        return self.read(name) if is_there else no_rows(self.spark, SCHEMAS[name])
+
     def read_texts(self, name: str) -> DataFrame:
         return read_for_text_work(self.spark, self.path(name), SCHEMAS[name])
 

@@ -39,7 +39,7 @@ def test_topics_are_reused_until_the_files_change(spark, run, tmp_path):
     run(*command)
     assert result() == [(0, False, ["ski"]), (1, False, [])]
     log = spark.read.parquet(str(out / "run_log" / "*")).where("elapsed_s > 0")
-    assert rows_of(log, "input_lines", "input_documents") == [(1, 1), (4, 2), (4, 2)]
+    assert rows_of(log, "input_lines", "input_documents") == [(0, 0), (1, 1), (4, 2)]
 
 
 def test_a_flat_area_is_rejected_before_anything_is_written(run, tmp_path):

@@ -75,6 +75,17 @@ def test_unreadable_lines_are_quarantined_or_fail_the_read(spark, tmp_path):
         geo_csv.read_document_files(spark, str(source), quarantine=None)
 
 
+def test_documents_outside_an_area_are_counted_and_not_kept(spark, tmp_path):
+    source, quarantine = tmp_path / "corpus.csv", str(tmp_path / "bad")
+    source.write_text("x,y,text\n" + "".join(f"{n},1,text {n}\n" for n in range(2, 900)) + "oops\n")
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "4000"):
+        area = Area(500, 2, 501, 0)
+        parsed = geo_csv.read_document_files(spark, str(source), quarantine, within=area)
+    assert rows_of(geo_csv.as_documents(parsed)) == [(n, n, 1, f"text {n}") for n in (500, 501)]
+    assert rows_of(spark.read.parquet(quarantine), "line_no", "line") == [(900, "oops")]
+    assert rows_of(parsed, "count(*) < 10", "count(text)", "sum(n_lines)") == [(True, 2, 900)]
+
+
 def test_exported_documents_read_back_exactly_in_all_three_readers(spark, tmp_path):
     chance = random.Random(2)
     alphabet = ['"', '"', ",", "\\", " ", "\t", "a", "#", "null", "🙂", "\0", "\x85", "\ufeff", "'"]
@@ -164,12 +175,13 @@ def test_old_result_lines_are_sorted_by_kind(spark, tmp_path):
 
 def test_an_area_is_read_from_its_own_tiles_only(spark, tmp_path, capsys):
     schema = f"doc_id long, {DOCUMENT}"
-    points = [(10.0, 10.0), (20.0, 20.0), (15.0, 9.9), (55.0, 15.0), (1e300, -1e300), (NAN, 1.0)]
+    points = [(10.0, 10.0), (20.0, 20.0), (15.0, 9.9), (555.0, 15.0), (1e300, -1e300), (NAN, 1.0)]
     rows = [(place, x, y, None) for place, (x, y) in enumerate([*points, (None, None)])]
-    located_corpus.write_located(spark.createDataFrame(rows, schema), str(tmp_path), tile_side=10)
+    extent = Area(0, 1000, 1000, 0)
+    located_corpus.write_located(spark.createDataFrame(rows, schema), str(tmp_path), extent, 10)
     # Damaged on purpose: reading this far-away tile would fail.
-    for part in tmp_path.glob("located/*/tile_x=5/*/part-*"):
-        part.write_bytes(b"not parquet")
+    (part,) = tmp_path.glob("located/**/tile_x=55/*/part-*")
+    part.write_bytes(b"not parquet")
 
     extract = located_corpus.read_area(spark, str(tmp_path), Area(10, 20, 20, 10), schema)
     assert rows_of(extract) == rows[:2]
