@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.grid import Grid
-from placewords.operators.blending import onto_grid
+from placewords.operators.blending import WEIGHT_TOLERANCE, onto_grid
 from placewords.operators.cells import assign_cells
-from placewords.operators.ranking import top_k
+from placewords.operators.ranking import top_k, top_k_by_score
 from placewords.operators.topics import TopicSettings, cell_topics, topic_rows
 from placewords.plans.topic_store import TopicStore
 from placewords.sources.geo_csv import as_documents, read_document_files
@@ -44,8 +44,9 @@ def run_weighted(documents: DataFrame, grid: Grid, store: TopicStore, output: st
     )
     labelled = candidates.where("label IS NOT NULL")
     kept = top_k(labelled, ["cell_id", "label"], "merged_weight DESC, origin, origin_cell_id", 1)
-    winners = top_k(
-        kept, ["cell_id"], "merged_weight DESC, label", store.settings.model.k, "final_rank"
+    k = store.settings.model.k
+    winners = top_k_by_score(
+        kept, ["cell_id"], "merged_weight", "label", k, WEIGHT_TOLERANCE, "final_rank"
     )
     merged = publish(
         winners.selectExpr(
@@ -61,6 +62,30 @@ def run_weighted(documents: DataFrame, grid: Grid, store: TopicStore, output: st
     return candidates.join(merged.select(*_CANDIDATE, "final_rank"), _CANDIDATE, "left")
 
 
+def compare_with_fresh(
+    documents: DataFrame, grid: Grid, store: TopicStore, output: str
+) -> DataFrame:
+    """The candidates of `run_weighted`, and with the origin `fresh` the topics of a full fit.
+
+    All rows of a cell have `n_shared`, the fresh labels that are among its winners, and their share
+    of the fresh labels as `agreement`.
+    """
+    blended = run_weighted(documents, grid, store, output)
+    fitted = cell_topics(assign_cells(documents, grid), store.settings)
+    fresh = topic_rows(fitted, "cell_id", "'fresh' AS origin", "n_docs")
+    fresh_labels, winners = (
+        f"collect_set(if({condition}, label, NULL)) OVER (PARTITION BY cell_id)"
+        for condition in ("origin = 'fresh'", "final_rank IS NOT NULL")
+    )
+    topic = ["cell_id", "origin", "topic_id", "n_docs", "terms", "label", "weight"]
+    return (
+        blended.select(*topic, "merged_weight", "final_rank")
+        .unionByName(fresh, allowMissingColumns=True)
+        .selectExpr("*", f"size(array_intersect({fresh_labels}, {winners})) AS n_shared")
+        .selectExpr("*", f"try_divide(n_shared, size({fresh_labels})) AS agreement")
+    )
+
+
 def run_weighted_on_files(
     spark: SparkSession,
     dataset: str,
@@ -72,5 +97,5 @@ def run_weighted_on_files(
 ) -> DataFrame:
     """`run_weighted` for corpus files. `output` gets the `merged` lists and the `quarantine`."""
     topic_store = TopicStore(spark, store, version_of(spark, dataset), settings)
-    lines = read_document_files(spark, dataset, f"{output}/quarantine", multiline)
+    lines = read_document_files(spark, dataset, f"{output}/quarantine", multiline, grid.covered)
     return run_weighted(as_documents(lines), grid, topic_store, f"{output}/merged")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.rectangles import BOUNDS
 from placewords.functions.topics import described_topics
-from placewords.operators import saved_models, topic_count, topics
+from placewords.operators import saved_models, themes, topic_count, topics
 from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import with_terms
 from placewords.plans.reports import write_corpus_topics
@@ -62,6 +62,12 @@ def topic_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_stability(placed_terms(Tables(spark, data_dir), 25), CELL_MODEL, n_refits=2)
 
 
+def topic_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly topics of each cell of side 25: which are new, and how long the others lasted."""
+    tokenized = placed_terms(Tables(spark, data_dir), 25)
+    return themes.topic_evolution(tokenized, CELL_MODEL, min_shared=3)
+
+
 def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every document under its main topic in the model of its cell of side 25."""
     clusters = topics.cluster_documents(placed_terms(Tables(spark, data_dir), 25), CELL_MODEL)
@@ -108,3 +114,8 @@ def infer_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved topic's terms still appear together in the documents of its rectangle."""
     return saved_models.topic_coherence(*_models_and_documents(Tables(spark, data_dir)))
+
+
+def theme_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the topics that a dataset's saved models found again and again into named themes."""
+    return themes.theme_catalog(Tables(spark, data_dir).read_texts("saved_models"))

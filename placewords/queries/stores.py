@@ -6,6 +6,7 @@ from placewords.functions.rectangles import BOUNDS
 from placewords.functions.topics import CELL_LABELS, joined
 from placewords.operators import blending, stored_cells
 from placewords.operators.requests import valid
+from placewords.plans import request_runs
 from placewords.plans.cell_log import CellLog, RegionStore, write_compacted
 from placewords.queries.defaults import K, map_grid
 from placewords.sources.tables import Tables
@@ -51,6 +52,14 @@ def refresh_stale_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return recounted.selectExpr("run_id", "cell_id", "n_docs", "n_new", _LABELS)
 
 
+def answer_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer repeated requests from the cells of a finished run, without opening the corpus."""
+    tables = Tables(spark, data_dir)
+    requests, output = valid(tables.read("area_requests")), scratch_folder(spark, "lookup")
+    answers = request_runs.answer_from_store(requests, tables, output)
+    return answers.selectExpr("request_id", "cell_id", "run_id", *BOUNDS, _LABELS)
+
+
 def incremental_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests from identical saved cells, counting terms only for the others."""
     tables = Tables(spark, data_dir)

@@ -118,6 +118,9 @@ class OddRows(random.Random):
             (i, self.one(*run_ids, 77), *self.saved_cell(), self.when()) for i in self.ids(150)
         ]
         reuse_flags = [None, 0, 1, 1, -2]
+        # Three runs of one cell, of which the newest saved none, and requests that repeat them.
+        repeated = [(-10 - n, -1, 2, 25, 75, 50, 50, 25 + n) for n in range(3)]
+        entries += [(-n, -n, 0, *self.saved_cell()[1:], self.when()) for n in (10, 11)]
         return {
             "geo_documents": [
                 (i, self.dataset(), *self.sighting(self.text())) for i in self.ids(300)
@@ -127,10 +130,12 @@ class OddRows(random.Random):
             "area_requests": [
                 (i, self.maybe(self.dataset()), *self.arguments(), reuse, self.when())
                 for i, reuse in zip(self.ids(120), reuse_flags * 24)
-            ],
+            ]
+            + [(*asked, reuse, self.when()) for reuse, asked in enumerate(repeated)],
             "computed_regions": [
                 (i, self.dataset(), *self.arguments(), self.when()) for i in run_ids
-            ],
+            ]
+            + [(*run, march(day)) for day, run in enumerate(repeated, 2)],
             "computed_cells": entries + self.choices(entries, k=40),
             "saved_models": [
                 (i, self.dataset(), *self.area(), *self.model()) for i in self.ids(30)

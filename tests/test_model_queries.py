@@ -1,7 +1,9 @@
 """Queries that fit models have no single right answer, so their form and quality are checked."""
 
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from datetime import timedelta
+from itertools import product
+from operator import itemgetter
 from statistics import correlation, mean
 
 import numpy as np
@@ -9,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import corpus_facts
-from tests.corpus_facts import documents_by_cell
+from tests.corpus_facts import assert_topics_hang_together, documents_by_cell
 from tests.helpers import run_queries, run_statement
 
 
@@ -32,51 +34,31 @@ def documents(data_dir):
     return corpus_facts.read_documents(data_dir)
 
 
-def grouped(rows: list[dict], column: str) -> dict:
+def grouped(rows: list[dict], *columns: str) -> dict:
     groups = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row.get("topic_id"), row.get("term_rank"))):
-        groups[row[column]].append(row)
+        groups[itemgetter(*columns)(row)].append(row)
     return groups
 
 
-def assert_topics_hang_together(models: list[tuple[list, list[list[str]]]]) -> None:
-    """Over models of 200 documents, terms of one topic share twice the documents that others do."""
-    within, between = [], []
-    for documents, topics in models:
-        if len(documents) < 200:
-            continue
-        holders = defaultdict(set)
-        for number, document in enumerate(documents):
-            for term in document.terms:
-                holders[term].add(number)
-
-        def overlaps(pairs, holders=holders):
-            different = ((holders[a], holders[b]) for a, b in pairs if a != b)
-            return [len(a & b) / len(a | b) for a, b in different]
-
-        for terms in topics:
-            within += overlaps(combinations(terms, 2))
-        for one, other in combinations(topics, 2):
-            between += overlaps(product(one, other))
-    assert mean(within) >= 2 * mean(between)
+def checked_model(rows: list[dict], documents: list, k: int) -> tuple[list, list[list[str]]]:
+    """The documents and the terms of each topic, once the form of the rows is confirmed."""
+    known, taken = {term for document in documents for term in document.terms}, set()
+    assert [row["topic_id"] for row in rows] == list(range(k))
+    for row in rows:
+        terms = row["terms"].split(" ")
+        assert row["n_docs"] == len(documents)
+        assert len(terms) == len(set(terms) & known) == min(10, len(known))
+        assert row["label"] == next((term for term in terms if term not in taken), None)
+        taken.add(row["label"])
+    return documents, [row["terms"].split(" ") for row in rows]
 
 
 def assert_labelled_models(rows_by_model: dict, documents_by_model: dict, k: int = 5) -> None:
     assert rows_by_model.keys() == documents_by_model.keys()
-    models = []
-    for key, rows in rows_by_model.items():
-        documents = documents_by_model[key]
-        known = {term for document in documents for term in document.terms}
-        assert [row["topic_id"] for row in rows] == list(range(k))
-        taken = set()
-        for row in rows:
-            terms = row["terms"].split(" ")
-            assert row["n_docs"] == len(documents)
-            assert len(terms) == len(set(terms) & known) == min(10, len(known))
-            assert row["label"] == next((term for term in terms if term not in taken), None)
-            taken.add(row["label"])
-        models.append((documents, [row["terms"].split(" ") for row in rows]))
-    assert_topics_hang_together(models)
+    assert_topics_hang_together(
+        [checked_model(rows, documents_by_model[key], k) for key, rows in rows_by_model.items()]
+    )
 
 
 def test_fresh_topic_run(result, data_dir):
@@ -98,11 +80,16 @@ def test_corpus_topics(result, documents):
     assert_labelled_models({"all": rows}, {"all": documents}, k=20)
 
 
-def test_dataset_topics(result, documents, data_dir):
-    table = pq.read_table(f"{data_dir}/geo_documents.parquet", columns=["doc_id", "dataset_id"])
-    dataset_of, datasets = dict(zip(*table.to_pydict().values())), defaultdict(list)
+def documents_by(column: str, documents, data_dir: str) -> dict:
+    table = pq.read_table(f"{data_dir}/geo_documents.parquet", columns=["doc_id", column])
+    value_of, groups = dict(zip(*table.to_pydict().values())), defaultdict(list)
     for document in documents:
-        datasets[dataset_of[document.key]].append(document)
+        groups[value_of[document.key]].append(document)
+    return groups
+
+
+def test_dataset_topics(result, documents, data_dir):
+    datasets = documents_by("dataset_id", documents, data_dir)
     assert_labelled_models(grouped(result("dataset_topics"), "dataset_id"), datasets)
 
 
@@ -153,20 +140,122 @@ def test_reuse_topic_run(result, documents):
         assert column(3, cell_id, "terms") == column(2, cell_id, "terms")
 
 
-def test_weighted_reuse_run(result, documents):
-    rows = result("weighted_reuse_run")
-    old_area, new_area = (0, 100, 60, 40), (30, 70, 90, 10)
+def assert_blended(rows: list[dict], documents, shift: int) -> None:
+    old_area, new_area = (0, 100, 60, 40), (shift, 100 - shift, 60 + shift, 40 - shift)
+    factors = {"old": (60 - shift) ** 2 / 3600, "new": 1}
     old = [d for d in documents if d.lies_in(*old_area)]
     new = [d for d in documents if d.lies_in(*new_area) and not d.lies_in(*old_area)]
     assert_labelled_models(grouped(rows, "origin"), {"old": old, "new": new})
     ranked = {}
     for row in sorted(rows, key=lambda r: (-r["merged_weight"], r["label"], r["origin"])):
-        assert row["merged_weight"] == row["weight"] * (0.25 if row["origin"] == "old" else 1)
+        assert row["merged_weight"] == pytest.approx(row["weight"] * factors[row["origin"]], 1e-15)
         is_winner = row["label"] not in ranked and len(ranked) < 5
         assert row["final_rank"] == (len(ranked) + 1 if is_winner else None)
         ranked.setdefault(row["label"], row)
 
 
+def test_weighted_reuse_run(result, documents):
+    assert_blended(result("weighted_reuse_run"), documents, shift=30)
+
+
+def test_blend_accuracy(result, documents):
+    overlaps, shifts = grouped(result("blend_accuracy"), "overlap_percent"), (10, 20, 30, 40)
+    assert sorted(overlaps) == [11, 25, 44, 69]
+    for shift, rows in zip(shifts, map(overlaps.get, (69, 44, 25, 11))):
+        assert_blended([row for row in rows if row["origin"] != "fresh"], documents, shift)
+        fresh = grouped(rows, "origin")["fresh"]
+        inside = [d for d in documents if d.lies_in(shift, 100 - shift, 60 + shift, 40 - shift)]
+        assert_labelled_models({"fresh": fresh}, {"fresh": inside})
+        assert {(row["merged_weight"], row["final_rank"]) for row in fresh} == {(None, None)}
+        labels = {row["label"] for row in fresh} - {None}
+        n = len(labels & {row["label"] for row in rows if row["final_rank"]})
+        assert {(row["n_shared"], row["agreement"]) for row in rows} == {(n, n / len(labels))}
+
+
+def test_move_and_regrid_run(result, documents):
+    by_origin, old_area = grouped(result("move_and_regrid_run"), "origin"), (0, 100, 75, 25)
+    old, new, merged = (grouped(by_origin[name], "cell_id") for name in ("old", "new", "merged"))
+    outside = [document for document in documents if not document.lies_in(*old_area)]
+    assert_labelled_models(old, documents_by_cell(documents, 25, old_area))
+    assert_labelled_models(new, documents_by_cell(outside, 20, (20, 80, 100, 0)))
+
+    def covered(old_lane: int, new_lane: int) -> float:
+        start, new_start = 25 * old_lane, 20 + 20 * new_lane
+        return max(min(start + 25, new_start + 20) - max(start, new_start), 0) / 25
+
+    for cell in range(16):
+        weights = {row["label"]: row["weight"] for row in new[cell] if row["label"]}
+        for row in by_origin["old"]:
+            f = covered(row["cell_id"] // 3, cell // 4) * covered(row["cell_id"] % 3, cell % 4)
+            if f and row["label"]:
+                weights[row["label"]] = max(weights.get(row["label"], 0), f * row["weight"])
+        best = sorted(weights, key=lambda label: (-round(weights[label], 12), label))[:5]
+        assert [tuple(row.values())[2:] for row in merged[cell]] == [
+            (rank, None, None, label, pytest.approx(weights[label]))
+            for rank, label in enumerate(best)
+        ]
+
+
+def test_request_topics(result, documents, data_dir):
+    found = grouped(result("request_topics"), "request_id", "cell_id")
+    logged = pq.read_table(f"{data_dir}/area_requests.parquet").to_pylist()
+    analysis_of = {row["request_id"]: (row["dataset_id"], row["k"]) for row in logged}
+    datasets, seen = documents_by("dataset_id", documents, data_dir), {}
+    at_position = {name: defaultdict(list) for name in datasets}
+    for name, members in datasets.items():
+        for document in members:
+            at_position[name][document.x, document.y].append(document)
+    cells = zip(*run_statement("make_grid", data_dir).to_pydict().values())
+    counted = run_statement("request_top_terms", data_dir).to_pydict()
+    assert found.keys() == set(zip(counted["request_id"], counted["cell_id"]))
+    models = []
+    for request_id, cell_id, row, column, tlx, tly, brx, bry in cells:
+        if rows := found.get((request_id, cell_id)):
+            dataset, k = analysis_of[request_id]
+            identity = dataset, k, tlx, tly, brx, bry, row == 0, column == 0
+            topics = [tuple(topic.values())[2:] for topic in rows]
+            if identity not in seen:
+                members = [
+                    document
+                    for (x, y), here in at_position[dataset].items()
+                    if here[0].lies_in(tlx, tly, brx, bry)
+                    and (x > tlx or column == 0)
+                    and (y < tly or row == 0)
+                    for document in here
+                ]
+                models.append(checked_model(rows, members, k))
+                assert all(0 < weight <= 1 for *_, label, weight in topics if label)
+            assert seen.setdefault(identity, topics) == topics
+    assert_topics_hang_together([model for model in models if len(model[1]) > 1])
+
+
+def test_topic_evolution(result, documents, data_dir):
+    found, expected = grouped(result("topic_evolution"), "cell_id", "week_start"), defaultdict(list)
+    for seen_at, members in documents_by("seen_at", documents, data_dir).items():
+        for cell_id, inside in documents_by_cell(members if seen_at else [], 25).items():
+            expected[cell_id, seen_at.date() - timedelta(seen_at.weekday())] += inside
+    assert_labelled_models(found, expected)
+    for (cell_id, week), rows in found.items():
+        before = found.get((cell_id, week - timedelta(7)), [])
+        for row in rows:
+            shared = [len({*row["terms"].split()} & {*old["terms"].split()}) for old in before]
+            link = None, None, week
+            if (most := max(shared, default=0)) >= 3:
+                link = shared.index(most), most, before[shared.index(most)]["since_week"]
+            assert (row["previous_topic_id"], row["n_shared"], row["since_week"]) == link
+
+
+def test_one_cell_area_sweep(result, documents):
+    runs = grouped(result("one_cell_area_sweep"), "area_size", "run_no")
+    expected = {
+        (side**2 // 400, run_no): [d for d in documents if d.lies_in(0, 100, side, 100 - side)]
+        for side, run_no in product((40, 60, 80, 100), (1, 2, 3, 4))
+    }
+    assert_labelled_models(runs, expected)
+    times = {row["elapsed_s"] for rows in runs.values() for row in rows}
+    assert len(times) == 16 and min(times) > 0
+
+
 def test_fit_cell_topics(result, documents):
     cells = documents_by_cell(documents, 6.25)
     rows_by_cell = grouped(result("fit_cell_topics"), "cell_id")
@@ -217,7 +306,7 @@ def test_categorize_urls(result, data_dir):
     rows, pages = result("categorize_urls"), corpus_facts.read_pages(data_dir)
     terms_of = {page.key: set(page.terms) for page in pages}
     assert sorted(row["url"] for row in rows) == sorted(terms_of)
-    assert all(0.05 <= row["share"] <= 1 and row["label"] in row["terms"] for row in rows)
+    assert all(0.05 <= row["share"] <= 1 and row["label"] in row["terms"].split() for row in rows)
     topics = {row["topic_id"]: row["terms"].split(" ") for row in rows}
     held = defaultdict(list)
     for row, (topic_id, terms) in product(rows, topics.items()):
@@ -263,16 +352,3 @@ def test_choose_topic_count(result, documents):
         assert 1 <= best["perplexity"] == min(row["perplexity"] for row in rows)
         # Even guesses would score the vocabulary's size, which a few documents need not beat.
         assert best["perplexity"] < len(vocabulary) or best["n_train"] < 10
-
-
-def test_timing_sweeps(result, documents):
-    rows, cells = result("timing_sweeps"), documents_by_cell(documents, 25)
-    repetitions = Counter((row["experiment"], row["setting"]) for row in rows)
-    assert len(repetitions) == 8 and set(repetitions.values()) == {4}
-    assert all(row["elapsed_s"] > 0 for row in rows)
-    modelled = {(row["experiment"], row["setting"]): row["n_docs"] for row in rows}
-    on_the_map = sum(map(len, cells.values()))
-    assert modelled["input_share", 100] == modelled["step_size", 50] == on_the_map
-    assert modelled["input_share", 15] == pytest.approx(0.15 * on_the_map, rel=0.2)
-    assert modelled["area_size", 25] == sum(d.lies_in(0, 100, 50, 50) for d in documents)
-    assert modelled["overlap_share", 75] == sum(len(cells[cell]) for cell in cells if cell >= 12)

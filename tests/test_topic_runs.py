@@ -8,11 +8,13 @@ from placewords import Area, Grid, Tokenizer
 from placewords.operators.lda import LdaSettings
 from placewords.operators.topics import TopicSettings
 from placewords.plans import topic_run
-from placewords.plans.topic_run import TopicRun
+from placewords.plans.reports import write_geotagged
+from placewords.plans.request_runs import answer_from_store, answer_with_models
+from placewords.plans.topic_run import TopicRun, run_on_files
 from placewords.plans.topic_store import TopicStore, settings_key
 from placewords.plans.web_corpus import run_from_visits
 from placewords.plans.weighted_reuse import run_weighted
-from placewords.sources.tables import SCHEMAS
+from placewords.sources.tables import SCHEMAS, Tables
 from tests.helpers import march, rows_of
 from tests.planted import planted_texts
 
@@ -76,6 +78,46 @@ def test_a_restart_ignores_half_written_cells_and_fits_nothing_twice(
     assert store.cells.read().count() == 6
 
 
+def test_geotagged_texts_reach_a_run_whole_and_a_full_hit_reads_nothing(
+    spark, tmp_path, monkeypatch
+):
+    rows = [(1, 'ski, "ski" \n lake lake lake \r\n lake'), (2, None), (3, "\n wine wine")]
+    write_geotagged(spark.createDataFrame(rows, "doc_id long, text string"), 7, 7, f"{tmp_path}/in")
+    job = (spark, f"{tmp_path}/in.parquet", FIRST, COUNT, f"{tmp_path}/out", f"{tmp_path}/store")
+
+    def topics() -> list[tuple]:
+        cells = run_on_files(*job, reuse=True).where("n_docs > 0")
+        return rows_of(cells, "n_docs", "topics.label", "topics.weight")
+
+    assert topics() == [(2, ["lake", "ski"], [0.5, 0.25])]
+    monkeypatch.setattr(topic_run, "read_document_files", lambda *_: pytest.fail("input was read"))
+    assert topics() == [(2, ["lake", "ski"], [0.5, 0.25])]
+
+
+def test_requests_share_their_fitted_cells_with_each_other_and_with_later_calls(
+    spark, documents, tmp_path
+):
+    asked = [(n, 1, k, 0.0, 10.0, 15.0, 0.0, 5.0, 1, march(9)) for n, k in enumerate((2, 2, 1))]
+    requests = spark.createDataFrame(asked, SCHEMAS["area_requests"])
+    store = TopicStore(spark, str(tmp_path / "store"), "v1", LDA)
+    fresh = TopicRun(documents, FIRST, store).finish().where("n_docs > 0")
+    in_dataset = documents.selectExpr("*", "1L AS dataset_id")
+    for _ in range(2):
+        cells = answer_with_models(requests, in_dataset, store, str(tmp_path / "out"))
+        assert store.request_cells.read().count() == 2 * FIRST.n_cells
+    assert set(rows_of(cells, "request_id", "size(topics)")) == {(0, 2), (1, 2), (2, 1)}
+    second = cells.where("request_id = 1")
+    assert rows_of(second, "cell_id", "topics") == rows_of(fresh, "cell_id", "topics")
+
+
+def test_a_missing_store_answers_nothing_and_logs_its_time(spark, tmp_path):
+    asked = [(1, 1, 2, 0.0, 10.0, 15.0, 0.0, 5.0, 1, march(9))]
+    requests = spark.createDataFrame(asked, SCHEMAS["area_requests"])
+    answers = answer_from_store(requests, Tables(spark, f"{tmp_path}/missing"), f"{tmp_path}/out")
+    assert answers.count() == 0 and not (tmp_path / "missing").exists()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/run_log/*"), "elapsed_s > 0") == [(True,)]
+
+
 def test_blending_scales_old_topics_and_leaves_the_store_alone(spark, tmp_path):
     rows = [(1.0, 9.0, "lake lake lake"), (10.0, 5.0, "ski"), (15.0, 0.0, "ski" + " wine" * 7)]
     texts = as_documents(spark, rows)
