@@ -25,16 +25,19 @@ def _estimated_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return sample.groupBy(*on).agg(F.expr(f"count(*) / {fraction}D AS count"))
 
 
-def _salts_of_hot_keys(key_counts: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def _salts_of_hot_keys(key_counts: DataFrame, on: Sequence[str], min_rows: int) -> dict[int, int]:
     """Into how many parts each of the most frequent keys, known by its hash, should go."""
     most = task_count(key_counts.sparkSession)
     frequent = (
-        key_counts.where(f"count > {ROWS_PER_SALT}")
+        key_counts.where(f"count > {min_rows}")
         .selectExpr(f"xxhash64({', '.join(on)})", "count")
         .orderBy(F.desc("count"))
         .limit(_HOT_KEYS_PER_TASK * most)
+        .collect()
     )
-    return {key: min(math.ceil(count / ROWS_PER_SALT), most) for key, count in frequent.collect()}
+    # No part need be smaller than an even share, which keeps all parts to two per task.
+    per_salt = max(min_rows, sum(count for _, count in frequent) / most)
+    return {key: math.ceil(count / per_salt) for key, count in frequent if count > per_salt}
 
 
 def salted_join(
@@ -44,16 +47,17 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
+    min_rows: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of `crowded` over several tasks.
 
     Rows of a hot key are dealt out by a hash of `spread_by`, and only their partners in `other`
     are copied. Unless `key_counts` gives each key's `count`, a sample finds the hot ones. That
-    affects the balance and never the result.
+    affects the balance and never the result. Lower `min_rows` where each row brings much work.
     """
     if key_counts is None:
         key_counts = _estimated_counts(crowded, on)
-    hot = _salts_of_hot_keys(key_counts, on)
+    hot = _salts_of_hot_keys(key_counts, on, min(min_rows, ROWS_PER_SALT))
     if not hot:
         return crowded.join(other, list(on), how)
     entries = ", ".join(f"({key_hash}L, {n_salts})" for key_hash, n_salts in hot.items())
