@@ -5,6 +5,8 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 `n_chars` up to date. An empty table stays empty, and columns of any other name pass through.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from placewords.llm import recipe
 from placewords.llm.decontamination import drop_contaminated
 from placewords.llm.line_dedup import drop_repeated_lines
 from placewords.llm.near_dedup import drop_near_duplicates
+from placewords.session import build_session
 from placewords.storage import publish, scratch_folder
 
 
@@ -75,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder to write the stages to")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
