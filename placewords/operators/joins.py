@@ -47,17 +47,17 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
-    min_rows: int = ROWS_PER_SALT,
+    min_rows: int | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of `crowded` over several tasks.
 
     Rows of a hot key are dealt out by a hash of `spread_by`, and only their partners in `other`
     are copied. Unless `key_counts` gives each key's `count`, a sample finds the hot ones. That
-    affects the balance and never the result. Lower `min_rows` where each row brings much work.
+    affects the balance and never the result. `min_rows` replaces ROWS_PER_SALT for costly rows.
     """
     if key_counts is None:
         key_counts = _estimated_counts(crowded, on)
-    hot = _salts_of_hot_keys(key_counts, on, min(min_rows, ROWS_PER_SALT))
+    hot = _salts_of_hot_keys(key_counts, on, min_rows or ROWS_PER_SALT)
     if not hot:
         return crowded.join(other, list(on), how)
     entries = ", ".join(f"({key_hash}L, {n_salts})" for key_hash, n_salts in hot.items())

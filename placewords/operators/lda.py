@@ -16,6 +16,7 @@ A group gets the same model either way. A model is one row, whose size depends o
 """
 
 import io
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -41,7 +42,14 @@ from placewords.operators.lda_steps import (
 from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import counts_of_terms, vocabulary
 from placewords.operators.variational import Bags
-from placewords.storage import materialize, publish, scratch_folder, without_size_estimate
+from placewords.session import task_count
+from placewords.storage import (
+    materialize,
+    publish,
+    releasing_shuffles,
+    scratch_folder,
+    without_size_estimate,
+)
 
 MODEL_SCHEMA = (
     "n_docs bigint, vocabulary array<string>, term_counts array<bigint>, evidence binary, "
@@ -53,9 +61,6 @@ SHARD_TERMS = 4_000_000
 # Under a finished model, a document's mix is refined until less than this share of it moves.
 INFERENCE_TOLERANCE = 1e-3
 
-# A mini-batch takes a small part of each shard, so one task can see to several shards.
-_SHARDS_PER_BATCH_TASK = 4
-
 
 @dataclass
 class Model:
@@ -209,7 +214,7 @@ def _step_across_tasks(step: Step, seed: int, part: ShardedCorpus, states: DataF
     tallies = part.apply(states, partial(_tally_shard, step, seed), "tally binary")
     few = part.combine(tallies, lambda some: {"tally": _packed(_total(some))})
     updated = part.apply_to_groups(states, few, update, "n_shards int, fits binary")
-    return without_size_estimate(materialize(updated))
+    return without_size_estimate(materialize(releasing_shuffles(updated)))
 
 
 def _fit_across_tasks(corpus: ShardedCorpus, settings: LdaSettings, groups: DataFrame) -> DataFrame:
@@ -228,7 +233,8 @@ def _fit_across_tasks(corpus: ShardedCorpus, settings: LdaSettings, groups: Data
         partial(_encode_shard, settings),
         "doc_id bigint, terms array<int>, n_batches bigint, batch bigint",
     )
-    folder = scratch_folder(groups.sparkSession, "mini-batches")
+    spark = groups.sparkSession
+    folder = scratch_folder(spark, "mini-batches")
     corpus = replace(corpus, documents=publish(encoded, f"{folder}/documents", "batch"))
     starts = materialize(
         corpus.apply_to_groups(
@@ -241,7 +247,11 @@ def _fit_across_tasks(corpus: ShardedCorpus, settings: LdaSettings, groups: Data
         states = _step_across_tasks(step, settings.seed, corpus, states)
     states = states.union(starts.where("NOT is_new").drop("is_new"))
 
-    batches, states = corpus.with_fewer_shards(states, _SHARDS_PER_BATCH_TASK)
+    # A mini-batch is a small part of each shard. Once the cluster is busy, a task takes that part
+    # of several shards, which saves copies of the model.
+    shards_per_task = corpus.groups.agg(F.sum("n_shards")).first()[0] / task_count(spark)
+    factor = math.ceil(min(shards_per_task, 1 / settings.batch_fraction))
+    batches, states = corpus.with_fewer_shards(states, factor)
     cycles = [count for (count,) in corpus.documents.select("n_batches").distinct().collect()]
     for step in learning_steps(settings):
         folders = F.col("batch").isin([step.iteration % count for count in cycles])

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.operators import lda, variational
+from placewords.operators.lda import INFERENCE_TOLERANCE, Model
 from placewords.operators.sampling import draw
 from placewords.operators.variational import Bags
 
 
 def _score_shard(seed: int, documents: pa.Table, group: pa.Table) -> dict:
     """Infer each document's mix from a random half of its terms, and score the other half."""
-    model = lda.Model.from_row(group)
+    model = Model.from_row(group)
     bags = Bags.of(documents["terms"], model.vocabulary)
     hidden = np.random.default_rng(seed).binomial(bags.counts.astype(int), 0.5).astype(np.float32)
     shown = Bags(bags.term_ids, bags.counts - hidden, bags.first_line)
-    shares = variational.topic_shares(model.evidence, shown, lda.INFERENCE_TOLERANCE)
+    shares = variational.topic_shares(model.evidence, shown, INFERENCE_TOLERANCE)
     likelihoods = sum(
         share[bags.owner, None] * model.probabilities(topic)[bags.term_ids]
         for topic, share in enumerate(shares.T)

@@ -1,6 +1,7 @@
 """Folders on shared storage: scratch space, checkpoints and replaceable outputs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _TRACES_OF_A_WRITE = "{_SUCCESS,_temporary,part-*}"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -86,6 +89,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def releasing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, planned so that Spark frees their shuffle files as soon as an action ends."""
+    conf = rows.sparkSession.conf
+    with _SETTING_LOCK:
+        before = conf.get(_RELEASE_SHUFFLES)
+        conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            # Spark reads the setting when a DataFrame is made, not when it runs.
+            return rows.select("*")
+        finally:
+            conf.set(_RELEASE_SHUFFLES, before)
+
+
 def without_size_estimate(stored: DataFrame) -> DataFrame:
     """Stored rows for the next turn of a loop, without the size that Spark had guessed for them.
 

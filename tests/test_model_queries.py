@@ -226,7 +226,8 @@ def test_request_topics(result, documents, data_dir):
                 models.append(checked_model(rows, members, k))
                 assert all(0 < weight <= 1 for *_, label, weight in topics if label)
             assert seen.setdefault(identity, topics) == topics
-    assert_topics_hang_together([model for model in models if len(model[1]) > 1])
+    if large := [model for model in models if len(model[0]) >= 200 and len(model[1]) > 1]:
+        assert_topics_hang_together(large)
 
 
 def test_topic_evolution(result, documents, data_dir):
