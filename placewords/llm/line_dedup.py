@@ -19,9 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewords.llm.staging import releasing_shuffles
 from placewords.llm.words import as_bytes, in_chunks, texts_of
-from placewords.storage import materialize
+from placewords.storage import materialize, releasing_shuffles
 
 _PLACE_SCHEMA = "doc_id bigint, text_hash bigint, position int"
 _TEXT_HASH = "xxhash64(ifnull(string(text), '')) AS text_hash"

@@ -1,28 +1,11 @@
 """Intermediate tables of jobs that take several passes."""
 
 import math
-import threading
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from placewords.storage import materialize
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTING_LOCK = threading.Lock()
-
-
-def releasing_shuffles(rows: DataFrame) -> DataFrame:
-    """The same rows, planned so that Spark frees their shuffle files as soon as an action ends."""
-    conf = rows.sparkSession.conf
-    with _SETTING_LOCK:
-        before = conf.get(_RELEASE_SHUFFLES)
-        conf.set(_RELEASE_SHUFFLES, "true")
-        try:
-            # Spark reads the setting when a DataFrame is made, not when it runs.
-            return rows.select("*")
-        finally:
-            conf.set(_RELEASE_SHUFFLES, before)
+from placewords.storage import materialize, releasing_shuffles
 
 
 def stage(rows: DataFrame, rows_per_task: int = 10_000) -> DataFrame:
