@@ -1,16 +1,24 @@
 """Documents as bags of passages, in the form that the attention network reads."""
 
 import string
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from placewords.llm.words import Words, list_sums, offsets_of, ranges, string_hashes, window_hashes
+from placewords.llm.words import (
+    Words,
+    as_lists,
+    list_sums,
+    offsets_of,
+    ranges,
+    string_hashes,
+    window_hashes,
+)
 
 WORD_BUCKETS = 2**15
+PASSAGES_SCHEMA = "features array<double>, lengths array<bigint>, words array<smallint>"
 
 _SENTENCE_ENDS = ".?!"
 _PROSE_MARKS = _SENTENCE_ENDS + ",;:'\"()"
@@ -87,12 +95,24 @@ class Passages:
         sums = np.column_stack([list_sums(values, offsets) for values in per_word])
         fullness = np.log1p(lengths) / np.log1p(passage_words)
         features = np.column_stack([sums / np.maximum(lengths, 1)[:, None], fullness])
-        return cls(features, lengths, (hashes % WORD_BUCKETS).astype(np.uint16), bag_sizes)
+        return cls(features, lengths, (hashes % WORD_BUCKETS).astype(np.int16), bag_sizes)
+
+    def to_columns(self) -> dict[str, pa.Array]:
+        """The columns of PASSAGES_SCHEMA, with a row for each document."""
+        bags = offsets_of(self.bag_sizes)
+        return {
+            "features": as_lists(self.features.ravel(), bags * self.features.shape[1]),
+            "lengths": as_lists(self.lengths, bags),
+            "words": as_lists(self.words, offsets_of(self.lengths)[bags]),
+        }
 
     @classmethod
-    def joined(cls, parts: Sequence["Passages"]) -> "Passages":
-        names = (field.name for field in fields(cls))
-        return cls(*(np.concatenate([getattr(part, name) for part in parts]) for name in names))
+    def from_columns(cls, rows: pa.Table) -> "Passages":
+        features, lengths, words = (
+            pc.list_flatten(rows[name]).to_numpy() for name in ("features", "lengths", "words")
+        )
+        bag_sizes = pc.list_value_length(rows["lengths"]).to_numpy()
+        return cls(features.reshape(len(lengths), -1), lengths, words, bag_sizes)
 
     def take(self, documents: np.ndarray) -> "Passages":
         """The passages of the documents at the given places."""

@@ -7,6 +7,7 @@ labelled documents, and then scores whole texts where they lie, without a shuffl
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewords.llm.attention import Adam, AttentionNetwork
-from placewords.llm.passages import Passages
+from placewords.llm.passages import PASSAGES_SCHEMA, Passages
 from placewords.llm.words import as_lists, in_chunks, offsets_of, texts_of
 
+# The sample has a bounded size, so this need not grow with the cluster.
+_ENCODING_TASKS = 8
+_SAMPLE_SCHEMA = f"doc_id bigint, text_hash bigint, label double, {PASSAGES_SCHEMA}"
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -36,8 +41,10 @@ class QualitySettings:
     seed: int = 0
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, settings: QualitySettings) -> pa.Table:
-    """`doc_id, text, label` of the sample. Only ids and sizes are shuffled to draw it."""
+def training_sample(
+    documents: DataFrame, labels: DataFrame, settings: QualitySettings
+) -> DataFrame:
+    """`doc_id, text_hash, label, text` of the sample. Drawing it shuffles only ids and sizes."""
     known = (
         labels.selectExpr("bigint(doc_id) AS doc_id", "double(label) AS label")
         .where("label BETWEEN 0 AND 1")
@@ -57,8 +64,14 @@ def training_sample(documents: DataFrame, labels: DataFrame, settings: QualitySe
         .where(F.col("total") <= settings.sample_bytes)
     )
     sample = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"])
-    rows = sample.select("doc_id", "text", "label").distinct().toArrow()
-    return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    rows = sample.select("doc_id", "text_hash", "label", "text")
+    return rows.repartition(_ENCODING_TASKS, "doc_id").distinct()
+
+
+def _encode(passage_words: int, batches) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches):
+        known = {name: chunk[name] for name in ("doc_id", "text_hash", "label")}
+        yield pa.record_batch(known | Passages.of(chunk["text"], passage_words).to_columns())
 
 
 @dataclass(frozen=True)
@@ -78,9 +91,13 @@ class QualityClassifier:
         of one id are averaged. Repeated documents count once. With no labels, all texts score 0.5.
         """
         random = np.random.default_rng(settings.seed)
-        sample = training_sample(documents, labels, settings)
-        texts = [chunk["text"] for chunk in in_chunks(sample.to_batches())] or [pa.array([""])]
-        passages = Passages.joined([Passages.of(part, settings.passage_words) for part in texts])
+        sample = (
+            training_sample(documents, labels, settings)
+            .mapInArrow(partial(_encode, settings.passage_words), _SAMPLE_SCHEMA)
+            .toArrow()
+            .sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+        )
+        passages = Passages.from_columns(sample) if len(sample) else Passages.of(pa.array([""]), 1)
         network = AttentionNetwork.untrained(passages.features, random)
         optimiser = Adam(network.weights, settings.weight_decay)
         targets = sample["label"].to_numpy()
