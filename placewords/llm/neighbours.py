@@ -282,7 +282,10 @@ class MultiIndex:
         layout = self._offsets, self.settings.shard_entries
         plan = partial(_plan_visits, self._quantiser, *layout, probes or self.probes_for(k), k)
         n_tasks = task_count(queries.sparkSession)
-        visits = _one_per_id(queries).repartition(n_tasks, "vec_id").mapInArrow(plan, _VISIT_SCHEMA)
+        # A walk costs far more than its query's bytes suggest. Partitioning by the bare id would be
+        # dropped as redundant, and the queries would be merged into few tasks by their size.
+        dealt = _one_per_id(queries).repartition(n_tasks, F.xxhash64("vec_id"))
+        visits = dealt.mapInArrow(plan, _VISIT_SCHEMA)
         found = (
             self._entries.mapInArrow(
                 partial(_assign_shards, *layout), f"{_ENTRY_SCHEMA}, shard bigint"
