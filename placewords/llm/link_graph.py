@@ -1,11 +1,20 @@
 """The graph of links between hosts, and personalised PageRank over it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewords.llm.staging import stage
 from placewords.operators.joins import salted_join
+from placewords.session import task_count
+from placewords.storage import without_size_estimate
+
+# The links of a host are cut into parts of about this many, so that a hub spreads over tasks.
+LINKS_PER_PART = 1000
 
+_LIST = ["source", "part"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Comments and scripts are matched so as to be skipped. Only an anchor fills the group.
@@ -37,6 +46,27 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _link_lists(edges: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each source's `count` and `n_parts`, and its `targets` as one list per `part`.
+
+    The lists stay partitioned and sorted in the cache, so that iterations shuffle only the ranks.
+    """
+    n_parts = f"ceil(count / {LINKS_PER_PART}) AS n_parts"
+    degrees = stage(edges.groupBy("source").count().selectExpr("*", n_parts))
+    stored = stage(
+        salted_join(edges, degrees, ["source"], ["target"], key_counts=degrees)
+        .withColumn("part", F.expr("pmod(xxhash64(target), n_parts)"))
+        .groupBy(_LIST)
+        .agg(F.collect_list("target").alias("targets"))
+    )
+    lists = stored.repartition(task_count(edges.sparkSession), *_LIST).sortWithinPartitions(_LIST)
+    try:
+        yield degrees, lists.persist()
+    finally:
+        lists.unpersist()
+
+
 def personalised_pagerank(
     edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
 ) -> DataFrame:
@@ -48,18 +78,20 @@ def personalised_pagerank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance must be positive")
-    degrees = stage(edges.groupBy("source").count())
     starts = stage(seeds.selectExpr("host", "1D AS visits"))
     visits, total = starts, float(starts.count())
-    while total:
-        shares = visits.join(degrees, F.col("host") == F.col("source")).selectExpr(
-            "source", f"visits * {damping}D / count AS visits"
-        )
-        arriving = salted_join(edges, shares, ["source"], ["target"], key_counts=degrees)
-        summed = starts.union(arriving.select("target", "visits")).groupBy("host")
-        visits = stage(summed.agg(F.sum("visits").alias("visits")))
-        before, total = total, visits.agg(F.sum("visits")).first()[0]
-        if total - before < tolerance * total:
-            break
+    with _link_lists(edges) as (degrees, lists):
+        while total:
+            shares = visits.join(degrees, F.col("host") == F.col("source")).selectExpr(
+                "source",
+                "explode(sequence(0, n_parts - 1)) AS part",
+                f"visits * {damping}D / count AS share",
+            )
+            arriving = lists.join(shares, _LIST).selectExpr("explode(targets)", "share")
+            summed = starts.union(arriving).groupBy("host").agg(F.sum("visits").alias("visits"))
+            visits = without_size_estimate(stage(summed))
+            before, total = total, visits.agg(F.sum("visits")).first()[0]
+            if total - before < tolerance * total:
+                break
     # Every restart begins another walk like those counted, so it only changes the scale.
     return visits.select("host", F.try_divide("visits", F.lit(total)).alias("rank"))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from placewords.llm import queries
+from placewords.llm import link_graph, queries
 from placewords.llm.link_graph import host_links, personalised_pagerank
 from placewords.llm.recipe import URL_RULES
 from placewords.llm.url_filter import Rule, judge_urls
@@ -19,7 +19,8 @@ def pages(spark, rows):
     return with_clashing_columns(table(spark, list(rows), "page_id long, url string, html string"))
 
 
-def test_pagerank_solves_the_linear_system_with_a_hub_and_dead_ends(spark):
+def test_pagerank_solves_the_linear_system_with_a_hub_and_dead_ends(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "LINKS_PER_PART", 5)
     chance, n_hosts, damping = random.Random(0), 30, 0.4
     links = {(chance.randrange(22), chance.randrange(n_hosts)) for _ in range(50)}
     links |= {(0, target) for target in range(1, 25)}
