@@ -75,11 +75,13 @@ def documents_by_cell(
     return dict(cells)
 
 
-def assert_topics_hang_together(models: list[tuple[list, list[list[str]]]]) -> None:
-    """Over models of 200 documents, terms of one topic share twice the documents that others do."""
+def assert_topics_hang_together(
+    models: list[tuple[list, list[list[str]]]], min_docs: int = 200
+) -> None:
+    """Over models of `min_docs` or more, terms of one topic share twice as many documents."""
     within, between = [], []
     for documents, topics in models:
-        if len(documents) < 200:
+        if len(documents) < min_docs:
             continue
         holders = defaultdict(set)
         for number, document in enumerate(documents):

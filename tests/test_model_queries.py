@@ -54,11 +54,12 @@ def checked_model(rows: list[dict], documents: list, k: int) -> tuple[list, list
     return documents, [row["terms"].split(" ") for row in rows]
 
 
-def assert_labelled_models(rows_by_model: dict, documents_by_model: dict, k: int = 5) -> None:
+def assert_labelled_models(
+    rows_by_model: dict, documents_by_model: dict, k: int = 5, min_docs: int = 200
+) -> None:
     assert rows_by_model.keys() == documents_by_model.keys()
-    assert_topics_hang_together(
-        [checked_model(rows, documents_by_model[key], k) for key, rows in rows_by_model.items()]
-    )
+    models = [checked_model(own, documents_by_model[key], k) for key, own in rows_by_model.items()]
+    assert_topics_hang_together(models, min_docs)
 
 
 def test_fresh_topic_run(result, data_dir):
@@ -235,7 +236,7 @@ def test_topic_evolution(result, documents, data_dir):
     for seen_at, members in documents_by("seen_at", documents, data_dir).items():
         for cell_id, inside in documents_by_cell(members if seen_at else [], 25).items():
             expected[cell_id, seen_at.date() - timedelta(seen_at.weekday())] += inside
-    assert_labelled_models(found, expected)
+    assert_labelled_models(found, expected, min_docs=50)
     for (cell_id, week), rows in found.items():
         before = found.get((cell_id, week - timedelta(7)), [])
         for row in rows:
