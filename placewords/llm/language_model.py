@@ -47,7 +47,8 @@ _ZERO_LEVEL = 2**_LEVEL_BITS - 1
 _HIGHEST_ORDER = 5
 # Tokens that each usable estimate is credited in advance, so that no weight falls to zero.
 PRIOR_TOKENS = 0.1
-_TOLERANCE = 1e-7
+# Expectation-maximisation ends once a step gains less log-likelihood per token than this.
+_TOLERANCE = 1e-6
 
 # Most counts are tiny and travel as one byte. This value points to the list of the larger ones.
 _LARGE = 255
@@ -239,12 +240,14 @@ class _Estimator:
         tokens, *sums = (tally[name].to_numpy() for name in self.sums)
         estimates = np.column_stack([tokens / (self.vocabulary_size + 1), *sums]) / tokens[:, None]
         prior = PRIOR_TOKENS * self.usable(bucket)[0]
-        weights, change = prior / prior.sum(), 1.0
-        while change > _TOLERANCE:
-            credit = prior + weights * ((tokens / (estimates @ weights)) @ estimates)
-            updated = credit / credit.sum()
-            weights, change = updated, np.abs(updated - weights).max()
-        return pa.table({"bucket": bucket, "weights": [weights]})
+        weights, fit = prior / prior.sum(), -np.inf
+        while True:
+            mixed = estimates @ weights
+            before, fit = fit, tokens @ np.log(mixed) + prior @ np.log(weights + (prior == 0))
+            if fit - before < _TOLERANCE * tokens.sum():
+                return pa.table({"bucket": bucket, "weights": [weights]})
+            credit = prior + weights * ((tokens / mixed) @ estimates)
+            weights = credit / credit.sum()
 
     def score(self, learned: dict[int, list], blocks: pa.Table, totals: pa.Table) -> pa.Table:
         block = _Block(blocks)
