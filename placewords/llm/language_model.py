@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from placewords.llm.staging import releasing_shuffles, stage
@@ -270,6 +270,13 @@ class _Estimator:
         )
 
 
+def _dealt_in_turn(rows: DataFrame, key: str, number: str) -> GroupedData:
+    """Group rows, and give tasks the groups in turn by `number`. Hashing would pile some up."""
+    n_tasks = task_count(rows.sparkSession)
+    dealt = rows.withColumn("task", F.expr(f"int(({number}) % {n_tasks})"))
+    return dealt.repartitionById(n_tasks, "task").groupBy(key, "task")
+
+
 class InterpolatedModel:
     """A model learned from the rows of `documents` where `training` is true, to score all rows.
 
@@ -288,10 +295,14 @@ class InterpolatedModel:
         texts = texts_of(documents, F.ifnull(training, F.lit(False)).alias("training"))
         blocks = texts.mapInArrow(partial(_make_blocks, BLOCK_BYTES), _BLOCK_SCHEMA)
         self._blocks = stage(blocks, rows_per_task=1)
-        sums = self._blocks.selectExpr(
-            "sum(train_docs)", "sum(train_tokens)", "sum(aggregate(lengths, 0L, (a, b) -> a + b))"
+        sizes = self._blocks.selectExpr(
+            "sum(train_docs)",
+            "sum(train_tokens)",
+            "sum(aggregate(lengths, 0L, (a, b) -> a + b))",
+            f"max(block % {2**32}) + 1",
         ).first()
-        train_docs, self.train_tokens, all_tokens = (total or 0 for total in sums)
+        train_docs, self.train_tokens, all_tokens, per_partition = (size or 0 for size in sizes)
+        self._block_number = f"block div {2**32} * {per_partition} + block % {2**32}"
         n_shards = max(all_tokens // SHARD_NGRAMS, task_count(documents.sparkSession))
         # The highest order has the largest shuffle, so it runs while least else is stored.
         totals = [self._count(n, n_shards) for n in range(order, 0, -1)]
@@ -305,13 +316,14 @@ class InterpolatedModel:
         sent = self._blocks.mapInArrow(
             partial(_send_counts, n, n_shards), f"{address}, ngrams binary, {_COUNTS}"
         )
-        returned = sent.groupBy("shard").applyInArrow(
+        returned = _dealt_in_turn(sent, "shard", "shard").applyInArrow(
             _return_totals, f"{address}, n_distinct bigint, {_COUNTS}"
         )
         return stage(returned.withColumn("n", F.lit(n)), rows_per_task=1000)
 
     def _for_each_block(self, step, schema: str) -> DataFrame:
-        paired = self._blocks.groupBy("block").cogroup(self._totals.groupBy("block"))
+        dealt = partial(_dealt_in_turn, key="block", number=self._block_number)
+        paired = dealt(self._blocks).cogroup(dealt(self._totals))
         return paired.applyInArrow(lambda blocks, totals: step(blocks, totals), schema)
 
     def _learn_weights(self) -> dict[int, list[float]]:
