@@ -18,8 +18,11 @@ from placewords.operators.joins import salted_join
 # A tile compares two blocks, each of about this many shingles or documents at most.
 BLOCK_SHINGLES = 2**18
 BLOCK_DOCUMENTS = 512
+# A group of copies or of a pivot's members may be spread over tasks from this size on.
+LARGE_GROUP = 512
 
 _COLUMNS_PER_PRODUCT = 2048
+_TILE = ("pivot_id", "low", "high")
 _LINK_SCHEMA = "doc_id bigint, other_id bigint"
 
 
@@ -91,7 +94,7 @@ def _tiles(contenders: DataFrame) -> DataFrame:
                   pmod(xxhash64(doc_id), other_blocks))"""
     partners = "sequence(0, other_blocks + if(family = main_family, 0, main_blocks) - 1)"
     return (
-        salted_join(rows, layout, ["pivot_id"], ["doc_id"], key_counts=layout)
+        salted_join(rows, layout, ["pivot_id"], ["doc_id"], key_counts=layout, min_rows=LARGE_GROUP)
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr(
             "pivot_id",
@@ -145,5 +148,6 @@ def links_between_families(members: DataFrame, sets: DataFrame, percent: int) ->
     `members` has `doc_id, pivot_id, family`, and `sets` has `doc_id, set_id, shingles`.
     """
     contenders = stage(_contenders(stage(_undecided(members, sets)), percent))
-    tiles = _tiles(contenders).groupBy("pivot_id", "low", "high")
+    # The rows come partitioned by pivot. Left at that, one task would compare all its tiles.
+    tiles = _tiles(contenders).repartition(*_TILE).groupBy(*_TILE)
     return tiles.applyInArrow(lambda tile: _compare_tile(percent, tile), _LINK_SCHEMA)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewords.llm.bucket_links import links_between_families
+from placewords.llm.bucket_links import LARGE_GROUP, links_between_families
 from placewords.llm.components import connected_components
 from placewords.llm.minhash import Banding
 from placewords.llm.staging import stage
@@ -163,6 +163,7 @@ def _judge_pairs(pairs: DataFrame, sets: DataFrame, settings: NearDedupSettings)
         ["pivot_id"],
         ["doc_id"],
         key_counts=pairs.groupBy("pivot_id").count(),
+        min_rows=LARGE_GROUP,
     ).mapInArrow(partial(_confirm, settings.percent), _PAIR_SCHEMA)
     dismissed = pairs.where(~plausible).selectExpr("doc_id", "pivot_id", "centrality", "false")
     best_link = "max(if(linked, struct(centrality, pivot_id), NULL)) OVER (PARTITION BY doc_id)"
@@ -212,7 +213,7 @@ def near_duplicate_groups(
     )
     copied = originals.where("count > 1").selectExpr("set_id", "doc_id AS original_id", "count")
     copies = salted_join(
-        linkable.select("set_id", "doc_id"), copied, ["set_id"], ["doc_id"], key_counts=copied
+        linkable, copied, ["set_id"], ["doc_id"], key_counts=copied, min_rows=LARGE_GROUP
     ).select("doc_id", "original_id")
     components = connected_components(copies.union(_similarity_links(texts, originals, settings)))
     return (
