@@ -40,9 +40,9 @@ from placewords.session import task_count
 BLOCK_BYTES = 2**22
 SHARD_NGRAMS = 2**20
 
-# Held-out tokens of a bucket whose estimates agree to half a power of two are pooled into their
+# Held-out tokens of a bucket whose estimates round to the same powers of two are pooled into their
 # mean. That bounds the input of expectation-maximisation whatever the size of the corpus.
-_BUCKET_BITS, _LEVEL_BITS, _LEVELS_PER_OCTAVE = 6, 7, 2
+_BUCKET_BITS, _LEVEL_BITS = 6, 6
 _ZERO_LEVEL = 2**_LEVEL_BITS - 1
 _HIGHEST_ORDER = 5
 # Tokens that each usable estimate is credited in advance, so that no weight falls to zero.
@@ -226,7 +226,7 @@ class _Estimator:
         keys, estimates = buckets[training], [estimate[training] for estimate in estimates]
         for estimate in estimates:
             with np.errstate(divide="ignore"):
-                levels = np.rint(-_LEVELS_PER_OCTAVE * np.log2(estimate))
+                levels = np.rint(-np.log2(estimate))
             keys = keys << _LEVEL_BITS | np.minimum(levels, _ZERO_LEVEL).astype(np.int64)
         pools, pool_at = _distinct(keys)
         bucket, levels = np.divmod(pools, 2 ** (_LEVEL_BITS * self.order))
