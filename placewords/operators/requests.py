@@ -144,11 +144,10 @@ def top_terms_per_request(
     requests: DataFrame, documents: DataFrame, tokenizer: Tokenizer
 ) -> DataFrame:
     """Answer valid requests with word counts, each on its own dataset and grid and with its `k`."""
-    layout = ["tlx", "tly", "scale", "side", "used_step", "n_cols", "n_rows"]
-    questions = Questions(with_grid(requests), [*SAME_ANALYSIS, *layout])
-    covered = questions.distinct.selectExpr(
-        "*", f"{edge('tlx', 'n_cols')} AS brx", f"{edge('tly', '-n_rows')} AS bry"
-    )
+    questions = Questions(requests, [*SAME_ANALYSIS, *BOUNDS, "step"])
+    far_edges = {"brx": F.expr(edge("tlx", "n_cols")), "bry": F.expr(edge("tly", "-n_rows"))}
+    # Stored, since each filter that Spark pushed below the grid would repeat all its arithmetic.
+    covered = materialize(with_grid(questions.distinct).withColumns(far_edges))
     placed = positions_in_rectangles(documents, covered).withColumn(
         "cell_id", F.expr(cell_of_point())
     )
