@@ -15,6 +15,7 @@ ROWS_PER_SALT = 100_000
 
 # Any key beyond the most frequent ones holds less than a tenth of an average task's rows.
 _HOT_KEYS_PER_TASK = 10
+_PARTS_PER_TASK = 4
 # How many rows of a sample stand for ROWS_PER_SALT rows of the table.
 _SAMPLED_ROWS_PER_SALT = 100
 
@@ -35,9 +36,10 @@ def _salts_of_hot_keys(key_counts: DataFrame, on: Sequence[str], min_rows: int)
         .limit(_HOT_KEYS_PER_TASK * most)
         .collect()
     )
-    # No part need be smaller than an even share, which keeps all parts to two per task.
-    per_salt = max(min_rows, sum(count for _, count in frequent) / most)
-    return {key: math.ceil(count / per_salt) for key, count in frequent if count > per_salt}
+    # Parts are hashed to tasks, so it takes a few per task to even them out. More only add copies.
+    per_salt = max(min_rows, sum(count for _, count in frequent) / (_PARTS_PER_TASK * most))
+    hot = ((key, count) for key, count in frequent if count > per_salt)
+    return {key: min(math.ceil(count / per_salt), most) for key, count in hot}
 
 
 def salted_join(
