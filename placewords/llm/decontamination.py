@@ -7,6 +7,9 @@ here and "Eve" there. Windows that are copied word for word always count.
 
 A Bloom filter of bounded size keeps nearly all other windows of the corpus out of the join. With a
 very large benchmark it lets more of them through, which costs time and changes no result.
+
+A phrase may stand in many items and in many documents. Documents that hold the same windows at the
+same distances therefore form one quotation, which is aligned with the items once for all of them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from placewords.llm.staging import stage
 from placewords.llm.templates import Templates
 from placewords.llm.words import CHUNK_BYTES, in_chunks, texts_of
-from placewords.operators.joins import fits_broadcast, lookup_join
+from placewords.operators.joins import fits_broadcast, lookup_join, salted_join
 
 # The filter has up to 2**22 blocks of 64 bits, which is 32 MB. The leading bits of a hash choose
 # its block, and the six bits from each of these places on choose a bit in it.
@@ -86,9 +89,30 @@ def _document_windows(
                 yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows)} | columns)
 
 
+def _quotations(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `doc_id` with its `quotation`, a 128-bit digest, and the windows of each quotation."""
+    # Unlike a bare id, a struct joins with itself even where the id is null.
+    windows = stage(windows.withColumn("holder", F.struct("doc_id")).drop("doc_id"))
+    extents = stage(
+        windows.groupBy("holder").agg(F.min("position").alias("start"), F.count("*").alias("count"))
+    )
+    with_windows = partial(
+        salted_join, windows, on=["holder"], spread_by=["template", "position"], key_counts=extents
+    )
+    halves = (
+        f"sum(cast(xxhash64({seed}, position - start, template, slots) AS decimal(19)))"
+        for seed in (0, 1)
+    )
+    digest = F.expr(f"struct({', '.join(halves)}) AS quotation")
+    holders = stage(with_windows(extents).groupBy("holder").agg(digest))
+    examples = holders.groupBy("quotation").agg(F.min("holder").alias("holder"))
+    return holders.select("holder.doc_id", "quotation"), stage(with_windows(examples))
+
+
 def _matching_windows(
     documents: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """The holders of each quotation, and its windows beside the items' windows that they match."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "ifnull(string(text), '') AS text")
     known = stage(
         items.distinct()
@@ -101,27 +125,19 @@ def _matching_windows(
     bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(known, n_known))
     scan = partial(_document_windows, bloom, widths, settings.min_words)
     seen = stage(texts_of(documents).mapInArrow(scan, f"doc_id bigint, {_WINDOW_SCHEMA}"))
-    return lookup_join(seen, known, n_known, ["template"], ["doc_id", "position"])
-
-
-def find_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    settings: DecontaminationSettings = DecontaminationSettings(),
-) -> DataFrame:
-    """`doc_id, item_id, matched_tokens, coverage, reparameterised` for each leak of an item.
+    templates = known.select("template").distinct()
+    holders, quoted = _quotations(
+        lookup_join(seen, templates, n_known, ["template"], ["doc_id", "position"])
+    )
+    return holders, lookup_join(quoted, known, n_known, ["template"], ["quotation", "position"])
 
-    `benchmark` has `item_id` and `text`. `coverage` is the matched share of the item's tokens, and
-    `reparameterised` tells whether any matched slot is filled differently in the document.
 
-    Null and empty texts match nothing, nor do items with fewer than `min_words` plain words. Rows
-    that share a `doc_id` are one document, as are all rows without one. Repeated items count once.
-    """
+def _leaks(matches: DataFrame, settings: DecontaminationSettings) -> DataFrame:
+    """The items that each quotation covers well enough with consistent or copied windows."""
     fillings = "filter(arrays_zip(item_slots, slots), pair -> pair.slots != 0)"
     tokens = "sequence(item_position, item_position + size(slots) - 1)"
     alignments = (
-        _matching_windows(documents, benchmark, settings)
-        .groupBy("doc_id", "item_id", "size", F.expr("position - item_position AS shift"))
+        matches.groupBy("quotation", "item_id", "size", F.expr("position - item_position AS shift"))
         .agg(
             F.expr(f"array_distinct(flatten(collect_set({fillings}))) AS fillings"),
             F.expr(f"flatten(collect_set({tokens})) AS matched"),
@@ -130,22 +146,64 @@ def find_leaks(
         .selectExpr("*", "size(array_distinct(fillings.item_slots)) = size(fillings) AS consistent")
     )
     covered = alignments.selectExpr(
-        "doc_id",
+        "quotation",
         "item_id",
         "size",
         "consistent AND fillings.slots != fillings.item_slots AS changed",
         "explode(array_distinct(if(consistent, matched, copied))) AS token",
     )
     return (
-        covered.groupBy("doc_id", "item_id", "size")
+        covered.groupBy("quotation", "item_id", "size")
         .agg(
             F.expr("bigint(size(collect_set(token))) AS matched_tokens"),
             F.bool_or("changed").alias("reparameterised"),
         )
         .withColumn("coverage", F.expr("matched_tokens / size"))
         .where(f"matched_tokens >= {settings.leak_tokens} OR coverage >= {settings.leak_share}D")
-        .select("doc_id", "item_id", "matched_tokens", "coverage", "reparameterised")
+        .select("quotation", "item_id", "matched_tokens", "coverage", "reparameterised")
+    )
+
+
+def _for_holders(holders: DataFrame, by_quotation: DataFrame) -> DataFrame:
+    return salted_join(holders, by_quotation, ["quotation"], ["doc_id"]).drop("quotation")
+
+
+def find_leaks(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    settings: DecontaminationSettings = DecontaminationSettings(),
+) -> DataFrame:
+    """`doc_id, item_id, matched_tokens, coverage, reparameterised` for each leak of an item.
+
+    `benchmark` has `item_id` and `text`. `coverage` is the matched share of the item's tokens, and
+    `reparameterised` tells whether any matched slot is filled differently in the document.
+
+    Null and empty texts match nothing, nor do items with fewer than `min_words` plain words. Rows
+    that share a `doc_id` are one document, as are all rows without one. Repeated items count once.
+    """
+    holders, matches = _matching_windows(documents, benchmark, settings)
+    return _for_holders(holders, _leaks(matches, settings))
+
+
+def contaminated_documents(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    settings: DecontaminationSettings = DecontaminationSettings(),
+) -> DataFrame:
+    """`doc_id, n_items, item_id, coverage, reparameterised` for each document with any leak.
+
+    This sums up `find_leaks` without forming its pairs of documents and items. `item_id` is the
+    item with the greatest `coverage`, or the smallest of several.
+    """
+    holders, matches = _matching_windows(documents, benchmark, settings)
+    by_quotation = _leaks(matches, settings).groupBy("quotation")
+    summaries = by_quotation.agg(
+        F.count("*").alias("n_items"),
+        F.expr("min_by(item_id, struct(-coverage, item_id)) AS item_id"),
+        F.max("coverage").alias("coverage"),
+        F.bool_or("reparameterised").alias("reparameterised"),
     )
+    return _for_holders(holders, summaries)
 
 
 def drop_contaminated(
@@ -154,7 +212,7 @@ def drop_contaminated(
     settings: DecontaminationSettings = DecontaminationSettings(),
 ) -> DataFrame:
     """The documents in which `find_leaks` finds no item, with all their columns."""
-    leaked = stage(find_leaks(documents, benchmark, settings).select("doc_id").distinct())
+    leaked = stage(contaminated_documents(documents, benchmark, settings).select("doc_id"))
     if fits_broadcast(leaked.count()):
         leaked = F.broadcast(leaked)
     return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")

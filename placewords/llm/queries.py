@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewords.llm import recipe
-from placewords.llm.decontamination import find_leaks
+from placewords.llm.decontamination import contaminated_documents
 from placewords.llm.language_model import InterpolatedModel
 from placewords.llm.licenses import find_licenses
 from placewords.llm.line_dedup import apply_bitmaps, keep_bitmaps
@@ -114,13 +114,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and which of them most completely."""
     documents = read_table(spark, data_dir, "documents")
-    leaks = find_leaks(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    by_document = leaks.groupBy(F.col("doc_id").alias("leaked_id")).agg(
-        F.count("*").alias("n_items"),
-        F.expr("min_by(item_id, struct(-coverage, item_id)) AS item_id"),
-        F.max("coverage").alias("coverage"),
-        F.bool_or("reparameterised").alias("reparameterised"),
-    )
+    found = contaminated_documents(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    by_document = found.withColumnRenamed("doc_id", "leaked_id")
     ids = texts_of(documents).select("doc_id")
     return ids.join(by_document, F.expr("doc_id <=> leaked_id"), "left").selectExpr(
         "doc_id",

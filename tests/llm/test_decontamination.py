@@ -4,7 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from placewords.llm import decontamination, queries
-from placewords.llm.decontamination import drop_contaminated, find_leaks
+from placewords.llm.decontamination import (
+    DecontaminationSettings,
+    contaminated_documents,
+    drop_contaminated,
+    find_leaks,
+)
 from tests.helpers import as_if_large, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
@@ -54,6 +59,38 @@ def test_a_full_filter_and_a_shuffled_join_give_the_same(spark, benchmark, monke
         assert_cases_hold(spark, benchmark)
 
 
+def test_a_phrase_of_many_items_and_documents_is_aligned_once(spark):
+    preamble, n_items = prose("preamble", 10), 200
+    items = [(n, f"{preamble} {prose(('item', n), 30, 10**9)}") for n in range(n_items)]
+    known = table(spark, items, "item_id long, text string")
+    rows = [(n, f"{prose(n, n % 40)} {preamble} {prose(-n, 9)}") for n in range(300)]
+    corpus = documents(spark, [*rows, (300, items[7][1])])
+
+    _, matches = decontamination._matching_windows(corpus, known, DecontaminationSettings())
+    # The preamble's three windows in two quotations, and the other windows of the one whole item.
+    assert matches.count() == 2 * 3 * n_items + 30
+    assert rows_of(find_leaks(corpus, known)) == [(300, 7, 40, 1.0, False)]
+
+
+def test_the_same_windows_at_other_distances_are_judged_apart(spark):
+    first, second = prose("first", 7), prose("second", 7)
+    item = f"3 {first} and then 3 {second} {prose('rest', 20)}"
+    known = table(spark, [(1, item)], "item_id long, text string")
+    # In line with the item, the two numbers contradict each other. Further apart, they need not.
+    rows = [(1, f"4 {first} or else 5 {second}"), (2, f"4 {first} or else maybe 5 {second}")]
+    assert rows_of(find_leaks(documents(spark, rows), known), "doc_id") == [(2,)]
+
+
+def test_a_summary_counts_the_leaks_and_names_the_most_complete(spark, benchmark):
+    both = f"{' '.join(LONG.split()[:30])} why is the sky blue"
+    rows = [(1, both), (2, f"{prose(2, 9)} {both}"), (None, LONG), (None, ORIGINAL), (3, "clean")]
+    assert rows_of(contaminated_documents(documents(spark, rows), benchmark)) == [
+        (None, 2, 1, 1.0, False),
+        (1, 2, 3, 1.0, False),
+        (2, 2, 3, 1.0, False),
+    ]
+
+
 def test_clean_rows_stay_with_all_their_columns(spark, benchmark):
     corpus = documents(spark, [(1, ORIGINAL), (None, LONG), (2, "clean"), (3, None)] * 2)
     kept = drop_contaminated(corpus, benchmark)
