@@ -99,6 +99,21 @@ _CARD_WORDS = "card|credit|debit|visa|mastercard|amex|karte|kreditkarte|carte|ta
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|fax|telefon|téléphone|teléfono"
 _OTHER_NUMBERS = "order|invoice|serial|tracking|isbn|version|example|sample|dummy|test"
 
+# The countries whose account numbers end with a full group of four, by length. Only the length
+# tells where these end, and that a following "BIC" or "EUR" is no further group.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_GROUP = "(?: ?[A-Z0-9]{4})"
+_IBAN_ACCOUNTS = [
+    *(f"(?<=(?:{codes})..){_IBAN_GROUP}{{{n // 4 - 1}}}" for n, codes in _IBAN_COUNTRIES.items()),
+    _IBAN_GROUP + "{2,7}(?: ?[A-Z0-9]{1,3})?",
+]
+
 # Kinds whose form is evidence enough: even a doubting word leaves them at MIN_SCORE or above.
 SELF_EVIDENT = (
     Recognizer(
@@ -139,7 +154,7 @@ SELF_EVIDENT = (
 CONTEXT_DEPENDENT = (
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+        rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join(_IBAN_ACCOUNTS)})(?!\w)",
         score=0.7,
         support="iban|account|bank|transfer|konto|compte|cuenta",
         confirm=PASSES_MOD_97,

@@ -78,6 +78,16 @@ def test_checksums_confirm_and_context_words_move_the_score(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def test_an_account_number_ends_before_the_capitals_or_digits_that_follow(spark):
+    accounts = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332"]
+    accounts += ["PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947", ACCOUNT]
+    cases = [(account, tail) for account in accounts for tail in ("", " BIC ABCDEFGH", " 2500 EUR")]
+    found = spans_in(spark, map("".join, cases))
+    assert [[span[:3] for span in spans if span.kind == "iban"] for spans in found] == [
+        [("iban", 0, len(account))] for account, _ in cases
+    ]
+
+
 def test_very_long_runs_and_very_many_matches_are_read_to_the_end(spark):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "1." * 3 + "9" * 300_000, "+1" * 100_000]
     texts = [f"{run} ! x@y.test" for run in runs]
