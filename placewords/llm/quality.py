@@ -11,12 +11,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placewords.llm.attention import Adam, AttentionNetwork
 from placewords.llm.passages import PASSAGES_SCHEMA, Passages
 from placewords.llm.words import as_lists, in_chunks, offsets_of, texts_of
+from placewords.storage import publish
 
 # The sample has a bounded size, so this need not grow with the cluster.
 _ENCODING_TASKS = 8
@@ -107,6 +108,27 @@ class QualityClassifier:
             optimiser.step(network.gradients(passages.take(batch), targets[batch]), rate)
         return cls(network, settings.passage_words)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier as a small Parquet table, to judge later deliveries alike."""
+        network = self.network
+        others = {"centre": network.centre, "spread": network.spread}
+        arrays = network.weights | others | {"passage_words": np.array([self.passage_words])}
+        rows = {
+            "name": list(arrays),
+            "shape": [array.shape for array in arrays.values()],
+            "values": [array.ravel().astype(float) for array in arrays.values()],
+            "type": [array.dtype.name for array in arrays.values()],
+        }
+        publish(spark.createDataFrame(pa.table(rows)), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """The classifier that `save` wrote, which gives the very same scores."""
+        rows = spark.read.parquet(path).select("name", "shape", "values", "type").collect()
+        arrays = {name: np.array(values, kind).reshape(shape) for name, shape, values, kind in rows}
+        centre, spread, passage_words = map(arrays.pop, ("centre", "spread", "passage_words"))
+        return cls(AttentionNetwork(arrays, centre, spread), passage_words.item())
+
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         passages = Passages.of(texts, self.passage_words)
         found = self.network.forward(passages)
