@@ -55,6 +55,7 @@ MODEL_SCHEMA = (
     "n_docs bigint, vocabulary array<string>, term_counts array<bigint>, evidence binary, "
     f"described {DESCRIBED_TOPICS_TYPE}"
 )
+MIX_SCHEMA = "doc_id bigint, shares array<double>"
 
 # A task holds about this many terms of one group at most.
 SHARD_TERMS = 4_000_000
@@ -86,6 +87,16 @@ class Model:
         pseudo_counts = self.evidence[:, topic].astype(np.float64) + 1 / self.k
         return pseudo_counts / pseudo_counts.sum()
 
+    def mixes(self, documents: pa.Table | pa.RecordBatch) -> dict:
+        """The columns `doc_id` and `shares`: each document's part of every topic."""
+        bags = Bags.of(documents["terms"], self.vocabulary)
+        shares = variational.topic_shares(self.evidence, bags, INFERENCE_TOLERANCE)
+        offsets = np.arange(documents.num_rows + 1, dtype=np.int32) * self.k
+        return {
+            "doc_id": documents["doc_id"],
+            "shares": pa.ListArray.from_arrays(offsets, shares.ravel()),
+        }
+
     def _heaviest_terms(self, topic: int) -> list[tuple[int, str, float]]:
         weights = self.probabilities(topic)
         n_terms = min(TERMS_PER_TOPIC, len(weights))
@@ -93,17 +104,20 @@ class Model:
         top = contenders[np.argsort(-weights[contenders], stable=True)[:n_terms]]
         return list(zip(top.tolist(), self.vocabulary.take(top).tolist(), weights[top].tolist()))
 
+    def described(self) -> list[tuple]:
+        """Each topic's number and its heaviest terms."""
+        return [(topic, self._heaviest_terms(topic)) for topic in range(self.k)]
+
     def to_row(self) -> dict:
         def one_list(values: pa.Array) -> pa.ListArray:
             return pa.ListArray.from_arrays([0, len(values)], values)
 
-        topics = [(topic, self._heaviest_terms(topic)) for topic in range(self.k)]
         return {
             "n_docs": [self.n_docs],
             "vocabulary": one_list(self.vocabulary),
             "term_counts": one_list(self.term_counts),
             "evidence": [self.evidence.tobytes()],
-            "described": [topics],
+            "described": [self.described()],
         }
 
 
@@ -171,7 +185,7 @@ def _fit_pack(
             yield key, replace(model, evidence=evidence).to_row()
 
 
-def _packed(arrays: Iterable[np.ndarray]) -> list[bytes]:
+def packed(arrays: Iterable[np.ndarray]) -> list[bytes]:
     """Arrays as a binary column of one row."""
     buffer = io.BytesIO()
     np.savez(buffer, *arrays)
@@ -197,10 +211,11 @@ def _tally_shard(step: Step, seed: int, rows: pa.Table, state: pa.Table) -> dict
     fits, model = Fits(*_unpacked(state["fits"][0])), np.zeros(rows.num_rows, int)
     bags = Bags.of_ids(rows["terms"])
     documents = Documents.of(bags, rows["doc_id"].to_numpy(), model, fits, seed)
-    return {"tally": _packed(step.tally(fits, documents))}
+    return {"tally": packed(step.tally(fits, documents))}
 
 
-def _total(tallies: pa.Table) -> Tally:
+def total_of(tallies: pa.Table) -> Tally:
+    """The sum of a column of packed tallies."""
     return Tally.total(Tally(*_unpacked(value)) for value in tallies["tally"])
 
 
@@ -208,18 +223,18 @@ def _step_across_tasks(step: Step, seed: int, part: ShardedCorpus, states: DataF
     def update(state: pa.Table, tallies: pa.Table) -> dict:
         fits = Fits(*_unpacked(state["fits"][0]))
         if tallies.num_rows:
-            fits = step.update(fits, _total(tallies))
-        return {"n_shards": state["n_shards"], "fits": _packed(fits)}
+            fits = step.update(fits, total_of(tallies))
+        return {"n_shards": state["n_shards"], "fits": packed(fits)}
 
     tallies = part.apply(states, partial(_tally_shard, step, seed), "tally binary")
-    few = part.combine(tallies, lambda some: {"tally": _packed(_total(some))})
+    few = part.combine(tallies, lambda some: {"tally": packed(total_of(some))})
     updated = part.apply_to_groups(states, few, update, "n_shards int, fits binary")
     return without_size_estimate(materialize(releasing_shuffles(updated)))
 
 
 def _fit_across_tasks(corpus: ShardedCorpus, settings: LdaSettings, groups: DataFrame) -> DataFrame:
     def begin(group: pa.Table, _: pa.Table) -> dict:
-        fits = _packed(_crowded_start(settings, group)[1])
+        fits = packed(_crowded_start(settings, group)[1])
         is_new = [not _is_given(group, "evidence")]
         return {"n_shards": group["n_shards"], "fits": fits, "is_new": is_new}
 
@@ -316,19 +331,12 @@ def carry_on(
 
 
 def _infer_shard(documents: pa.Table, group: pa.Table) -> dict:
-    model = Model.from_row(group)
-    bags = Bags.of(documents["terms"], model.vocabulary)
-    shares = variational.topic_shares(model.evidence, bags, INFERENCE_TOLERANCE)
-    offsets = np.arange(documents.num_rows + 1, dtype=np.int32) * model.k
-    return {
-        "doc_id": documents["doc_id"],
-        "shares": pa.ListArray.from_arrays(offsets, shares.ravel()),
-    }
+    return Model.from_row(group).mixes(documents)
 
 
 def infer(corpus: ShardedCorpus, models: DataFrame) -> DataFrame:
     """The key, `doc_id` and `shares`: each document's part of every topic of its group's model."""
-    return corpus.apply(models, _infer_shard, "doc_id bigint, shares array<double>").drop("shard")
+    return corpus.apply(models, _infer_shard, MIX_SCHEMA).drop("shard")
 
 
 def main_topics(mixes: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from placewords.functions.grid import Grid
 from placewords.functions.text import Tokenizer
-from placewords.functions.topics import LABELLED_TOPICS_TYPE, labelled_topics
-from placewords.operators import lda
+from placewords.functions.topics import DESCRIBED_TOPICS_TYPE, LABELLED_TOPICS_TYPE, labelled_topics
+from placewords.operators import corpus_lda, lda
 from placewords.operators.cells import adaptive_cells, assign_adaptive_cells
 from placewords.operators.lda import LdaSettings
 from placewords.operators.terms import top_terms, with_terms
@@ -133,17 +133,19 @@ class CorpusModel:
     """One model over all the given documents, wherever they lie."""
 
     def __init__(self, tokenized: DataFrame, settings: LdaSettings) -> None:
-        as_one_group = tokenized.selectExpr("*", "0L AS corpus_id")
-        self._corpus = lda.sharded(as_one_group, "corpus_id")
-        self._model = materialize(lda.fit(self._corpus, settings))
+        self._documents = materialize(tokenized.select("doc_id", "terms"))
+        self._model = corpus_lda.fit(self._documents, settings)
 
     def topics(self) -> DataFrame:
         """`n_docs, topic_id, terms, label, weight`; no rows if no document has terms."""
-        return topic_rows(summarize_models(self._model), "n_docs")
+        rows = [(self._model.n_docs, self._model.described())] if self._model else []
+        schema = f"n_docs bigint, described {DESCRIBED_TOPICS_TYPE}"
+        models = self._documents.sparkSession.createDataFrame(rows, schema)
+        return topic_rows(summarize_models(models), "n_docs")
 
     def mixes(self) -> DataFrame:
         """`doc_id` and `shares`, the document's part of every topic."""
-        return lda.infer(self._corpus, self._model).drop("corpus_id")
+        return corpus_lda.infer(self._documents, self._model)
 
     def categories(self) -> DataFrame:
         """Each `doc_id` with its main `topic_id`, that topic's `share`, `terms` and `label`."""
