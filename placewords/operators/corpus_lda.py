@@ -53,10 +53,12 @@ def _encode(terms: Broadcast, n_batches: int, seed: int, batches) -> Iterator[pa
         yield pa.record_batch({"doc_id": rows["doc_id"], "terms": ids, "batch": turns})
 
 
-def _tally_task(step: Step, seed: int, fits: Broadcast, batches) -> Iterator[pa.RecordBatch]:
+def _tally_task(step: Step, seed: int, shared: Broadcast, batches) -> Iterator[pa.RecordBatch]:
+    fits = Fits(*shared.value)
+
     def tally(rows: pa.RecordBatch) -> Tally:
         bags, ids = Bags.of_ids(rows["terms"]), rows["doc_id"].to_numpy()
-        return step.tally(fits.value, Documents.of(bags, ids, np.zeros_like(ids), fits.value, seed))
+        return step.tally(fits, Documents.of(bags, ids, np.zeros_like(ids), fits, seed))
 
     tallies = map(tally, batches)
     if first := next(tallies, None):
@@ -70,7 +72,8 @@ def _add_up(batches) -> Iterator[pa.RecordBatch]:
 
 def _advance(fits: Fits, step: Step, encoded: DataFrame, n_tasks: int, seed: int) -> Fits:
     """The model after one step over the given documents."""
-    shared = encoded.sparkSession.sparkContext.broadcast(fits)
+    # A broadcast refers to classes by name, and executors need not have this package installed.
+    shared = encoded.sparkSession.sparkContext.broadcast(tuple(fits))
     sums = encoded.coalesce(n_tasks).mapInArrow(
         partial(_tally_task, step, seed, shared), "tally binary"
     )
@@ -117,9 +120,9 @@ def infer(documents: DataFrame, model: Model | None) -> DataFrame:
     spark = documents.sparkSession
     if model is None:
         return no_rows(spark, MIX_SCHEMA)
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(vars(model))
 
     def mixes(batches) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(shared.value.mixes(rows)) for rows in batches)
+        return (pa.record_batch(Model(**shared.value).mixes(rows)) for rows in batches)
 
     return documents.select("doc_id", "terms").mapInArrow(mixes, MIX_SCHEMA)

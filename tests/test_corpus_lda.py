@@ -1,9 +1,10 @@
 """One model for a whole corpus, fitted where the documents lie."""
 
+import pickle
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
-import pytest
 
 from placewords.operators import corpus_lda, lda
 from placewords.operators.topics import CorpusModel
@@ -47,6 +48,14 @@ def test_a_single_word_labels_only_one_topic(spark):
     assert dict(model.topics().select("topic_id", "label").collect()) == {0: "lone", 1: None}
 
 
+def test_executors_can_read_the_broadcasts_without_this_package(spark):
+    context, documents = spark.sparkContext, documents_of(spark, ["lone"])
+    with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        CorpusModel(documents, replace(FEW_STEPS, iterations=1, start_sweeps=1)).mixes()
+    assert broadcast.called
+    assert b"placewords" not in pickle.dumps([call.args for call in broadcast.call_args_list])
+
+
 def test_an_empty_corpus_has_no_topics_and_no_categories(spark):
     model = CorpusModel(documents_of(spark, []), FEW_STEPS)
     assert model.topics().collect() == model.categories().collect() == []
