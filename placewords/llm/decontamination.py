@@ -39,8 +39,9 @@ _WINDOW_SCHEMA = "template bigint, position bigint, slots array<bigint>"
 class DecontaminationSettings:
     """An item has leaked if matching windows cover `leak_tokens` of its tokens or `leak_share`.
 
-    A window has `window_tokens` tokens, or all those of a shorter item. At least `min_words` of
-    them must be plain words, since a run of placeholders says nothing.
+    A window has `window_tokens` tokens, or all those of a shorter item. A run of placeholders
+    says nothing, so a window with fewer than `min_words` plain words must either be copied word for
+    word, or still match when widened to that many or to the whole item.
     """
 
     window_tokens: int = 8
@@ -51,12 +52,10 @@ class DecontaminationSettings:
 
 def _item_windows(settings: DecontaminationSettings, batches) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, CHUNK_BYTES // settings.window_tokens):
-        templates = Templates(chunk["text"])
-        widths = np.minimum(templates.lengths, settings.window_tokens)
-        for width in np.unique(widths[widths > 0]):
-            for rows, columns in templates.windows(width, settings.min_words):
-                item = {"item_id": chunk["item_id"].take(rows), "size": templates.lengths[rows]}
-                yield pa.record_batch(item | columns).filter(widths[rows] == width)
+        templates = Templates(chunk["text"], settings.window_tokens, settings.min_words)
+        for rows, columns in templates.item_windows():
+            item = {"item_id": chunk["item_id"].take(rows), "size": templates.lengths[rows]}
+            yield pa.record_batch(item | columns)
 
 
 def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
@@ -79,13 +78,17 @@ def _might_hold(blocks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _document_windows(
-    bloom: Broadcast, widths: Sequence[int], min_words: int, batches
+    settings: DecontaminationSettings,
+    bloom: Broadcast,
+    whole_lengths: Sequence[int],
+    widest: int,
+    batches,
 ) -> Iterator[pa.RecordBatch]:
     wanted = partial(_might_hold, bloom.value)
     for chunk in in_chunks(batches):
-        templates = Templates(chunk["text"])
-        for width in widths:
-            for rows, columns in templates.windows(width, min_words, wanted):
+        templates = Templates(chunk["text"], settings.window_tokens, settings.min_words)
+        for rows, columns in templates.document_windows(whole_lengths, widest, wanted):
+            if len(rows):
                 yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows)} | columns)
 
 
@@ -117,13 +120,16 @@ def _matching_windows(
     known = stage(
         items.distinct()
         .mapInArrow(
-            partial(_item_windows, settings), f"item_id bigint, size bigint, {_WINDOW_SCHEMA}"
+            partial(_item_windows, settings),
+            f"item_id bigint, size bigint, {_WINDOW_SCHEMA}, whole boolean",
         )
         .withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
     )
-    n_known, widths = known.selectExpr("count(*)", "collect_set(size(item_slots))").first()
+    n_known, whole_lengths, widest = known.selectExpr(
+        "count(*)", "collect_set(size) FILTER (WHERE whole)", "ifnull(max(size(item_slots)), 0)"
+    ).first()
     bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(known, n_known))
-    scan = partial(_document_windows, bloom, widths, settings.min_words)
+    scan = partial(_document_windows, settings, bloom, whole_lengths, widest)
     seen = stage(texts_of(documents).mapInArrow(scan, f"doc_id bigint, {_WINDOW_SCHEMA}"))
     templates = known.select("template").distinct()
     holders, quoted = _quotations(
@@ -178,8 +184,12 @@ def find_leaks(
     `benchmark` has `item_id` and `text`. `coverage` is the matched share of the item's tokens, and
     `reparameterised` tells whether any matched slot is filled differently in the document.
 
-    Null and empty texts match nothing, nor do items with fewer than `min_words` plain words. Rows
-    that share a `doc_id` are one document, as are all rows without one. Repeated items count once.
+    A word-for-word copy always matches, however short the item. An item without any plain word
+    matches only so. One that is shorter than a window and has fewer than `min_words` plain words
+    matches with other names only if its plain words outnumber its capitalised ones.
+
+    Null and empty texts match nothing. Rows that share a `doc_id` are one document, as are all rows
+    without one. Repeated items count once.
     """
     holders, matches = _matching_windows(documents, benchmark, settings)
     return _for_holders(holders, _leaks(matches, settings))

@@ -1,12 +1,12 @@
 """Texts as templates: words, with typed placeholders for numbers, names and units."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from placewords.llm.words import Words, rows_as_lists, string_hashes, window_hashes
+from placewords.llm.words import SpanHashes, Words, as_lists, offsets_of, ranges, string_hashes
 
 # English words that stand for a number, measure something, or change along with a name.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -28,14 +28,51 @@ _SPACING = (
 _WORD, _NUMBER, _UNIT, _PRONOUN, _NAME = range(5)
 
 
+class _Reading:
+    """The tokens of several texts, given the kind of each entry of their vocabulary."""
+
+    def __init__(self, kinds: np.ndarray, values: np.ndarray, codes: np.ndarray):
+        is_word = kinds == _WORD
+        self.hashes = SpanHashes(np.where(is_word, values, kinds.astype(np.uint64))[codes])
+        self.fillings = np.where(is_word | (kinds == _PRONOUN), 0, values)
+        self._is_word = is_word[codes]
+        self._words_before = offsets_of(self._is_word)
+
+    def n_words(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self._words_before[ends] - self._words_before[starts]
+
+    def widened(
+        self, starts: np.ndarray, ends: np.ndarray, min_words: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Spans of too few plain words, grown to `min_words` forwards and then backwards."""
+        places = np.flatnonzero(self._is_word)
+        last = self._words_before[starts] + min_words - 1
+        yield starts[last < len(places)], places[last[last < len(places)]] + 1
+        first = self._words_before[ends] - min_words
+        yield places[first[first >= 0]], ends[first >= 0]
+
+
+# A reading, and where some windows of it start and end among the tokens of all texts.
+_Spans = tuple[_Reading, np.ndarray, np.ndarray]
+
+
 class Templates:
     """The tokens of several texts, compared without regard to case and punctuation.
 
     A capitalised word may be a name, the start of a sentence or an accident of formatting. So each
     window is read twice: with such words as placeholders, and with them as plain words.
+
+    A window has `width` tokens. With fewer than `min_words` plain words, its template would fit
+    unrelated text. It is then taken literally, and also widened until it has that many. An item
+    that is too short, or has too few plain words in all, is one window as a whole.
+
+    Windows come as the places of their texts, and columns with each one's `template` hash,
+    `position` in its text and `slots`: a hash of what fills each placeholder, and 0 for any other
+    token.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, width: int, min_words: int):
+        self._width, self._min_words = width, min_words
         for pattern, replacement in _SPACING:
             texts = pc.replace_substring_regex(texts, pattern, replacement)
         self._words = words = Words.split(texts)
@@ -48,33 +85,91 @@ class Templates:
         numeric = np.asarray(pc.utf8_is_numeric(folded)) | among(NUMBER_WORDS)
         plain = np.select([numeric, among(UNITS), among(PRONOUNS)], [_NUMBER, _UNIT, _PRONOUN])
         capitalised = np.asarray(pc.utf8_is_title(words.vocabulary)) & (plain == _WORD)
-        self._readings = plain, np.where(capitalised, _NAME, plain)
-        self._values = string_hashes(folded)
+        values = string_hashes(folded)
+        self._literal, self._plain, self._named = (
+            _Reading(kinds, values, words.codes)
+            for kinds in (np.full_like(plain, _WORD), plain, np.where(capitalised, _NAME, plain))
+        )
+        # How many tokens a text has from each of its tokens on.
+        self._room = np.repeat(words.offsets[1:], self.lengths) - np.arange(len(words.codes))
+
+    def item_windows(self) -> Iterator[tuple[np.ndarray, dict]]:
+        """The windows by which to look for these texts. `whole` marks those taken as a whole."""
+        offsets, filled = self._words.offsets, self.lengths > 0
+        wholes = self._whole_spans(offsets[:-1][filled], offsets[1:][filled])
+        for whole, spans in ((False, self._sliding_spans()), (True, wholes)):
+            for reading, starts, ends in spans:
+                texts, columns = self._windows(reading, starts, ends)
+                yield texts, columns | {"whole": np.full(len(texts), whole)}
 
-    def windows(
-        self, width: int, min_words: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None
+    def document_windows(
+        self, whole_lengths: Iterable[int], widest: int, wanted: Callable[[np.ndarray], np.ndarray]
     ) -> Iterator[tuple[np.ndarray, dict]]:
-        """The windows of `width` tokens of which at least `min_words` are no placeholders.
+        """The windows that may equal one of some `item_windows`.
 
-        Yields the places of their texts, and columns with each window's `template` hash, `position`
-        in its text and `slots`: a hash of what fills each placeholder, and 0 for any other token.
-        `wanted` narrows the windows down by their template hashes.
+        Those have up to `widest` tokens, the whole ones have `whole_lengths`, and `wanted` is true
+        of their template hashes.
         """
+        for spans in (self._sliding_spans(), self._spans_as_items(whole_lengths)):
+            for reading, starts, ends in spans:
+                kept = (ends - starts <= widest) & wanted(reading.hashes.of(starts, ends))
+                yield self._windows(reading, starts[kept], ends[kept])
+
+    def _n_names(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self._plain.n_words(starts, ends) - self._named.n_words(starts, ends)
+
+    def _fitting(self, reading: _Reading, starts: np.ndarray, ends: np.ndarray) -> _Spans:
+        """The spans that lie in one text and do not merely repeat the plain reading."""
+        kept = ends - starts <= self._room[starts]
+        if reading is self._named:
+            kept &= self._n_names(starts, ends) > 0
+        return reading, starts[kept], ends[kept]
+
+    def _sliding_spans(self) -> Iterator[_Spans]:
+        starts = np.flatnonzero(self._room >= self._width)
+        ends = starts + self._width
+        for reading in (self._plain, self._named):
+            sparse = reading.n_words(starts, ends) < self._min_words
+            yield self._fitting(reading, starts[~sparse], ends[~sparse])
+            for wider in reading.widened(starts[sparse], ends[sparse], self._min_words):
+                yield self._fitting(reading, *wider)
+            if reading is self._plain:
+                yield self._literal, starts[sparse], ends[sparse]
+
+    def _whole_spans(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[_Spans]:
+        """Items, in the readings in which sliding windows cannot cover them."""
+        short = ends - starts < self._width
+        n_plain, n_names = self._plain.n_words(starts, ends), self._n_names(starts, ends)
+        n_words = n_plain - n_names
+        sparse = n_words < self._min_words
+        # Read with names, an item as short as "Who is Ann?" would fit "This is Rome".
+        telling = np.where(short, ~sparse | (n_words > n_names), sparse & (n_words > 0))
+        for reading, kept in (
+            (self._literal, short & (n_plain == 0)),
+            (self._plain, (short | (n_plain < self._min_words)) & (n_plain > 0)),
+            (self._named, telling & (n_names > 0)),
+        ):
+            yield reading, starts[kept], ends[kept]
+
+    def _spans_as_items(self, lengths: Iterable[int]) -> Iterator[_Spans]:
+        """The runs of the given lengths, each read as if it were a whole item."""
+        sparse = np.flatnonzero(self._room >= self._width)
+        sparse = sparse[self._named.n_words(sparse, sparse + self._width) < self._min_words]
+        for length in lengths:
+            if length < self._width:
+                starts = np.flatnonzero(self._room >= length)
+            else:
+                starts = sparse[self._room[sparse] >= length]
+            yield from self._whole_spans(starts, starts + length)
+
+    def _windows(
+        self, reading: _Reading, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, dict]:
         codes, offsets = self._words.codes, self._words.offsets
-        for with_names, kinds in enumerate(self._readings):
-            canonical = np.where(kinds == _WORD, self._values, kinds.astype(np.uint64))
-            hashes = window_hashes(canonical[codes], width)
-            starts = np.flatnonzero(wanted(hashes)) if wanted else np.arange(len(hashes))
-            texts = offsets.searchsorted(starts, "right") - 1
-            tokens = codes[starts[:, None] + np.arange(width)]
-            types = kinds[tokens]
-            kept = (starts + width <= offsets[texts + 1]) & ((types == _WORD).sum(1) >= min_words)
-            if with_names:
-                kept &= (types == _NAME).any(axis=1)
-            slots = np.where((types == _WORD) | (types == _PRONOUN), 0, self._values[tokens])
-            columns = {
-                "template": hashes[starts[kept]].view(np.int64),
-                "position": (starts - offsets[texts])[kept],
-                "slots": rows_as_lists(slots[kept].view(np.int64)),
-            }
-            yield texts[kept], columns
+        texts = offsets.searchsorted(starts, "right") - 1
+        slots = reading.fillings[codes[ranges(starts, ends - starts)]]
+        return texts, {
+            "template": reading.hashes.of(starts, ends).view(np.int64),
+            "position": starts - offsets[texts],
+            "slots": as_lists(slots.view(np.int64), offsets_of(ends - starts)),
+        }

@@ -79,6 +79,13 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    for multiplier in _MIXERS:
+        hashes ^= hashes >> 31
+        hashes *= multiplier
+    return hashes
+
+
 def sequence_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each sequence, given all first items, all second items and so on."""
     first, *others = columns
@@ -86,10 +93,7 @@ def sequence_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
     for column in others:
         hashes *= _STEP
         hashes += column
-    for multiplier in _MIXERS:
-        hashes ^= hashes >> 31
-        hashes *= multiplier
-    return hashes
+    return _mixed(hashes)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -98,6 +102,21 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return sequence_hashes(hashes[place : place + count] for place in range(width))
 
 
+class SpanHashes:
+    """Hashes of runs of any length, each in constant time and equal to its `window_hashes`."""
+
+    def __init__(self, hashes: np.ndarray):
+        inverse = np.uint64(pow(int(_STEP), -1, 2**64))
+        self._powers = np.cumprod(np.full(len(hashes) + 1, _STEP))
+        self._sums = np.cumprod(np.full(len(hashes) + 1, inverse))
+        self._sums[1:] *= hashes
+        np.cumsum(self._sums, out=self._sums)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of `hashes[start:end]` for each pair."""
+        return _mixed((self._sums[ends] - self._sums[starts]) * self._powers[ends])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts in reading order, each as its place in `vocabulary`."""

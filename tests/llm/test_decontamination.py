@@ -30,7 +30,8 @@ CASES = {
     " ".join(LONG.split()[20:35]): (2, 0.25, False),
     " ".join(LONG.split()[20:32]): None,
     "I ask: Why is the sky blue?": (3, 1, False),
-    "2 + 2 = 4": None,
+    "2 + 2 = 4": (4, 1, False),
+    "3 + 3 = 6": None,
     prose(2, 500): None,
     **dict.fromkeys(ODD_TEXTS),
 }
@@ -59,6 +60,36 @@ def test_a_full_filter_and_a_shuffled_join_give_the_same(spark, benchmark, monke
         assert_cases_hold(spark, benchmark)
 
 
+def test_items_dense_in_slots_leak_as_copies_and_as_consistent_variants(spark):
+    gift = "{0} has {1} {2}. He gives {3} {4} {2}. How many {2} does {5} have?".format
+    convert = "Convert {} {} {} {} and {} {} to {}.".format
+    series, other_series = (" ".join(map(str, range(first, first + 30))) for first in (100, 200))
+    items = [
+        gift("Tom", 5, "dollars", "Ann", 2, "Tom"),
+        convert(5, "miles", 300, "yards", 2, "feet", "meters"),
+        f"find the mean of {series}",
+        "What is 12 times 7?",
+        "Who is Ann?",
+    ]
+    cases = {
+        **{item: (number, 1, False) for number, item in enumerate(items)},
+        gift("Bob", 7, "euros", "Eve", 3, "Bob"): (0, 1, True),
+        gift("Bob", 7, "euros", "Eve", 3, "Max"): None,
+        convert(8, "km", 40, "meters", 6, "cm", "inches"): (1, 1, True),
+        f"find the mean of {other_series}": (2, 1, True),
+        series: (2, 30 / 34, False),
+        other_series: None,
+        "What is 13 times 9?": (3, 1, True),
+        "This is Rome.": None,
+    }
+    texts = [*cases, *(f"{prose(1, 20)} 1 2 {text} 3 4 {prose(2, 20)}" for text in cases)]
+    known = table(spark, list(enumerate(items)), "item_id long, text string")
+    leaks = find_leaks(documents(spark, enumerate(texts)), known)
+    assert rows_of(leaks, "doc_id", "item_id", "coverage", "reparameterised") == [
+        (number, *leak) for number, leak in enumerate([*cases.values()] * 2) if leak
+    ]
+
+
 def test_a_phrase_of_many_items_and_documents_is_aligned_once(spark):
     preamble, n_items = prose("preamble", 10), 200
     items = [(n, f"{preamble} {prose(('item', n), 30, 10**9)}") for n in range(n_items)]
