@@ -74,7 +74,10 @@ def personalised_pagerank(
 
     `edges` has distinct rows of `source, target`, and `seeds` distinct rows of `host`. A walk takes
     a random link with probability `damping`. Otherwise, and at a host without links, it starts
-    again at a random seed. Iteration ends once a step adds under `tolerance` of all visits.
+    again at a random seed.
+
+    Each seed starts with one visit, and iteration goes on while a step adds `tolerance` visits or
+    more to all hosts together. So walks are followed equally far however many seeds there are.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance must be positive")
@@ -91,7 +94,7 @@ def personalised_pagerank(
             summed = starts.union(arriving).groupBy("host").agg(F.sum("visits").alias("visits"))
             visits = without_size_estimate(stage(summed))
             before, total = total, visits.agg(F.sum("visits")).first()[0]
-            if total - before < tolerance * total:
+            if total - before < tolerance:
                 break
     # Every restart begins another walk like those counted, so it only changes the scale.
     return visits.select("host", F.try_divide("visits", F.lit(total)).alias("rank"))

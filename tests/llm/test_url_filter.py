@@ -10,7 +10,7 @@ import pytest
 from placewords.llm import link_graph, queries
 from placewords.llm.link_graph import host_links, personalised_pagerank
 from placewords.llm.recipe import URL_RULES
-from placewords.llm.url_filter import Rule, judge_urls
+from placewords.llm.url_filter import Rule, host_reputation, judge_urls
 from tests.helpers import as_if_large, configured, rows_of
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -71,6 +71,16 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert blocked == {"spam/", "farm/", "mirror/", "feeder/", "listed/"}
 
 
+def test_distrust_goes_equally_far_among_many_seeds(spark):
+    seeds = spark.range(10_000).selectExpr("concat('spam', id) AS host", "'block' AS verdict")
+    links = table(spark, [("b", "a"), ("a", "spam0")], "source string, target string")
+    hosts = host_reputation(links, seeds).where("host IN ('a', 'b')")
+    assert rows_of(hosts, "host", "distrust", "blocked") == [
+        ("a", pytest.approx(0.85, abs=1e-3), True),
+        ("b", pytest.approx(0.85**2, abs=1e-3), True),
+    ]
+
+
 def test_the_longest_fitting_rule_decides_and_odd_urls_have_none(spark):
     cases = {
         "HTTP://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/"),
