@@ -38,13 +38,15 @@ class Rule:
 
 @dataclass(frozen=True)
 class ReputationSettings:
-    """A host is blocked when its distrust is above its trust and at least `min_distrust`.
+    """A host is blocked when `distrust / (trust + distrust)` is above `max_distrust_share`.
 
-    Both are personalised PageRanks times the number of seeds, so that a threshold means the same in
-    a graph of any size: in a graph without links, every seed has 1 and every other host 0.
+    Both are personalised PageRanks times the number of seeds: in a graph without links, every seed
+    has 1 and every other host 0. A seed's distrust is divided among all hosts that link to it, so a
+    floor on distrust itself would let large link farms pass. A host without any trust is therefore
+    blocked if any chain of links leads from it to a blocked seed.
     """
 
-    min_distrust: float = 0.1
+    max_distrust_share: float = 0.5
     damping: float = 0.85
     tolerance: float = 1e-4
 
@@ -78,11 +80,12 @@ def host_reputation(
         ranks = personalised_pagerank(edges, starts, settings.damping, settings.tolerance)
         return ranks.select("host", (F.col("rank") * starts.count()).alias(name))
 
+    share = F.expr("ifnull(try_divide(distrust, trust + distrust), 0D)")
     return (
         spread(forward, "allow", "trust")
         .join(spread(backward, "block", "distrust"), "host", "full")
         .fillna(0.0, ["trust", "distrust"])
-        .selectExpr("*", f"distrust > trust AND distrust >= {settings.min_distrust}D AS blocked")
+        .withColumn("blocked", share > settings.max_distrust_share)
     )
 
 

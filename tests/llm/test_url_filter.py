@@ -81,6 +81,16 @@ def test_distrust_goes_equally_far_among_many_seeds(spark):
     ]
 
 
+def test_a_link_farm_of_a_third_of_all_hosts_is_blocked_with_its_feeders(spark):
+    farm = spark.range(10_000).selectExpr("concat('farm', id) AS source", "'spam' AS target")
+    friends = spark.range(20_000).selectExpr("'good' AS source", "concat('friend', id) AS target")
+    feeders = table(spark, [("outer", "inner"), ("inner", "farm0")], "source string, target string")
+    seeds = table(spark, [("spam", "block"), ("good", "allow")], "host string, verdict string")
+    hosts = host_reputation(farm.union(friends).union(feeders), seeds)
+    blocked = {host for (host,) in rows_of(hosts.where("blocked"), "host")}
+    assert blocked == {"spam", "inner", "outer", *(f"farm{n}" for n in range(10_000))}
+
+
 def test_the_longest_fitting_rule_decides_and_odd_urls_have_none(spark):
     cases = {
         "HTTP://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/"),
