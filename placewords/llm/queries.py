@@ -1,11 +1,13 @@
 """Each corpus operator over its whole table, as `query(spark, data_dir)` with flat columns."""
 
+import os
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewords.llm import recipe
+from placewords.llm import bpe, recipe
+from placewords.llm.collocations import collocations, top_collocations
 from placewords.llm.decontamination import contaminated_documents
 from placewords.llm.language_model import InterpolatedModel
 from placewords.llm.licenses import find_licenses
@@ -125,3 +127,37 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "ifnull(coverage, 0D) AS coverage",
         "ifnull(reparameterised, false) AS reparameterised",
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words, with their counts."""
+    found = collocations(read_table(spark, data_dir, "documents"))
+    return top_collocations(found, 2000).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "n_words AS n",
+        "score",
+    )
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document by the multilingual BPE and decode it again, with a digest of both.
+
+    The rank file lies in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], recipe.RANK_FILE)
+    vocabulary = bpe.BytePairVocabulary.from_rank_file(path)
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.as_uint32_bytes("ids"), 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = bpe.decode(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

@@ -13,6 +13,8 @@ QUALITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
 URL_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
