@@ -13,27 +13,19 @@ import base64
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType
 
 from placewords.llm.byte_pairs import character_classes, merge_pairs, split_words
 from placewords.llm.staging import stage
-from placewords.llm.words import (
-    Words,
-    as_bytes,
-    as_lists,
-    in_chunks,
-    offsets_of,
-    string_hashes,
-    texts_of,
-)
+from placewords.llm.words import as_bytes, as_lists, in_chunks, offsets_of, string_hashes, texts_of
 from placewords.operators.joins import salted_join
 
 # The most that is broadcast: of frequent words with their ids, and of a tokenizer's own tokens.
@@ -42,6 +34,12 @@ MAX_TOKEN_BYTES = 2**25
 # What an entry of either table takes beside its content.
 _ENTRY_BYTES = 32
 
+# A task counts the words of a block of texts at once. All else needs more memory per byte, and goes
+# by smaller chunks.
+_BLOCK_BYTES = 2**23
+_CHUNK_BYTES = 2**19
+_IDS_AT_ONCE = 2**18
+
 _GAP = 0
 _TEXT_KEY = ["owner", "text_hash"]
 
@@ -67,16 +65,18 @@ class BytePairVocabulary:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
-    def token_table(self, spark: SparkSession) -> DataFrame:
+    def token_table(self) -> pa.RecordBatch:
         """One row of `id, token` for each token."""
-        ids, tokens = pa.array(self.ranks.values(), pa.int32()), pa.array(list(self.ranks))
-        return spark.createDataFrame(pa.table({"id": ids, "token": tokens}))
+        ids = pa.array(self.ranks.values(), pa.int32())
+        return pa.record_batch({"id": ids, "token": list(self.ranks)})
 
 
 def _count_words(classes: Broadcast, batches) -> Iterator[pa.RecordBatch]:
-    for rows in in_chunks(batches):
-        words = split_words(rows["text"], classes.value)
-        yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
+    for block in in_chunks(batches, _BLOCK_BYTES):
+        chunks = in_chunks([block], _CHUNK_BYTES)
+        words = [split_words(chunk["text"], classes.value).values for chunk in chunks]
+        counted = pc.value_counts(pa.chunked_array(words))
+        yield pa.record_batch(counted.flatten(), names=["word", "count"])
 
 
 def _encode_words(ranks: Broadcast, batches) -> Iterator[pa.RecordBatch]:
@@ -101,30 +101,32 @@ def _least_frequent_count(table: DataFrame) -> int | None:
     return min(fitting, default=None)
 
 
-def _frequent_words(rows: DataFrame) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    """Words and ids by number, most frequent first after the gap, and an index by hash."""
+def _frequent_words(rows: DataFrame) -> dict:
+    """Each `word` and its `ids` by number, the most frequent first after the gap, with an index."""
     words = rows.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     gap = pa.table({"word": [""], "count": [0], "ids": [[]]}, words.schema)
-    (numbered,) = pa.concat_tables([gap, words]).drop_columns("count").combine_chunks().to_batches()
+    (numbered,) = pa.concat_tables([gap, words]).combine_chunks().to_batches()
     hashes = string_hashes(numbered["word"])
-    return numbered, np.sort(hashes), np.argsort(hashes).astype(np.int32)
+    index = {"hashes": np.sort(hashes), "by_hash": np.argsort(hashes).astype(np.int32)}
+    return {"word": numbered["word"], "ids": numbered["ids"]} | index
 
 
-def _numbers_of(words: Words, frequent: Broadcast) -> np.ndarray:
+def _numbers_of(words: pa.Array, frequent: dict) -> np.ndarray:
     """Each word's number among the frequent ones, or a gap."""
-    numbered, hashes, by_hash = frequent.value
-    numbers = by_hash[hashes.searchsorted(string_hashes(words.vocabulary)) % len(hashes)]
-    is_same = np.asarray(pc.equal(numbered["word"].take(numbers), words.vocabulary))
-    return np.where(is_same, numbers, _GAP)[words.codes]
+    distinct = words.dictionary_encode()
+    places = frequent["hashes"].searchsorted(string_hashes(distinct.dictionary))
+    numbers = frequent["by_hash"].take(places, mode="clip")
+    is_same = np.asarray(pc.equal(frequent["word"].take(numbers), distinct.dictionary))
+    return np.where(is_same, numbers, _GAP)[distinct.indices.to_numpy()]
 
 
 def _explode_gaps(classes: Broadcast, frequent: Broadcast, batches) -> Iterator[pa.RecordBatch]:
-    for rows in in_chunks(batches):
+    for rows in in_chunks(batches, _CHUNK_BYTES):
         words = split_words(rows["text"], classes.value)
-        gaps = np.flatnonzero(_numbers_of(words, frequent) == _GAP)
-        texts = words.offsets.searchsorted(gaps, "right") - 1
-        found = {"position": gaps - words.offsets[texts]}
-        found["word"] = words.vocabulary.take(words.codes[gaps])
+        gaps = np.flatnonzero(_numbers_of(words.values, frequent.value) == _GAP)
+        offsets = words.offsets.to_numpy()
+        texts = offsets.searchsorted(gaps, "right") - 1
+        found = {"position": gaps - offsets[texts], "word": words.values.take(gaps)}
         yield pa.record_batch({name: rows[name].take(texts) for name in _TEXT_KEY} | found)
 
 
@@ -140,21 +142,31 @@ def _unpacked(outline: bytes) -> np.ndarray:
 
 
 def _outline(classes: Broadcast, frequent: Broadcast, batches) -> Iterator[pa.RecordBatch]:
-    for rows in in_chunks(batches):
+    for rows in in_chunks(batches, _CHUNK_BYTES):
         words = split_words(rows["text"], classes.value)
-        by_text = np.split(_numbers_of(words, frequent), words.offsets[1:-1])
+        numbers = _numbers_of(words.values, frequent.value)
+        by_text = np.split(numbers, words.offsets.to_numpy()[1:-1])
         yield rows.drop_columns("text").append_column("outline", pa.array(map(_packed, by_text)))
 
 
-def _reassemble(frequent: Broadcast, batches) -> Iterator[pa.RecordBatch]:
-    known = frequent.value[0]["ids"]
-    for rows in in_chunks(batch.rename_columns({"outline": "text"}) for batch in batches):
+def _reassembled(frequent: Broadcast) -> Column:
+    """A text's ids, from its `outline` and the `fillings` of its gaps in order."""
+
+    def put_together(rows: pa.RecordBatch) -> pa.ListArray:
+        known = frequent.value["ids"]
         by_text = [_unpacked(outline) for outline in as_bytes(rows["text"])]
         numbers, fillings = np.concatenate(by_text), rows["fillings"].flatten().cast(known.type)
         numbers[numbers == _GAP] = len(known) + np.arange(len(fillings))
         by_word = pa.concat_arrays([known, fillings]).take(numbers)
-        offsets = by_word.offsets.to_numpy()[offsets_of(list(map(len, by_text)))]
-        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": as_lists(by_word.values, offsets)})
+        first_words = offsets_of(list(map(len, by_text)))
+        return as_lists(by_word.values, by_word.offsets.to_numpy()[first_words])
+
+    @F.arrow_udf("array<int>")
+    def reassemble(outlines: pa.Array, fillings: pa.Array) -> pa.Array:
+        rows = pa.record_batch({"text": outlines, "fillings": fillings})
+        return pa.concat_arrays(list(map(put_together, in_chunks([rows], _CHUNK_BYTES))))
+
+    return reassemble("outline", "fillings")
 
 
 def encode(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
@@ -175,6 +187,8 @@ def encode(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     table = stage(
         texts.select("text")
         .mapInArrow(partial(_count_words, classes), "word string, count bigint")
+        # Tasks have summed their counts already, so Spark need not try before the shuffle.
+        .repartition("word")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
         .mapInArrow(partial(_encode_words, ranks), "word string, count bigint, ids array<int>")
@@ -195,60 +209,42 @@ def encode(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     outlines = texts.mapInArrow(
         partial(_outline, classes, frequent), f"doc_id bigint, {key}, outline binary"
     )
-    return outlines.join(fillings, _TEXT_KEY, "left").mapInArrow(
-        partial(_reassemble, frequent), "doc_id bigint, ids array<int>"
-    )
+    joined = outlines.join(fillings, _TEXT_KEY, "left")
+    return joined.select("doc_id", _reassembled(frequent).alias("ids"))
 
 
-def _in_whole_rows(batches) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of tokens again, so that each batch starts with a `head`."""
-    held = []
-    for batch in batches:
-        heads = np.flatnonzero(batch["head"].is_valid())
-        if len(heads) and (held or heads[-1]):
-            yield pa.concat_batches([*held, batch.slice(0, heads[-1])])
-            held, batch = [], batch.slice(heads[-1])
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _concatenate(batches) -> Iterator[pa.RecordBatch]:
-    for tokens in _in_whole_rows(batches):
-        firsts = np.flatnonzero(tokens["head"].is_valid())
-        heads, offsets = tokens["head"].take(firsts), np.append(firsts, len(tokens))
-        n_ids = heads.field("ids").to_numpy()
-        if not np.array_equal(np.diff(offsets), np.maximum(n_ids, 1)):
-            raise RuntimeError("The tokens of a row did not stay together")
-        nothing = pa.scalar(b"", tokens["token"].type)
-        joined = pc.binary_join(as_lists(tokens["token"], offsets), nothing)
-        yield pa.record_batch({"head": heads, "decoded": pc.if_else(n_ids > 0, joined, nothing)})
+def _in_parts(lists: pa.ListArray) -> Iterator[pa.ListArray]:
+    """Cut a column of lists into runs of whole rows with about `_IDS_AT_ONCE` ids."""
+    parts = lists.offsets.to_numpy()[:-1] // _IDS_AT_ONCE
+    for first, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(lists)]):
+        yield lists.slice(first, end - first)
 
 
 def decode(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
-    """Replace the column `ids` by `decoded`, the bytes of those tokens. Other columns stay.
+    """Add or replace the column `decoded`: the bytes of the tokens in the column `ids`.
 
-    The ids are exploded and joined with the broadcast token table. That moves no row, so a row's
-    tokens are still together and in order afterwards. Null or empty `ids` give no bytes. An id that
-    is null or unknown makes `decoded` null. An earlier column `decoded` is replaced.
+    The ids are joined with the broadcast token table inside each task, so they keep their rows and
+    their order and nothing is shuffled. Null or empty `ids` give no bytes. An id that is null or
+    unknown makes `decoded` null. Other columns and repeated rows stay as they are.
     """
-    ids = F.ifnull(F.col("ids"), F.array())
-    # Only a row's first token carries its head: the row itself, with the number of its ids.
-    head = F.struct("*").withField("ids", F.size(ids))
-    tokens = (
-        encoded.select(F.inline(F.arrays_zip(F.array(head), ids)).alias("head", "id"))
-        .join(F.broadcast(vocabulary.token_table(encoded.sparkSession)), "id", "left")
-        .select("head", "token")
-    )
-    result_type = StructType([tokens.schema["head"], StructField("decoded", BinaryType())])
-    rows = tokens.mapInArrow(_concatenate, result_type)
-    whole = F.col("head").withField("decoded", F.col("decoded")).dropFields("ids")
-    return rows.select(whole.alias("row")).select("row.*")
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_table())
+
+    def joined(lists: pa.ListArray) -> pa.Array:
+        tokens = shared.value["token"].take(pc.index_in(lists.flatten(), shared.value["id"]))
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        return pc.binary_join(as_lists(tokens, offsets), b"")
+
+    @F.arrow_udf(BinaryType())
+    def bytes_of(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([joined(lists) for lists in _in_parts(ids)])
+
+    return encoded.withColumn("decoded", bytes_of("ids"))
 
 
 @F.arrow_udf(BinaryType())
 def as_uint32_bytes(ids: pa.Array) -> pa.Array:
     """Lists of ids as little-endian unsigned 32-bit integers, the usual form of training shards."""
-    values = ids.flatten().to_numpy().astype("<u4")
-    ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())
-    return pa.array([own.tobytes() for own in np.split(values, ends[:-1])], pa.binary())
+    values = ids.flatten().to_numpy().astype("<i4", copy=False)
+    offsets = pa.array(4 * offsets_of(pc.list_value_length(ids).fill_null(0)), pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from placewords.llm.words import Words, offsets_of
+from placewords.llm.words import as_lists, offsets_of
 
 # A word, or pre-token, is a match of this pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,7 +28,7 @@ def character_classes() -> np.ndarray:
     return np.select(is_in_class, [_LETTER, _NUMBER, _WHITE], _OTHER).astype(np.uint8)
 
 
-def split_words(texts: pa.Array, classes: np.ndarray) -> Words:
+def split_words(texts: pa.Array, classes: np.ndarray) -> pa.ListArray:
     """The matches of SPLIT_PATTERN in valid UTF-8 texts.
 
     They tile a text, and where one starts depends only on the few characters around that place. So
@@ -55,12 +55,9 @@ def split_words(texts: pa.Array, classes: np.ndarray) -> Words:
 
     data = np.frombuffer(f"{joined}\0".encode(), np.uint8)
     starts = np.flatnonzero(opens_word)
-    byte_starts = np.flatnonzero(data & 0xC0 != 0x80)[starts]
-    words = pa.LargeStringArray.from_buffers(
-        len(starts) - 1, pa.py_buffer(byte_starts), pa.py_buffer(data)
-    ).dictionary_encode()
-    vocabulary = words.dictionary.cast(texts.type)
-    return Words(vocabulary, words.indices.to_numpy(), starts.searchsorted(text_starts))
+    byte_starts = np.flatnonzero(data & 0xC0 != 0x80)[starts].astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (byte_starts, data)))
+    return as_lists(words, starts.searchsorted(text_starts))
 
 
 def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

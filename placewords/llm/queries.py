@@ -153,11 +153,11 @@ def token_round_trip(
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], recipe.RANK_FILE)
     vocabulary = bpe.BytePairVocabulary.from_rank_file(path)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    decoded = bpe.decode(encoded, vocabulary).withColumn("ids", bpe.as_uint32_bytes("ids"))
+    return decoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.as_uint32_bytes("ids"), 256).alias("ids_sha256"),
-        "ids",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
