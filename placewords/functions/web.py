@@ -13,23 +13,44 @@ from placewords.functions.text import MAX_TEXT_LENGTH
 # A response is a web page if it succeeded and says so itself. Null counts as no.
 IS_WEB_PAGE = "(status = 200 AND contains(content_type, 'text/html'))"
 
-# The rest of a tag. A quote only opens a value after `=`, and hides any `>` until it closes.
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+(?:>|\z)"""
+_NAME_END = r"(?=[\s/>])"
+# What a tag holds before `>` or `/>`. A quote only opens a value after `=`, and hides any `>`.
+_ATTRIBUTES = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+_TAG_BODY = rf"{_ATTRIBUTES}/?+"
+_TAG_REST = rf"{_TAG_BODY}>?+"
 _SCRIPT_END = r"</script[\s/>]"
 # After `<!--` and until `-->`, a script may write an inner script, whose end tag is not its own.
 _INNER_SCRIPT = rf"<script[\s/>] (?: (?!-->|{_SCRIPT_END}) . )*+ (?: {_SCRIPT_END} )?+"
 _ESCAPED_SCRIPT = rf"<!(?=--) (?: {_INNER_SCRIPT} | (?!-->|{_SCRIPT_END}) . )*+"
 _SCRIPT = rf"(?: [^<]++ | {_ESCAPED_SCRIPT} | (?!{_SCRIPT_END}) < )*+"
-# Every branch also ends with the page, so unterminated markup is scanned once and not per `<`.
-# The second group is the content of a title or text area, in which nothing is markup.
-_MARKUP = rf"""(?isx) < (?:
-      script (?=[\s/>]) {_TAG_REST} {_SCRIPT} (?: </script {_TAG_REST} | \z)
-    | style (?=[\s/>]) {_TAG_REST} .*? (?: </style (?=[\s/>]) {_TAG_REST} | \z)
-    | (title|textarea) (?=[\s/>]) {_TAG_REST} (.*?) (?: </\1 (?=[\s/>]) {_TAG_REST} | \z)
-    | /?[a-z] {_TAG_REST}
-    | !-- (?: -?> | .*? (?: --!?> | \z))
-    | [!?/] [^>]*+ (?: > | \z)
-)"""
+# Markup that is dropped whole, between its first `<` and its last `>`. Every branch also ends with
+# the page, so unterminated markup is scanned once and not per `<`.
+_DROPPED = rf"""
+      script {_NAME_END} {_TAG_REST} {_SCRIPT} (?: </script {_TAG_BODY} | \z)
+    | style {_NAME_END} {_TAG_REST} .*? (?: </style {_NAME_END} {_TAG_BODY} | \z)
+    | /?[a-z] {_TAG_BODY}
+    | !-- (?: -?(?=>) | .*? (?: --!?(?=>) | \z))
+    | [!?/] [^>]*+"""
+
+# The tags after which HTML treats content as SVG or MathML, and those that end such content.
+_ENTERS_FOREIGN = "svg|math|/foreignobject|/desc|/mtext|/annotation-xml"
+_LEAVES_FOREIGN = """/svg|/math|foreignobject|b|big|blockquote|body|/?br|center|code|dd|div|dl|dt
+    |em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|/?p|pre|ruby|s|small|span|strong
+    |strike|sub|sup|table|tt|u|ul|var"""
+
+# Groups 2 to 4 are text. Nothing is markup in a title, text area or example of HTML. In foreign
+# content those are plain tags, and `/>` closes any element. A match there stops short of its last
+# `>`, which is how the next match knows that it is in foreign content too.
+_MARKUP = rf"""(?isx)
+    < (?:
+          (title|textarea|xmp) {_NAME_END} {_TAG_REST} (.*?) (?: </\1 {_NAME_END} {_TAG_REST} | \z)
+        | (?: {_ENTERS_FOREIGN}) {_NAME_END} {_ATTRIBUTES} (?=>)
+        | (?: {_DROPPED}) >?+ )
+    | \G (?<=[^>]) > ( (?: [^<]++ | <(?![a-z!?/]) )*+ ) (?: < (?:
+          (?: {_LEAVES_FOREIGN}) {_NAME_END} {_TAG_REST}
+        | [a-z] {_ATTRIBUTES} /
+        | !\[CDATA\[ (.*?) (?: \]\] (?=>) | \z)
+        | {_DROPPED} ) )?+"""
 
 _LONG_CODE_POINT = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 
@@ -68,7 +89,7 @@ def _decode_entities(texts: pd.Series) -> pd.Series:
 
 def strip_markup(page: Column | str, keep_words_apart: bool) -> Column:
     """Remove scripts, styles, comments and tags, or make each a line break."""
-    return F.regexp_replace(page, _MARKUP, "\n$2\n" if keep_words_apart else "$2")
+    return F.regexp_replace(page, _MARKUP, "\n$2$3$4\n" if keep_words_apart else "$2$3$4")
 
 
 def decode_entities(text: Column) -> Column:

@@ -51,7 +51,7 @@ def test_one_huge_k_leaves_the_other_lists_cut_before_the_shuffle(spark, data_ro
 def test_a_page_is_extracted_once_and_only_where_its_text_is_needed(plan):
     text = plan("url_top_terms")
     assert text.count("_decode_entities(") == text.count("array_join(") == 1
-    assert text.count("(title|textarea)") == text.count("regexp_replace(text") == 1
+    assert text.count("(title|textarea|xmp)") == text.count("regexp_replace(text") == 1
     assert "html:string" not in plan("cell_top_pages")
 
 

@@ -120,6 +120,24 @@ def test_markup_and_entities_follow_html(spark):
     assert_maps(spark, web.page_text("text", keep_words_apart=True), cases)
 
 
+def test_in_svg_and_math_a_slash_closes_any_element_and_titles_are_plain_tags(spark):
+    cases = {
+        '<p>a</p><svg><title/><g/></svg><script>var secret=1</script><p class="x">b</p>': "a b",
+        "<p>a</p><svg><style/></svg><p>body</p>": "a body",
+        "<MATH><script href='a/>'/><mi>x</mi> < 1</MATH><title><b></title>": "x < 1 <b>",
+        "<svg><style>a>b{}</style><!-- > --><script>1</script><title>an <g>icon</title>": "an icon",
+        "<svg><script src=a/>secret</script>>b<![CDATA[ <c> ]]><style/>d</svg>": ">b <c> d",
+        "<svg><foreignObject><p><style/>x</style>a</foreignObject><style/>b</svg>": "a b",
+        # Outside, and once a tag of HTML has ended the picture, the slash means nothing.
+        "<script/>secret</script>a<svg/><style/>x</style>b": "a b",
+        "<svg><p>><style/>x</style>a<svg></svg><style/>x</style>b": "> a b",
+        "<script>'<svg>'</script><!--<svg>--><a title='<svg>'><style/>x</style>a": "a",
+        "<xmp>a<b>c</xmp>d": "a<b>c d",
+        "ok" + "<svg><title/>" * 50_000: "ok",
+    }
+    assert_maps(spark, web.page_text("text", keep_words_apart=True), cases)
+
+
 def test_only_texts_with_an_ampersand_reach_python(spark, monkeypatch):
     monkeypatch.setattr(web, "_decode_entities", lambda sent: F.concat(F.lit("sent "), sent))
     cases = {'<a href="?a&b">plain</a>': "plain", "a &amp; b": "sent a &amp; b"}
