@@ -1,118 +1,27 @@
-"""One LDA model for a whole corpus, whose documents are never gathered under a common key.
+"""One LDA model for a whole corpus, held by the driver and applied where the documents lie.
 
-Each step of `lda_steps` is one Spark job. The model is broadcast, every task streams its own
-documents past it, and the tasks' sums are added up a tree. The model has at most `vocabulary_size`
-times `k` numbers however large the corpus is: 21 MB for the default vocabulary and 20 topics.
-
-The result is the model that `lda.fit` would give the same documents as one group.
+The model has at most `vocabulary_size` times `k` numbers however large the corpus is: 21 MB for the
+default vocabulary and 20 topics.
 """
 
-import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from placewords.operators import variational
-from placewords.operators.lda import MIX_SCHEMA, Model, packed, total_of
-from placewords.operators.lda_steps import (
-    Documents,
-    Fits,
-    LdaSettings,
-    Step,
-    Tally,
-    learning_steps,
-    starting_steps,
-)
-from placewords.operators.variational import Bags
-from placewords.session import no_rows, task_count
-from placewords.storage import publish, releasing_shuffles, scratch_folder
-
-# No process adds up the sums of more tasks than this.
-FAN_IN = 8
-# Starting a task for every step pays only if it has about this many terms in all.
-TERMS_PER_TASK = 20_000
-
-
-def _vocabulary(documents: DataFrame, size: int) -> list[pa.Array]:
-    """The `size` most frequent terms, and their counts."""
-    counts = documents.selectExpr("explode(terms) AS term").groupBy("term").count()
-    frequent = counts.orderBy(F.desc("count"), "term").limit(size).toArrow()
-    return [column.combine_chunks() for column in frequent.columns]
-
-
-def _encode(terms: Broadcast, n_batches: int, seed: int, batches) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        turns, _ = Documents.draw(rows["doc_id"].to_numpy(), n_batches, seed)
-        ids = variational.term_ids(rows["terms"], terms.value)
-        yield pa.record_batch({"doc_id": rows["doc_id"], "terms": ids, "batch": turns})
-
-
-def _tally_task(step: Step, seed: int, shared: Broadcast, batches) -> Iterator[pa.RecordBatch]:
-    fits = Fits(*shared.value)
 
-    def tally(rows: pa.RecordBatch) -> Tally:
-        bags, ids = Bags.of_ids(rows["terms"]), rows["doc_id"].to_numpy()
-        return step.tally(fits, Documents.of(bags, ids, np.zeros_like(ids), fits, seed))
-
-    tallies = map(tally, batches)
-    if first := next(tallies, None):
-        yield pa.record_batch({"tally": packed(Tally.total(chain([first], tallies)))})
-
-
-def _add_up(batches) -> Iterator[pa.RecordBatch]:
-    if tallies := list(batches):
-        yield pa.record_batch({"tally": packed(total_of(pa.Table.from_batches(tallies)))})
-
-
-def _advance(fits: Fits, step: Step, encoded: DataFrame, n_tasks: int, seed: int) -> Fits:
-    """The model after one step over the given documents."""
-    # A broadcast refers to classes by name, and executors need not have this package installed.
-    shared = encoded.sparkSession.sparkContext.broadcast(tuple(fits))
-    sums = encoded.coalesce(n_tasks).mapInArrow(
-        partial(_tally_task, step, seed, shared), "tally binary"
-    )
-    while n_tasks > FAN_IN:
-        n_tasks = math.ceil(n_tasks / FAN_IN)
-        dealt = sums.selectExpr("tally", f"int(spark_partition_id() div {FAN_IN}) AS parent")
-        sums = dealt.repartitionById(n_tasks, "parent").mapInArrow(_add_up, "tally binary")
-    tallies = releasing_shuffles(sums).toArrow()
-    shared.destroy()
-    return step.update(fits, total_of(tallies)) if tallies.num_rows else fits
+from placewords.operators import lda
+from placewords.operators.lda import MIX_SCHEMA, LdaSettings, Model
+from placewords.session import no_rows
 
 
 def fit(documents: DataFrame, settings: LdaSettings) -> Model | None:
-    """The model of all rows of `doc_id, terms`, or None if they hold no term.
+    """The model of all rows of `doc_id, terms`, or None if there are none.
 
-    The rows are read three times, so they should be stored and not computed.
+    Being the only group, the corpus is cut into shards for all the cluster's slots.
     """
-    spark, seed = documents.sparkSession, settings.seed
-    n_docs, load = documents.selectExpr("count(*)", "sum(size(terms))").first()
-    if not load:
-        return None
-    terms, counts = _vocabulary(documents, settings.vocabulary_size)
-    fits = Fits.of_one(np.zeros((len(terms), settings.k), np.float32), n_docs, n_docs, settings)
-    n_batches = fits.n_batches.item()
-    n_tasks = min(task_count(spark), math.ceil(load / TERMS_PER_TASK))
-
-    encoded = documents.select("doc_id", "terms").mapInArrow(
-        partial(_encode, spark.sparkContext.broadcast(terms), n_batches, seed),
-        "doc_id bigint, terms array<int>, batch bigint",
-    )
-    # With a folder per mini-batch, an iteration reads only its own documents.
-    folder = scratch_folder(spark, "mini-batches")
-    stored = publish(encoded.repartition(n_tasks, "doc_id"), f"{folder}/documents", "batch")
-    for step in starting_steps(settings):
-        fits = _advance(fits, step, stored, n_tasks, seed)
-    for step in learning_steps(settings):
-        due = stored.where(f"batch = {step.iteration % n_batches}")
-        fits = _advance(fits, step, due, n_tasks, seed)
-    return Model(n_docs, terms, counts, fits.evidence)
+    corpus = lda.sharded(documents.selectExpr("doc_id", "terms", "0L AS model_id"), "model_id")
+    models = lda.fit(corpus, settings).toArrow()
+    return Model.from_row(models) if models.num_rows else None
 
 
 def infer(documents: DataFrame, model: Model | None) -> DataFrame:
@@ -120,6 +29,7 @@ def infer(documents: DataFrame, model: Model | None) -> DataFrame:
     spark = documents.sparkSession
     if model is None:
         return no_rows(spark, MIX_SCHEMA)
+    # A broadcast refers to classes by name, and executors need not have this package installed.
     shared = spark.sparkContext.broadcast(vars(model))
 
     def mixes(batches) -> Iterator[pa.RecordBatch]:

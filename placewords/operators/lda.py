@@ -4,8 +4,8 @@ MLlib fits one model per call, which rules it out for thousands of cells. Here e
 through the steps of `lda_steps`, and its size only decides where they run:
 
 * Groups that fit in one shard are packed together, and a task takes its pack through all steps.
-* Crowded groups advance together, by one Spark job per step. Each shard returns sums for the terms
-  that it saw, Spark adds them up, and each model is updated once.
+* Groups with several shards advance together, by one Spark job per step; see `lda_shards`. A group
+  is split if it is too large for a task, or if it would leave most of the cluster idle.
 
 A group gets the same model either way. A model is one row, whose size depends on the vocabulary and
 `k` but not on the documents:
@@ -15,8 +15,6 @@ A group gets the same model either way. A model is one row, whose size depends o
 * `described`: each topic's heaviest terms, in the form of `functions.topics.described_topics`.
 """
 
-import io
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -29,27 +27,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewords.functions.topics import DESCRIBED_TOPICS_TYPE, TERMS_PER_TOPIC
-from placewords.operators import variational
+from placewords.operators import lda_shards, variational
+from placewords.operators.lda_shards import packed, unpacked
 from placewords.operators.lda_steps import (
     Documents,
     Fits,
     LdaSettings,
-    Step,
-    Tally,
     learning_steps,
     starting_steps,
 )
 from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import counts_of_terms, vocabulary
 from placewords.operators.variational import Bags
-from placewords.session import task_count
-from placewords.storage import (
-    materialize,
-    publish,
-    releasing_shuffles,
-    scratch_folder,
-    without_size_estimate,
-)
+from placewords.storage import materialize
 
 MODEL_SCHEMA = (
     "n_docs bigint, vocabulary array<string>, term_counts array<bigint>, evidence binary, "
@@ -63,6 +53,10 @@ SHARD_TERMS = 4_000_000
 INFERENCE_TOLERANCE = 1e-3
 
 
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 @dataclass
 class Model:
     """A model row as a task holds it."""
@@ -109,13 +103,10 @@ class Model:
         return [(topic, self._heaviest_terms(topic)) for topic in range(self.k)]
 
     def to_row(self) -> dict:
-        def one_list(values: pa.Array) -> pa.ListArray:
-            return pa.ListArray.from_arrays([0, len(values)], values)
-
         return {
             "n_docs": [self.n_docs],
-            "vocabulary": one_list(self.vocabulary),
-            "term_counts": one_list(self.term_counts),
+            "vocabulary": _one_list(self.vocabulary),
+            "term_counts": _one_list(self.term_counts),
             "evidence": [self.evidence.tobytes()],
             "described": [self.described()],
         }
@@ -157,9 +148,9 @@ def _fit_together(
     model = np.repeat(np.arange(len(starts)), fits.n_new)
     bags = Bags.of_ids(rows["terms"])
     bags.term_ids += first_terms[model[bags.owner], None]
-    documents = Documents.of(bags, rows["doc_id"].to_numpy(), model, fits, settings.seed)
+    documents = Documents.of(bags, rows["doc_id"].to_numpy(), model, fits.n_batches, settings.seed)
     for step in (starting_steps(settings) if is_new else []) + learning_steps(settings):
-        fits = step.update(fits, step.tally(fits, documents))
+        fits = step.update(fits, step.tally(partial(step.view, fits), documents))
     return np.split(fits.evidence, first_terms[1:])
 
 
@@ -185,94 +176,28 @@ def _fit_pack(
             yield key, replace(model, evidence=evidence).to_row()
 
 
-def packed(arrays: Iterable[np.ndarray]) -> list[bytes]:
-    """Arrays as a binary column of one row."""
-    buffer = io.BytesIO()
-    np.savez(buffer, *arrays)
-    return [buffer.getvalue()]
-
-
-def _unpacked(value: pa.BinaryScalar) -> Iterable[np.ndarray]:
-    return np.load(io.BytesIO(value.as_py())).values()
-
-
-def _crowded_start(settings: LdaSettings, group: pa.Table) -> tuple[Model, Fits]:
-    return _before_learning(settings, group, *group["group_terms"][0].values.flatten())
-
-
-def _encode_shard(settings: LdaSettings, documents: pa.Table, group: pa.Table) -> dict:
-    model, fits = _crowded_start(settings, group)
-    n_batches = np.repeat(fits.n_batches, documents.num_rows)
-    batch, _ = Documents.draw(documents["doc_id"].to_numpy(), n_batches, settings.seed)
-    return _with_term_ids(documents, model.vocabulary) | {"n_batches": n_batches, "batch": batch}
-
-
-def _tally_shard(step: Step, seed: int, rows: pa.Table, state: pa.Table) -> dict:
-    fits, model = Fits(*_unpacked(state["fits"][0])), np.zeros(rows.num_rows, int)
-    bags = Bags.of_ids(rows["terms"])
-    documents = Documents.of(bags, rows["doc_id"].to_numpy(), model, fits, seed)
-    return {"tally": packed(step.tally(fits, documents))}
-
-
-def total_of(tallies: pa.Table) -> Tally:
-    """The sum of a column of packed tallies."""
-    return Tally.total(Tally(*_unpacked(value)) for value in tallies["tally"])
-
-
-def _step_across_tasks(step: Step, seed: int, part: ShardedCorpus, states: DataFrame) -> DataFrame:
-    def update(state: pa.Table, tallies: pa.Table) -> dict:
-        fits = Fits(*_unpacked(state["fits"][0]))
-        if tallies.num_rows:
-            fits = step.update(fits, total_of(tallies))
-        return {"n_shards": state["n_shards"], "fits": packed(fits)}
-
-    tallies = part.apply(states, partial(_tally_shard, step, seed), "tally binary")
-    few = part.combine(tallies, lambda some: {"tally": packed(total_of(some))})
-    updated = part.apply_to_groups(states, few, update, "n_shards int, fits binary")
-    return without_size_estimate(materialize(releasing_shuffles(updated)))
-
-
 def _fit_across_tasks(corpus: ShardedCorpus, settings: LdaSettings, groups: DataFrame) -> DataFrame:
     def begin(group: pa.Table, _: pa.Table) -> dict:
-        fits = packed(_crowded_start(settings, group)[1])
-        is_new = [not _is_given(group, "evidence")]
-        return {"n_shards": group["n_shards"], "fits": fits, "is_new": is_new}
-
-    def finish(group: pa.Table, state: pa.Table) -> dict:
-        evidence = Fits(*_unpacked(state["fits"][0])).evidence
-        return replace(_crowded_start(settings, group)[0], evidence=evidence).to_row()
-
-    # With a folder per mini-batch, an iteration reads only its own documents.
-    encoded = corpus.apply(
-        groups,
-        partial(_encode_shard, settings),
-        "doc_id bigint, terms array<int>, n_batches bigint, batch bigint",
-    )
-    spark = groups.sparkSession
-    folder = scratch_folder(spark, "mini-batches")
-    corpus = replace(corpus, documents=publish(encoded, f"{folder}/documents", "batch"))
-    starts = materialize(
-        corpus.apply_to_groups(
-            groups, corpus.groups, begin, "n_shards int, fits binary, is_new boolean"
-        )
-    )
+        model, fits = _before_learning(settings, group, *group["group_terms"][0].values.flatten())
+        return {
+            "n_shards": group["n_shards"],
+            "vocabulary": _one_list(model.vocabulary),
+            "term_counts": _one_list(model.term_counts),
+            "n_batches": fits.n_batches,
+            "is_new": fits.n_docs == fits.n_new,
+            "fits": [packed(fits)],
+        }
 
-    states = starts.where("is_new").drop("is_new")
-    for step in [] if states.isEmpty() else starting_steps(settings):
-        states = _step_across_tasks(step, settings.seed, corpus, states)
-    states = states.union(starts.where("NOT is_new").drop("is_new"))
+    def finish(start: pa.Table, state: pa.Table) -> dict:
+        fits = Fits(*unpacked(state["fits"][0]))
+        terms, counts = start["vocabulary"][0].values, start["term_counts"][0].values
+        return Model(fits.n_docs.item(), terms, counts, fits.evidence).to_row()
 
-    # A mini-batch is a small part of each shard. Once the cluster is busy, a task takes that part
-    # of several shards, which saves copies of the model.
-    shards_per_task = corpus.groups.agg(F.sum("n_shards")).first()[0] / task_count(spark)
-    factor = math.ceil(min(shards_per_task, 1 / settings.batch_fraction))
-    batches, states = corpus.with_fewer_shards(states, factor)
-    cycles = [count for (count,) in corpus.documents.select("n_batches").distinct().collect()]
-    for step in learning_steps(settings):
-        folders = F.col("batch").isin([step.iteration % count for count in cycles])
-        due = batches.documents.where(folders).where(f"batch = {step.iteration} % n_batches")
-        states = _step_across_tasks(step, settings.seed, replace(batches, documents=due), states)
-    return corpus.apply_to_groups(groups, states, finish, MODEL_SCHEMA)
+    schema = """n_shards int, vocabulary array<string>, term_counts array<bigint>, n_batches bigint,
+        is_new boolean, fits binary"""
+    starts = materialize(corpus.apply_to_groups(groups, corpus.groups, begin, schema))
+    states = lda_shards.take_steps(corpus, settings, starts.drop("term_counts"))
+    return corpus.apply_to_groups(starts, states, finish, MODEL_SCHEMA)
 
 
 def _with_group_terms(groups: DataFrame, counts: DataFrame, key: str, size: int) -> DataFrame:
@@ -292,12 +217,12 @@ def _fit_groups(corpus: ShardedCorpus, settings: LdaSettings, groups: DataFrame)
     if "group_terms" not in groups.columns:
         counts = counts_of_terms(crowded.documents, [corpus.key])
         groups = _with_group_terms(groups, counts, corpus.key, settings.vocabulary_size)
-    return _fit_across_tasks(crowded, settings, materialize(groups)).unionByName(small_models)
+    return _fit_across_tasks(crowded, settings, groups).unionByName(small_models)
 
 
 def sharded(tokenized: DataFrame, key: str, shard_terms: int = SHARD_TERMS) -> ShardedCorpus:
     """Documents in shards for fitting. The size of the shards does not change any model."""
-    return ShardedCorpus.of(tokenized, key, shard_terms, growth=1)
+    return ShardedCorpus.of(tokenized, key, shard_terms, growth=1, fill_slots=True)
 
 
 def fit(

@@ -3,11 +3,13 @@
 A document's part in a sum depends only on the model and on the document, and is a whole number of
 small units. So the sums, and with them the topics, are the same however the documents are divided
 among tasks, and whichever other models a task fits alongside.
+
+A step's `view` of some terms is all that it needs of the model for documents with those terms. Its
+`tally` asks for that view and gives the documents' sums, and its `update` takes the total.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,9 @@ from placewords.operators.variational import Bags
 
 _UNITS = 2.0**16
 
+# From rising term ids to a row of numbers for each.
+View = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LdaSettings:
@@ -49,12 +54,14 @@ class LdaSettings:
 class Fits(NamedTuple):
     """Unfinished models with the same `k`, whose vocabularies are laid end to end.
 
-    Each term has its `evidence` by topic and its `rarity`. Each model has its `n_terms`, its
-    `n_batches`, and `n_docs` documents in all, of which this fit brings `n_new`.
+    Each term has its `evidence` by topic, its `rarity` and, once they are listed, a bit for each of
+    the `batches` that hold it. Each model has its `n_terms`, its `n_batches`, and `n_docs`
+    documents in all, of which this fit brings `n_new`.
     """
 
     evidence: np.ndarray
     rarity: np.ndarray
+    batches: np.ndarray
     n_terms: np.ndarray
     n_batches: np.ndarray
     n_docs: np.ndarray
@@ -64,7 +71,8 @@ class Fits(NamedTuple):
     def of_one(cls, evidence: np.ndarray, n_docs: int, n_new: int, settings: LdaSettings) -> "Fits":
         n_batches = min(int(1 / settings.batch_fraction), n_new // settings.min_batch_docs)
         sizes = np.array([[len(evidence)], [max(n_batches, 1)], [n_docs], [n_new]])
-        return cls(evidence, np.zeros(len(evidence), np.float32), *sizes)
+        unlisted = np.zeros((len(evidence), 0), np.uint8)
+        return cls(evidence, np.zeros(len(evidence), np.float32), unlisted, *sizes)
 
     @classmethod
     def joined(cls, parts: Iterable["Fits"]) -> "Fits":
@@ -73,18 +81,29 @@ class Fits(NamedTuple):
     def by_term(self, by_model: np.ndarray) -> np.ndarray:
         return np.repeat(by_model, self.n_terms)
 
+    def terms_of_batch(self, batch: int) -> np.ndarray:
+        return np.flatnonzero(self.batches[:, batch // 8] & 128 >> batch % 8)
+
 
 class Documents(NamedTuple):
-    """Documents, each with the number of its `model`, its mini-`batch` and a random `lot`."""
+    """Documents, each with its `model`, its `batch` among `n_batches`, and a random `lot`."""
 
     bags: Bags
     model: np.ndarray
+    n_batches: np.ndarray
     batch: np.ndarray
     lot: np.ndarray
 
     @classmethod
-    def of(cls, bags: Bags, ids: np.ndarray, model: np.ndarray, fits: Fits, seed: int):
-        return cls(bags, model, *cls.draw(ids, fits.n_batches[model], seed))
+    def of(cls, bags: Bags, ids: np.ndarray, model: np.ndarray, n_batches: np.ndarray, seed: int):
+        return cls(bags, model, n_batches[model], *cls.draw(ids, n_batches[model], seed))
+
+    @classmethod
+    def from_arrays(cls, *arrays: np.ndarray) -> "Documents":
+        return cls(Bags(*arrays[:3]), *arrays[3:])
+
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        return self.bags.term_ids, self.bags.counts, self.bags.first_line, *self[1:]
 
     @staticmethod
     def draw(ids: np.ndarray, n_batches: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,15 +129,14 @@ class Tally(NamedTuple):
     n_docs: np.ndarray
 
     @classmethod
-    def total(cls, tallies: Iterable["Tally"]) -> "Tally":
-        return reduce(cls._plus, tallies)
-
-    def _plus(self, other: "Tally") -> "Tally":
-        terms = np.union1d(self.terms, other.terms)
-        sums = np.zeros((len(terms), self.sums.shape[1]))
-        for tally in (self, other):
-            sums[terms.searchsorted(tally.terms)] += tally.sums
-        return Tally(terms, sums, self.n_docs + other.n_docs)
+    def total(cls, tallies: Sequence["Tally"]) -> "Tally":
+        if len(tallies) == 1:
+            return tallies[0]
+        terms, places = _numbered(np.concatenate([tally.terms for tally in tallies]))
+        sums = np.zeros((len(terms), tallies[0].sums.shape[1]))
+        for tally in tallies:
+            sums[places[tally.terms]] += tally.sums
+        return Tally(terms, sums, sum(tally.n_docs for tally in tallies))
 
     def dense(self, n_terms: int) -> np.ndarray:
         sums = np.zeros((n_terms, self.sums.shape[1]), np.float32)
@@ -126,15 +144,23 @@ class Tally(NamedTuple):
         return sums
 
 
+def _numbered(term_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among some term ids, and the place among them of each id."""
+    held = np.zeros(term_ids.max(initial=0) + 1, bool)
+    held[term_ids] = True
+    return np.flatnonzero(held), np.cumsum(held) - 1
+
+
 class _Sample:
-    """The documents of one step, over a vocabulary of only their own `terms`."""
+    """The documents of one step, or those `chosen`, over a vocabulary of only their own `terms`."""
 
-    def __init__(self, fits: Fits, documents: Documents) -> None:
-        whole, held = documents.bags, np.zeros(len(fits.evidence), bool)
-        held[whole.term_ids] = True
-        self.terms = np.flatnonzero(held)
-        self.bags = Bags((np.cumsum(held) - 1)[whole.term_ids], whole.counts, whole.first_line)
-        self._n_docs = np.bincount(documents.model, minlength=len(fits.n_docs))
+    def __init__(self, documents: Documents, chosen: np.ndarray | None = None) -> None:
+        n_models = documents.model.max() + 1
+        documents = documents if chosen is None else documents.where(chosen)
+        whole, self.lots = documents.bags, documents.lot
+        self.terms, places = _numbered(whole.term_ids)
+        self.bags = Bags(places[whole.term_ids], whole.counts, whole.first_line)
+        self._n_docs = np.bincount(documents.model, minlength=n_models)
 
     def tally(self, columns: Iterable[np.ndarray]) -> Tally:
         """Sum up by term, given each column's value for every slot."""
@@ -149,12 +175,31 @@ class _Sample:
         return Tally(self.terms, units.reshape(-1, k) / _UNITS, self._n_docs)
 
 
+@dataclass(frozen=True)
+class ListBatchTerms:
+    """Note which mini-batches hold each term, so that later steps need only view those terms."""
+
+    def view(self, fits: Fits, terms: np.ndarray) -> np.ndarray:
+        return np.empty((len(terms), 0))
+
+    def tally(self, view: View, documents: Documents) -> Tally:
+        sample = _Sample(documents)
+        ones = np.ones(sample.bags.term_ids.shape)
+        return sample.tally_by_cluster(ones, documents.batch, documents.n_batches.max())
+
+    def update(self, fits: Fits, tally: Tally) -> Fits:
+        return fits._replace(batches=np.packbits(tally.dense(len(fits.evidence)) > 0, axis=1))
+
+
 @dataclass(frozen=True)
 class WeighTerms:
     """Count the documents that hold each term, for its inverse document frequency."""
 
-    def tally(self, fits: Fits, documents: Documents) -> Tally:
-        sample = _Sample(fits, documents)
+    def view(self, fits: Fits, terms: np.ndarray) -> np.ndarray:
+        return np.empty((len(terms), 0))
+
+    def tally(self, view: View, documents: Documents) -> Tally:
+        sample = _Sample(documents)
         return sample.tally([sample.bags.counts > 0])
 
     def update(self, fits: Fits, tally: Tally) -> Fits:
@@ -164,16 +209,22 @@ class WeighTerms:
         return fits._replace(rarity=rarity.astype(np.float32))
 
 
-def _clusters(fits: Fits, sample: _Sample, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The documents as unit vectors by slot, and the nearest centre of each, else any."""
-    bags, centres = sample.bags, fits.evidence
-    weights = (bags.counts > 0) * fits.rarity[sample.terms][bags.term_ids][:, None]
+def _rarity_and_centres(fits: Fits, terms: np.ndarray) -> np.ndarray:
+    return np.column_stack([fits.rarity[terms], fits.evidence[terms]])
+
+
+def _clusters(view: View, sample: _Sample) -> tuple[np.ndarray, np.ndarray, int]:
+    """The documents as unit vectors by slot, the nearest centre of each or else any, and `k`."""
+    bags, known = sample.bags, view(sample.terms)
+    rarity, centres = known[:, 0].copy(), known[:, 1:].copy()
+    weights = (bags.counts > 0) * rarity[bags.term_ids][:, None]
     lengths = np.sqrt(bags.per_document((weights**2).sum(axis=2, keepdims=True)))
     weights /= np.maximum(lengths, 1e-9)[bags.owner]
-    slot_centres = centres[sample.terms].take(bags.term_ids, axis=0)
+    slot_centres = centres.take(bags.term_ids, axis=0)
     closeness = bags.per_document(weights @ slot_centres)[:, 0]
-    drawn = lots // 2 % centres.shape[1]
-    return weights[:, 0], np.where(closeness.max(axis=1) > 0, closeness.argmax(axis=1), drawn)
+    drawn = sample.lots // 2 % centres.shape[1]
+    nearest = np.where(closeness.max(axis=1) > 0, closeness.argmax(axis=1), drawn)
+    return weights[:, 0], nearest, centres.shape[1]
 
 
 @dataclass(frozen=True)
@@ -186,11 +237,12 @@ class Cluster:
 
     half: int
 
-    def tally(self, fits: Fits, documents: Documents) -> Tally:
-        chosen = documents.where(documents.lot % 2 == self.half)
-        sample = _Sample(fits, chosen)
-        weights, cluster = _clusters(fits, sample, chosen.lot)
-        return sample.tally_by_cluster(weights, cluster, fits.evidence.shape[1])
+    def view(self, fits: Fits, terms: np.ndarray) -> np.ndarray:
+        return _rarity_and_centres(fits, terms)
+
+    def tally(self, view: View, documents: Documents) -> Tally:
+        sample = _Sample(documents, documents.lot % 2 == self.half)
+        return sample.tally_by_cluster(*_clusters(view, sample))
 
     def update(self, fits: Fits, tally: Tally) -> Fits:
         centres = tally.dense(len(fits.evidence))
@@ -208,10 +260,13 @@ class StartTopics:
 
     seed: int
 
-    def tally(self, fits: Fits, documents: Documents) -> Tally:
-        sample = _Sample(fits, documents)
-        _, cluster = _clusters(fits, sample, documents.lot)
-        return sample.tally_by_cluster(sample.bags.counts[:, 0], cluster, fits.evidence.shape[1])
+    def view(self, fits: Fits, terms: np.ndarray) -> np.ndarray:
+        return _rarity_and_centres(fits, terms)
+
+    def tally(self, view: View, documents: Documents) -> Tally:
+        sample = _Sample(documents)
+        _, cluster, k = _clusters(view, sample)
+        return sample.tally_by_cluster(sample.bags.counts[:, 0], cluster, k)
 
     def update(self, fits: Fits, tally: Tally) -> Fits:
         shape = fits.n_terms.max(), fits.evidence.shape[1]
@@ -227,15 +282,17 @@ class Learn:
     settings: LdaSettings
     iteration: int
 
-    def tally(self, fits: Fits, documents: Documents) -> Tally:
-        turn = self.iteration % fits.n_batches
-        sample = _Sample(fits, documents.where(documents.batch == turn[documents.model]))
+    def view(self, fits: Fits, terms: np.ndarray) -> np.ndarray:
         k, ends = fits.evidence.shape[1], np.cumsum(fits.n_terms)
         totals = np.add.reduceat(fits.evidence, ends - fits.n_terms) + fits.n_terms[:, None] / k
-        pseudo_counts = 1 / k + fits.evidence.take(sample.terms, axis=0)
-        model = fits.by_term(np.arange(len(ends)))[sample.terms]
-        weights = variational.term_weights(pseudo_counts, totals, model)
-        credits = np.empty((k, *sample.bags.term_ids.shape), np.float32)
+        pseudo_counts = 1 / k + fits.evidence.take(terms, axis=0)
+        model = fits.by_term(np.arange(len(ends)))[terms]
+        return variational.term_weights(pseudo_counts, totals, model)
+
+    def tally(self, view: View, documents: Documents) -> Tally:
+        sample = _Sample(documents, documents.batch == self.iteration % documents.n_batches)
+        weights = view(sample.terms)
+        credits = np.empty((weights.shape[1], *sample.bags.term_ids.shape), np.float32)
         done = 0
         for part in variational.cache_sized(sample.bags):
             slot_weights = weights.take(part.term_ids, axis=0)
@@ -259,7 +316,7 @@ class Learn:
         return fits._replace(evidence=evidence)
 
 
-Step = WeighTerms | Cluster | StartTopics | Learn
+Step = ListBatchTerms | WeighTerms | Cluster | StartTopics | Learn
 
 
 def starting_steps(settings: LdaSettings) -> list[Step]:

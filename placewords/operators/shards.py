@@ -30,6 +30,8 @@ _MIN_DOCUMENT_LOAD = 16
 _TASKS_PER_SLOT = 3
 # Starting a task costs about as much as working on this many terms.
 _MIN_TASK_LOAD = 20_000
+# Shards cost jobs of their own, so free slots only go to a group that would get this many.
+_LEAST_SPEED_UP = 4
 
 ShardTask = Callable[[pa.Table, pa.Table], dict | None]
 PackTask = Callable[[Iterable[tuple[int, pa.Table, pa.Table]]], Iterable[tuple[int, dict]]]
@@ -49,8 +51,8 @@ class ShardedCorpus:
     """Tokenized documents in groups, kept on shared storage for several passes.
 
     `documents` has the `key`, `doc_id, terms, n_shards, shard`, and `groups` has the `key`,
-    `group_docs, n_shards`. A document's shard depends only on its own group, so the results for a
-    group depend neither on the cluster nor on the other groups.
+    `group_docs, n_shards`. Unless free slots are filled, a document's shard depends only on its own
+    group, and neither on the cluster nor on the other groups.
     """
 
     key: str
@@ -62,35 +64,50 @@ class ShardedCorpus:
 
     @classmethod
     def of(
-        cls, tokenized: DataFrame, key: str, shard_terms: int = SHARD_TERMS, growth: int = 8
+        cls,
+        tokenized: DataFrame,
+        key: str,
+        shard_terms: int = SHARD_TERMS,
+        growth: int = 8,
+        fill_slots: bool = False,
     ) -> "ShardedCorpus":
         """Shard rows that have `doc_id`, `terms` and a non-null bigint column `key`.
 
         A growing group first gets up to `growth` shards, then shards up to `growth` times as large,
         then more of those. Large shards keep the side data small next to their documents.
+
+        With `fill_slots`, the slots that a task per group leaves free are shared out by load too.
         """
+        spark = tokenized.sparkSession
         documents = materialize(tokenized.select(key, "doc_id", "terms"))
-        full_shard = shard_terms * growth
-        n_shards = f"""int(greatest(
-            least(ceil(load / {shard_terms}), {growth}), ceil(load / {full_shard})))"""
-        groups = materialize(
-            documents.groupBy(key)
-            .agg(
+        loads = materialize(
+            documents.groupBy(key).agg(
                 F.expr("count(*) AS group_docs"),
                 F.expr(f"sum(greatest(size(terms), {_MIN_DOCUMENT_LOAD})) AS load"),
             )
-            .withColumn("n_shards", F.expr(n_shards))
         )
-        sizes = groups.selectExpr(
-            "count_if(n_shards > 1) AS n_crowded",
-            "ifnull(max(n_shards), 1) AS most_shards",
-            "ifnull(sum(n_shards), 1) AS all_shards",
-            "ifnull(sum(load), 1) AS load",
+        cores = spark.sparkContext.defaultParallelism if fill_slots else 1
+        full_shard = shard_terms * growth
+
+        def n_shards(load: str, total: str | int, n_groups: str | int) -> str:
+            slots = f"1 + floor(greatest({cores} - {n_groups}, 0) * ({load} / {total}))"
+            worthwhile = f"if({slots} >= {min(cores, _LEAST_SPEED_UP)}, {slots}, 1)"
+            return f"""int(greatest(
+                least(ceil({load} / {shard_terms}), {growth}),
+                ceil({load} / {full_shard}),
+                least(ceil({load} / {_MIN_TASK_LOAD}), {worthwhile})))"""
+
+        total, largest = "ifnull(sum(load), 1)", "ifnull(max(load), 1)"
+        n_groups, load, most_shards = loads.selectExpr(
+            "count(*)", total, n_shards(largest, total, "count(*)")
         ).first()
+        groups = loads.selectExpr(key, "group_docs", f"{n_shards('load', load, n_groups)} n_shards")
+        all_shards = n_groups + (load // shard_terms + cores if most_shards > 1 else 0)
 
-        if sizes.n_crowded:
+        if most_shards > 1:
             crowded = groups.where("n_shards > 1").select(key, "n_shards")
-            sized = lookup_join(documents, crowded, sizes.n_crowded, [key], ["doc_id"], "left")
+            n_crowded = min(n_groups, all_shards - n_groups)
+            sized = lookup_join(documents, crowded, n_crowded, [key], ["doc_id"], "left")
             documents = sized.selectExpr(
                 *documents.columns,
                 "ifnull(n_shards, 1) AS n_shards",
@@ -98,10 +115,10 @@ class ShardedCorpus:
             )
         else:
             documents = documents.selectExpr("*", "1 AS n_shards", "0 AS shard")
-        slots = min(sizes.all_shards, task_count(tokenized.sparkSession))
-        worthwhile = min(_TASKS_PER_SLOT * slots, sizes.load // _MIN_TASK_LOAD)
-        n_tasks = max(worthwhile, math.ceil(sizes.load / full_shard))
-        return cls(key, documents, groups.drop("load"), sizes.most_shards, n_tasks, sizes.load)
+        slots = min(all_shards, task_count(spark))
+        worthwhile = min(_TASKS_PER_SLOT * slots, load // _MIN_TASK_LOAD)
+        n_tasks = max(worthwhile, math.ceil(load / full_shard))
+        return cls(key, documents, groups, most_shards, n_tasks, load)
 
     def small_groups(self) -> "ShardedCorpus":
         """The groups that fit in one shard."""
@@ -151,8 +168,8 @@ class ShardedCorpus:
             columns = task(documents.sort_by("doc_id"), side_rows) if has_work else None
             return _as_table(place, columns, arrow_type)
 
-        documents = self._to_tasks(self.documents.select(*address, "doc_id", "terms"))
-        copies = self._to_tasks(self._copied_to_shards(side))
+        documents = self.dealt_to_tasks(self.documents.select(*address, "doc_id", "terms"))
+        copies = self.dealt_to_tasks(self.copied_to_shards(side))
         grouping = [*address, "task"]
         shards = documents.groupBy(grouping).cogroup(copies.groupBy(grouping))
         return shards.applyInArrow(run, result_type)
@@ -196,6 +213,10 @@ class ShardedCorpus:
         first, second = (rows.toDF(*rows.columns).groupBy(self.key) for rows in (left, right))
         return first.cogroup(second).applyInArrow(run, result_type)
 
+    def n_merges(self, to_one: bool = False) -> int:
+        """How often FAN results must be made one to leave at most FAN per group, or `to_one`."""
+        return max(len(self._tree_strides()) - (not to_one), 0)
+
     def combine(self, results: DataFrame, merge: Callable[[pa.Table], dict]) -> DataFrame:
         """Reduce the rows that `apply` gave to at most FAN per group, up a tree of merges."""
         arrow_type = to_arrow_schema(results.schema)
@@ -203,12 +224,13 @@ class ShardedCorpus:
         def run(place, rows):
             return _as_table(place, merge(rows), arrow_type)
 
-        for _ in self._tree_strides()[1:]:
+        for _ in range(self.n_merges()):
             parents = results.withColumn("shard", F.expr(f"int(shard div {FAN})"))
             results = parents.groupBy(self.key, "shard").applyInArrow(run, results.schema)
         return results
 
-    def _copied_to_shards(self, side: DataFrame) -> DataFrame:
+    def copied_to_shards(self, side: DataFrame) -> DataFrame:
+        """A copy of each group's rows for every `shard` of that group."""
         if "n_shards" not in side.columns:
             side = side.join(self.groups, self.key)
         copies = side.selectExpr("*", "0 AS shard")
@@ -216,10 +238,10 @@ class ShardedCorpus:
             children = f"sequence(shard, least(shard + {stride * FAN}, n_shards) - 1, {stride})"
             copies = copies.withColumn("shard", F.expr(f"explode({children})"))
             if stride > 1:
-                copies = self._to_tasks(copies).drop("task")
+                copies = self.dealt_to_tasks(copies).drop("task")
         return copies
 
-    def _to_tasks(self, rows: DataFrame) -> DataFrame:
+    def dealt_to_tasks(self, rows: DataFrame) -> DataFrame:
         """Deal a group's shards to consecutive tasks, where hashing would pile some of them up."""
         # Both sides of a cogroup stem from the same documents; renaming gives each its own columns.
         dealt = rows.toDF(*rows.columns).selectExpr(

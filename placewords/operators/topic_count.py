@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from placewords.operators import lda, variational
 from placewords.operators.lda import INFERENCE_TOLERANCE, Model
 from placewords.operators.sampling import draw
+from placewords.operators.shards import ShardedCorpus
 from placewords.operators.variational import Bags
 
 
@@ -45,10 +46,9 @@ def choose_topic_count(
     perplexity is recommended, or the smallest `k` where a cell has nothing to score.
     """
     is_held_out = f"{draw('held out', settings.seed, 100)} < {held_out_percent}"
-    training, held_out = (
-        lda.sharded(tokenized.where(condition), "cell_id")
-        for condition in (f"NOT {is_held_out}", is_held_out)
-    )
+    training = lda.sharded(tokenized.where(f"NOT {is_held_out}"), "cell_id")
+    # The halves are drawn per shard, so these shards must not depend on the cluster.
+    held_out = ShardedCorpus.of(tokenized.where(is_held_out), "cell_id", lda.SHARD_TERMS, growth=1)
     candidates = sorted(set(candidates))
 
     def scores(k: int) -> DataFrame:

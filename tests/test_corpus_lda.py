@@ -1,12 +1,14 @@
 """One model for a whole corpus, fitted where the documents lie."""
 
 import pickle
+import subprocess
+import sys
 from dataclasses import replace
 from unittest import mock
 
 import numpy as np
 
-from placewords.operators import corpus_lda, lda
+from placewords.operators import corpus_lda, lda, lda_shards, shards
 from placewords.operators.topics import CorpusModel
 from tests.planted import planted_texts, theme_of
 
@@ -20,11 +22,12 @@ def documents_of(spark, texts: list[str]):
 
 
 def test_many_tasks_and_a_tree_of_sums_give_the_model_of_one_task(spark, monkeypatch):
-    monkeypatch.setattr(corpus_lda, "TERMS_PER_TASK", 1000)
-    monkeypatch.setattr(corpus_lda, "FAN_IN", 3)
+    monkeypatch.setattr(shards, "_MIN_TASK_LOAD", 1000)
+    monkeypatch.setattr(shards, "FAN", 3)
+    monkeypatch.setattr(lda_shards, "TALLY_BYTES", 0)
     documents = documents_of(spark, [*planted_texts(0, 400), "rare"])
     settings = replace(FEW_STEPS, vocabulary_size=30)
-    group = lda.sharded(documents.selectExpr("*", "0L AS cell_id"), "cell_id")
+    group = shards.ShardedCorpus.of(documents.selectExpr("*", "0L AS cell_id"), "cell_id")
     models = lda.fit(group, settings)
     expected = lda.Model.from_row(models.toArrow())
 
@@ -48,12 +51,15 @@ def test_a_single_word_labels_only_one_topic(spark):
     assert dict(model.topics().select("topic_id", "label").collect()) == {0: "lone", 1: None}
 
 
-def test_executors_can_read_the_broadcasts_without_this_package(spark):
+def test_executors_can_read_the_broadcasts_without_this_package(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(shards, "_MIN_TASK_LOAD", 8)
     context, documents = spark.sparkContext, documents_of(spark, ["lone"])
     with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
         CorpusModel(documents, replace(FEW_STEPS, iterations=1, start_sweeps=1)).mixes()
-    assert broadcast.called
-    assert b"placewords" not in pickle.dumps([call.args for call in broadcast.call_args_list])
+    code, *values = (call.args[0] for call in broadcast.call_args_list)
+    assert len(values) > 1 and b"placewords" not in pickle.dumps(values)
+    script = "import pickle, sys; sys.modules['placewords'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=code, cwd=tmp_path, check=True)
 
 
 def test_an_empty_corpus_has_no_topics_and_no_categories(spark):

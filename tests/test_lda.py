@@ -1,8 +1,10 @@
 """Fitting, applying and comparing models, on one shard and on many."""
 
 import math
+import re
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewords import Tokenizer
-from placewords.operators import lda, shards, topics, variational
+from placewords.operators import lda, lda_shards, shards, topics, variational
 from placewords.operators.terms import counts_of_terms, with_terms
 from placewords.operators.topic_count import choose_topic_count
 from placewords.operators.variational import Bags
+from placewords.queries.defaults import placed_terms
 from placewords.sources.tables import Tables
 from tests.corpus_facts import assert_topics_hang_together, read_documents
+from tests.helpers import plan_of
 from tests.planted import planted_texts, themes_found
 
 TWO_TOPICS = lda.LdaSettings(k=2)
@@ -102,8 +106,15 @@ def one_corpus_thrice(spark):
     )
 
 
+@pytest.fixture(params=["broadcast", "joined"])
+def moved_models(request, monkeypatch):
+    """Both ways in which models reach their shards."""
+    if request.param == "joined":
+        monkeypatch.setattr(lda_shards, "MODEL_BYTES", 0)
+
+
 def test_shards_change_nothing_and_a_theme_missing_from_the_first_is_found(
-    one_corpus_thrice, monkeypatch
+    one_corpus_thrice, moved_models, monkeypatch
 ):
     monkeypatch.setattr(shards, "FAN", 4)
     models = lda.fit(one_corpus_thrice, replace(FEW_STEPS, k=5, vocabulary_size=60))
@@ -118,7 +129,7 @@ def test_shards_change_nothing_and_a_theme_missing_from_the_first_is_found(
     assert all({f"c0t{theme}"} in found for theme in range(3))
 
 
-def test_shards_change_nothing_when_models_carry_on(spark, one_corpus_thrice):
+def test_shards_change_nothing_when_models_carry_on(spark, one_corpus_thrice, moved_models):
     earlier = topics.fit_models(tokenized(spark, {0: planted_texts(0, 99)}), FEW_STEPS)
     copies = earlier.withColumn("cell_id", F.expr("explode(array(1L, 2L, 13L))"))
     totals = counts_of_terms(one_corpus_thrice.documents, ["cell_id"])
@@ -127,6 +138,51 @@ def test_shards_change_nothing_when_models_carry_on(spark, one_corpus_thrice):
     assert whole == halves == thirteenths and whole.n_docs == 800
 
 
+def test_one_cell_uses_all_cores_for_all_steps_and_gets_the_model_of_one_task(
+    spark, data_root, monkeypatch
+):
+    context, settings = spark.sparkContext, lda.LdaSettings(k=5)
+    documents = placed_terms(Tables(spark, str(data_root / "sf0.1")), 100)
+    whole = shards.ShardedCorpus.of(documents, "cell_id", lda.SHARD_TERMS)
+    alone = lda.fit(whole, settings).first()
+
+    briefs, brief = [], lda_shards._brief
+    monkeypatch.setattr(lda_shards, "_brief", lambda *of: briefs.append(brief(*of)) or briefs[-1])
+    context.setJobGroup("one cell", "fit")
+    spread = lda.fit(lda.sharded(documents, "cell_id"), settings)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert spread.collect() == [alone]
+
+    tracker = context.statusTracker()
+    n_shards = min(context.defaultParallelism, math.ceil(whole.load / shards._MIN_TASK_LOAD))
+    jobs = sorted(tracker.getJobIdsForGroup("one cell"))[-settings.iterations :]
+    for stages in (tracker.getJobInfo(job).stageIds for job in jobs):
+        run = [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info]
+        # A single stage runs, so nothing is shuffled.
+        assert [n_tasks for n_tasks in run if n_tasks] == [n_shards]
+    sent = [len(terms) for terms, _ in briefs[-settings.iterations :]]
+    assert whole.most_shards == 1 and max(sent) < len(alone.vocabulary) / 2
+
+
+def test_a_step_with_joined_models_shuffles_no_documents(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lda_shards, "MODEL_BYTES", 0)
+    monkeypatch.setattr(lda_shards, "materialize", stored := Mock(wraps=lda_shards.materialize))
+    corpus = lda.sharded(tokenized(spark, {0: planted_texts(0, 200)}), "cell_id", shard_terms=3000)
+    lda.fit(corpus, replace(TWO_TOPICS, iterations=1, start_sweeps=1))
+    plan = plan_of(stored.call_args.args[0], capsys)
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: .*ENSURE_REQUIREMENTS", plan)
+    assert "InMemoryTableScan" in plan and moved and not any("block" in own for own in moved)
+
+
+def test_free_slots_go_only_to_groups_that_would_leave_most_of_them_idle(spark):
+    def most_shards(n_cells: int) -> int:
+        columns = f"id % {n_cells} AS cell_id", "id AS doc_id", "array_repeat('a', 200) AS terms"
+        return lda.sharded(spark.range(20_000).selectExpr(*columns), "cell_id").most_shards
+
+    cores = spark.sparkContext.defaultParallelism
+    assert [most_shards(1), most_shards(cores // 2 + 1), most_shards(3 * cores)] == [cores, 1, 1]
+
+
 def test_twenty_topics_from_shards_hang_together(spark, data_dir):
     tables, settings = Tables(spark, data_dir), replace(FEW_STEPS, k=20, iterations=10)
     documents = with_terms(tables.read("geo_documents"), tables.tokenizer())
