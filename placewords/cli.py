@@ -18,7 +18,7 @@ from placewords.plans.web_corpus import build_corpus_files
 from placewords.plans.weighted_reuse import run_weighted_on_files
 from placewords.queries.catalog import QUERIES
 from placewords.session import build_session
-from placewords.sources.geo_csv import as_documents, read_document_files
+from placewords.sources.corpus_area import read_corpus_area
 from placewords.sources.lines import read_lines
 from placewords.sources.tables import SCHEMAS
 from placewords.sources.timing_files import read_timing_files
@@ -45,7 +45,7 @@ def topics(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.blend:
         run_weighted_on_files(*job, options.multiline)
     else:
-        run_on_files(*job, bool(options.reuse), options.saves, options.multiline)
+        run_on_files(*job, bool(options.reuse), options.saves, options.multiline, options.as_stored)
 
 
 def corpus(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -64,8 +64,8 @@ def sweeps(spark: SparkSession, options: argparse.Namespace) -> None:
     """Time the topic job over input shares, area sizes, steps and overlaps."""
     grid, settings = _grid(options), _settings(options)
     quarantine = f"{options.output}/quarantine"
-    lines = read_document_files(spark, options.dataset, quarantine, options.multiline)
-    measurements = run_sweeps(as_documents(lines), grid, settings, f"{options.output}/measurements")
+    read = read_corpus_area(spark, options.dataset, grid.area, quarantine, options.multiline)
+    measurements = run_sweeps(read.documents, grid, settings, f"{options.output}/measurements")
     publish(summarize_timings(measurements), f"{options.output}/summary")
 
 
@@ -84,7 +84,7 @@ def _add_run_arguments(command: argparse.ArgumentParser) -> None:
     for name, meaning in zip(BOUNDS, ("left", "top", "right", "bottom")):
         command.add_argument(name, type=float, help=f"{meaning} edge of the area")
     command.add_argument("step", type=float, help="side of a cell")
-    command.add_argument("dataset", help="corpus CSV file or folder, or a table *.parquet")
+    command.add_argument("dataset", help="CSV file or folder, table *.parquet or located corpus")
     command.add_argument("--multiline", action="store_true", help="quoted texts may span lines")
     command.add_argument("--method", choices=["lda", "count"], default="lda")
     command.add_argument("--iterations", type=int, default=LdaSettings.iterations)
@@ -111,6 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("reuse", type=int, help="0 fits every cell, 1 only those not yet stored")
     command.add_argument("--store", required=True, help="folder in which runs share their cells")
     command.add_argument("--saves", type=int, default=1, help="how often to save finished cells")
+    command.add_argument(
+        "--as-stored", action="store_true", help="if all cells are stored, ignore changed files"
+    )
     command.add_argument(
         "--blend", action="store_true", help="approximate from the last overlapping run instead"
     )

@@ -77,3 +77,9 @@ class Tokenizer:
     def terms(self, text: str = "text") -> str:
         """The terms of a text, in order and with repeats. Null text gives null."""
         return f"filter({self.words(text)}, word -> {self.is_term('word')})"
+
+    def has_terms(self, text: str = "text") -> str:
+        """Whether a text has any term. For most texts, the first few words settle that."""
+        parts = f"substring_index({text}, ' ', 4)", text
+        tests = (f"exists({self.words(part)}, word -> {self.is_term('word')})" for part in parts)
+        return f"({' OR '.join(tests)})"

@@ -7,9 +7,9 @@ from placewords.operators.blending import WEIGHT_TOLERANCE, onto_grid
 from placewords.operators.cells import assign_cells
 from placewords.operators.ranking import top_k, top_k_by_score
 from placewords.operators.topics import TopicSettings, cell_topics, topic_rows
+from placewords.plans.manifest import TrackedCorpus
 from placewords.plans.topic_store import TopicStore
-from placewords.sources.geo_csv import as_documents, read_document_files
-from placewords.storage import materialize, publish, version_of
+from placewords.storage import materialize, publish
 
 _CANDIDATE = ["cell_id", "origin", "origin_cell_id", "topic_id"]
 
@@ -96,6 +96,9 @@ def run_weighted_on_files(
     multiline: bool = False,
 ) -> DataFrame:
     """`run_weighted` for corpus files. `output` gets the `merged` lists and the `quarantine`."""
-    topic_store = TopicStore(spark, store, version_of(spark, dataset), settings)
-    lines = read_document_files(spark, dataset, f"{output}/quarantine", multiline, grid.covered)
-    return run_weighted(as_documents(lines), grid, topic_store, f"{output}/merged")
+    topic_store = TopicStore(spark, store, dataset, settings)
+    corpus = TrackedCorpus(topic_store, dataset, f"{output}/quarantine", multiline)
+    corpus.catch_up()
+    documents = corpus.read(grid.covered).documents
+    corpus.save()
+    return run_weighted(documents, grid, topic_store, f"{output}/merged")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewords.functions.numbers import finite, parse_number
-from placewords.functions.rectangles import Area
 from placewords.functions.text import MAX_TEXT_LENGTH
 from placewords.sources.lines import is_table, located, scan_lines, screen
 from placewords.storage import replacing
@@ -71,54 +70,37 @@ def parse_url_lines(lines: DataFrame) -> DataFrame:
     return _parse_records(lines, "urls", is_header="false")
 
 
-def _read_multiline_records(spark: SparkSession, path: str) -> DataFrame:
+def _read_multiline_records(spark: SparkSession, path: str, is_chosen: str) -> DataFrame:
     """Let Spark's CSV reader find where records end, and hand each on as if it were one line."""
     reader = spark.read.schema("x string, y string, text string").options(**_CSV_OPTIONS)
     records = reader.csv(path, header=False, multiLine=True, recursiveFileLookup=True)
     quoted = """if(text RLIKE '[",]', concat('"', replace(text, '"', '""'), '"'), text)"""
-    return located(records, f"concat_ws(',', ifnull(x, ''), ifnull(y, ''), {quoted})")
+    line = f"concat_ws(',', ifnull(x, ''), ifnull(y, ''), {quoted})"
+    return located(records.where(is_chosen), line)
 
 
-def _read_document_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table of `doc_id, x, y, text` in the form of parsed lines, with the ids as line numbers."""
-    rows = spark.read.parquet(path).selectExpr(
-        "bigint(doc_id) AS line_id", "double(x) AS x", "double(y) AS y", "text"
-    )
-    return rows.withColumn("file_name", F.lit(path)).selectExpr(
-        "*",
-        "line_id AS line_no",
-        "concat_ws(',', ifnull(string(x), ''), ifnull(string(y), ''), text) AS line",
-        f"if({finite('x', 'y')}, NULL, 'bad_coordinate') AS reason",
-        "ifnull(reason, 'ok') AS verdict",
-    )
+def parse_document_files(
+    spark: SparkSession, path: str, multiline: bool = False, is_chosen: str = "true"
+) -> DataFrame:
+    """`parse_document_lines` for the files at a path that meet a condition on their metadata."""
+    scan = _read_multiline_records if multiline and not is_table(path) else scan_lines
+    return parse_document_lines(scan(spark, path, is_chosen))
 
 
 def read_document_files(
-    spark: SparkSession,
-    path: str,
-    quarantine: str | None,
-    multiline: bool = False,
-    within: Area | None = None,
+    spark: SparkSession, path: str, quarantine: str | None, multiline: bool = False
 ) -> DataFrame:
     """Parse corpus files. Unreadable lines go to `quarantine`; without one they are an error.
 
-    A path that ends in `.parquet` may be a table of landed lines or one of `doc_id, x, y, text`.
-    With `multiline`, quoted texts may hold line breaks. Each file is then read by one task, and
-    `line_no` counts records. Documents outside the area `within` are counted and not kept.
+    A path that ends in `.parquet` is a table of landed lines. With `multiline`, quoted texts may
+    hold line breaks. Each file is then read by one task, and `line_no` counts records.
     """
-    if is_table(path) and "line" not in spark.read.parquet(path).columns:
-        parsed = _read_document_table(spark, path)
-    elif multiline:
-        parsed = parse_document_lines(_read_multiline_records(spark, path))
-    else:
-        parsed = parse_document_lines(scan_lines(spark, path))
-    return screen(parsed, quarantine, within and within.holds_point)
+    return screen(parse_document_files(spark, path, multiline), quarantine)
 
 
 def as_documents(parsed: DataFrame) -> DataFrame:
     """The good corpus lines as `doc_id, x, y, text`. Repeated lines are separate documents."""
-    kept = parsed.where("verdict = 'ok' AND x IS NOT NULL")
-    return kept.selectExpr("line_id AS doc_id", "x", "y", "text")
+    return parsed.where("verdict = 'ok'").selectExpr("line_id AS doc_id", "x", "y", "text")
 
 
 def read_url_files(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placewords.operators.joins import lookup_join
 from placewords.sources.tables import LINES_SCHEMA, read_for_text_work
-from placewords.storage import materialize, publish
+from placewords.storage import FILE_ID, materialize, publish
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
 
@@ -20,8 +20,9 @@ def is_table(path: str) -> bool:
 
 
 def located(scan: DataFrame, line: str) -> DataFrame:
-    """The `line` of each row of a file scan, with its `file_name`, `split` and `position`."""
+    """The `line` of each row of a file scan, with its file, `split` and `position`."""
     return scan.selectExpr(
+        f"{FILE_ID} AS file_id",
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS position",
@@ -29,16 +30,20 @@ def located(scan: DataFrame, line: str) -> DataFrame:
     )
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files, or of a table in which they were landed, to parse and `screen`."""
+def scan_lines(spark: SparkSession, path: str, is_chosen: str = "true") -> DataFrame:
+    """The lines of text files, or of a table in which they were landed, to parse and `screen`.
+
+    Only the files that meet `is_chosen`, a condition on their metadata, are opened.
+    """
     if is_table(path):
-        return read_for_text_work(spark, path, LINES_SCHEMA)
-    return located(spark.read.text(path, recursiveFileLookup=True), "value")
+        landed = read_for_text_work(spark, path, LINES_SCHEMA).where(is_chosen)
+        return landed.selectExpr("*", f"{FILE_ID} AS file_id")
+    return located(spark.read.text(path, recursiveFileLookup=True).where(is_chosen), "value")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read `line_id, file_name, line_no, line` from text files, folders of them or a table."""
-    lines = _stored_with_numbers(scan_lines(spark, path).selectExpr("*", "1L AS n_lines"))
+    lines = _stored_with_numbers(scan_lines(spark, path))
     return lines.select("line_id", "file_name", "line_no", "line")
 
 
@@ -50,7 +55,7 @@ def _stored_with_numbers(lines: DataFrame) -> DataFrame:
     # Positions count up within a split, so only the splits, one row each, need to be put in order.
     splits = materialize(
         lines.groupBy("file_name", "split")
-        .agg(F.sum("n_lines").alias("n"), F.max("position").alias("last"))
+        .agg(F.count("*").alias("n"), F.max("position").alias("last"))
         .selectExpr(
             "file_name",
             "split",
@@ -65,39 +70,25 @@ def _stored_with_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_others_counted(parsed: DataFrame, wanted: str) -> DataFrame:
-    """Make one row of each split's readable lines with the same verdict that are not wanted."""
-    origin = [name for name in ("file_name", "split", "verdict") if name in parsed.columns]
-    place = "position" if "split" in origin else "line_id"
-    details = [name for name in parsed.columns if name not in origin]
-    kept = f"if(reason IS NOT NULL OR {wanted}, struct({', '.join(details)}), NULL) AS kept"
-    fields = [f"kept.{name}" for name in details if name != place]
-    return (
-        parsed.groupBy(*origin, F.expr(kept))
-        .agg(F.count("*").alias("n_lines"), F.max(place).alias(place))
-        .selectExpr(*origin, "n_lines", place, *fields)
-    )
-
-
 def unreadable(parsed: DataFrame) -> DataFrame:
     """The parsed lines that have a `reason` to be set aside, in the quarantine's columns."""
     return parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
 
 
-def screen(parsed: DataFrame, quarantine: str | None, wanted: str | None = None) -> DataFrame:
-    """Write the unreadable lines to `quarantine`, or fail on the first if there is no such path.
-
-    Returns the parsed lines with their numbers, kept on shared storage so that the input is read
-    only once. Lines that do not meet the condition `wanted` are only counted: they come back
-    without their fields, as rows that each stand for `n_lines` of them.
-    """
-    parsed = parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
-    if wanted is None:
-        parsed = _stored_with_numbers(parsed.selectExpr("*", "1L AS n_lines"))
-    else:
-        parsed = _stored_with_numbers(_with_others_counted(parsed, wanted))
+def set_aside(parsed: DataFrame, quarantine: str | None) -> None:
+    """Write the unreadable lines to `quarantine`, or fail on the first if there is no such path."""
     if quarantine is not None:
         publish(unreadable(parsed), quarantine)
     elif first := unreadable(parsed).orderBy("file_name", "line_no").first():
         raise UnreadableLineError(f"{first.file_name}, line {first.line_no}: {first.reason}")
-    return parsed.drop("line", "reason")
+
+
+def screen(parsed: DataFrame, quarantine: str | None) -> DataFrame:
+    """`set_aside` the unreadable lines, and return all parsed lines with their numbers.
+
+    They are kept on shared storage, so that the input is read only once.
+    """
+    slim = parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+    numbered = _stored_with_numbers(slim)
+    set_aside(numbered, quarantine)
+    return numbered.drop("line", "reason")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewords.functions.numbers import double_literal, finite
 from placewords.functions.rectangles import Area
-from placewords.storage import publish
+from placewords.storage import exists, publish
 
 # Within a tile, rows are sorted by thin horizontal strip and then by x. That gives Parquet's row
 # groups narrow ranges in both coordinates.
@@ -45,6 +45,11 @@ def write_located(documents: DataFrame, path: str, extent: Area, tile_side: floa
     publish(tiled, f"{path}/located", *_TILE_COLUMNS)
 
 
+def is_located(spark: SparkSession, path: str) -> bool:
+    """Whether `write_located` made this folder."""
+    return all(exists(spark, f"{path}/{part}") for part in ("located", "unlocated"))
+
+
 def read_area(spark: SparkSession, path: str, area: Area, schema: str) -> DataFrame:
     """Read the columns in `schema` for the documents of an area, from the tiles it touches."""
     tlx, tly, brx, bry = area.literals

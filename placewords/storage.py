@@ -6,7 +6,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+# In any scan, a number for the present state of a row's file. It changes when the file is written.
+FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 _TRACES_OF_A_WRITE = "{_SUCCESS,_temporary,part-*}"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -38,11 +42,10 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
-def version_of(spark: SparkSession, pattern: str) -> str:
-    """A name for the present state of some files. It changes when one comes, goes or is written."""
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """`file_id, path, n_bytes` of the files in and below a path or pattern. None is opened."""
     files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
-    state = "count(*) || '-' || hex(ifnull(bit_xor(xxhash64(path, length, modificationTime)), 0))"
-    return f"{pattern}@{files.selectExpr(state).first()[0]}"
+    return files.selectExpr(f"{FILE_ID} AS file_id", "path", "length AS n_bytes")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -89,6 +92,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame, weight: str = "1") -> tuple[DataFrame, int]:
+    """`materialize`, and the sum of `weight` over the rows, which is observed on the way."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.expr(f"ifnull(sum({weight}), 0) AS total")))
+    return stored, seen.get["total"]
+
+
 def releasing_shuffles(rows: DataFrame) -> DataFrame:
     """The same rows, planned so that Spark frees their shuffle files as soon as an action ends."""
     conf = rows.sparkSession.conf
@@ -136,4 +146,5 @@ def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     with replacing(spark, path) as folder:
         rows.write.parquet(folder, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    in_order = [f"`{name.replace('`', '``')}`" for name in rows.columns]
+    return spark.read.schema(rows.schema).parquet(path).select(in_order)

@@ -2,14 +2,18 @@
 
 import csv
 import random
+import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from placewords import Area
 from placewords.sources import geo_csv, located_corpus, result_lines
+from placewords.sources.corpus_area import read_corpus_area
 from placewords.sources.lines import UnreadableLineError, read_lines
 from placewords.sources.tables import LINES_SCHEMA
+from placewords.storage import materialize, publish
 from tests.helpers import configured, plan_of, rows_of
 
 NAN, INF = float("nan"), float("inf")
@@ -75,15 +79,45 @@ def test_unreadable_lines_are_quarantined_or_fail_the_read(spark, tmp_path):
         geo_csv.read_document_files(spark, str(source), quarantine=None)
 
 
-def test_documents_outside_an_area_are_counted_and_not_kept(spark, tmp_path):
+def test_documents_outside_an_area_are_counted_and_not_kept(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("placewords.sources.lines.materialize", stored := Mock(wraps=materialize))
     source, quarantine = tmp_path / "corpus.csv", str(tmp_path / "bad")
     source.write_text("x,y,text\n" + "".join(f"{n},1,text {n}\n" for n in range(2, 900)) + "oops\n")
     with configured(spark, "spark.sql.files.maxPartitionBytes", "4000"):
         area = Area(500, 2, 501, 0)
-        parsed = geo_csv.read_document_files(spark, str(source), quarantine, within=area)
-    assert rows_of(geo_csv.as_documents(parsed)) == [(n, n, 1, f"text {n}") for n in (500, 501)]
+        read = read_corpus_area(spark, str(source), area, quarantine)
+    assert rows_of(read.documents, "x", "y", "text") == [(n, 1, f"text {n}") for n in (500, 501)]
     assert rows_of(spark.read.parquet(quarantine), "line_no", "line") == [(900, "oops")]
-    assert rows_of(parsed, "count(*) < 10", "count(text)", "sum(n_lines)") == [(True, 2, 900)]
+    assert (read.n_lines, read.n_documents) == (900, 898)
+    assert rows_of(read.extents, "tlx", "tly", "brx", "bry") == [(2, 1, 899, 1)]
+
+    scanned = stored.call_args_list[0].args[0]
+    assert "Exchange" not in plan_of(scanned, capsys) and rows_of(scanned, "count(text)") == [(2,)]
+    assert "hashpartitioning" not in plan_of(read.documents, capsys)
+    unsplit = read_corpus_area(spark, str(source), Area(0, 9, 999, 0), quarantine)
+    assert set(rows_of(read.documents)) < set(rows_of(unsplit.documents))
+
+
+@pytest.mark.parametrize("name", ["table.parquet", "located corpus"])
+def test_on_a_table_the_area_reaches_the_scan(spark, tmp_path, capsys, name):
+    rows = [(1, 3.0, 4.0, "in"), (2, 30.0, 4.0, "out"), (3, NAN, 1.0, "lost"), (4, None, 1.0, "")]
+    table, path = spark.createDataFrame(rows, f"doc_id long, {DOCUMENT}"), str(tmp_path / name)
+    if name == "located corpus":
+        located_corpus.write_located(table, path, Area(0, 100, 100, 0), 10)
+    else:
+        table.write.parquet(path)
+    read = read_corpus_area(spark, path, Area(0, 5, 5, 0), f"{tmp_path}/bad")
+    plan = plan_of(read.documents, capsys)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(x,5.0\)", plan) and "Exchange" not in plan
+    assert "text" not in plan_of(read.extents, capsys)
+    assert rows_of(read.documents.drop("file_id")) == rows[:1] and read[2:] == (4, 2)
+    bad = spark.read.parquet(f"{tmp_path}/bad")
+    assert rows_of(bad, "line_no", "line") == [(3, "NaN,1.0"), (4, ",1.0")]
+
+
+def test_columns_of_any_name_are_published(spark, tmp_path):
+    rows = spark.range(1).selectExpr("id AS `meta.lang`", "2 AS `a``b`")
+    assert publish(rows, f"{tmp_path}/out").collect() == rows.collect()
 
 
 def test_exported_documents_read_back_exactly_in_all_three_readers(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from placewords import Area, Grid, Tokenizer
 from placewords.operators.lda import LdaSettings
 from placewords.operators.topics import TopicSettings
-from placewords.plans import topic_run
+from placewords.plans import manifest, topic_run
 from placewords.plans.reports import write_geotagged
 from placewords.plans.request_runs import answer_from_store, answer_with_models
 from placewords.plans.topic_run import TopicRun, run_on_files
@@ -90,7 +90,7 @@ def test_geotagged_texts_reach_a_run_whole_and_a_full_hit_reads_nothing(
         return rows_of(cells, "n_docs", "topics.label", "topics.weight")
 
     assert topics() == [(2, ["lake", "ski"], [0.5, 0.25])]
-    monkeypatch.setattr(topic_run, "read_document_files", lambda *_: pytest.fail("input was read"))
+    monkeypatch.setattr(manifest, "read_corpus_area", lambda *_: pytest.fail("input was read"))
     assert topics() == [(2, ["lake", "ski"], [0.5, 0.25])]
 
 
