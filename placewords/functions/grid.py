@@ -51,13 +51,15 @@ def cell_of_point(
     used_step: str = "used_step",
     n_cols: str = "n_cols",
     n_rows: str = "n_rows",
+    x: str = "x",
+    y: str = "y",
 ) -> str:
     """The number of the cell that holds `x, y`, for a point known to lie on the grid.
 
     `side` is the cell side in units of `10 ** -scale`, and `used_step` the same as a double.
     """
-    row = _lane(tly, "y", "-", side, scale, used_step, n_rows)
-    column = _lane(tlx, "x", "+", side, scale, used_step, n_cols)
+    row = _lane(tly, y, "-", side, scale, used_step, n_rows)
+    column = _lane(tlx, x, "+", side, scale, used_step, n_cols)
     return f"({row} * {n_cols} + {column})"
 
 

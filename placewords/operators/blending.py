@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewords.functions import wide_grids
 from placewords.functions.grid import Grid
-from placewords.functions.numbers import UNITS_TYPE, from_units, units_between
+from placewords.functions.numbers import finite, from_units, units_between
 from placewords.functions.rectangles import (
     BOUNDS,
     BOUNDS_AS_OLD,
@@ -27,16 +28,11 @@ from placewords.functions.text import Tokenizer
 from placewords.operators.joins import salted_join
 from placewords.operators.ranking import each_own_k, largest_k, latest, top_k_by_score
 from placewords.operators.regions import SAME_AREA, distinct_areas
-from placewords.operators.requests import SAME_ANALYSIS, Questions, with_grid, with_side
+from placewords.operators.requests import SAME_ANALYSIS, Questions, with_grid
 from placewords.operators.spatial_joins import overlapping_rectangles
 from placewords.operators.stored_cells import latest_entries
-from placewords.operators.terms import (
-    as_topics,
-    positions_in_rectangles,
-    term_counts,
-    term_counts_at_positions,
-    weighted_top_terms,
-)
+from placewords.operators.term_pyramid import TermPyramid
+from placewords.operators.terms import as_topics, term_counts, weighted_top_terms
 from placewords.storage import materialize
 
 WEIGHT_TOLERANCE = 1e-12
@@ -130,16 +126,25 @@ def onto_grid(cells: DataFrame, grid: Grid, *keep: str) -> DataFrame:
 
 def regrid_topics(runs: DataFrame, entries: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Answer each valid run at other steps, given in percent of its cell side, from its cells."""
-    hundredth = f"cast(string(side) || 'E-2' AS {UNITS_TYPE})"
-    steps = with_grid(runs).withColumn("step_percent", F.explode(F.lit(sorted(set(percents)))))
-    grids = with_side(steps, f"try_multiply({hundredth}, step_percent)")
+    steps = runs.withColumn("step_percent", F.explode(F.lit(sorted(set(percents)))))
+    grids = materialize(with_grid(steps, "step_percent"))
     old_cells = latest_entries(entries).selectExpr("run_id", "topics", *BOUNDS_AS_OLD)
-    new_cell = ["run_id", "step_percent", "cell_id"]
     on_grids = salted_join(old_cells, grids, ["run_id"], spread_by=OLD_BOUNDS)
-    candidates = scaled_topics(onto_new_cells(on_grids), *new_cell, "k")
+    is_sound = f"{finite(*OLD_BOUNDS)} AND old_tlx < old_brx AND old_bry < old_tly"
+    on_wide_grids = on_grids.where(f"wide IS NOT NULL AND {is_sound}")
+    overlaps = onto_new_cells(on_grids.where("wide IS NULL")).union(
+        on_wide_grids.select("*", F.inline(wide_grids.overlaps("wide", *OLD_BOUNDS)))
+    )
+    new_cell = ["run_id", "step_percent", "cell_id"]
+    candidates = scaled_topics(overlaps, *new_cell, "k")
     return heaviest_labels(candidates, new_cell, largest_k(runs))
 
 
+def _side_of_old_area(x: str, y: str) -> str:
+    """In which of the nine rectangles that the old area's edges make a point lies."""
+    return f"array({x} < old_tlx, {x} > old_brx, {y} < old_bry, {y} > old_tly)"
+
+
 def merge_topics(
     requests: DataFrame,
     runs: DataFrame,
@@ -164,8 +169,9 @@ def merge_topics(
     )
     old = scaled_topics(reached, "question_id", "k")
 
-    outside = positions_in_rectangles(documents, chosen).where(f"NOT {holds_point(*OLD_BOUNDS)}")
-    counts = term_counts_at_positions(documents, outside, tokenizer, ["question_id", "k"])
+    pyramid = TermPyramid(documents, tokenizer)
+    outside = pyramid.pieces(chosen, _side_of_old_area).where(f"NOT {holds_point(*OLD_BOUNDS)}")
+    counts = pyramid.term_counts(outside, ["question_id", "k"])
     # A term outside the new part's own top k is beaten by k labels, whatever the old topics are.
     top = partial(weighted_top_terms, group=["question_id", "k"])
     new = each_own_k(counts, max_k, top, "term_rank").selectExpr(

@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewords.session import task_count
@@ -96,6 +96,11 @@ def top_k_by_score(
     return top_k(tiers, group, f"_tier, {tie_break}", k, rank).drop("_band", "_drop", "_tier")
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Store rows with a `part` that never falls along the order, each with about as many rows."""
+    return materialize(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+
+
 def first_rows(
     rows: DataFrame, group: Sequence[str], bucket: Sequence[str], order: str, limit: str
 ) -> DataFrame:

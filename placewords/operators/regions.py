@@ -15,12 +15,13 @@ from placewords.functions.rectangles import (
 )
 from placewords.operators.joins import salted_join
 from placewords.operators.range_sums import sums_in_rectangles
-from placewords.operators.requests import SAME_ANALYSIS, Questions, with_grid
+from placewords.operators.ranking import in_ranges, running_sum
+from placewords.operators.requests import SAME_ANALYSIS, Questions, measure_grids
 from placewords.operators.spatial_joins import overlapping_rectangles, points_in_rectangles
 from placewords.storage import materialize
 
 SAME_AREA = (*SAME_ANALYSIS, *BOUNDS)
-SAME_GRID = (*SAME_AREA, "side")
+SAME_GRID = (*SAME_AREA, "cut_step")
 
 _COMMON_AS_BOUNDS = tuple(f"{value} AS {name}" for value, name in zip(COMMON_BOUNDS, BOUNDS))
 
@@ -35,10 +36,10 @@ def distinct_areas(runs: DataFrame) -> DataFrame:
 def match_regions(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """The requests whose very area was run before: `n_runs`, the newest `run_id`, `same_grid`."""
     questions = Questions(requests, [*SAME_AREA, "step"])
-    known_grids = with_grid(runs).selectExpr(*SAME_GRID, "true AS is_known").distinct()
+    known_grids = measure_grids(runs).selectExpr(*SAME_GRID, "true AS is_known").distinct()
     matches = (
         salted_join(questions.distinct, distinct_areas(runs), SAME_AREA, spread_by=["step"])
-        .transform(with_grid)
+        .transform(measure_grids)
         .join(known_grids, list(SAME_GRID), "left")
         .selectExpr("question_id", "n_runs", "newest.run_id", "is_known IS NOT NULL AS same_grid")
     )
@@ -115,31 +116,31 @@ def subtract_regions(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """Cut what no run covers into rectangles, numbered top to bottom and then left to right.
 
     A request is cut into horizontal bands at the edges of its overlaps. A sweep from left to right
-    then finds the gaps in each band.
+    then finds the gaps in each band. Bands and pieces are numbered range by range, so a request
+    with very many overlaps is shared by many tasks.
     """
     questions = Questions(requests, SAME_AREA)
-    covers = _covers(questions.distinct, runs)
+    covers = materialize(_covers(questions.distinct, runs))
+    ends = covers.selectExpr("*", "explode(array(tly, bry)) AS y")
+    edge, band = ["question_id", "y"], ["question_id", "band"]
     # The n-th distinct edge from the top is where band n starts and band n - 1 ends.
-    edges = covers.selectExpr("*", "explode(array(tly, bry)) AS y").selectExpr(
-        "*", "dense_rank() OVER (PARTITION BY question_id ORDER BY y DESC) AS band"
-    )
-    bands = (
-        edges.select("question_id", "band", "y")
-        .distinct()
-        .selectExpr("*", "lead(y) OVER (PARTITION BY question_id ORDER BY band) AS next_y")
-    )
-    covered_up_to = _covered_up_to("question_id", "band")
-    gaps = (
-        edges.groupBy("question_id", *BOUNDS)
+    ranged = in_ranges(ends.groupBy(edge).count(), "question_id", F.desc("y"))
+    edges = materialize(running_sum(ranged, ["question_id"], "part", "y DESC", {"band": "1"}))
+    bands = edges.join(edges.selectExpr("question_id", "band - 1 AS band", "y AS next_y"), band)
+    gaps = materialize(
+        salted_join(ends, edges, edge, spread_by=BOUNDS, key_counts=edges)
+        .groupBy("question_id", *BOUNDS)
         .agg(F.min("band").alias("first_band"), F.max("band").alias("end_band"))
         .transform(_in_bands)
-        .repartition("question_id", "band")
-        .selectExpr("question_id", "band", f"{covered_up_to} AS gap_start", "tlx AS gap_end")
+        .repartition(*band)
+        .selectExpr(*band, f"{_covered_up_to(*band)} AS gap_start", "tlx AS gap_end")
         .where("gap_start < gap_end")
+        .join(bands, band)
     )
-    pieces = gaps.join(bands, ["question_id", "band"]).selectExpr(
+    numbered = running_sum(gaps, ["question_id"], "part", "band, gap_start", {"n": "1"})
+    pieces = numbered.selectExpr(
         "question_id",
-        "row_number() OVER (PARTITION BY question_id ORDER BY band, gap_start) - 1 AS piece_no",
+        "int(n - 1) AS piece_no",
         "gap_start AS tlx",
         "y AS tly",
         "gap_end AS brx",

@@ -9,13 +9,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewords.functions import wide_grids
 from placewords.functions.grid import MOST_CELLS, cell_of_point, edge
-from placewords.functions.numbers import UNIT_DIGITS, finite, from_units, in_units
+from placewords.functions.numbers import UNIT_DIGITS, UNITS_TYPE, finite, from_units, in_units
 from placewords.functions.rectangles import BOUNDS
 from placewords.functions.text import Tokenizer
 from placewords.operators.joins import salted_join
 from placewords.operators.ranking import each_own_k, largest_k
-from placewords.operators.terms import positions_in_rectangles, term_counts_at_positions, top_terms
+from placewords.operators.term_pyramid import TermPyramid
+from placewords.operators.terms import top_terms
 from placewords.session import task_count
 from placewords.storage import materialize
 
@@ -30,6 +32,8 @@ _VERDICT = f"""CASE
     ELSE 'ok'
 END"""
 
+IS_COUNTABLE = "try_multiply(n_cols, n_rows) IS NOT NULL"
+
 # A large grid is laid out by many tasks, in square blocks with this many cells along a side.
 _BLOCK = 64
 
@@ -44,47 +48,61 @@ def valid(requests: DataFrame) -> DataFrame:
     return requests.where(f"{_VERDICT} = 'ok'")
 
 
-def _unless_too_fine(is_held: str, value: str) -> str:
-    """`value`, or an error that names the grid if a valid one cannot be held exactly."""
-    grid = f"concat_ws(', ', {', '.join(BOUNDS)}, step)"
-    error = f"raise_error('Too many cells or digits for exact edges in the grid ' || {grid})"
-    return f"CASE WHEN {is_held} THEN {value} WHEN {_VERDICT} = 'ok' THEN {error} END"
+def _unless_wide(in_decimals: str, in_fractions: Column) -> Column:
+    return F.when(F.isnull("wide"), F.expr(in_decimals)).otherwise(in_fractions)
+
 
+def measure_grids(requests: DataFrame, percent: str = "100") -> DataFrame:
+    """Add each valid request's `used_step`, `n_cols` and `n_rows`, exactly for any finite numbers.
 
-def with_grid(requests: DataFrame) -> DataFrame:
-    """Add each valid request's `scale`, `side`, `used_step`, `n_cols` and `n_rows`.
+    The cells have `percent` of the side `min(step, width, height)`. A count that 64 bits cannot
+    hold is null. Requests for one area have the same cells if they agree in `cut_step`.
 
-    `side` counts whole units of `10 ** -scale`, and `used_step` is the same as a double. Numbers
-    of any magnitude are exact, but the job fails on a request whose own numbers span more than 37
-    digits, or that has more rows or columns than 64 bits can count.
+    Nearly every grid is worked out in decimals, with its `side` in units of `10 ** -scale`. One
+    whose numbers span too many digits has no `side`, and is described by `wide` instead.
     """
     largest = f"greatest({', '.join(f'abs({name})' for name in BOUNDS)})"
     scale = f"try_cast({UNIT_DIGITS - 1} - floor(log10({largest})) AS int)"
-    # A step that is too large to count in units is larger than the area, and so plays no part.
-    is_whole = " AND ".join(
-        f"({from_units(f'{name}_units')} = {name}) IS NOT FALSE" for name in (*BOUNDS, "step")
-    )
     units = {f"{name}_units": F.expr(in_units(name)) for name in (*BOUNDS, "step")}
-    measured = (
-        requests.withColumn("scale", F.expr(scale))
+    # A step that is too large to count in units is larger than the area, and so plays no part.
+    conditions = [
+        *(f"({from_units(f'{name}_units')} = {name}) IS NOT FALSE" for name in (*BOUNDS, "step")),
+        f"({percent} = 100 OR full_side % 100 = 0)",
+        f"double(greatest(width, height)) < {MOST_CELLS}D * double(side)",
+    ]
+    hundredth = f"cast(string(full_side) || 'E-2' AS {UNITS_TYPE})"
+    wanted = f"if({percent} = 100, full_side, try_multiply({hundredth}, {percent}))"
+    numbers = f"array({', '.join(BOUNDS)}, step, double({percent}))"
+    in_decimals = f"""struct(
+        {from_units("side")} AS used_step, width div side AS n_cols, height div side AS n_rows,
+        full_side < least(width, height) AS is_own_step)"""
+    measures = _unless_wide(in_decimals, wide_grids.measures("wide"))
+    return (
+        valid(requests)
+        .withColumn("scale", F.expr(scale))
         .withColumns(units)
         .selectExpr("*", "brx_units - tlx_units AS width", "tly_units - bry_units AS height")
+        .selectExpr("*", "least(step_units, width, height) AS full_side")
+        .selectExpr("*", f"least({wanted}, width, height) AS side")
+        .selectExpr("*", f"if({' AND '.join(conditions)}, NULL, {numbers}) AS wide")
+        # Filters stop at a generator. Pushed further down, each would repeat all the arithmetic.
+        .select("*", F.inline(F.array(measures)))
+        .selectExpr(
+            *requests.columns,
+            "scale",
+            "if(wide IS NULL, side, NULL) AS side",
+            "wide",
+            "used_step",
+            "n_cols",
+            "n_rows",
+            "if(is_own_step, step, double('inf')) AS cut_step",
+        )
     )
-    return with_side(measured, _unless_too_fine(is_whole, "step_units")).drop(*units)
-
 
-def with_side(grids: DataFrame, wanted: str) -> DataFrame:
-    """Lay out the areas of `with_grid` again, for a `wanted` side in units."""
 
-    def whole_cells(length: str) -> Column:
-        is_countable = f"double({length}) < {MOST_CELLS}D * double(side)"
-        return F.expr(_unless_too_fine(is_countable, f"{length} div side"))
-
-    return (
-        grids.withColumn("side", F.expr(f"least({wanted}, width, height)"))
-        .withColumn("used_step", F.expr(from_units("side")))
-        .withColumns({"n_cols": whole_cells("width"), "n_rows": whole_cells("height")})
-    )
+def with_grid(requests: DataFrame, percent: str = "100") -> DataFrame:
+    """`measure_grids`, without the requests whose cells cannot be numbered in 64 bits."""
+    return measure_grids(requests, percent).where(IS_COUNTABLE)
 
 
 def cells_of_grids(grids: DataFrame, *keep: str) -> DataFrame:
@@ -94,22 +112,20 @@ def cells_of_grids(grids: DataFrame, *keep: str) -> DataFrame:
         lanes = f"sequence({first}, least({first} + {_BLOCK}, {n_lanes}))"
         return f"transform({lanes}, lane -> {edge(origin, sign + 'lane')})"
 
+    xs, ys = edges("first_col", "n_cols", "tlx", "+"), edges("first_row", "n_rows", "tly", "-")
+    exact = wide_grids.edges("wide", "first_col", "first_row", F.lit(_BLOCK))
     blocks = (
-        grids.select(*keep, "tlx", "tly", "scale", "side", "n_cols", "n_rows")
+        grids.select(*keep, "tlx", "tly", "scale", "side", "wide", "n_cols", "n_rows")
         .selectExpr("*", f"explode(sequence(0L, n_rows - 1, {_BLOCK})) AS first_row")
         .selectExpr("*", f"explode(sequence(0L, n_cols - 1, {_BLOCK})) AS first_col")
         .repartition(task_count(grids.sparkSession), *keep, "first_row", "first_col")
-        .selectExpr(
-            "*",
-            f"{edges('first_col', 'n_cols', 'tlx', '+')} AS xs",
-            f"{edges('first_row', 'n_rows', 'tly', '-')} AS ys",
-        )
+        .select("*", F.inline(F.array(_unless_wide(f"struct({xs} AS xs, {ys} AS ys)", exact))))
     )
     cells = """flatten(transform(sequence(0, size(ys) - 2), r ->
         transform(sequence(0, size(xs) - 2), c -> struct(
             (first_row + r) * n_cols + first_col + c AS cell_id,
-            int(first_row + r) AS cell_row,
-            int(first_col + c) AS cell_col,
+            try_cast(first_row + r AS int) AS cell_row,
+            try_cast(first_col + c AS int) AS cell_col,
             xs[c] AS tlx, ys[r] AS tly, xs[c + 1] AS brx, ys[r + 1] AS bry,
             first_col + c = 0 AS owns_left,
             first_row + r = 0 AS owns_top))))"""
@@ -145,14 +161,20 @@ def top_terms_per_request(
 ) -> DataFrame:
     """Answer valid requests with word counts, each on its own dataset and grid and with its `k`."""
     questions = Questions(requests, [*SAME_ANALYSIS, *BOUNDS, "step"])
-    far_edges = {"brx": F.expr(edge("tlx", "n_cols")), "bry": F.expr(edge("tly", "-n_rows"))}
+    last = wide_grids.edges("wide", "n_cols", "n_rows", F.lit(0))
+    far_edges = {
+        "brx": _unless_wide(edge("tlx", "n_cols"), last.xs[0]),
+        "bry": _unless_wide(edge("tly", "-n_rows"), last.ys[0]),
+    }
     # Stored, since each filter that Spark pushed below the grid would repeat all its arithmetic.
     covered = materialize(with_grid(questions.distinct).withColumns(far_edges))
-    placed = positions_in_rectangles(documents, covered).withColumn(
-        "cell_id", F.expr(cell_of_point())
+    pyramid = TermPyramid(documents, tokenizer)
+    pieces = pyramid.pieces(
+        covered, lambda x, y: f"if(wide IS NULL, {cell_of_point(x=x, y=y)}, NULL)"
     )
+    cell_id = _unless_wide(cell_of_point(), wide_grids.cell_of_point("wide", "x", "y"))
     cell = ["question_id", "k", "cell_id"]
-    counts = term_counts_at_positions(documents, placed, tokenizer, cell)
+    counts = pyramid.term_counts(pieces.withColumn("cell_id", cell_id), cell)
     top = each_own_k(
         counts, largest_k(questions.distinct), partial(top_terms, group=cell), "term_rank"
     )

@@ -22,7 +22,7 @@ _FARTHEST = "1e12D"
 _SHORTEST = "1e-6D"
 
 # Spark orders NaN above everything, even infinity.
-_IS_RECTANGLE = "tlx <= brx AND bry <= tly AND NOT isnan(brx) AND NOT isnan(tly)"
+IS_RECTANGLE = "tlx <= brx AND bry <= tly AND NOT isnan(brx) AND NOT isnan(tly)"
 _IS_POINT = "x <= double('inf') AND y <= double('inf')"
 
 
@@ -37,7 +37,7 @@ def _tile(coordinate: str) -> str:
 def _with_own_level(rectangles: DataFrame) -> DataFrame:
     tlx, tly, brx, bry = map(_clamped, BOUNDS)
     length = f"greatest({brx} - {tlx}, {tly} - {bry}, {_SHORTEST})"
-    return rectangles.where(_IS_RECTANGLE).selectExpr(
+    return rectangles.where(IS_RECTANGLE).selectExpr(
         "*", f"int(ceil(log(4, {length} / 2))) AS own_level"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placewords.functions.text import Tokenizer
 from placewords.operators.joins import salted_join
-from placewords.operators.ranking import first_rows, top_k
+from placewords.operators.ranking import first_rows, in_ranges, top_k
 from placewords.operators.spatial_joins import points_in_rectangles
 from placewords.storage import materialize
 
@@ -20,8 +20,6 @@ BY_CELL = ("cell_id",)
 MOST_FREQUENT_FIRST = "term_count DESC, term"
 VOCABULARY_SIZE = 262_144
 
-_POSITION = ("dataset_id", "x", "y")
-
 
 def _with_any(rows: DataFrame, terms: str) -> DataFrame:
     # A plain filter would be pushed below the projection and tokenize every text twice.
@@ -73,29 +71,6 @@ def term_counts(
     )
 
 
-def positions_in_rectangles(documents: DataFrame, rectangles: DataFrame) -> DataFrame:
-    """Pair rectangles with each distinct `x, y` at which their dataset has documents."""
-    return points_in_rectangles(documents.select(*_POSITION).distinct(), rectangles, ["dataset_id"])
-
-
-def term_counts_at_positions(
-    documents: DataFrame, members: DataFrame, tokenizer: Tokenizer, group: Sequence[str]
-) -> DataFrame:
-    """Count terms per group, where `members` lists the `dataset_id, x, y` of every group.
-
-    Groups may overlap. Terms are counted per position first, so a crowded position is one bag of
-    words to all the groups that hold it.
-    """
-    counts = salted_join(
-        term_counts(documents, tokenizer, _POSITION),
-        members.select(*_POSITION, *group).hint("merge"),
-        _POSITION,
-        spread_by=["term"],
-        key_counts=documents.groupBy(*_POSITION).count(),
-    )
-    return counts.groupBy(*group, "term").agg(F.sum("term_count").alias("term_count"))
-
-
 def group_totals(counts: DataFrame, group: Sequence[str] = BY_CELL) -> DataFrame:
     """`cell_terms`: all the term occurrences of each group."""
     return counts.groupBy(*group).agg(F.sum("term_count").alias("cell_terms"))
@@ -165,8 +140,7 @@ def vocabulary(
 ) -> DataFrame:
     """Keep each group's `size` most frequent terms and number them from 0 as `term_id`."""
     # Ranges that end in the term itself split any run of equal counts and of similar spellings.
-    in_order = counts.repartitionByRange(*group, F.desc("term_count"), "term")
-    ranged = materialize(in_order.withColumn("part", F.spark_partition_id()))
+    ranged = in_ranges(counts, *group, F.desc("term_count"), "term")
     kept = first_rows(ranged, group, ["part"], MOST_FREQUENT_FIRST, str(size))
     return kept.selectExpr(*counts.columns, "int(position) AS term_id")
 

@@ -7,6 +7,7 @@ import pytest
 
 from placewords import Area, Grid
 from placewords.operators import blending, regions
+from placewords.operators.ranking import running_sum
 from placewords.sources.tables import SCHEMAS
 from tests.helpers import as_if_large, march, rows_of
 
@@ -73,6 +74,26 @@ def test_the_gaps_among_many_tangled_runs_equal_a_raster(spark):
     assert rows_of(pieces) == expected
 
 
+def test_a_request_with_a_third_of_all_overlaps_is_numbered_by_several_tasks(spark, monkeypatch):
+    numbered = []
+
+    def noted(*arguments):
+        numbered.append(running_sum(*arguments))
+        return numbered[-1]
+
+    monkeypatch.setattr(regions, "running_sum", noted)
+    stairs = [(n, n + 1, n + 1, n) for n in range(300)]
+    areas = [(0, 300, 300, 0), *((n, n + 2, n + 2, n) for n in range(299))]
+    with as_if_large(spark):
+        pieces = regions.subtract_regions(requests(spark, areas), runs(spark, stairs))
+        rows = [row[1:] for row in rows_of(pieces) if row[0] == 0]
+        places = [set(rows_of(own, "question_id", "spark_partition_id()")) for own in numbered]
+    sides = (((0, n), (n + 1, 300), n) for n in reversed(range(300)))
+    expected = [(a, n + 1, b, n) for *both, n in sides for a, b in both if a < b]
+    assert rows == [(n, *piece) for n, piece in enumerate(expected)]
+    assert [sum(question == 0 for question, _ in own) > 1 for own in places] == [True, True]
+
+
 @pytest.mark.parametrize("operator", [regions.match_regions, regions.region_corners])
 def test_an_area_that_a_third_of_the_requests_repeat_is_spread_over_tasks(spark, operator):
     areas = [(0, 10, 10, 0) if n % 3 == 0 else (n, 99, n + 1, 90) for n in range(300)]
