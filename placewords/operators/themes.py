@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from placewords.functions.dates import utc_week_start
 from placewords.functions.topics import described_topics
+from placewords.operators.components import lowest_reachable
 from placewords.operators.joins import salted_join
 from placewords.operators.lda import LdaSettings
 from placewords.operators.topics import fit_models, summarize_models
-from placewords.storage import materialize, without_size_estimate
+from placewords.storage import materialize
 
 _DATED_TOPICS_TYPE = """array<struct<week_start: date, topic_id: int, n_docs: bigint,
     terms: array<string>, label: string, previous_topic_id: int, n_shared: int,
@@ -50,26 +51,6 @@ def _links(sets: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_reachable(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """`first, theme` of each set. It asks its neighbours and its theme so far for lower ones."""
-    neighbours = links.union(links.select("other", "first"))
-    themes = sets.selectExpr("first", "first AS theme")
-    while True:
-        offers = themes.selectExpr("first AS other", "theme AS offer")
-        questions = neighbours.unionByName(
-            themes.selectExpr("first", "theme", "theme AS other"), allowMissingColumns=True
-        )
-        themes = without_size_estimate(
-            materialize(
-                salted_join(questions, offers, ["other"], spread_by=["first"])
-                .groupBy("first")
-                .agg(F.expr("min(offer) < min(theme) AS changed"), F.expr("min(offer) AS theme"))
-            )
-        )
-        if not themes.where("changed").count():
-            return themes.drop("changed")
-
-
 def theme_catalog(models: DataFrame) -> DataFrame:
     """Gather the topics of each dataset's saved models into themes.
 
@@ -88,8 +69,9 @@ def theme_catalog(models: DataFrame) -> DataFrame:
             F.expr("min(struct(model_id, topic_id)) AS first"), F.expr("count(*) AS count")
         )
     )
-    themes = _lowest_reachable(sets, materialize(_links(sets.drop("count"))))
-    themed_sets = sets.join(themes, "first").select(*same_set, "theme")
+    themes = lowest_reachable(materialize(_links(sets.drop("count")))).toDF("first", "lowest")
+    linked = sets.join(themes, "first", "left")
+    themed_sets = linked.selectExpr(*same_set, "ifnull(lowest, first) AS theme")
     members = materialize(salted_join(topics, themed_sets, same_set, ["model_id"], key_counts=sets))
     labels = (
         members.selectExpr("theme", "explode(terms) AS term")

@@ -1,5 +1,9 @@
 """Themes across saved models, on made-up topics."""
 
+import random
+from unittest.mock import Mock
+
+from placewords.operators import components
 from placewords.operators.themes import theme_catalog
 from placewords.sources.tables import SCHEMAS
 from tests.helpers import rows_of
@@ -20,3 +24,14 @@ def test_chains_join_topics_that_share_nothing_but_not_across_datasets(spark):
         (11, 0, 11, "t03"),
         (13, 13, 1, "t00"),
     ]
+
+
+def test_a_shuffled_chain_of_a_thousand_topics_takes_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(components, "_reattached", step := Mock(wraps=components._reattached))
+    models = [
+        (model_id, 1, 0.0, 1.0, 1.0, 0.0, [f"t{link + n}" for n in range(3)], [(0, [0.3] * 3)])
+        for model_id, link in enumerate(random.Random(0).sample(range(1000), 1000))
+    ]
+    catalog = theme_catalog(spark.createDataFrame(models, SCHEMAS["saved_models"]))
+    assert rows_of(catalog, "theme_model_id", "n_topics") == [(0, 1000)] * 1000
+    assert step.call_count / 2 < 20
