@@ -124,21 +124,25 @@ class KeyedTable:
         number = self._log.next_number() if number is None else number
         changes = self._stamped(rows, number, delete_where)
         if len(self._log.live_numbers(number)) < MERGES_PER_COMPACTION:
-            changes = self._log.append(changes, number)
+            changes = self._log.append(changes.sortWithinPartitions(self.key), number)
         else:
             changes = materialize(changes)
             others = self._stamped(self.read(number).join(changes, self.key, "left_anti"), number)
-            self._log.replace(others.union(changes.where("NOT is_deleted")), number)
+            everything = others.union(changes.where("NOT is_deleted"))
+            self._log.replace(everything.orderBy(self.key), number)
         return changes.where("NOT is_deleted").select(self._columns)
 
     def compact(self) -> None:
         """Rewrite the table without its superseded and deleted rows."""
-        self._log.replace(self._stamped(self.read(), self._log.next_number()))
+        self._log.replace(self._stamped(self.read().orderBy(self.key), self._log.next_number()))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a commit. Later merges do not show in it."""
+    def read(self, before: int | None = None, where: str = "true") -> DataFrame:
+        """The table as it is now, or as it was before a commit. Later merges do not show in it.
+
+        `where` is a condition on the key. Files are sorted by key, so the scan skips most others.
+        """
         numbers = self._log.live_numbers(before)
-        rows = self._log.read(before)
+        rows = self._log.read(before).where(where)
         if len(numbers) > 1:
             changed = (
                 rows.where(f"commit_no > {numbers[0]}")

@@ -10,6 +10,16 @@ from placewords.operators.terms import BY_CELL, counts_of_terms, with_terms
 from placewords.operators.topics import TOPICS_SCHEMA, summarize_models
 from placewords.streaming.job import StreamingJob
 
+_MOST_RANGES = 64
+
+
+def _among_cells(cells: DataFrame) -> str:
+    """A few ranges of `cell_id` that hold the given cells, as a condition that reaches a scan."""
+    low, high = cells.selectExpr("ifnull(min(cell_id), 0)", "ifnull(max(cell_id), 0)").first()
+    stretch = F.expr(f"(cell_id - {low}L) div {(high - low) // _MOST_RANGES + 1}L AS stretch")
+    ranges = cells.groupBy(stretch).agg(F.min("cell_id"), F.max("cell_id")).collect()
+    return " OR ".join(["false", *(f"cell_id >= {a}L AND cell_id <= {b}L" for _, a, b in ranges)])
+
 
 class OnlineTopics(StreamingJob):
     """Updates each cell's model from every batch, and saves the `models` and their `labels`.
@@ -18,7 +28,8 @@ class OnlineTopics(StreamingJob):
     repeated after a failure, it starts from those same models, so nothing is learnt twice.
 
     `term_totals` counts every term, in a vocabulary or not, so that one which grows slowly still
-    enters a full vocabulary. A batch writes only the cells and terms that it touches.
+    enters a full vocabulary. A batch reads the history of its own cells alone, and writes only the
+    cells and terms that it touches.
     """
 
     def __init__(
@@ -45,13 +56,16 @@ class OnlineTopics(StreamingJob):
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         corpus = lda.sharded(batch, "cell_id")
-        before = self.term_totals.read(before=batch_id).withColumnRenamed("term_count", "before")
+        is_touched = _among_cells(corpus.groups)
+        history = self.term_totals.read(before=batch_id, where=is_touched)
+        before = history.withColumnRenamed("term_count", "before")
         grown = (
             counts_of_terms(corpus.documents, BY_CELL)
             .join(before, self.term_totals.key, "left")
             .selectExpr("cell_id", "term", "term_count + ifnull(before, 0) AS term_count")
         )
         totals = self.term_totals.merge(grown, number=batch_id)
-        learnt = lda.carry_on(corpus, self.settings, self.models.read(before=batch_id), totals)
+        earlier = self.models.read(before=batch_id, where=is_touched)
+        learnt = lda.carry_on(corpus, self.settings, earlier, totals)
         updated = self.models.merge(learnt, number=batch_id)
         self.labels.merge(summarize_models(updated, "cell_id"), number=batch_id)
