@@ -25,7 +25,10 @@ def _with_true_lengths(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the classifier rejects, each by its text alone; null scores as empty."""
+    """Drop the rows that the classifier rejects, each by its text alone; null scores as empty.
+
+    Repeated rows therefore all stay or all go.
+    """
     return recipe.quality_classifier(spark, docs, sf_dir).keep(docs, recipe.QUALITY_THRESHOLD)
 
 

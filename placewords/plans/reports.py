@@ -7,20 +7,29 @@ from placewords.functions.grid import Grid
 from placewords.functions.text import Tokenizer
 from placewords.operators import crawl
 from placewords.operators.cells import assign_cells, with_zoom_levels
-from placewords.operators.requests import with_grid, with_verdict
+from placewords.operators.refitting import refit_models
+from placewords.operators.requests import IS_COUNTABLE, measure_grids, with_verdict
 from placewords.operators.sampling import SAMPLE_PERCENTS, geotag, nested_samples
 from placewords.operators.terms import term_counts, weighted_top_terms, with_terms
 from placewords.operators.topics import CorpusModel, TopicSettings
 from placewords.sources.geo_csv import write_corpus
+from placewords.sources.tables import SCHEMAS
 from placewords.storage import publish
 
 
 def screen_requests(requests: DataFrame, quarantine: str) -> DataFrame:
-    """Give each request its `verdict` and the valid ones their grid. Write the others aside."""
+    """Give each request its `verdict` and the valid ones their grid.
+
+    Those that no job will answer are written aside with a `reason`: their verdict, or
+    `too_many_cells` for a valid one whose cells cannot be numbered in 64 bits.
+    """
     checked = with_verdict(requests)
-    rejected = publish(checked.where("verdict <> 'ok'"), quarantine)
-    accepted = with_grid(checked.where("verdict = 'ok'"))
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+    rejected = checked.where("verdict <> 'ok'")
+    measured = measure_grids(checked).unionByName(rejected, allowMissingColumns=True)
+    reason = "if(verdict = 'ok', 'too_many_cells', verdict) AS reason"
+    unanswered = measured.where(f"NOT ({IS_COUNTABLE})")
+    publish(unanswered.selectExpr(*checked.columns, reason), quarantine)
+    return measured
 
 
 def write_crawl_list(records: DataFrame, fetches: DataFrame, output: str) -> DataFrame:
@@ -35,6 +44,18 @@ def write_corpus_topics(documents: DataFrame, settings: TopicSettings, output: s
     return publish(model.topics(), output)
 
 
+def renew_model_store(
+    models: DataFrame, documents: DataFrame, settings: TopicSettings, output: str
+) -> DataFrame:
+    """Write all saved models to a new store, refitted where they have documents, and read it back.
+
+    Beside the usual columns each has `n_docs`, which is 0 for a model that stayed as it was.
+    """
+    publish(refit_models(models, documents, settings), output)
+    schema = f"{SCHEMAS['saved_models']}, n_docs bigint"
+    return models.sparkSession.read.schema(schema).parquet(output)
+
+
 def write_zoom_levels(
     documents: DataFrame, grid: Grid, max_zoom: int, tokenizer: Tokenizer, k: int, output: str
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """Jobs that start from URL visits and fetched pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placewords.functions.grid import Grid
 from placewords.operators import crawl
 from placewords.operators.cells import assign_cells
+from placewords.operators.spreading import spread_categories
 from placewords.operators.terms import with_terms
 from placewords.operators.topics import CorpusModel, TopicSettings, topics_from_terms
 from placewords.plans.topic_run import write_result
@@ -59,3 +61,17 @@ def categorize_pages(fetches: DataFrame, settings: TopicSettings, output: str) -
     categories = CorpusModel(tokenized, settings.model).categories()
     named = categories.join(tokenized.select("doc_id", "url"), "doc_id")
     return publish(named.select("url", "topic_id", "share", "terms", "label"), output)
+
+
+def categorize_all_urls(
+    records: DataFrame, fetches: DataFrame, settings: TopicSettings, output: str
+) -> DataFrame:
+    """Categorise web pages by their text, and other visited URLs by the company that they keep.
+
+    `output` gets the former in `pages`, and all in `urls`, where `is_inferred` tells them apart.
+    """
+    pages = categorize_pages(fetches, settings, f"{output}/pages")
+    # At most `k` rows.
+    topics = F.broadcast(pages.select("topic_id", "terms", "label").distinct())
+    urls = spread_categories(crawl.explode_urls(records), pages).join(topics, "topic_id", "left")
+    return publish(urls.withColumn("is_inferred", F.expr("hops > 0")), f"{output}/urls")

@@ -1,14 +1,16 @@
 """Fitting topic models, and reading and applying saved ones."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placewords.functions.rectangles import BOUNDS
 from placewords.functions.topics import described_topics
 from placewords.operators import saved_models, themes, topic_count, topics
+from placewords.operators.refitting import compare_topics
 from placewords.operators.shards import ShardedCorpus
 from placewords.operators.terms import with_terms
-from placewords.plans.reports import write_corpus_topics
-from placewords.plans.web_corpus import categorize_pages
+from placewords.plans.reports import renew_model_store, write_corpus_topics
+from placewords.plans.web_corpus import categorize_all_urls, categorize_pages
 from placewords.queries.defaults import CELL_MODEL, CORPUS_MODEL, map_grid, placed_terms
 from placewords.sources.tables import Tables
 from placewords.storage import scratch_folder
@@ -82,6 +84,18 @@ def categorize_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return categorize_pages(tables.read("http_responses"), settings, output)
 
 
+def spread_url_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorise the visited URLs without page text too, by the URLs requested along with them."""
+    tables = Tables(spark, data_dir)
+    urls = categorize_all_urls(
+        tables.read("geo_urls"),
+        tables.read("http_responses"),
+        topics.TopicSettings(CORPUS_MODEL, tables.tokenizer()),
+        scratch_folder(spark, "url-categories"),
+    )
+    return urls.select("url", "hops", "topic_id", "terms", "label", "n_votes", "vote_share")
+
+
 def cell_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each cell of side 12.5 holds of twenty topics that the whole map shares."""
     shares = topics.cell_topic_shares(placed_terms(Tables(spark, data_dir), 12.5), CORPUS_MODEL)
@@ -111,6 +125,16 @@ def infer_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_models.infer_topic_mix(*_models_and_documents(Tables(spark, data_dir)))
 
 
+def refit_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the saved models on today's documents, and tell how much of each topic has stayed."""
+    tables = Tables(spark, data_dir)
+    old, documents = tables.read_texts("saved_models"), tables.read_texts("geo_documents")
+    settings = topics.TopicSettings(CELL_MODEL, tables.tokenizer())
+    new = renew_model_store(old, documents, settings, f"{scratch_folder(spark, 'models')}/store")
+    facts = "n_docs > 0 AS refitted", "n_docs", "ifnull(array_size(vocabulary), 0) vocabulary_size"
+    return compare_topics(new, old, *facts).withColumn("terms", F.array_join("terms", " "))
+
+
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved topic's terms still appear together in the documents of its rectangle."""
     return saved_models.topic_coherence(*_models_and_documents(Tables(spark, data_dir)))

@@ -96,4 +96,5 @@ def assert_topics_hang_together(
             within += overlaps(combinations(terms, 2))
         for one, other in combinations(topics, 2):
             between += overlaps(product(one, other))
+    assert within, f"No model has {min_docs} documents"
     assert mean(within) >= 2 * mean(between)

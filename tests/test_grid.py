@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from placewords import Area, Grid
-from placewords.operators import cells, requests
-from tests.helpers import rows_of
+from placewords import Area, Grid, Tokenizer
+from placewords.operators import blending, cells, regions, requests
+from placewords.plans.reports import screen_requests
+from placewords.sources.tables import SCHEMAS
+from tests.helpers import march, rows_of
 
 NAN, INF = float("nan"), float("inf")
 TEN = Area(0, 10, 10, 0)
@@ -132,13 +134,60 @@ def test_long_huge_and_tiny_numbers_stay_exact(spark):
 
 
 @pytest.mark.parametrize("asked", [(0.0, 1.0, 1.0, 0.0, 1e-30), (-1e300, 1.0, 1e300, 0.0, 1.0)])
-def test_grids_that_cannot_be_held_exactly_are_an_error(spark, asked):
-    with pytest.raises(Exception, match="Too many cells or digits"):
-        requests.with_grid(spark.createDataFrame([(1, 1, 5, *asked)], REQUEST)).collect()
+def test_a_single_grid_that_cannot_be_held_exactly_is_refused(asked):
     with pytest.raises(ValueError, match="too many cells or digits"):
         Grid(Area(*asked[:4]), asked[4])
 
 
+WIDE = [
+    (0.1 + 0.2 - 0.3, 1e6, 1e6, 0.0, 250_000.0),
+    (-5e-324, 1e300, 3e300, -1e-300, 1e305),
+    (1e-40, 1.0, 70.0, -1e-40, 1.0),
+]
+
+
+def as_requests(spark, asked):
+    return spark.createDataFrame([(i, 1, 5, *row) for i, row in enumerate(asked)], REQUEST)
+
+
+def test_no_request_stops_the_others_however_many_digits_or_cells_it_has(spark, tmp_path):
+    ordinary, countless = (0.0, 10.0, 10.0, 0.0, 5.0), [(0.0, 1e-20, 1.0, 0.0, 1e-30)]
+    countless += [(-1e300, 1.0, 1e300, 0.0, 1.0), (0.0, 2.0, 9.2e18, 0.0, 1.0)]
+    log = as_requests(spark, [ordinary, *WIDE, *countless, (0.0, 1.0, 1.0, 0.0, 0.0)])
+    checked = screen_requests(log, f"{tmp_path}/bad")
+    assert [row[1:] for row in rows_of(checked, "request_id", "used_step", "n_cols", "n_rows")] == [
+        *((5, 2, 2), (250_000, 3, 4), (1e300, 2, 1), (1, 69, 1)),
+        *((1e-30, None, 10**10), (1, None, 1), (1, 92 * 10**17, 2), (None, None, None)),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "request_id", "verdict", "reason") == [
+        *((request_id, "ok", "too_many_cells") for request_id in (4, 5, 6)),
+        (7, "bad_step", "bad_step"),
+    ]
+    laid_out = requests.cells_of_grids(requests.with_grid(log), "request_id")
+    assert rows_of(laid_out, "request_id", "cell_id", "tlx", "tly", "brx", "bry") == [
+        (request_id, cell_id, *map(float, square))
+        for request_id, row in enumerate([ordinary, *WIDE])
+        for cell_id, square in enumerate(exact_cells(*row))
+    ]
+
+
+def test_a_wide_grid_is_counted_matched_and_regridded_like_any_other(spark):
+    log = as_requests(spark, [WIDE[0], (*WIDE[0][:4], 500_000.0)])
+    points = [(0.0, 9e5, "before"), (2.5e5, 7.5e5, "edge"), (7.5e5, 0.0, "far"), (8e5, 0.0, "past")]
+    texts = spark.createDataFrame(points, "x double, y double, text string")
+    top = requests.top_terms_per_request(log, texts.selectExpr("*", "1L dataset_id"), Tokenizer())
+    counted = rows_of(top, "request_id", "cell_id", "term")
+    assert counted == [(0, 0, "edge"), (0, 11, "far"), (1, 0, "edge")]
+
+    runs = log.where("request_id = 0").selectExpr("*", "0L AS run_id", "now() AS started_at")
+    matches = regions.match_regions(log, runs.drop("request_id"))
+    assert rows_of(matches, "request_id", "same_grid") == [(0, True), (1, False)]
+    entry = (1, 0, 0, 1, 5, 0.0, 1e6, 2.5e5, 8.75e5, True, True, [(0, "lake", 1.0)], march(2))
+    entries = spark.createDataFrame([entry], SCHEMAS["computed_cells"])
+    halves = rows_of(blending.regrid_topics(runs, entries, [50]), "cell_id", "weight")
+    assert halves == [(0, 0.5), (1, 0.5)]
+
+
 def test_the_first_fault_gives_the_verdict(spark):
     asked = [
         (1, None, 0, 1.0, 1.0, 0.0, 0.0, 1.0),

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import product
+from itertools import permutations, product
 from operator import itemgetter
 from statistics import correlation, mean
 
@@ -13,6 +13,7 @@ import pytest
 from tests import corpus_facts
 from tests.corpus_facts import assert_topics_hang_together, documents_by_cell
 from tests.helpers import run_queries, run_statement
+from tests.test_spreading import spread_directly
 
 
 @pytest.fixture(scope="module", params=["sample", "made up"])
@@ -141,6 +142,28 @@ def test_reuse_topic_run(result, documents):
         assert column(3, cell_id, "terms") == column(2, cell_id, "terms")
 
 
+def test_changing_corpus_run(result, data_dir):
+    lines = pq.read_table(f"{data_dir}/corpus_lines.parquet").to_pydict()
+    file_of = dict(zip(lines["line_id"], lines["file_name"]))
+    first, last = min(lines["file_name"]), max(lines["file_name"])
+    documents = corpus_facts.read_line_documents(data_dir)
+    expected = {
+        (run_no, cell_id): members
+        for run_no, missing in enumerate([last, last, None, first], 1)
+        for cell_id, members in documents_by_cell(
+            [document for document in documents if file_of[document.key] != missing], 6.25
+        ).items()
+    }
+    found = grouped(result("changing_corpus_run"), "run_no", "cell_id")
+    assert_labelled_models(found, expected, min_docs=min(100, max(map(len, expected.values()))))
+    for (run_no, cell_id), rows in found.items():
+        is_same = expected.get((run_no - 1, cell_id)) == expected[run_no, cell_id]
+        assert {row["reused"] for row in rows} == {is_same}
+        if is_same:
+            before = found[run_no - 1, cell_id]
+            assert [row["terms"] for row in rows] == [row["terms"] for row in before]
+
+
 def assert_blended(rows: list[dict], documents, shift: int) -> None:
     old_area, new_area = (0, 100, 60, 40), (shift, 100 - shift, 60 + shift, 40 - shift)
     factors = {"old": (60 - shift) ** 2 / 3600, "new": 1}
@@ -175,10 +198,16 @@ def test_blend_accuracy(result, documents):
 
 def test_move_and_regrid_run(result, documents):
     by_origin, old_area = grouped(result("move_and_regrid_run"), "origin"), (0, 100, 75, 25)
-    old, new, merged = (grouped(by_origin[name], "cell_id") for name in ("old", "new", "merged"))
+    new, merged = (grouped(by_origin[name], "cell_id") for name in ("new", "merged"))
     outside = [document for document in documents if not document.lies_in(*old_area)]
-    assert_labelled_models(old, documents_by_cell(documents, 25, old_area))
-    assert_labelled_models(new, documents_by_cell(outside, 20, (20, 80, 100, 0)))
+    members = {
+        "old": documents_by_cell(documents, 25, old_area),
+        "new": documents_by_cell(outside, 20, (20, 80, 100, 0)),
+    }
+    assert_labelled_models(
+        grouped(by_origin["old"] + by_origin["new"], "origin", "cell_id"),
+        {(origin, cell): own for origin in members for cell, own in members[origin].items()},
+    )
 
     def covered(old_lane: int, new_lane: int) -> float:
         start, new_start = 25 * old_lane, 20 + 20 * new_lane
@@ -231,6 +260,75 @@ def test_request_topics(result, documents, data_dir):
         assert_topics_hang_together(large)
 
 
+def test_stream_serve_requests(result, documents, data_dir):
+    found = grouped(result("stream_serve_requests"), "request_id", "cell_id")
+    logged = pq.read_table(f"{data_dir}/area_requests.parquet").to_pylist()
+    stored = pq.read_table(f"{data_dir}/geo_documents.parquet", columns=["doc_id", "loaded_at"])
+    loaded_at = dict(zip(*stored.to_pydict().values()))
+    datasets, grids = documents_by("dataset_id", documents, data_dir), defaultdict(list)
+    for request_id, *cell in zip(*run_statement("make_grid", data_dir).to_pydict().values()):
+        grids[request_id].append(cell)
+
+    fitter_of, models, answered = {}, [], set()
+    for request in sorted(logged, key=itemgetter("requested_at", "request_id")):
+        dataset, k, own_id = itemgetter("dataset_id", "k", "request_id")(request)
+        seen = [d for d in datasets[dataset] if loaded_at[d.key] <= request["requested_at"]]
+        x, y = np.array([d[1:3] for d in seen], float).reshape(-1, 2).T
+        for cell_id, row, column, tlx, tly, brx, bry in grids[own_id]:
+            owned = ((x > tlx) if column else (x >= tlx)) & ((y < tly) if row else (y <= tly))
+            if members := [seen[i] for i in np.flatnonzero(owned & (x <= brx) & (y >= bry))]:
+                rows, keys = found[own_id, cell_id], frozenset(d.key for d in members)
+                state = dataset, k, tlx, tly, brx, bry, row == 0, column == 0, keys
+                if not request["recomputation"] or state not in fitter_of:
+                    models.append(checked_model(rows, members, k))
+                    fitter_of[state] = [(own_id, own["terms"], own["label"]) for own in rows]
+                topics = list(map(itemgetter("fitted_for", "terms", "label"), rows))
+                assert topics == fitter_of[state] and rows[0]["n_docs"] == len(members)
+                answered.add((own_id, cell_id))
+    assert found.keys() == answered
+    if large := [model for model in models if len(model[0]) >= 100 and len(model[1]) > 1]:
+        assert_topics_hang_together(large, min_docs=100)
+
+
+def test_refit_saved_models(result, documents, data_dir):
+    found, models = grouped(result("refit_saved_models"), "model_id"), []
+    before = grouped(run_statement("describe_topics", data_dir).to_pylist(), "model_id", "topic_id")
+    datasets = documents_by("dataset_id", documents, data_dir)
+    for model in pq.read_table(f"{data_dir}/saved_models.parquet").to_pylist():
+        rows, ids = found[model["model_id"]], sorted(t["topic_id"] for t in model["topics"] or [])
+        area = itemgetter("tlx", "tly", "brx", "bry")(model)
+        members = [d for d in datasets[model["dataset_id"]] if d.lies_in(*area)]
+        old = [[entry["term"] for entry in before[model["model_id"], own]] for own in ids]
+        facts = list(map(itemgetter("topic_id", "refitted", "n_docs"), rows))
+        assert facts == [(own, bool(members), len(members)) for own in ids]
+        if not (members and ids):
+            assert [row["terms"] for row in rows] == list(map(" ".join, old))
+            continue
+        renumbered = [row | {"topic_id": place} for place, row in enumerate(rows)]
+        models.append(checked_model(renumbered, members, len(ids)))
+        assert rows[0]["vocabulary_size"] == len({term for d in members for term in d.terms})
+        shared = np.array([[len({*new} & {*terms}) for terms in old] for new in models[-1][1]])
+        assert [row["n_shared"] for row in rows] == shared.diagonal().tolist()
+        if len(ids) <= 6:
+            orders = map(list, permutations(range(len(ids))))
+            assert shared.trace() == max(shared[order].trace() for order in orders)
+    assert models
+    if large := [model for model in models if len(model[0]) >= 200 and len(model[1]) > 1]:
+        assert_topics_hang_together(large)
+
+
+def test_spread_url_categories(result, data_dir):
+    rows = result("spread_url_categories")
+    known = {row["url"]: row["topic_id"] for row in rows if row["hops"] == 0}
+    assert known.keys() == {page.key for page in corpus_facts.read_pages(data_dir)}
+    visits = run_statement("explode_urls", data_dir).select(["record_id", "url"]).to_pydict()
+    expected = spread_directly(list(zip(*visits.values())), known)
+    outcome = itemgetter("hops", "topic_id", "n_votes", "vote_share")
+    assert {row["url"]: outcome(row) for row in rows} == expected and len(rows) == len(expected)
+    described = set(map(itemgetter("topic_id", "terms", "label"), rows))
+    assert len(described) == len({row["topic_id"] for row in rows})
+
+
 def test_topic_evolution(result, documents, data_dir):
     found, expected = grouped(result("topic_evolution"), "cell_id", "week_start"), defaultdict(list)
     for seen_at, members in documents_by("seen_at", documents, data_dir).items():

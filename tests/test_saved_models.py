@@ -1,10 +1,14 @@
 """Describing, labelling and applying hand-made models with gaps in their weights."""
 
+from itertools import permutations
+
+import numpy as np
 import pytest
 
 from placewords import Tokenizer
 from placewords.functions.topics import described_topics
 from placewords.operators import saved_models
+from placewords.operators.refitting import best_pairing
 from placewords.sources.tables import SCHEMAS
 from tests.helpers import rows_of
 
@@ -71,3 +75,12 @@ def test_coherence_is_the_mean_overlap_of_all_pairs(spark, shard_terms):
         (0, 0, 5, pytest.approx(0.5 / 6)),
         (0, 1, 5, None),
     ]
+
+
+def test_the_best_pairing_equals_a_search_through_all_orders():
+    chance = np.random.default_rng(0)
+    for size in [1, 2, 3, 4, 5, 6] * 20:
+        gains = chance.integers(0, chance.integers(1, 11), (size, size))
+        rows = best_pairing(gains)
+        best = max(gains[list(order)].trace() for order in permutations(range(size)))
+        assert sorted(rows) == list(range(size)) and gains[rows].trace() == best
