@@ -2,8 +2,9 @@
 
 Both sides become templates, and their windows are joined by hash. Windows at the same offset
 between a document and an item form an alignment. It counts if its slots are consistent: what is one
-value in the item is one value in the document, so "Ann" may become "Bob" throughout but not "Bob"
-here and "Eve" there. Windows that are copied word for word always count.
+name in the item is one name in the document, so "Ann" may become "Bob" throughout but not "Bob"
+here and "Eve" there. Numbers and units can be equal by chance, so for them it is enough that most
+stay together. Windows that are copied word for word always count.
 
 A Bloom filter of bounded size keeps nearly all other windows of the corpus out of the join. With a
 very large benchmark it lets more of them through, which costs time and changes no result.
@@ -16,21 +17,19 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewords.llm.bloom import bloom_filter, might_hold
 from placewords.llm.staging import stage
-from placewords.llm.templates import Templates
+from placewords.llm.templates import Templates, tokenize
 from placewords.llm.words import CHUNK_BYTES, in_chunks, texts_of
 from placewords.operators.joins import fits_broadcast, lookup_join, salted_join
 
-# The filter has up to 2**22 blocks of 64 bits, which is 32 MB. The leading bits of a hash choose
-# its block, and the six bits from each of these places on choose a bit in it.
-MAX_FILTER_BITS = 22
-_BIT_CHOICES = (18, 24, 30)
+# The positions of a document's second tokenization start here, so that the two never align.
+_SECOND_POSITIONS = 2**40
 
 _WINDOW_SCHEMA = "template bigint, position bigint, slots array<bigint>"
 
@@ -42,39 +41,25 @@ class DecontaminationSettings:
     A window has `window_tokens` tokens, or all those of a shorter item. A run of placeholders
     says nothing, so a window with fewer than `min_words` plain words must either be copied word for
     word, or still match when widened to that many or to the whole item.
+
+    An alignment's consistency is the number of its item's values over the number of their
+    fillings. It must be above `min_consistency`, and 1 for the names alone.
     """
 
     window_tokens: int = 8
     min_words: int = 4
     leak_tokens: int = 13
     leak_share: float = 0.5
+    min_consistency: float = 0.5
 
 
 def _item_windows(settings: DecontaminationSettings, batches) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, CHUNK_BYTES // settings.window_tokens):
-        templates = Templates(chunk["text"], settings.window_tokens, settings.min_words)
-        for rows, columns in templates.item_windows():
-            item = {"item_id": chunk["item_id"].take(rows), "size": templates.lengths[rows]}
-            yield pa.record_batch(item | columns)
-
-
-def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
-    bits = min(n_windows.bit_length() + 2, MAX_FILTER_BITS)
-    marks = (f"shiftleft(1L, int(shiftright(template, {place}) & 63))" for place in _BIT_CHOICES)
-    filled = (
-        windows.groupBy(F.shiftrightunsigned("template", 64 - bits).alias("block"))
-        .agg(F.expr(f"bit_or({' | '.join(marks)}) AS marks"))
-        .toArrow()
-    )
-    blocks = np.zeros(2**bits, np.uint64)
-    blocks[filled["block"].to_numpy()] = filled["marks"].to_numpy().view(np.uint64)
-    return blocks
-
-
-def _might_hold(blocks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    own_blocks = blocks[(hashes >> 65 - len(blocks).bit_length()).view(np.int64)]
-    marks = [own_blocks >> (hashes >> place & 63) for place in _BIT_CHOICES]
-    return np.bitwise_and.reduce(marks) & 1 == 1
+        for tokens in tokenize(chunk["text"]):
+            templates = Templates(tokens, settings.window_tokens, settings.min_words)
+            for rows, columns in templates.item_windows():
+                item = {"item_id": chunk["item_id"].take(rows), "size": templates.lengths[rows]}
+                yield pa.record_batch(item | columns)
 
 
 def _document_windows(
@@ -84,12 +69,14 @@ def _document_windows(
     widest: int,
     batches,
 ) -> Iterator[pa.RecordBatch]:
-    wanted = partial(_might_hold, bloom.value)
+    wanted = partial(might_hold, bloom.value)
     for chunk in in_chunks(batches):
-        templates = Templates(chunk["text"], settings.window_tokens, settings.min_words)
-        for rows, columns in templates.document_windows(whole_lengths, widest, wanted):
-            if len(rows):
-                yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows)} | columns)
+        for first_position, tokens in zip((0, _SECOND_POSITIONS), tokenize(chunk["text"])):
+            templates = Templates(tokens, settings.window_tokens, settings.min_words)
+            for rows, columns in templates.document_windows(whole_lengths, widest, wanted):
+                if len(rows):
+                    columns["position"] += first_position
+                    yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows)} | columns)
 
 
 def _quotations(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +115,8 @@ def _matching_windows(
     n_known, whole_lengths, widest = known.selectExpr(
         "count(*)", "collect_set(size) FILTER (WHERE whole)", "ifnull(max(size(item_slots)), 0)"
     ).first()
-    bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(known, n_known))
+    blocks = bloom_filter(known, "template", n_blocks=4 * n_known)
+    bloom = documents.sparkSession.sparkContext.broadcast(blocks)
     scan = partial(_document_windows, settings, bloom, whole_lengths, widest)
     seen = stage(texts_of(documents).mapInArrow(scan, f"doc_id bigint, {_WINDOW_SCHEMA}"))
     templates = known.select("template").distinct()
@@ -142,6 +130,9 @@ def _leaks(matches: DataFrame, settings: DecontaminationSettings) -> DataFrame:
     """The items that each quotation covers well enough with consistent or copied windows."""
     fillings = "filter(arrays_zip(item_slots, slots), pair -> pair.slots != 0)"
     tokens = "sequence(item_position, item_position + size(slots) - 1)"
+    is_consistent = f"""size(array_distinct(names.item_slots)) = size(names)
+        AND size(array_distinct(fillings.item_slots)) > {settings.min_consistency}D * size(fillings)
+    """
     alignments = (
         matches.groupBy("quotation", "item_id", "size", F.expr("position - item_position AS shift"))
         .agg(
@@ -149,24 +140,34 @@ def _leaks(matches: DataFrame, settings: DecontaminationSettings) -> DataFrame:
             F.expr(f"flatten(collect_set({tokens})) AS matched"),
             F.expr(f"flatten(collect_set({tokens}) FILTER (WHERE slots = item_slots)) AS copied"),
         )
-        .selectExpr("*", "size(array_distinct(fillings.item_slots)) = size(fillings) AS consistent")
+        .selectExpr("*", "filter(fillings, pair -> pair.slots & 1 = 1) AS names")
+        .withColumn("consistent", F.expr(is_consistent))
     )
     covered = alignments.selectExpr(
         "quotation",
         "item_id",
         "size",
-        "consistent AND fillings.slots != fillings.item_slots AS changed",
-        "explode(array_distinct(if(consistent, matched, copied))) AS token",
-    )
+        "stack(2, if(consistent, matched, copied), false, copied, true) AS (tokens, is_copy)",
+    ).withColumn("token", F.explode(F.array_distinct("tokens")))
     return (
         covered.groupBy("quotation", "item_id", "size")
         .agg(
             F.expr("bigint(size(collect_set(token))) AS matched_tokens"),
-            F.bool_or("changed").alias("reparameterised"),
+            F.expr("size(collect_set(token) FILTER (WHERE is_copy)) AS copied_tokens"),
         )
+        .withColumn("reparameterised", F.expr("copied_tokens < matched_tokens"))
         .withColumn("coverage", F.expr("matched_tokens / size"))
         .where(f"matched_tokens >= {settings.leak_tokens} OR coverage >= {settings.leak_share}D")
-        .select("quotation", "item_id", "matched_tokens", "coverage", "reparameterised")
+        # An item has two sizes if its tokenizations differ. The closer match counts.
+        .groupBy("quotation", "item_id")
+        .agg(F.expr("max(struct(coverage, NOT reparameterised AS is_copy, matched_tokens)) best"))
+        .selectExpr(
+            "quotation",
+            "item_id",
+            "best.matched_tokens",
+            "best.coverage",
+            "NOT best.is_copy AS reparameterised",
+        )
     )
 
 
@@ -182,7 +183,8 @@ def find_leaks(
     """`doc_id, item_id, matched_tokens, coverage, reparameterised` for each leak of an item.
 
     `benchmark` has `item_id` and `text`. `coverage` is the matched share of the item's tokens, and
-    `reparameterised` tells whether any matched slot is filled differently in the document.
+    `reparameterised` tells whether any of them matches only with other fillings. A value may have
+    several words on either side, and time and space grow in proportion to an item's length.
 
     A word-for-word copy always matches, however short the item. An item without any plain word
     matches only so. One that is shorter than a window and has fewer than `min_words` plain words

@@ -1,12 +1,21 @@
 """Texts as templates: words, with typed placeholders for numbers, names and units."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from placewords.llm.words import SpanHashes, Words, as_lists, offsets_of, ranges, string_hashes
+from placewords.llm.words import (
+    SpanHashes,
+    Words,
+    as_lists,
+    list_sums,
+    offsets_of,
+    ranges,
+    string_hashes,
+)
 
 # English words that stand for a number, measure something, or change along with a name.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -19,13 +28,66 @@ UNITS = """% ° $ € £ ¥ percent degree degrees dollar dollars cent cents eur
     second seconds minute minutes hour hours day days week weeks month months year years""".split()
 PRONOUNS = "he she him her his hers himself herself".split()
 
-# In turn: join the parts of a number, set numbers and signs of units apart, drop other marks.
+# In turn: join the parts of a number, set numbers and signs of units apart, drop the marks that may
+# stand within a value, and make any others the token _BAR.
+_BAR = "|"
 _SPACING = (
     (r"([0-9])[.,]([0-9])", r"\1\2"),
     (r"[0-9]+|[%°$€£¥]", r" \0 "),
-    (r"[^\p{L}\p{M}\p{N}%°$€£¥ ]+", " "),
+    (r"[-/'’]", " "),
+    (r"[^\p{L}\p{M}\p{N}%°$€£¥ ]+", f" {_BAR} "),
 )
 _WORD, _NUMBER, _UNIT, _PRONOUN, _NAME = range(5)
+# Items keep all their widened windows of up to this many times the usual width.
+_SHORT_WIDENING = 4
+
+
+class Tokens(NamedTuple):
+    """The `codes` of several texts with their `offsets`, and each code's kind and hashed value."""
+
+    kinds: np.ndarray
+    values: np.ndarray
+    codes: np.ndarray
+    offsets: np.ndarray
+
+    def where(self, kept: np.ndarray) -> "Tokens":
+        return self._replace(codes=self.codes[kept], offsets=offsets_of(kept)[self.offsets])
+
+
+def _with_runs_joined(tokens: Tokens, is_kept: np.ndarray) -> Tokens:
+    """Make each run of numbers or of names one token. Texts without any come out empty."""
+    kinds = tokens.kinds[tokens.codes]
+    goes_on = np.zeros(len(kinds) + 1, bool)
+    goes_on[1:-1] = (kinds[1:] == kinds[:-1]) & ((kinds[1:] == _NUMBER) | (kinds[1:] == _NAME))
+    goes_on[tokens.offsets] = False
+    starts, lasts = np.flatnonzero(np.diff(goes_on)).reshape(-1, 2).T
+    bounds = offsets_of(lasts + 1 - starts)
+    members = SpanHashes(tokens.values[tokens.codes[ranges(starts, np.diff(bounds))]])
+    codes = tokens.codes.copy()
+    codes[starts] = len(tokens.kinds) + np.arange(len(starts))
+    values = np.append(tokens.values, members.of(bounds[:-1], bounds[1:]))
+    has_run = np.repeat(list_sums(goes_on[:-1], tokens.offsets) > 0, np.diff(tokens.offsets))
+    joined = Tokens(np.append(tokens.kinds, kinds[starts]), values, codes, tokens.offsets)
+    return joined.where(is_kept & has_run & ~goes_on[:-1])
+
+
+def tokenize(texts: pa.Array) -> tuple[Tokens, Tokens]:
+    """The texts word by word, and again with values such as "Mary Jane" or "1/2" as one token."""
+    for pattern, replacement in _SPACING:
+        texts = pc.replace_substring_regex(texts, pattern, replacement)
+    words = Words.split(texts)
+    folded = pc.utf8_lower(words.vocabulary)
+
+    def among(listed: list[str]) -> np.ndarray:
+        return np.asarray(pc.is_in(folded, pa.array(listed, folded.type)))
+
+    numeric = np.asarray(pc.utf8_is_numeric(folded)) | among(NUMBER_WORDS)
+    capitalised = np.asarray(pc.utf8_is_title(pc.utf8_slice_codeunits(words.vocabulary, 0, 1)))
+    tests = [numeric, among(UNITS), among(PRONOUNS), capitalised]
+    kinds = np.select(tests, [_NUMBER, _UNIT, _PRONOUN, _NAME], _WORD).astype(np.uint8)
+    tokens = Tokens(kinds, string_hashes(folded), words.codes, words.offsets)
+    is_kept = ~among([_BAR])[words.codes]
+    return tokens.where(is_kept), _with_runs_joined(tokens, is_kept)
 
 
 class _Reading:
@@ -34,7 +96,7 @@ class _Reading:
     def __init__(self, kinds: np.ndarray, values: np.ndarray, codes: np.ndarray):
         is_word = kinds == _WORD
         self.hashes = SpanHashes(np.where(is_word, values, kinds.astype(np.uint64))[codes])
-        self.fillings = np.where(is_word | (kinds == _PRONOUN), 0, values)
+        self.fillings = np.where(is_word | (kinds == _PRONOUN), 0, values << 1 | (kinds == _NAME))
         self._is_word = is_word[codes]
         self._words_before = offsets_of(self._is_word)
 
@@ -67,37 +129,26 @@ class Templates:
     that is too short, or has too few plain words in all, is one window as a whole.
 
     Windows come as the places of their texts, and columns with each one's `template` hash,
-    `position` in its text and `slots`: a hash of what fills each placeholder, and 0 for any other
-    token.
+    `position` in its text and `slots`: a hash of what fills each placeholder, which is odd for a
+    name, and 0 for any other token.
     """
 
-    def __init__(self, texts: pa.Array, width: int, min_words: int):
+    def __init__(self, tokens: Tokens, width: int, min_words: int):
         self._width, self._min_words = width, min_words
-        for pattern, replacement in _SPACING:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        self._words = words = Words.split(texts)
-        self.lengths = words.lengths
-        folded = pc.utf8_lower(words.vocabulary)
-
-        def among(listed: list[str]) -> np.ndarray:
-            return np.asarray(pc.is_in(folded, pa.array(listed, folded.type)))
-
-        numeric = np.asarray(pc.utf8_is_numeric(folded)) | among(NUMBER_WORDS)
-        plain = np.select([numeric, among(UNITS), among(PRONOUNS)], [_NUMBER, _UNIT, _PRONOUN])
-        capitalised = np.asarray(pc.utf8_is_title(words.vocabulary)) & (plain == _WORD)
-        values = string_hashes(folded)
+        named, values, self._codes, self._offsets = tokens
+        self.lengths = np.diff(self._offsets)
         self._literal, self._plain, self._named = (
-            _Reading(kinds, values, words.codes)
-            for kinds in (np.full_like(plain, _WORD), plain, np.where(capitalised, _NAME, plain))
+            _Reading(kinds, values, self._codes)
+            for kinds in (np.full_like(named, _WORD), np.where(named == _NAME, _WORD, named), named)
         )
         # How many tokens a text has from each of its tokens on.
-        self._room = np.repeat(words.offsets[1:], self.lengths) - np.arange(len(words.codes))
+        self._room = np.repeat(self._offsets[1:], self.lengths) - np.arange(len(self._codes))
 
     def item_windows(self) -> Iterator[tuple[np.ndarray, dict]]:
         """The windows by which to look for these texts. `whole` marks those taken as a whole."""
-        offsets, filled = self._words.offsets, self.lengths > 0
+        offsets, filled = self._offsets, self.lengths > 0
         wholes = self._whole_spans(offsets[:-1][filled], offsets[1:][filled])
-        for whole, spans in ((False, self._sliding_spans()), (True, wholes)):
+        for whole, spans in ((False, map(self._thinned, self._sliding_spans())), (True, wholes)):
             for reading, starts, ends in spans:
                 texts, columns = self._windows(reading, starts, ends)
                 yield texts, columns | {"whole": np.full(len(texts), whole)}
@@ -115,6 +166,17 @@ class Templates:
                 kept = (ends - starts <= widest) & wanted(reading.hashes.of(starts, ends))
                 yield self._windows(reading, starts[kept], ends[kept])
 
+    def _thinned(self, spans: _Spans) -> _Spans:
+        """Of long spans with a common end or start, only the longest and those of 2**n tokens.
+
+        A run of placeholders then costs slots in proportion to its length.
+        """
+        reading, starts, ends = spans
+        lengths = ends - starts
+        kept = (np.diff(ends, prepend=-1) != 0) & (np.diff(starts, append=-1) != 0)
+        kept |= (lengths <= _SHORT_WIDENING * self._width) | (np.bitwise_count(lengths) == 1)
+        return reading, starts[kept], ends[kept]
+
     def _n_names(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return self._plain.n_words(starts, ends) - self._named.n_words(starts, ends)
 
@@ -165,7 +227,7 @@ class Templates:
     def _windows(
         self, reading: _Reading, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, dict]:
-        codes, offsets = self._words.codes, self._words.offsets
+        codes, offsets = self._codes, self._offsets
         texts = offsets.searchsorted(starts, "right") - 1
         slots = reading.fillings[codes[ranges(starts, ends - starts)]]
         return texts, {

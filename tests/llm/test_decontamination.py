@@ -1,15 +1,20 @@
 """Benchmark decontamination. The questions are made up for the tests."""
 
+import random
+import re
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from placewords.llm import decontamination, queries
+from placewords.llm import bloom, decontamination, queries
 from placewords.llm.decontamination import (
     DecontaminationSettings,
     contaminated_documents,
     drop_contaminated,
     find_leaks,
 )
+from placewords.llm.templates import Templates, tokenize
 from tests.helpers import as_if_large, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
@@ -17,6 +22,7 @@ QUESTION = (
     "{} walks {} {} to school, and then {} runs the same {} {} home, so how far does {} go in all?"
 )
 ORIGINAL = QUESTION.format("Ann", 3, "miles", "Ann", 3, "miles", "Ann")
+LONG_NUMBERS = ["twenty-five", "two hundred", "1/2"]
 LONG = prose("item", 60)
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, LONG), (3, "why is the sky blue"), (4, "2 + 2 = 4")]
 
@@ -26,6 +32,10 @@ CASES = {
     ORIGINAL.upper().replace(" ", " | "): (1, 1, False),
     QUESTION.format("Émile", "1,200.5", "km", "Émile", "1,200.5", "km", "Émile"): (1, 1, True),
     QUESTION.format("Ann", "seven", "feet", "Ann", "seven", "feet", "Ann"): (1, 1, True),
+    **{
+        f"Question: {QUESTION.format(name, n, 'km', name, n, 'km', name)}": (1, 1, True)
+        for name, n in [("Mary Jane", 7), ("DeShawn", 7), *zip(["Bob"] * 3, LONG_NUMBERS)]
+    },
     QUESTION.format("Bob", 4, "km", "Eve", 9, "hours", "Tom"): None,
     " ".join(LONG.split()[20:35]): (2, 0.25, False),
     " ".join(LONG.split()[20:32]): None,
@@ -55,7 +65,7 @@ def test_copies_and_consistent_variants_leak_and_nothing_else_does(spark, benchm
 
 
 def test_a_full_filter_and_a_shuffled_join_give_the_same(spark, benchmark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 1)
+    monkeypatch.setattr(bloom, "MAX_FILTER_BITS", 1)
     with as_if_large(spark):
         assert_cases_hold(spark, benchmark)
 
@@ -90,6 +100,35 @@ def test_items_dense_in_slots_leak_as_copies_and_as_consistent_variants(spark):
     ]
 
 
+def test_random_fillings_leak_exactly_where_a_plain_template_matcher_says(spark):
+    chance = random.Random(0)
+    story = "{} picks {} apples in the orchard and then {} rests for {} {} before selling the rest"
+    # No text keeps an item's own name, since a half that is copied would count in any case.
+    choices = [["Eve", "Mary Jane", "DeShawn"], ["2", "4", "7", *LONG_NUMBERS]] * 2
+    texts = [story.format(*map(chance.choice, [*choices, ["days", "hours"]])) for _ in range(150)]
+    items = [story.format(*own, "days") for own in (("Ann", 2) * 2, ("Li Wei", "1/2", "Jo", 4))]
+
+    def fits(item: str, text: str) -> bool:
+        old, new = (re.fullmatch(story.replace("{}", "(.+)"), own).groups() for own in (item, text))
+        names_hold = old[0] != old[2] or new[0] == new[2]
+        return names_hold and len(set(old)) / len(set(zip(old, new))) > 0.5
+
+    known = table(spark, list(enumerate(items)), "item_id long, text string")
+    texts.append(story.format("Bob", 4, "Bob", 7, "days"))
+    leaks = find_leaks(documents(spark, enumerate(texts)), known).where("coverage = 1")
+    expected = [(n, m) for n, text in enumerate(texts) for m in (0, 1) if fits(items[m], text)]
+    assert rows_of(leaks, "doc_id", "item_id") == expected and (150, 0) in expected
+
+
+def test_the_slots_of_an_item_grow_in_proportion_to_its_run_of_numbers():
+    def n_slots(n_numbers: int) -> int:
+        item = f"find the mean of {', '.join(map(str, range(n_numbers)))} and then round it up"
+        templates = (Templates(tokens, 8, 4) for tokens in tokenize(pa.array([item])))
+        return sum(len(own["slots"].values) for t in templates for _, own in t.item_windows())
+
+    assert n_slots(4000) < 4.2 * n_slots(1000) < 100_000
+
+
 def test_a_phrase_of_many_items_and_documents_is_aligned_once(spark):
     preamble, n_items = prose("preamble", 10), 200
     items = [(n, f"{preamble} {prose(('item', n), 30, 10**9)}") for n in range(n_items)]
