@@ -77,14 +77,13 @@ def personalised_pagerank(
     again at a random seed.
 
     Each seed starts with one visit, and iteration goes on while a step adds `tolerance` visits or
-    more to all hosts together. So walks are followed equally far however many seeds there are. It
-    also goes on while a step reaches a new host, however thinly the visits are spread by then.
+    more to all hosts together. So walks are followed equally far however many seeds there are,
+    and on any graph the steps number at most `1 + log(tolerance / seeds) / log(damping)`.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance must be positive")
     starts = stage(seeds.selectExpr("host", "1D AS visits"))
-    n_hosts = starts.count()
-    visits, total = starts, float(n_hosts)
+    visits, total = starts, float(starts.count())
     with _link_lists(edges) as (degrees, lists):
         while total:
             shares = visits.join(degrees, F.col("host") == F.col("source")).selectExpr(
@@ -95,9 +94,8 @@ def personalised_pagerank(
             arriving = lists.join(shares, _LIST).selectExpr("explode(targets)", "share")
             summed = starts.union(arriving).groupBy("host").agg(F.sum("visits").alias("visits"))
             visits = without_size_estimate(stage(summed))
-            before, n_before = total, n_hosts
-            total, n_hosts = visits.agg(F.sum("visits"), F.count("*")).first()
-            if total - before < tolerance and n_hosts == n_before:
+            before, total = total, visits.agg(F.sum("visits")).first()[0]
+            if total - before < tolerance:
                 break
     # Every restart begins another walk like those counted, so it only changes the scale.
     return visits.select("host", F.try_divide("visits", F.lit(total)).alias("rank"))

@@ -38,12 +38,12 @@ class Rule:
 
 @dataclass(frozen=True)
 class ReputationSettings:
-    """A host is blocked when `distrust / (trust + distrust)` is above `max_distrust_share`.
+    """A host is blocked when `distrust / (trust + distrust + prior)` is above `max_distrust_share`.
 
     Both are personalised PageRanks times the number of seeds: in a graph without links, every seed
-    has 1 and every other host 0. A seed's distrust is divided among all hosts that link to it, so a
-    floor on distrust itself would let large link farms pass. A host without any trust is therefore
-    blocked if any chain of links leads from it to a blocked seed.
+    has 1 and every other host 0. The prior, `(1 - damping) / hosts`, is the least trust that each
+    host would get from one seed spread over all of them. It outweighs the faint distrust of a far
+    host, yet shrinks with the graph, so that a large link farm does not pass by its size.
     """
 
     max_distrust_share: float = 0.5
@@ -80,7 +80,9 @@ def host_reputation(
         ranks = personalised_pagerank(edges, starts, settings.damping, settings.tolerance)
         return ranks.select("host", (F.col("rank") * starts.count()).alias(name))
 
-    share = F.expr("ifnull(try_divide(distrust, trust + distrust), 0D)")
+    hosts = forward.selectExpr("explode(array(source, target))").union(known.select("host"))
+    prior = (1 - settings.damping) / max(hosts.distinct().count(), 1)
+    share = F.col("distrust") / (F.col("trust") + F.col("distrust") + prior)
     return (
         spread(forward, "allow", "trust")
         .join(spread(backward, "block", "distrust"), "host", "full")

@@ -10,7 +10,7 @@ import pytest
 from placewords.llm import link_graph, queries
 from placewords.llm.link_graph import host_links, personalised_pagerank
 from placewords.llm.recipe import URL_RULES
-from placewords.llm.url_filter import Rule, host_reputation, judge_urls
+from placewords.llm.url_filter import ReputationSettings, Rule, host_reputation, judge_urls
 from tests.helpers import as_if_large, configured, rows_of
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -91,6 +91,26 @@ def test_a_link_farm_of_a_third_of_all_hosts_is_blocked_with_its_feeders(spark):
     assert blocked == {"spam", "inner", "outer", *(f"farm{n}" for n in range(10_000))}
 
 
+def test_verdicts_equal_a_dense_solvers_and_the_end_of_a_long_chain_is_allowed(spark):
+    chance, n_hosts, damping = random.Random(1), 60, 0.3
+    links = {(host + 1, host) for host in range(n_hosts - 1)}
+    links |= {tuple(chance.sample(range(12), 2)) for _ in range(10)}
+    moves = np.zeros((n_hosts, n_hosts))
+    moves[tuple(zip(*links))] = 1
+
+    def ranks(steps: np.ndarray, seed: int) -> np.ndarray:
+        shares = steps / np.maximum(steps.sum(axis=1, keepdims=True), 1)
+        visits = np.linalg.solve(np.eye(n_hosts) - damping * shares.T, np.eye(n_hosts)[seed])
+        return visits / visits.sum()
+
+    expected = np.flatnonzero(ranks(moves.T, 0) > ranks(moves, 9) + (1 - damping) / n_hosts)
+    edges = table(spark, [(str(a), str(b)) for a, b in links], "source string, target string")
+    seeds = table(spark, [("0", "block"), ("9", "allow")], "host string, verdict string")
+    hosts = host_reputation(edges, seeds, ReputationSettings(damping=damping)).collect()
+    assert sorted(int(row.host) for row in hosts if row.blocked) == expected.tolist()
+    assert 2 < len(expected) < len(hosts) < 25
+
+
 def test_the_longest_fitting_rule_decides_and_odd_urls_have_none(spark):
     cases = {
         "HTTP://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/"),
