@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+NO_GRANT = "proprietary"
+
 
 @dataclass(frozen=True)
 class Template:
@@ -28,6 +30,10 @@ _WORDINGS = {
         "Unless required by applicable law or agreed to in writing, software distributed under the "
         'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
         "either express or implied.",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to "
+        "You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright "
+        "license to reproduce, prepare Derivative Works of, publicly display, publicly perform, "
+        "sublicense, and distribute the Work and such Derivative Works in Source or Object form.",
     ),
     "BSD": (
         "permissive",
@@ -36,6 +42,11 @@ _WORDINGS = {
         "permitted provided that the following conditions are met: Redistributions of source code "
         "must retain the above copyright notice, this list of conditions and the following "
         "disclaimer.",
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY '
+        "EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+        "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL "
+        "THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+        "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES",
     ),
     "ISC": (
         "permissive",
@@ -47,11 +58,32 @@ _WORDINGS = {
     "GPL": (
         "copyleft",
         "under the terms of the GNU General Public License",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+        "See the GNU General Public License for more details.",
     ),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3"),
     "LGPL": ("copyleft", "GNU Lesser General Public License"),
     "AGPL": ("copyleft", "GNU Affero General Public License"),
+    "GFDL": (
+        "copyleft",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License",
+    ),
+    "EPL": (
+        "copyleft",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License",
+    ),
+    "BSL-1.0": ("permissive", "Distributed under the Boost Software License, Version 1.0."),
+    "Zlib": (
+        "permissive",
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely, subject to the "
+        "following restrictions: 1. The origin of this software must not be misrepresented; you "
+        "must not claim that you wrote the original software.",
+    ),
     "MPL-2.0": (
         "copyleft",
         "Mozilla Public License, version 2.0",
@@ -62,9 +94,11 @@ _WORDINGS = {
         "This is free and unencumbered software released into the public domain.",
     ),
     "CC0-1.0": ("public domain", "CC0 1.0"),
-    "All rights reserved": ("proprietary", "All rights reserved"),
 }
 
+# How the GNU licenses are abbreviated in running text.
+_ABBREVIATIONS = {"GPLv2": "GPL-2.0", "GPLv3": "GPL-3.0", "LGPLv3": "LGPL", "AGPLv3": "AGPL"}
+
 # The Creative Commons licenses: their short form, their long form and their category.
 _CREATIVE_COMMONS = (
     ("BY", "Attribution", "permissive"),
@@ -74,16 +108,31 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non-commercial"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non-commercial"),
 )
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
+
+
+def _creative_commons(short: str, long: str, version: str) -> tuple[str, ...]:
+    name = long if version == "4.0" else long.replace("NoDerivatives", "NoDerivs")
+    full = f"Creative Commons {name}"
+    return f"CC {short} {version}", f"{full} {version}", f"{full} License {version}"
+
 
 TEMPLATES = (
+    Template("All rights reserved", NO_GRANT, "All rights reserved"),
     *(
         Template(name, category, text)
         for name, (category, *texts) in _WORDINGS.items()
-        for text in texts
+        for text in (*texts, f"SPDX-License-Identifier: {name}")
+    ),
+    *(
+        Template(name, "copyleft", f"{opening} {short}")
+        for short, name in _ABBREVIATIONS.items()
+        for opening in ("licensed under", "released under", "under the")
     ),
     *(
-        Template(f"CC-{short}-4.0", category, text)
+        Template(f"CC-{short}-{version}", category, text)
         for short, long, category in _CREATIVE_COMMONS
-        for text in (f"CC {short} 4.0", f"Creative Commons {long} 4.0")
+        for version in _CREATIVE_COMMONS_VERSIONS
+        for text in _creative_commons(short, long, version)
     ),
 )

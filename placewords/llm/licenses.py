@@ -17,9 +17,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from placewords.llm.license_templates import TEMPLATES, Template
+from placewords.llm.license_templates import NO_GRANT, TEMPLATES, Template
 from placewords.llm.minhash import Banding
 from placewords.llm.words import Words, in_chunks, offsets_of, ranges, texts_of
 
@@ -167,3 +168,9 @@ def find_licenses(
     """
     index = TemplateIndex(templates, settings)
     return texts_of(documents).mapInArrow(partial(_scan, index), _RESULT_SCHEMA)
+
+
+def governing(matches: Column) -> Column:
+    """The matches whose terms apply: any grant outranks a bare "All rights reserved"."""
+    grants = F.filter(matches, lambda match: match.category != NO_GRANT)
+    return F.when(F.size(grants) > 0, grants).otherwise(matches)

@@ -10,7 +10,7 @@ from placewords.llm import bpe, recipe
 from placewords.llm.collocations import collocations, top_collocations
 from placewords.llm.decontamination import contaminated_documents
 from placewords.llm.language_model import InterpolatedModel
-from placewords.llm.licenses import find_licenses
+from placewords.llm.licenses import find_licenses, governing
 from placewords.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from placewords.llm.near_dedup import NearDedupSettings, near_duplicate_groups
 from placewords.llm.neighbours import MultiIndex
@@ -103,12 +103,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names or quotes, comma-separated, with their categories."""
-    return find_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+    """The licenses that each document names or quotes, and the categories of those that apply."""
+    found = find_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumn("governing", governing(F.col("matches"))).selectExpr(
         "doc_id",
         "bigint(size(matches)) AS n_licenses",
         "array_join(matches.license, ',') AS licenses",
-        "array_join(matches.category, ',') AS categories",
+        "array_join(governing.category, ',') AS categories",
         "array_max(matches.containment) AS containment",
     )
 

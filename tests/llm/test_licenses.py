@@ -9,7 +9,7 @@ import pytest
 
 from placewords.llm import queries
 from placewords.llm.license_templates import TEMPLATES, Template
-from placewords.llm.licenses import LicenseSettings, TemplateIndex, find_licenses
+from placewords.llm.licenses import LicenseSettings, TemplateIndex, find_licenses, governing
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -24,6 +24,8 @@ def licenses_within(text: str, stretch: int) -> set[str]:
     own, found = trigrams(text), set()
     for template in TEMPLATES:
         wanted = trigrams(template.text)
+        if not set(wanted) & set(own):
+            continue
         windows = (own[start : start + stretch * len(wanted)] for start in range(len(own)))
         if any(5 * len(set(wanted) & set(window)) >= 4 * len(set(wanted)) for window in windows):
             found.add(template.license)
@@ -65,6 +67,25 @@ def test_odd_rows_have_no_matches_and_long_texts_are_read_to_the_end(spark):
     assert found == [[]] * (len(ODD_TEXTS) + 1) + [expected] * 2
 
 
+def test_tags_abbreviations_and_headers_are_found_and_a_grant_outranks_a_reservation(spark):
+    # The holder in this header is made up for the test.
+    header = """Copyright (c) 2020 Example Ltd. All rights reserved. Redistribution and use in
+        source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: 1. Redistributions of source code must retain the above
+        copyright notice, this list of conditions and the following disclaimer."""
+    cases = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "licensed under GPLv3": "GPL-3.0",
+        "CC BY-NC 3.0": "CC-BY-NC-3.0",
+        "Creative Commons Attribution-ShareAlike License 4.0": "CC-BY-SA-4.0",
+        header: "BSD",
+        "All rights reserved.": "All rights reserved",
+    }
+    found = find_licenses(documents(spark, enumerate(cases)))
+    applying = rows_of(found.select("doc_id", governing(found.matches).license))
+    assert applying == [(number, [name]) for number, name in enumerate(cases.values())]
+
+
 def test_no_documents_or_no_templates_give_no_matches(spark):
     assert rows_of(find_licenses(documents(spark, []))) == []
     assert rows_of(find_licenses(documents(spark, [(1, "All rights reserved")]), [])) == [(1, [])]
