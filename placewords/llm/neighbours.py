@@ -39,8 +39,8 @@ class IndexSettings:
 
     The centroids come from a random sample of at most `sample_rows` vectors. Each half gets enough
     of them for about `entries_per_cell` entries per cell, up to `max_centroids`. `tuning_queries`
-    vectors of the sample are searched in it by brute force, to find how many cells a query must
-    visit for `target_recall`. A task holds one shard of about `shard_entries` vectors at a time.
+    vectors of the sample are compared with all entries, to find how many cells a query must visit
+    for `target_recall`. A task holds one shard of about `shard_entries` vectors at a time.
     """
 
     target_recall: float = 0.98
@@ -59,16 +59,31 @@ def _usable(vectors: DataFrame) -> DataFrame:
     ).where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, part -> part != 0)")
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors as rows of `width` numbers, and their norms.
+def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all vectors, and their offsets.
 
     Each is scaled by a power of two, which changes no cosine and keeps squares from overflowing.
     """
-    lengths = pc.list_value_length(vectors).to_numpy()
-    rows = np.zeros((len(lengths), lengths.max(initial=width)))
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows[:, :width], np.sqrt((rows * rows).sum(axis=1))
+    values, lengths = pc.list_flatten(vectors).to_numpy(), pc.list_value_length(vectors).to_numpy()
+    offsets = offsets_of(lengths)
+    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets[:-1]))
+    return np.ldexp(values, -np.repeat(exponents, lengths)), offsets
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first `width` numbers of each scaled vector as a row, and the norms of the whole ones."""
+    values, offsets = _scaled(vectors)
+    lengths = np.minimum(np.diff(offsets), width)
+    rows = np.zeros((len(lengths), width))
+    rows[np.arange(width) < lengths[:, None]] = values[ranges(offsets[:-1], lengths)]
+    return rows, np.sqrt(np.add.reduceat(values * values, offsets[:-1]))
+
+
+def _tails(vectors: pa.Array | pa.ChunkedArray, width: int) -> dict[int, np.ndarray]:
+    """By row, what `_matrix` leaves out of the few vectors that are longer than `width`."""
+    values, offsets = _scaled(vectors)
+    longer = np.flatnonzero(np.diff(offsets) > width)
+    return {row: values[offsets[row] + width : offsets[row + 1]] for row in longer}
 
 
 def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -192,16 +207,21 @@ def _runs(batches) -> Iterator[tuple[int, pa.RecordBatch]]:
 def _best_entries(entries: pa.Table, width: int, k: int, visits) -> Iterator[pa.RecordBatch]:
     ids, cell_of = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
     vectors, norms = _matrix(entries["embedding"], width)
+    tails = _tails(entries["embedding"], width)
     for batch in visits:
-        found = []
+        found, query_tails = [], _tails(batch["embedding"], width)
         queries = zip(batch["vec_id"].to_numpy(), *_matrix(batch["embedding"], width))
-        for (query_id, query, norm), wanted in zip(queries, batch["cells"]):
+        for place, ((query_id, query, norm), wanted) in enumerate(zip(queries, batch["cells"])):
             cells = wanted.values.to_numpy()
             starts = cell_of.searchsorted(cells)
             rows = ranges(starts, cell_of.searchsorted(cells, "right") - starts)
             rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this sums every row alike, so that equal vectors tie.
-            scores = np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * norm)
+            products = np.einsum("ij,j->i", vectors[rows], query)
+            if (rest := query_tails.get(place)) is not None:
+                for row, tail in tails.items():
+                    products[rows == row] += tail[: len(rest)] @ rest[: len(tail)]
+            scores = products / (norms[rows] * norm)
             if len(rows) > k:
                 contending = scores >= np.partition(scores, -k)[-k]
                 rows, scores = rows[contending], scores[contending]
@@ -222,6 +242,22 @@ def _rerank(width: int, k: int, batches) -> Iterator[pa.RecordBatch]:
             yield from _best_entries(entries, width, k, rows)
 
 
+def _closest_entries(asked: Broadcast, k: int, batches) -> Iterator[pa.RecordBatch]:
+    """For each of a few queries, the score and cell of its `k` best among a task's entries."""
+    ids, directions = asked.value
+    scores, cells = np.full((len(ids), k), -math.inf), np.zeros((len(ids), k), np.int64)
+    for batch in batches:
+        for part in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+            cosines = directions @ _directions(part["embedding"], directions.shape[1]).T
+            cosines[ids[:, None] == part["vec_id"].to_numpy()] = -math.inf
+            scores = np.hstack([scores, cosines])
+            cells = np.hstack([cells, np.broadcast_to(part["cell"].to_numpy(), cosines.shape)])
+            best = np.argpartition(scores, -k)[:, -k:]
+            scores, cells = np.take_along_axis(scores, best, 1), np.take_along_axis(cells, best, 1)
+    found = scores > -math.inf
+    yield pa.record_batch([found.nonzero()[0], scores[found], cells[found]], ["n", "score", "cell"])
+
+
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     return _usable(vectors).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
@@ -231,17 +267,19 @@ class MultiIndex:
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number,
     take no part, neither as entries nor as queries. Of rows that share an id, the greatest vector
-    counts. Shorter vectors are padded with zeros. Other columns are ignored, and an empty index
-    finds nothing.
+    counts. Shorter vectors are padded with zeros. Longer ones than the median are filed by their
+    first numbers and scored by all. Other columns are ignored, and an empty index finds nothing.
     """
 
     def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()):
         self.settings = settings
         usable = _usable(vectors)
-        n_rows, longest = usable.selectExpr("count(*)", "ifnull(max(size(embedding)), 1)").first()
+        median = "ifnull(percentile_approx(size(embedding), 0.5), 1)"
+        n_rows, width = usable.selectExpr("count(*)", f"{median} + {median} % 2").first()
         drawn = usable.orderBy(F.xxhash64(F.lit(settings.seed), "vec_id"), "embedding")
-        sample = drawn.limit(settings.sample_rows).toArrow()["embedding"]
-        self._sample = _directions(sample, longest + longest % 2)
+        sample = drawn.limit(settings.sample_rows).toArrow()
+        self._sample_ids = sample["vec_id"].to_numpy()
+        self._sample = _directions(sample["embedding"], width)
 
         count = min(math.ceil((n_rows / settings.entries_per_cell) ** 0.5), settings.max_centroids)
         first, second = (_kmeans(half, count) for half in np.hsplit(self._sample, 2))
@@ -255,20 +293,21 @@ class MultiIndex:
         self._offsets = vectors.sparkSession.sparkContext.broadcast(offsets_of(sizes))
 
     def probes_for(self, k: int) -> int:
-        """How many cells a query must visit to reach the target recall within the sample.
+        """How many cells a query must visit to reach the target recall in the whole table.
 
-        Neighbours lie closer in the whole table than in a sample, so this errs on the safe side.
+        Neighbours lie closer in a larger table, so the share of cells falls as it grows.
         """
-        sample, quantiser = self._sample, self._quantiser
-        if len(sample) <= k:
+        if len(self._sample) <= k:
             return self.n_cells
-        cells, visits_needed = quantiser.cells(sample), []
-        for place, query in enumerate(sample[: self.settings.tuning_queries]):
-            cosines = sample @ query
-            cosines[place] = -math.inf
-            summed = np.add.outer(*quantiser.distances(query)).ravel()
-            reach = summed[cells[np.argpartition(cosines, -k)[-k:]]]
-            visits_needed.extend((summed <= reach[:, None]).sum(axis=1))
+        tuning = slice(self.settings.tuning_queries)
+        context, queries = self._entries.sparkSession.sparkContext, self._sample[tuning]
+        scan = partial(_closest_entries, context.broadcast((self._sample_ids[tuning], queries)), k)
+        candidates = self._entries.mapInArrow(scan, "n bigint, score double, cell bigint")
+        true = top_k(candidates, ["n"], "score DESC, cell", k).groupBy("n")
+        visits_needed = [1]
+        for place, cells in true.agg(F.collect_list("cell")).collect():
+            summed = np.add.outer(*self._quantiser.distances(queries[place])).ravel()
+            visits_needed.extend((summed <= summed[cells][:, None]).sum(axis=1))
         return int(np.quantile(visits_needed, self.settings.target_recall, method="higher"))
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:

@@ -1,11 +1,13 @@
 """The inverted multi-index, against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from placewords.llm import queries
 from placewords.llm.neighbours import IndexSettings, MultiIndex, cells_by_distance
+from placewords.llm.words import rows_as_lists
 from tests.helpers import rows_of
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -80,5 +82,32 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     ]
 
 
+def test_a_query_visits_a_smaller_share_of_a_larger_table(spark, tmp_path):
+    shares = []
+    for n_rows in (20_000, 200_000):
+        random = np.random.default_rng(0)
+        matrix = random.normal(size=(20, 16))[random.integers(20, size=n_rows)]
+        matrix += random.normal(0, 0.5, matrix.shape)
+        columns = {"vec_id": np.arange(n_rows), "embedding": rows_as_lists(matrix)}
+        pq.write_table(pa.table(columns), tmp_path / f"{n_rows}.parquet")
+        rows = spark.read.parquet(f"{tmp_path}/{n_rows}.parquet")
+        index, every = MultiIndex(rows), n_rows // 50
+        probes = index.probes_for(5)
+        found = rows_of(index.search(rows.where(f"vec_id % {every} = 0"), 5, probes))
+        assert recall(found, true_neighbours(matrix, every)) >= 0.9
+        shares.append(probes / index.n_cells)
+    assert shares[1] < shares[0] / 2
+
+
+def test_a_few_very_long_vectors_are_scored_whole_and_widen_nothing_else(spark):
+    matrix = np.random.default_rng(0).normal(size=(500, 4))
+    long = [(500, [1.0] * 300_000), (501, [-1.0] * 4 + [1.0] * 99_996)]
+    rows = vectors(spark, [*enumerate(matrix.tolist()), *long])
+    index = MultiIndex(rows)
+    ((*_, other, score),) = index.search(rows.where("vec_id = 500"), 1, index.n_cells).collect()
+    assert (other, score) == (501, pytest.approx(99_992 / 3e10**0.5))
+    assert index._sample.shape == (502, 4)
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert rows_of(MultiIndex(vectors(spark, [])).search(vectors(spark, [(1, [1.0])]), 5)) == []
