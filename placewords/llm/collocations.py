@@ -19,6 +19,8 @@ UNKNOWN_LANGUAGE = "und"
 # The score of a phrase whose parts never occur without each other.
 FULL_SCORE = 1_000_000
 
+_PHRASES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class CollocationSettings:
@@ -38,7 +40,7 @@ class CollocationSettings:
             raise ValueError(f"A setting is too small: {self}")
 
 
-def _not_nested(candidates: DataFrame, percent: int) -> DataFrame:
+def _not_nested(scored: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     inner_phrases = """flatten(transform(sequence(2, size(words) - 1), width -> transform(
         sequence(1, size(words) - width + 1), first -> array_join(slice(words, first, width), ' ')
     )))"""
@@ -49,21 +51,31 @@ def _not_nested(candidates: DataFrame, percent: int) -> DataFrame:
         .agg(F.max("count").alias("host_count"))
     )
     return (
-        candidates.join(hosts, ["lang", "phrase"], "left")
+        scored.join(hosts, ["lang", "phrase"], "left")
         .where(f"100 * ifnull(host_count, 0) < {percent} * count")
         .drop("host_count")
     )
 
 
 def _with_weakest_cut(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
-    def with_count_of(rows: DataFrame, side: str, words: str) -> DataFrame:
-        parts = frequent.selectExpr("lang", "phrase AS part", f"count AS {side}_count")
-        cut_off = rows.withColumn("part", F.expr(f"array_join({words}, ' ')"))
-        return salted_join(cut_off, parts, ["lang", "part"], spread_by=["phrase"]).drop("part")
-
-    cuts = candidates.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut")
-    cuts = stage(with_count_of(cuts, "left", "slice(words, 1, cut)"))
-    cuts = with_count_of(cuts, "right", "slice(words, cut + 1, size(words))")
+    sides = "array(slice(words, 1, cut), slice(words, cut + 1, size(words)))"
+    parts = (
+        candidates.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut")
+        .selectExpr("lang", "phrase", "count", "cut", f"posexplode({sides}) AS (side, part)")
+        .withColumn("part", F.array_join("part", " "))
+    )
+    known = frequent.selectExpr("lang", "phrase AS part", "count AS part_count")
+    # The parts that many candidates share are the most frequent ones.
+    shares = known.withColumnRenamed("part_count", "count")
+    cuts = (
+        salted_join(parts, known, ["lang", "part"], spread_by=["phrase"], key_counts=shares)
+        .repartition("lang", "phrase")
+        .groupBy("lang", "phrase", "count", "cut")
+        .agg(
+            F.min_by("part_count", "side").alias("left_count"),
+            F.max_by("part_count", "side").alias("right_count"),
+        )
+    )
     # Decimals of 38 digits keep these products exact for counts of up to 10**16.
     together = f"cast(count AS decimal(38)) * count * {FULL_SCORE}"
     apart = "cast(left_count AS decimal(38)) * right_count"
@@ -94,17 +106,18 @@ def collocations(
     )
     parse = PrefixFreeParse(texts, settings.max_words, settings.chunk_tokens)
     is_frequent = F.col("count") >= settings.min_count
-    words = stage(parse.counts(1))
+    words = stage(parse.counts(1), _PHRASES_PER_TASK)
     by_length = [words.where(is_frequent)]
     for width in range(2, settings.max_words + 1):
-        by_length.append(stage(parse.counts(width, made_of=by_length[-1]).where(is_frequent)))
+        counts = parse.counts(width, made_of=by_length[-1])
+        by_length.append(stage(counts.where(is_frequent), _PHRASES_PER_TASK))
 
     candidates = reduce(DataFrame.union, by_length[1:]).withColumn("words", F.split("phrase", " "))
-    kept = stage(_not_nested(candidates, settings.nested_percent))
-    scored = _with_weakest_cut(kept, reduce(DataFrame.union, by_length[:-1]))
+    scored = _with_weakest_cut(candidates, reduce(DataFrame.union, by_length[:-1]))
+    kept = _not_nested(scored, candidates, settings.nested_percent)
     totals = words.groupBy("lang").agg(F.sum("count").alias("n_words"))
-    sizes = kept.groupBy("lang").count()
-    return salted_join(scored, totals, ["lang"], spread_by=["phrase"], key_counts=sizes)
+    sizes = totals.withColumnRenamed("n_words", "count")
+    return salted_join(kept, totals, ["lang"], spread_by=["phrase"], key_counts=sizes)
 
 
 def top_collocations(found: DataFrame, k: int) -> DataFrame:

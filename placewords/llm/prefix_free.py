@@ -44,6 +44,8 @@ _FOLDING = bytes.maketrans(
 # A periodic text may hold no trigger at all. It is then cut after this many average chunks.
 _LONGEST_CHUNK = 16
 _PHRASES_PER_FILTER_BLOCK = 4
+# A task sums the counts of this much of the dictionary before it hands them to the shuffle.
+_BLOCK_BYTES = 2**23
 
 
 def _tokens(texts: pa.Array, overlap: int) -> Words:
@@ -87,10 +89,22 @@ def _hash_phrases(width: int, batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": hashes[tokens.offsets[:-1]].view(np.int64)})
 
 
+def _in_blocks(batches) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with about `_BLOCK_BYTES` of text."""
+    held = []
+    for rows in in_chunks(batches):
+        held.append(rows)
+        if sum(part["text"].nbytes for part in held) >= _BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _count(
     width: int, overlap: int, shorter: Broadcast | None, batches
 ) -> Iterator[pa.RecordBatch]:
-    for rows in in_chunks(batches):
+    for rows in _in_blocks(batches):
         tokens, langs = Words.split(rows["text"]), rows["lang"].dictionary_encode()
         starts = ranges(tokens.offsets[:-1], tokens.lengths - overlap)
         breaks_before = offsets_of(tokens.codes == tokens.vocabulary.index(_BREAK).as_py())
@@ -142,4 +156,6 @@ class PrefixFreeParse:
         counted = self.dictionary.mapInArrow(
             partial(_count, width, self._overlap, shorter), "lang string, phrase string, count long"
         )
-        return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+        # Most phrases are rare, so summing again before the shuffle would cost more than it saves.
+        by_phrase = counted.repartition("lang", "phrase").groupBy("lang", "phrase")
+        return by_phrase.agg(F.sum("count").alias("count"))
