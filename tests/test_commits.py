@@ -7,7 +7,7 @@ import pytest
 from placewords import storage
 from placewords.sources import commits
 from placewords.sources.commits import KeyedTable, Table
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 
 
 def ids(frame) -> list[int]:
@@ -84,3 +84,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(cluster)
+
+
+def test_a_condition_on_the_key_reaches_every_scan_of_a_keyed_table(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"])
+    for version in (1, 2):
+        table.merge(spark.range(0, 100, version).selectExpr("id", f"{version} AS version"))
+    few = table.read(where="id >= 40 AND id <= 41")
+    assert rows_of(few) == [(40, 2), (41, 1)]
+    pushed = [line for line in plan_of(few, capsys).splitlines() if "PushedFilters" in line]
+    assert pushed and all("GreaterThanOrEqual(id,40)" in line for line in pushed)
