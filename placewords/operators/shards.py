@@ -30,8 +30,10 @@ _MIN_DOCUMENT_LOAD = 16
 _TASKS_PER_SLOT = 3
 # Starting a task costs about as much as working on this many terms.
 _MIN_TASK_LOAD = 20_000
-# Shards cost jobs of their own, so free slots only go to a group that would get this many.
+# Shards cost jobs of their own. So free slots only go to a group that is due at least this many,
+# and it takes no more of them than it can give about this many terms each.
 _LEAST_SPEED_UP = 4
+_TERMS_PER_FREE_SLOT = 100_000
 
 ShardTask = Callable[[pa.Table, pa.Table], dict | None]
 PackTask = Callable[[Iterable[tuple[int, pa.Table, pa.Table]]], Iterable[tuple[int, dict]]]
@@ -95,7 +97,7 @@ class ShardedCorpus:
             return f"""int(greatest(
                 least(ceil({load} / {shard_terms}), {growth}),
                 ceil({load} / {full_shard}),
-                least(ceil({load} / {_MIN_TASK_LOAD}), {worthwhile})))"""
+                least(ceil({load} / {_TERMS_PER_FREE_SLOT}), {worthwhile})))"""
 
         total, largest = "ifnull(sum(load), 1)", "ifnull(max(load), 1)"
         n_groups, load, most_shards = loads.selectExpr(

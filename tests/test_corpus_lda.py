@@ -22,7 +22,7 @@ def documents_of(spark, texts: list[str]):
 
 
 def test_many_tasks_and_a_tree_of_sums_give_the_model_of_one_task(spark, monkeypatch):
-    monkeypatch.setattr(shards, "_MIN_TASK_LOAD", 1000)
+    monkeypatch.setattr(shards, "_TERMS_PER_FREE_SLOT", 1000)
     monkeypatch.setattr(shards, "FAN", 3)
     monkeypatch.setattr(lda_shards, "TALLY_BYTES", 0)
     documents = documents_of(spark, [*planted_texts(0, 400), "rare"])
@@ -52,7 +52,7 @@ def test_a_single_word_labels_only_one_topic(spark):
 
 
 def test_executors_can_read_the_broadcasts_without_this_package(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(shards, "_MIN_TASK_LOAD", 8)
+    monkeypatch.setattr(shards, "_TERMS_PER_FREE_SLOT", 8)
     context, documents = spark.sparkContext, documents_of(spark, ["lone"])
     with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
         CorpusModel(documents, replace(FEW_STEPS, iterations=1, start_sweeps=1)).mixes()

@@ -154,7 +154,7 @@ def test_one_cell_uses_all_cores_for_all_steps_and_gets_the_model_of_one_task(
     assert spread.collect() == [alone]
 
     tracker = context.statusTracker()
-    n_shards = min(context.defaultParallelism, math.ceil(whole.load / shards._MIN_TASK_LOAD))
+    n_shards = min(context.defaultParallelism, math.ceil(whole.load / shards._TERMS_PER_FREE_SLOT))
     jobs = sorted(tracker.getJobIdsForGroup("one cell"))[-settings.iterations :]
     for stages in (tracker.getJobInfo(job).stageIds for job in jobs):
         run = [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info]
@@ -174,9 +174,11 @@ def test_a_step_with_joined_models_shuffles_no_documents(spark, monkeypatch, cap
     assert "InMemoryTableScan" in plan and moved and not any("block" in own for own in moved)
 
 
-def test_free_slots_go_only_to_groups_that_would_leave_most_of_them_idle(spark):
+def test_free_slots_go_only_to_groups_that_would_leave_most_of_them_idle(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_TERMS_PER_FREE_SLOT", 1000)
+
     def most_shards(n_cells: int) -> int:
-        columns = f"id % {n_cells} AS cell_id", "id AS doc_id", "array_repeat('a', 200) AS terms"
+        columns = f"id % {n_cells} AS cell_id", "id AS doc_id", "array_repeat('a', 20) AS terms"
         return lda.sharded(spark.range(20_000).selectExpr(*columns), "cell_id").most_shards
 
     cores = spark.sparkContext.defaultParallelism
