@@ -74,14 +74,16 @@ def host_reputation(
     forward = stage(links.select("source", "target"))
     backward = forward.selectExpr("target AS source", "source AS target")
     known = stage(seeds.select("host", "verdict").where("host != ''").distinct())
+    hosts = forward.selectExpr("explode(array(source, target))").union(known.select("host"))
+    prior = (1 - settings.damping) / max(hosts.distinct().count(), 1)
+    # Walks go on for as long as a step could still outweigh the prior.
+    tolerance = min(settings.tolerance, prior)
 
     def spread(edges: DataFrame, verdict: str, name: str) -> DataFrame:
         starts = known.where(F.col("verdict") == verdict)
-        ranks = personalised_pagerank(edges, starts, settings.damping, settings.tolerance)
+        ranks = personalised_pagerank(edges, starts, settings.damping, tolerance)
         return ranks.select("host", (F.col("rank") * starts.count()).alias(name))
 
-    hosts = forward.selectExpr("explode(array(source, target))").union(known.select("host"))
-    prior = (1 - settings.damping) / max(hosts.distinct().count(), 1)
     share = F.col("distrust") / (F.col("trust") + F.col("distrust") + prior)
     return (
         spread(forward, "allow", "trust")
