@@ -21,6 +21,8 @@ from placewords.storage import publish
 
 # The sample has a bounded size, so this need not grow with the cluster.
 _ENCODING_TASKS = 8
+# Every word gets a row of features, so a task takes less text at once than other operators do.
+_CHUNK_BYTES = 2**19
 _SAMPLE_SCHEMA = f"doc_id bigint, text_hash bigint, label double, {PASSAGES_SCHEMA}"
 
 
@@ -70,7 +72,7 @@ def training_sample(
 
 
 def _encode(passage_words: int, batches) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches):
+    for chunk in in_chunks(batches, _CHUNK_BYTES):
         known = {name: chunk[name] for name in ("doc_id", "text_hash", "label")}
         yield pa.record_batch(known | Passages.of(chunk["text"], passage_words).to_columns())
 
@@ -141,7 +143,7 @@ class QualityClassifier:
         @F.arrow_udf("score double, attention array<double>")
         def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             batches = (pa.record_batch({"text": texts}) for texts in columns)
-            return (self._judge(chunk["text"]) for chunk in in_chunks(batches))
+            return (self._judge(chunk["text"]) for chunk in in_chunks(batches, _CHUNK_BYTES))
 
         return judge(F.ifnull(text.cast("string"), F.lit("")))
 
