@@ -3,17 +3,19 @@
 The two halves of each unit vector are quantised separately, and the pair of centroids is the
 vector's cell. A query walks the cells by summed distance and reranks their entries by exact cosine.
 
-Entries lie in cell order and are cut into shards of equal size, so a crowded cell spans several.
-Each query travels only to the shards that hold its cells. Nothing is broadcast but the centroids
-and one offset per cell.
+The cells grow in number with the table. A directory of bounded length counts the entries of its
+slots, which are runs of consecutive cells. Entries lie in slot order and are cut into shards of
+equal size, so a crowded cell spans several. Each query travels only to the shards of its cells'
+slots, and is scored there only against its own cells. Nothing is broadcast but the centroids and
+the directory.
 """
 
 import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby, pairwise
+from functools import partial, reduce
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,18 @@ from placewords.llm.staging import stage
 from placewords.llm.words import as_lists, offsets_of, ranges, sequence_hashes
 from placewords.operators.ranking import top_k
 from placewords.session import task_count
+from placewords.storage import materialize_counted
 
 _ENTRY_SCHEMA = "vec_id bigint, embedding array<double>, cell bigint"
 _VISIT_SCHEMA = "vec_id bigint, embedding array<double>, shard bigint, cells array<bigint>"
 _KMEANS_TOLERANCE = 1e-3
 _ROWS_AT_ONCE = 2048
+# The size of a block of distances, or of the cells that a block of queries visits.
+_NUMBERS_AT_ONCE = 1 << 19
+# Shards are hashed to tasks, so it takes a few per task to even them out.
+_SHARDS_PER_TASK = 4
+# A query that found too few neighbours tries again with this many times the cells.
+_WIDENING = 8
 
 
 @dataclass(frozen=True)
@@ -38,17 +47,22 @@ class IndexSettings:
     """How an index is fitted.
 
     The centroids come from a random sample of at most `sample_rows` vectors. Each half gets enough
-    of them for about `entries_per_cell` entries per cell, up to `max_centroids`. `tuning_queries`
-    vectors of the sample are compared with all entries, to find how many cells a query must visit
-    for `target_recall`. A task holds one shard of about `shard_entries` vectors at a time.
+    of them for about `entries_per_cell` entries per cell; the default sample has enough vectors for
+    that up to three billion entries. `tuning_queries` vectors of the sample are compared with all
+    entries, to find how many cells a query must visit for `target_recall`.
+
+    The other sizes never change a result. A task holds one shard at a time. Shards start at
+    `shard_entries` vectors and grow with the table up to `shard_bytes`, so that a query is copied
+    to few of them. The directory has at most `directory_slots` counts.
     """
 
     target_recall: float = 0.98
     sample_rows: int = 20_000
     tuning_queries: int = 1000
-    entries_per_cell: int = 8
-    max_centroids: int = 1024
+    entries_per_cell: float = 8
     shard_entries: int = 4096
+    shard_bytes: int = 32 << 20
+    directory_slots: int = 1 << 20
     seed: int = 0
 
 
@@ -97,7 +111,7 @@ def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    parts = np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
+    parts = np.array_split(points, len(points) * len(centroids) // _NUMBERS_AT_ONCE + 1)
     return np.concatenate([_squared_distances(part, centroids).argmin(axis=1) for part in parts])
 
 
@@ -134,6 +148,14 @@ def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
             heapq.heappush(frontier, (down[i + 1] + across[0], i + 1, 0))
 
 
+def steps_to_reach(first: np.ndarray, second: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """After how many steps `cells_by_distance` has surely given each cell, without walking."""
+    rows, columns = np.divmod(cells, len(second))
+    # The margin outweighs the rounding of the subtraction below, as distances are at most 4.
+    reach = first[rows] + second[columns] + 1e-12
+    return np.sort(second).searchsorted(reach[:, None] - first, "right").sum(axis=1)
+
+
 @dataclass(frozen=True)
 class _Quantiser:
     """The centroids of the first and of the second half of the unit vectors."""
@@ -160,40 +182,49 @@ def _assign_cells(quantiser: _Quantiser, batches) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("cell", pa.array(quantiser.cells(directions)))
 
 
-def _assign_shards(offsets: Broadcast, shard_entries: int, batches) -> Iterator[pa.RecordBatch]:
+def _assign_shards(
+    offsets: Broadcast, slot_cells: int, shard_entries: int, batches
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells = batch["cell"].to_numpy()
-        start, end = offsets.value[cells], offsets.value[cells + 1]
+        slots = batch["cell"].to_numpy() // slot_cells
+        start, end = offsets.value[slots], offsets.value[slots + 1]
         draws = sequence_hashes([batch["vec_id"].to_numpy()]).view(np.int64)
         shards = (start + draws % (end - start)) // shard_entries
         yield batch.append_column("shard", pa.array(shards))
 
 
+def _routed(
+    queries: pa.RecordBatch, walks: np.ndarray, offsets: np.ndarray, slot_cells: int, size: int
+) -> pa.RecordBatch:
+    """A block of queries and their cells, as a row for each query and shard of `size` entries."""
+    walks = np.sort(walks)
+    start, end = offsets[walks // slot_cells], offsets[walks // slot_cells + 1]
+    filled = start < end
+    first = start[filled] // size
+    spanned = (end[filled] - 1) // size - first + 1
+    n_shards = offsets[-1] // size + 1
+    keys = np.repeat(filled.nonzero()[0], spanned) * n_shards + ranges(first, spanned)
+    cells = np.repeat(walks[filled], spanned)[np.argsort(keys, stable=True)]
+    visits, counts = np.unique(keys, return_counts=True)
+    return (
+        queries.take(visits // n_shards)
+        .append_column("shard", pa.array(visits % n_shards))
+        .append_column("cells", as_lists(cells, offsets_of(counts)))
+    )
+
+
 def _plan_visits(
-    quantiser: _Quantiser, offsets: Broadcast, shard_entries: int, probes: int, k: int, batches
+    quantiser: _Quantiser, probes: int, offsets: Broadcast, slot_cells: int, size: int, batches
 ) -> Iterator[pa.RecordBatch]:
-    """For each query, one row per shard with the cells to look at there."""
-    sizes = np.diff(offsets.value).tolist()
+    """Walk each query's nearest cells, and address them to their shards block by block."""
     for batch in batches:
-        for place, direction in enumerate(_directions(batch["embedding"], quantiser.width)):
-            chosen, n_entries = [], 0
-            walk = cells_by_distance(*quantiser.distances(direction))
-            for n_visited, cell in enumerate(walk):
-                # One of the entries may be the query itself.
-                if n_visited >= probes and n_entries > k:
-                    break
-                if sizes[cell]:
-                    chosen.append(cell)
-                    n_entries += sizes[cell]
-            cells = np.sort(np.array(chosen, np.int64))
-            first = offsets.value[cells] // shard_entries
-            spanned = (offsets.value[cells + 1] - 1) // shard_entries - first + 1
-            shards, counts = np.unique(ranges(first, spanned), return_counts=True)
-            yield (
-                batch.take(np.full(len(shards), place))
-                .append_column("shard", pa.array(shards))
-                .append_column("cells", as_lists(np.repeat(cells, spanned), offsets_of(counts)))
-            )
+        for block in pa.table(batch).to_batches(max(1, _NUMBERS_AT_ONCE // probes)):
+            walks = [
+                np.fromiter(islice(cells_by_distance(*quantiser.distances(one)), probes), np.int64)
+                for one in _directions(block["embedding"], quantiser.width)
+            ]
+            if visits := _routed(block, np.array(walks), offsets.value, slot_cells, size):
+                yield visits
 
 
 def _runs(batches) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -281,17 +312,23 @@ class MultiIndex:
         self._sample_ids = sample["vec_id"].to_numpy()
         self._sample = _directions(sample["embedding"], width)
 
-        count = min(math.ceil((n_rows / settings.entries_per_cell) ** 0.5), settings.max_centroids)
+        count = math.ceil((n_rows / settings.entries_per_cell) ** 0.5)
         first, second = (_kmeans(half, count) for half in np.hsplit(self._sample, 2))
         self._quantiser, self.n_cells = _Quantiser(first, second), len(first) * len(second)
         self._entries = stage(
             _one_per_id(vectors).mapInArrow(partial(_assign_cells, self._quantiser), _ENTRY_SCHEMA)
         )
-        filled = self._entries.groupBy("cell").count().toArrow()
-        sizes = np.zeros(self.n_cells, np.int64)
-        sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
+        self._slot_cells = -(-self.n_cells // settings.directory_slots)
+        slots = self._entries.selectExpr(f"cell div {self._slot_cells} AS slot")
+        filled = slots.groupBy("slot").count().toArrow()
+        sizes = np.zeros(-(-self.n_cells // self._slot_cells), np.int64)
+        sizes[filled["slot"].to_numpy()] = filled["count"].to_numpy()
         self._offsets = vectors.sparkSession.sparkContext.broadcast(offsets_of(sizes))
 
+        even_share = n_rows // (_SHARDS_PER_TASK * task_count(vectors.sparkSession))
+        fitting = max(1, settings.shard_bytes // (8 * width))
+        self.shard_entries = min(max(settings.shard_entries, even_share), fitting)
+
     def probes_for(self, k: int) -> int:
         """How many cells a query must visit to reach the target recall in the whole table.
 
@@ -306,25 +343,18 @@ class MultiIndex:
         true = top_k(candidates, ["n"], "score DESC, cell", k).groupBy("n")
         visits_needed = [1]
         for place, cells in true.agg(F.collect_list("cell")).collect():
-            summed = np.add.outer(*self._quantiser.distances(queries[place])).ravel()
-            visits_needed.extend((summed <= summed[cells][:, None]).sum(axis=1))
+            distances = self._quantiser.distances(queries[place])
+            visits_needed.extend(steps_to_reach(*distances, np.array(cells)))
         return int(np.quantile(visits_needed, self.settings.target_recall, method="higher"))
 
-    def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
-        """`query_id, rank, vec_id, score`: the `k` largest cosines found for each query.
-
-        A query never finds its own id, and ties go to the smaller id. It visits `probes` cells, and
-        more until it has seen `k` others. With `probes=n_cells` the search is exhaustive.
-        """
-        if k < 1:
-            raise ValueError("k must be positive")
-        layout = self._offsets, self.settings.shard_entries
-        plan = partial(_plan_visits, self._quantiser, *layout, probes or self.probes_for(k), k)
+    def _best_in_cells(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        """Each query's `k` best among the entries of its `probes` nearest cells."""
+        layout = self._offsets, self._slot_cells, self.shard_entries
+        plan = partial(_plan_visits, self._quantiser, probes, *layout)
         n_tasks = task_count(queries.sparkSession)
         # A walk costs far more than its query's bytes suggest. Partitioning by the bare id would be
         # dropped as redundant, and the queries would be merged into few tasks by their size.
-        dealt = _one_per_id(queries).repartition(n_tasks, F.xxhash64("vec_id"))
-        visits = dealt.mapInArrow(plan, _VISIT_SCHEMA)
+        visits = queries.repartition(n_tasks, F.xxhash64("vec_id")).mapInArrow(plan, _VISIT_SCHEMA)
         found = (
             self._entries.mapInArrow(
                 partial(_assign_shards, *layout), f"{_ENTRY_SCHEMA}, shard bigint"
@@ -340,6 +370,26 @@ class MultiIndex:
         ranked = top_k(found, ["query_id"], "score DESC, vec_id", k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
+        """`query_id, rank, vec_id, score`: the `k` largest cosines found for each query.
+
+        A query never finds its own id, and ties go to the smaller id. It visits `probes` cells, and
+        more until it has seen `k` others. With `probes=n_cells` the search is exhaustive.
+        """
+        if k < 1:
+            raise ValueError("k must be positive")
+        probes, answers = probes or self.probes_for(k), []
+        waiting, n_waiting = materialize_counted(_one_per_id(queries))
+        while True:
+            best = self._best_in_cells(waiting, k, probes)
+            best, n_served = materialize_counted(best, f"int(rank = {k})")
+            if n_served == n_waiting or probes >= self.n_cells:
+                return reduce(DataFrame.union, answers, best)
+            served = best.where(f"rank = {k}").select("query_id").hint("merge")
+            answers.append(best.join(served, "query_id", "semi"))
+            waiting = waiting.join(served.toDF("vec_id"), "vec_id", "anti")
+            (waiting, n_waiting), probes = materialize_counted(waiting), probes * _WIDENING
+
     def recall(self, queries: DataFrame, k: int) -> float:
         """The share of the true neighbours that `search` finds, or 1 if there are none."""
         found = self.search(queries, k).selectExpr("query_id", "vec_id", "1 AS hit")

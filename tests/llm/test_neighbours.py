@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from placewords.llm import queries
-from placewords.llm.neighbours import IndexSettings, MultiIndex, cells_by_distance
+from placewords.llm.neighbours import IndexSettings, MultiIndex, cells_by_distance, steps_to_reach
 from placewords.llm.words import rows_as_lists
 from tests.helpers import rows_of
 from tests.llm.corpus import table, with_clashing_columns
@@ -43,6 +43,14 @@ def test_the_heap_visits_every_pair_once_by_summed_distance():
     assert sorted(cells) == list(range(12)) and summed[cells].tolist() == sorted(summed)
 
 
+def test_the_steps_to_a_cell_are_counted_as_the_heap_takes_them():
+    random = np.random.default_rng(0)
+    first, second = random.uniform(0, 4, 40), random.uniform(0, 4, 30)
+    walk = np.array(list(cells_by_distance(first, second)))
+    assert steps_to_reach(first, second, walk).tolist() == list(range(1, 1201))
+    assert steps_to_reach(np.ones(2), np.array([0.0, 1.0]), np.arange(4)).tolist() == [2, 4, 2, 4]
+
+
 def test_the_query_reaches_its_recall_with_exact_scores(spark, data_dir):
     stored = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
     matrix = np.array(stored["embedding"].to_pylist())
@@ -99,6 +107,28 @@ def test_a_query_visits_a_smaller_share_of_a_larger_table(spark, tmp_path):
     assert shares[1] < shares[0] / 2
 
 
+def test_the_sizes_of_directory_and_shards_change_no_result(spark):
+    matrix = np.random.default_rng(0).normal(size=(1500, 6))
+    matrix[::3] = matrix[0]
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    asked = rows.where("vec_id % 20 = 0")
+    cramped = MultiIndex(rows, IndexSettings(directory_slots=7, shard_bytes=50 * 6 * 8))
+    grown = MultiIndex(rows, IndexSettings(shard_entries=1))
+    assert cramped.shard_entries == 50 and grown.shard_entries > 1
+    assert rows_of(cramped.search(asked, 5, 12)) == rows_of(grown.search(asked, 5, 12))
+
+
+def test_millions_of_cells_need_no_longer_directory_and_empty_ones_leave_no_query_short(spark):
+    matrix = np.random.default_rng(0).normal(size=(4000, 4))
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    index = MultiIndex(rows, IndexSettings(entries_per_cell=0.001, tuning_queries=100))
+    assert index.n_cells > 3_000_000 and len(index._offsets.value) <= 2**20 + 1
+    asked, true = rows.where("vec_id % 400 = 0"), true_neighbours(matrix, 400)
+    assert recall(rows_of(index.search(asked, 5)), true) >= 0.9
+    widened = rows_of(index.search(asked, 5, probes=100))
+    assert [row[:2] for row in widened] == [row[:2] for row in true]
+
+
 def test_a_few_very_long_vectors_are_scored_whole_and_widen_nothing_else(spark):
     matrix = np.random.default_rng(0).normal(size=(500, 4))
     long = [(500, [1.0] * 300_000), (501, [-1.0] * 4 + [1.0] * 99_996)]
