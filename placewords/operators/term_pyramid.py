@@ -4,6 +4,7 @@ Each dataset gets square tiles whose sides double from level to level, the small
 positions each. A rectangle takes the largest tiles that lie inside it as they are, and single
 positions only from the smallest tiles along its border. Terms are counted once for each tile and
 position that is taken. So the rows that a rectangle adds grow with its border, not with its area.
+A dataset of few positions gets no tiles, since nearly all of them would lie along a border.
 
 Sides are powers of two and corners are multiples of the smallest side, so all of this is exact.
 """
@@ -19,11 +20,15 @@ from placewords.functions.rectangles import BOUNDS
 from placewords.functions.text import Tokenizer
 from placewords.operators.joins import fits_broadcast, lookup_join, salted_join
 from placewords.operators.spatial_joins import IS_RECTANGLE, points_in_rectangles
-from placewords.operators.terms import term_occurrences
+from placewords.operators.terms import term_counts, term_occurrences
+from placewords.session import task_count
 from placewords.storage import materialize, materialize_counted
 
 # The smallest tiles would hold about this many positions if those were spread evenly.
 POSITIONS_PER_TILE = 16
+# A dataset gets tiles if it has the positions for this many of the smallest. A rectangle half as
+# wide as the dataset then has about a quarter of its tiles on its border.
+FEWEST_TILES = 32 * 32
 # The outline of a rectangle is one row, which this many tiles across keep to a few megabytes.
 _MOST_TILES_ACROSS = 4096
 
@@ -48,6 +53,7 @@ def _frames(positions: DataFrame) -> DataFrame:
         positions.where("abs(x) < 1e99D AND abs(y) < 1e99D")
         .groupBy("dataset_id")
         .agg(F.expr("count(*) AS n"), *(F.expr(middle.format(axis)) for axis in "xy"))
+        .where(f"n >= {FEWEST_TILES * POSITIONS_PER_TILE}")
         .selectExpr("*", f"{span} AS span", f"pow(2, rint(log2(span / {across}))) AS finest_side")
         .selectExpr(
             "dataset_id",
@@ -101,7 +107,10 @@ class TermPyramid:
 
     def __init__(self, documents: DataFrame, tokenizer: Tokenizer) -> None:
         self._documents, self._tokenizer = documents.select(*_POSITION, "text"), tokenizer
-        self._positions = materialize(documents.where(finite("x", "y")).groupBy(*_POSITION).count())
+        positions = documents.where(finite("x", "y")).groupBy(*_POSITION).count()
+        # A position meets many rectangles, so it is more work than its few bytes suggest.
+        n_tasks = task_count(documents.sparkSession)
+        self._positions = materialize(positions.repartition(n_tasks, "x", "y", "dataset_id"))
         self._frames, self._n_frames = materialize_counted(_frames(self._positions))
 
     def _with_frame(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -116,7 +125,10 @@ class TermPyramid:
         does it reach across a border of `part_of(x, y)`, an expression that divides the rectangle
         into smaller ones. So pieces can be filtered and grouped as if they were positions.
         """
-        names = rectangles.columns
+        names, positions = rectangles.columns, self._positions.select(*_POSITION)
+        if not self._n_frames:
+            inside = points_in_rectangles(positions, rectangles, ["dataset_id"])
+            return inside.selectExpr(*names, "0D AS piece_side", "x", "y")
         outline = f"inline({_outline(part_of)}) AS (box_x, box_y, end_x, end_y, is_whole)"
         framed = self._with_frame(rectangles.where(IS_RECTANGLE), BOUNDS)
         boxes = materialize(framed.selectExpr(*names, outline))
@@ -136,7 +148,7 @@ class TermPyramid:
             )
         )
         return tiles.union(
-            points_in_rectangles(self._positions.select(*_POSITION), borders, ["dataset_id"])
+            points_in_rectangles(positions, borders, ["dataset_id"])
             .where("x < end_x AND y < end_y")
             .selectExpr(*(aside.get(name, name) for name in names), "0D", "x", "y")
         )
@@ -159,9 +171,13 @@ class TermPyramid:
             .select("dataset_id", "position.*", "pieces")
         )
 
-    def shares(self, members: DataFrame, group: Sequence[str]) -> DataFrame:
-        """The `term` and `term_count` that each piece of `members` brings to its group."""
-        members, n_members = materialize_counted(members.select(*_PIECE, *group))
+    def _bags(self, members: DataFrame, n_members: int) -> tuple[DataFrame, DataFrame]:
+        """The term counts of the pieces that are taken, and each piece's `count` of documents."""
+        if not self._n_frames:
+            taken = members.select(*_PIECE).distinct()
+            wanted = lookup_join(self._documents, taken, n_members, _POSITION, ["text"])
+            sizes = self._positions.selectExpr("*", "0D AS piece_side")
+            return term_counts(wanted, self._tokenizer, _PIECE), sizes
         contents = self._contents(members, n_members)
         contents, n_entries = materialize_counted(contents, "size(pieces)")
         wanted = lookup_join(self._documents, contents, n_entries, _POSITION, ["text"])
@@ -171,12 +187,17 @@ class TermPyramid:
             .groupBy(*_PIECE, "term")
             .agg(F.count("*").alias("term_count"))
         )
+        sizes = contents.selectExpr("dataset_id", "count", "inline(pieces)").groupBy(*_PIECE)
+        return bags, sizes.agg(F.sum("count").alias("count"))
+
+    def shares(self, members: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The `term` and `term_count` that each piece of `members` brings to its group."""
+        members, n_members = materialize_counted(members.select(*_PIECE, *group))
+        bags, sizes = self._bags(members, n_members)
         if fits_broadcast(n_members):
             # A term then has a bounded number of shares, and can be added up where they are made.
             return bags.repartition("dataset_id", "term").join(F.broadcast(members), list(_PIECE))
-        sizes = contents.selectExpr("dataset_id", "count", "inline(pieces)").groupBy(*_PIECE)
-        key_counts = sizes.agg(F.sum("count").alias("count"))
-        return salted_join(bags, members.hint("merge"), _PIECE, ["term"], key_counts=key_counts)
+        return salted_join(bags, members.hint("merge"), _PIECE, ["term"], key_counts=sizes)
 
     def term_counts(self, members: DataFrame, group: Sequence[str]) -> DataFrame:
         """Count terms per group, where `members` has the `pieces` of every group of one dataset."""

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from placewords.operators import joins
+from placewords.operators import joins, term_pyramid
 from placewords.queries.catalog import QUERIES
 from placewords.queries.statements import statement
 from placewords.sources.tables import SCHEMAS
@@ -35,11 +35,12 @@ def configured(spark: SparkSession, setting: str, value: str):
 
 @contextmanager
 def as_if_large(spark: SparkSession):
-    """Make small inputs take the routes of large ones: several tasks, salts and no broadcasts."""
+    """Make small inputs take the routes of large ones: tasks, salts, tiles and no broadcasts."""
     with (
         configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
         patch.multiple(joins, BROADCAST_ROWS=-1, ROWS_PER_SALT=5),
+        patch.object(term_pyramid, "FEWEST_TILES", 0),
     ):
         yield
 

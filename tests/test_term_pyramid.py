@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from contextlib import nullcontext
+from unittest.mock import patch
 
 import pytest
 
@@ -15,8 +16,9 @@ NAN, INF = float("nan"), float("inf")
 RECTANGLE = "id long, dataset_id long, tlx double, tly double, brx double, bry double"
 
 
+@pytest.mark.parametrize("has_tiles", [False, True])
 @pytest.mark.parametrize("is_large", [False, True])
-def test_tiles_and_border_positions_hold_each_document_once(spark, monkeypatch, is_large):
+def test_tiles_and_positions_hold_each_document_once(spark, monkeypatch, is_large, has_tiles):
     monkeypatch.setattr(term_pyramid, "POSITIONS_PER_TILE", 2)
     chance = random.Random(0)
 
@@ -41,12 +43,16 @@ def test_tiles_and_border_positions_hold_each_document_once(spark, monkeypatch,
 
     table = spark.createDataFrame(documents, "dataset_id long, x double, y double, text string")
     rectangles = spark.createDataFrame([(n, *area) for n, area in enumerate(areas)], RECTANGLE)
-    with as_if_large(spark) if is_large else nullcontext():
+    with (
+        as_if_large(spark) if is_large else nullcontext(),
+        patch.object(term_pyramid, "FEWEST_TILES", 1 if has_tiles else 10_000),
+    ):
         pyramid = TermPyramid(table, Tokenizer())
         pieces = pyramid.pieces(rectangles, lambda x, _: f"({x} > 5)").selectExpr("*", "x > 5 east")
         counts = pyramid.term_counts(pieces, ["id", "east"]).collect()
     assert {row[:-1]: row.term_count for row in counts} == expected
-    assert pieces.select("piece_side").distinct().count() > 3
+    n_sizes = pieces.select("piece_side").distinct().count()
+    assert n_sizes > 3 if has_tiles else n_sizes == 1
 
 
 def test_the_rows_that_a_rectangle_adds_grow_with_its_border_and_not_with_its_area(spark):
