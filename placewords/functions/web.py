@@ -38,6 +38,18 @@ _LEAVES_FOREIGN = """/svg|/math|foreignobject|b|big|blockquote|body|/?br|center|
     |em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|/?p|pre|ruby|s|small|span|strong
     |strike|sub|sup|table|tt|u|ul|var"""
 
+_FORMULA_OR_PICTURE = rf"(?:svg|math) {_NAME_END}"
+# Foreign content up to the next tag that opens or closes a formula or picture, or that is HTML.
+_FOREIGN = rf"""(?: [^<]++ | <(?![a-z!?/]) | < (?! (?: {_LEAVES_FOREIGN}) {_NAME_END})
+    (?: [a-z] {_ATTRIBUTES} / | (?! {_FORMULA_OR_PICTURE}) (?: {_DROPPED}) ) >?+ )*+"""
+_FOREIGN_END = rf"</{_FORMULA_OR_PICTURE} {_TAG_REST}"
+# An end tag closes an inner picture if another follows that has no start tag of its own. The search
+# for it passes at most this many whole pictures, so that a page of icons still takes linear time.
+_PICTURES_PASSED = 16
+_ENDS_INNER = rf"""/{_FORMULA_OR_PICTURE} {_TAG_BODY} (?= > {_FOREIGN}
+    (?: <{_FORMULA_OR_PICTURE} {_TAG_REST} {_FOREIGN} {_FOREIGN_END} {_FOREIGN}
+    ){{0,{_PICTURES_PASSED}}}+ {_FOREIGN_END})"""
+
 # Groups 2 to 4 are text. Nothing is markup in a title, text area or example of HTML. In foreign
 # content those are plain tags, and `/>` closes any element. A match there stops short of its last
 # `>`, which is how the next match knows that it is in foreign content too.
@@ -47,7 +59,8 @@ _MARKUP = rf"""(?isx)
         | (?: {_ENTERS_FOREIGN}) {_NAME_END} {_ATTRIBUTES} (?=>)
         | (?: {_DROPPED}) >?+ )
     | \G (?<=[^>]) > ( (?: [^<]++ | <(?![a-z!?/]) )*+ ) (?: < (?:
-          (?: {_LEAVES_FOREIGN}) {_NAME_END} {_TAG_REST}
+          {_ENDS_INNER}
+        | (?: {_LEAVES_FOREIGN}) {_NAME_END} {_TAG_REST}
         | [a-z] {_ATTRIBUTES} /
         | !\[CDATA\[ (.*?) (?: \]\] (?=>) | \z)
         | {_DROPPED} ) )?+"""

@@ -138,6 +138,21 @@ def test_in_svg_and_math_a_slash_closes_any_element_and_titles_are_plain_tags(sp
     assert_maps(spark, web.page_text("text", keep_words_apart=True), cases)
 
 
+def test_the_end_of_an_inner_picture_does_not_end_the_outer_one(spark):
+    cases = {
+        "a<svg><svg></svg><style/></svg><p>body</p>": "a body",
+        "a<svg><svg><svg></svg><title/></svg><script/></svg><style/>x</style>b": "a b",
+        "a<svg><svg></svg><title/><svg><g/></svg><svg/></svg><script>x</script>b": "a b",
+        # Pictures side by side, and end tags that are not the picture's, keep nothing open.
+        "<svg></svg><style/>x</style><svg></svg>a": "a",
+        "<svg></svg><style/>x</style><script>'</svg>'</script><!--</svg>-->a": "a",
+        "<svg></svg><style/>x</style><p>a</svg>": "a",
+        "ok" + "<svg><g/></svg>" * 50_000: "ok",
+        "<svg><svg></svg>" + "<style/>" * 50_000 + "</svg>ok": "ok",
+    }
+    assert_maps(spark, web.page_text("text", keep_words_apart=True), cases)
+
+
 def test_only_texts_with_an_ampersand_reach_python(spark, monkeypatch):
     monkeypatch.setattr(web, "_decode_entities", lambda sent: F.concat(F.lit("sent "), sent))
     cases = {'<a href="?a&b">plain</a>': "plain", "a &amp; b": "sent a &amp; b"}
