@@ -49,3 +49,11 @@ def test_a_cell_on_its_own_takes_the_free_slots_once_it_is_large(cells, monkeypa
     small = lda.grouped(cells.where("cell_id = 1"), "cell_id", FEW_STEPS)
     large = lda.grouped(cells.where("cell_id = 2"), "cell_id", FEW_STEPS)
     assert small.most_shards <= small.most_gathered and large.most_shards > large.most_gathered
+
+
+def test_refits_count_the_terms_once_and_keep_off_the_driver(cells, monkeypatch):
+    expected = sorted(topics.topic_stability(cells, FEW_STEPS, n_refits=1).collect())
+    through_driver = as_if_crowded(monkeypatch)
+    monkeypatch.setattr(lda, "counts_of_terms", counting := Mock(wraps=lda.counts_of_terms))
+    assert sorted(topics.topic_stability(cells, FEW_STEPS, n_refits=1).collect()) == expected
+    assert counting.call_count == 1 and not through_driver.called
