@@ -10,6 +10,7 @@ Sides are powers of two and corners are multiples of the smallest side, so all o
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,9 @@ POSITIONS_PER_TILE = 16
 FEWEST_TILES = 32 * 32
 # The outline of a rectangle is one row, which this many tiles across keep to a few megabytes.
 _MOST_TILES_ACROSS = 4096
+# A dataset's load is its documents, each counted once per group that takes it. Up to this load,
+# one task adds up the dataset's terms. Tasks get about a quarter of it on average.
+DATASET_LOAD = 500_000
 
 # A piece is a tile, known by its side and its lower left corner, or a position, with the side 0.
 _PIECE = ("dataset_id", "piece_side", "x", "y")
@@ -102,6 +106,23 @@ def _outline(part_of: Callable[[str, str], str] | None) -> str:
         array({_box(f"-{_FAR}", f"-{_FAR}", _FAR, _FAR)}))"""
 
 
+def _shares_by_dataset(
+    bags: DataFrame, members: DataFrame, group: Sequence[str], n_tasks: int
+) -> DataFrame:
+    """Pair each piece's terms with its groups in its dataset's task, where they can be added up."""
+    # A join would deal the rows out by piece again, and all their pairs would then be shuffled.
+    entries = bags.selectExpr(*_PIECE, "struct(term, term_count) AS entry")
+    takers = members.select(*_PIECE, F.struct(*group).alias("taker"))
+    return (
+        entries.unionByName(takers, allowMissingColumns=True)
+        .repartition(n_tasks, "dataset_id")
+        .groupBy(*_PIECE)
+        .agg(F.expr("collect_list(entry) AS entries"), F.expr("collect_list(taker) AS takers"))
+        .selectExpr(*_PIECE, "entries", "inline(takers)")
+        .selectExpr(*_PIECE, *group, "inline(entries)")
+    )
+
+
 class TermPyramid:
     """Counts terms of `dataset_id, x, y, text` in rectangles that each name their dataset."""
 
@@ -192,14 +213,41 @@ class TermPyramid:
 
     def shares(self, members: DataFrame, group: Sequence[str]) -> DataFrame:
         """The `term` and `term_count` that each piece of `members` brings to its group."""
+        return reduce(DataFrame.unionByName, self._shares_in_parts(members, group))
+
+    def _shares_in_parts(self, members: DataFrame, group: Sequence[str]) -> list[DataFrame]:
+        """`shares`, as tables that have no dataset in common and are each partitioned to suit."""
         members, n_members = materialize_counted(members.select(*_PIECE, *group))
         bags, sizes = self._bags(members, n_members)
         if fits_broadcast(n_members):
             # A term then has a bounded number of shares, and can be added up where they are made.
-            return bags.repartition("dataset_id", "term").join(F.broadcast(members), list(_PIECE))
-        return salted_join(bags, members.hint("merge"), _PIECE, ["term"], key_counts=sizes)
+            return [bags.repartition("dataset_id", "term").join(F.broadcast(members), list(_PIECE))]
+
+        takers = members.groupBy(*_PIECE).agg(F.expr("count(*) AS n_takers"))
+        by_dataset = takers.join(sizes, list(_PIECE)).groupBy("dataset_id")
+        loads, load = materialize_counted(by_dataset.agg(F.expr("sum(count * n_takers) n")), "n")
+        heavy = loads.where(f"n > {DATASET_LOAD}").selectExpr("dataset_id", "true AS is_heavy")
+        n_tasks = max(task_count(members.sparkSession), 4 * load // DATASET_LOAD)
+        if not (n_heavy := heavy.count()):
+            return [_shares_by_dataset(bags, members, group, n_tasks)]
+
+        def split(rows: DataFrame) -> list[DataFrame]:
+            marked = lookup_join(rows, heavy, n_heavy, ["dataset_id"], ["x", "y"], "left")
+            tests = "is_heavy IS NULL", "is_heavy"
+            return [marked.where(test).drop("is_heavy") for test in tests]
+
+        (light_bags, heavy_bags), (light_members, heavy_members) = split(bags), split(members)
+        n_tasks = max(1, min(n_tasks, loads.count() - n_heavy))
+        heavy_members = heavy_members.hint("merge")
+        return [
+            _shares_by_dataset(light_bags, light_members, group, n_tasks),
+            salted_join(heavy_bags, heavy_members, _PIECE, ["term"], key_counts=sizes),
+        ]
 
     def term_counts(self, members: DataFrame, group: Sequence[str]) -> DataFrame:
         """Count terms per group, where `members` has the `pieces` of every group of one dataset."""
-        by_term = self.shares(members, group).groupBy("dataset_id", *group, "term")
-        return by_term.agg(F.sum("term_count").alias("term_count")).drop("dataset_id")
+        counts = (
+            part.groupBy("dataset_id", *group, "term").agg(F.sum("term_count").alias("term_count"))
+            for part in self._shares_in_parts(members, group)
+        )
+        return reduce(DataFrame.unionByName, counts).drop("dataset_id")

@@ -1,6 +1,7 @@
 """Term counts from tiles against counting document by document, on made-up points."""
 
 import random
+import re
 from collections import Counter
 from contextlib import nullcontext
 from unittest.mock import patch
@@ -66,3 +67,25 @@ def test_the_rows_that_a_rectangle_adds_grow_with_its_border_and_not_with_its_ar
     small, large = rows_of(totals)
     assert (small[2], large[2]) == (100**2, 400**2)
     assert large[1] < 5 * small[1] and large[1] < 3 * 4 * 400
+
+
+@pytest.mark.parametrize("most_load", [10, 100, 500_000])
+def test_light_datasets_are_added_up_without_shuffling_their_shares(spark, monkeypatch, most_load):
+    monkeypatch.setattr(term_pyramid, "DATASET_LOAD", most_load)
+    documents = spark.range(110).selectExpr(
+        "id div 100 AS dataset_id", "double(id % 7) AS x", "1D AS y", "'red red blue' AS text"
+    )
+    areas = [(number, number % 2, 0.0, 2.0, 9.0, 0.0) for number in range(4)]
+    with as_if_large(spark):
+        pyramid = TermPyramid(documents, Tokenizer())
+        pieces = pyramid.pieces(spark.createDataFrame(areas, RECTANGLE))
+        counts = pyramid.term_counts(pieces, ["id"])
+        found = sorted(counts.collect())
+    assert found == [
+        (number, term, n * (10 if number % 2 else 100))
+        for number in range(4)
+        for term, n in (("blue", 1), ("red", 2))
+    ]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    by_group = re.search(r"Exchange hashpartitioning\(dataset_id#\w+, id#", plan)
+    assert bool(by_group) == (most_load < 200)
