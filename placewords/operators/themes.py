@@ -9,13 +9,29 @@ from placewords.operators.components import lowest_reachable
 from placewords.operators.joins import salted_join
 from placewords.operators.lda import LdaSettings
 from placewords.operators.topics import fit_models, summarize_models
-from placewords.storage import materialize
+from placewords.session import task_count
+from placewords.storage import materialize, materialize_counted
 
 _DATED_TOPICS_TYPE = """array<struct<week_start: date, topic_id: int, n_docs: bigint,
     terms: array<string>, label: string, previous_topic_id: int, n_shared: int,
     since_week: date>>"""
 # A model's key is its cell times this number, plus the days from the year 1 to its week.
 _DAYS = 4_000_000
+# The subsets of this many sets can be sorted in a task's memory.
+_SETS_PER_TASK = 2000
+
+
+def _with_shared_terms(sets: DataFrame) -> DataFrame:
+    """Each set's `size`, and its `shared` terms, each with the `smallest` size that lists it."""
+    listed = sets.selectExpr("dataset_id", "first", "size(terms) AS size", "explode(terms) AS term")
+    term = ["dataset_id", "term"]
+    holders = listed.groupBy(term).agg(F.expr("count(*) AS count"), F.expr("min(size) AS smallest"))
+    shared = materialize(holders.where("count > 1"))
+    return (
+        salted_join(listed, shared, term, ["first"], key_counts=shared)
+        .groupBy("dataset_id", "first", "size")
+        .agg(F.expr("sort_array(collect_list(struct(term, smallest))) AS shared"))
+    )
 
 
 def _links(sets: DataFrame) -> DataFrame:
@@ -23,19 +39,30 @@ def _links(sets: DataFrame) -> DataFrame:
 
     Sets of sizes a and b do so if they have (a + b) / 3 terms in common. Each set is filed under
     all its subsets of such sizes, 120 for ten terms, and is linked with the smallest set filed
-    there. So no pairs are formed, however many sets are alike.
+    there. So no pairs are formed, however many sets are alike. Subsets that can link nothing are
+    not formed: those with a term that no other set has, or no set that is small enough.
     """
     sizes = sets.groupBy("dataset_id").agg(
         F.expr("collect_set(size(terms)) AS sizes"), F.expr("count(*) AS count")
     )
-    subsets = """transform(
-        filter(sequence(1, shiftleft(1, size(terms)) - 1), mask -> exists(
-            sizes, size -> bit_count(mask) = (size(terms) + size + 2) div 3)),
-        mask -> filter(terms, (term, i) -> getbit(mask, i) = 1))"""
+    needed = """array_distinct(transform(
+        filter(sizes, other -> other <= 2 * size AND size <= 2 * other),
+        other -> (size + other + 2) div 3))"""
+    usable = "filter(shared, entry -> size + entry.smallest <= 3 * n_common).term"
+    candidates, n_candidates = materialize_counted(
+        salted_join(_with_shared_terms(sets), sizes, ["dataset_id"], ["first"], key_counts=sizes)
+        .selectExpr("*", f"explode({needed}) AS n_common")
+        .selectExpr("dataset_id", "first", "size", "n_common", f"{usable} AS terms")
+        .where("size(terms) >= n_common")
+    )
+    # A set is far more work than its few bytes suggest.
+    n_tasks = max(task_count(sets.sparkSession), n_candidates // _SETS_PER_TASK)
+    common = "filter(terms, (term, i) -> getbit(mask, i) = 1) AS common"
     filed = materialize(
-        salted_join(sets, sizes, ["dataset_id"], ["first"], key_counts=sizes).selectExpr(
-            "dataset_id", "first", "size(terms) AS size", f"explode({subsets}) AS common"
-        )
+        candidates.repartition(n_tasks, "first")
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(terms)) - 1)) AS mask")
+        .where("bit_count(mask) = n_common")
+        .selectExpr("dataset_id", "first", "size", common)
     )
     subset = ["dataset_id", "common"]
     hubs = materialize(

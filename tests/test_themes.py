@@ -3,7 +3,7 @@
 import random
 from unittest.mock import Mock
 
-from placewords.operators import components
+from placewords.operators import components, themes
 from placewords.operators.themes import theme_catalog
 from placewords.sources.tables import SCHEMAS
 from tests.helpers import rows_of
@@ -35,3 +35,16 @@ def test_a_shuffled_chain_of_a_thousand_topics_takes_few_rounds(spark, monkeypat
     catalog = theme_catalog(spark.createDataFrame(models, SCHEMAS["saved_models"]))
     assert rows_of(catalog, "theme_model_id", "n_topics") == [(0, 1000)] * 1000
     assert step.call_count / 2 < 20
+
+
+def test_only_subsets_that_can_link_two_topics_are_filed(spark, monkeypatch):
+    monkeypatch.setattr(themes, "materialize", stored := Mock(wraps=themes.materialize))
+    topics = [list("abcdefghij"), list("abcdefgxyz"), list("klmnopqrst"), ["a"]]
+    models = [
+        (model_id, 1, 0.0, 1.0, 1.0, 0.0, terms, [(0, [0.1] * len(terms))])
+        for model_id, terms in enumerate(topics)
+    ]
+    catalog = theme_catalog(spark.createDataFrame(models, SCHEMAS["saved_models"]))
+    assert rows_of(catalog, "model_id", "theme_model_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
+    filed = next(rows for (rows,), _ in stored.call_args_list if "common" in rows.columns)
+    assert rows_of(filed, "array_join(common, '')") == [("a",), ("abcdefg",), ("abcdefg",)]
