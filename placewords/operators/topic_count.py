@@ -46,7 +46,8 @@ def choose_topic_count(
     perplexity is recommended, or the smallest `k` where a cell has nothing to score.
     """
     is_held_out = f"{draw('held out', settings.seed, 100)} < {held_out_percent}"
-    training = lda.sharded(tokenized.where(f"NOT {is_held_out}"), "cell_id")
+    cells = lda.grouped(tokenized.where(f"NOT {is_held_out}"), "cell_id", settings)
+    training = lda.with_vocabularies(cells, settings.vocabulary_size)
     # The halves are drawn per shard, so these shards must not depend on the cluster.
     held_out = ShardedCorpus.of(tokenized.where(is_held_out), "cell_id", lda.SHARD_TERMS, growth=1)
     candidates = sorted(set(candidates))

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from placewords.operators import lda, lda_shards, shards, topics
+from placewords.operators.topic_count import choose_topic_count
 from tests.planted import planted_texts
 from tests.test_lda import FEW_STEPS, TWO_TOPICS, tokenized
 
@@ -57,3 +58,10 @@ def test_refits_count_the_terms_once_and_keep_off_the_driver(cells, monkeypatch)
     monkeypatch.setattr(lda, "counts_of_terms", counting := Mock(wraps=lda.counts_of_terms))
     assert sorted(topics.topic_stability(cells, FEW_STEPS, n_refits=1).collect()) == expected
     assert counting.call_count == 1 and not through_driver.called
+
+
+def test_candidate_topic_counts_keep_off_the_driver(cells, monkeypatch):
+    through_driver = as_if_crowded(monkeypatch)
+    scores = choose_topic_count(cells, [1, 2], FEW_STEPS).collect()
+    assert {row.k for row in scores if row.recommended and row.cell_id < 3} == {2}
+    assert not through_driver.called
