@@ -56,7 +56,7 @@ class OnlineTopics(StreamingJob):
         return tokenized.select("cell_id", "doc_id", "terms")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        corpus = lda.sharded(batch, "cell_id")
+        corpus = lda.grouped(batch, "cell_id", self.settings)
         is_touched = _among_cells(corpus.groups)
         history = self.term_totals.read(before=batch_id, where=is_touched)
         before = history.withColumnRenamed("term_count", "before")

@@ -5,8 +5,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from placewords import Tokenizer
 from placewords.operators import lda, lda_shards, shards, topics
 from placewords.operators.topic_count import choose_topic_count
+from placewords.queries.defaults import map_grid
+from placewords.streaming.topics import OnlineTopics
 from tests.planted import planted_texts
 from tests.test_lda import FEW_STEPS, TWO_TOPICS, tokenized
 
@@ -65,3 +68,15 @@ def test_candidate_topic_counts_keep_off_the_driver(cells, monkeypatch):
     scores = choose_topic_count(cells, [1, 2], FEW_STEPS).collect()
     assert {row.k for row in scores if row.recommended and row.cell_id < 3} == {2}
     assert not through_driver.called
+
+
+def test_online_models_carry_on_alike_and_off_the_driver(spark, cells, tmp_path, monkeypatch):
+    def after_two_batches(name: str) -> list:
+        job = OnlineTopics(spark, str(tmp_path / name), map_grid(25), Tokenizer(), FEW_STEPS)
+        for batch_id in range(2):
+            job.save(cells.where(f"doc_id div 2 % 2 = {batch_id}"), batch_id)
+        return sorted(job.models.read().collect())
+
+    expected = after_two_batches("whole")
+    through_driver = as_if_crowded(monkeypatch)
+    assert after_two_batches("crowded") == expected and not through_driver.called
