@@ -80,3 +80,10 @@ def test_online_models_carry_on_alike_and_off_the_driver(spark, cells, tmp_path,
     expected = after_two_batches("whole")
     through_driver = as_if_crowded(monkeypatch)
     assert after_two_batches("crowded") == expected and not through_driver.called
+
+
+def test_documents_of_crowded_cells_cluster_alike_without_a_job_per_step(cells, monkeypatch):
+    expected = sorted(topics.cluster_documents(cells, FEW_STEPS).collect())
+    through_driver = as_if_crowded(monkeypatch)
+    assert sorted(topics.cluster_documents(cells, FEW_STEPS).collect()) == expected
+    assert not through_driver.called
