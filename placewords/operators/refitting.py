@@ -70,7 +70,8 @@ def refit_models(models: DataFrame, documents: DataFrame, settings: TopicSetting
         )
     )
     areas = wanted.select("model_id", "dataset_id", *BOUNDS)
-    corpus = lda.sharded(terms_in_rectangles(documents, areas, settings.tokenizer), "model_id")
+    members = terms_in_rectangles(documents, areas, settings.tokenizer)
+    corpus = lda.grouped(members, "model_id", settings.model)
     refitted = (
         lda.fit(corpus, settings.model, topic_counts=wanted)
         .join(wanted.select("model_id", "old_topics"), "model_id")
