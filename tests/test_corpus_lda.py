@@ -1,6 +1,7 @@
 """One model for a whole corpus, fitted where the documents lie."""
 
 import pickle
+import re
 import subprocess
 import sys
 from dataclasses import replace
@@ -9,7 +10,8 @@ from unittest import mock
 import numpy as np
 
 from placewords.operators import corpus_lda, lda, lda_shards, shards
-from placewords.operators.topics import CorpusModel
+from placewords.operators.topics import CorpusModel, cell_topic_shares
+from tests.helpers import plan_of, rows_of
 from tests.planted import planted_texts, theme_of
 
 # Every step is a Spark job, so these tests take few of them.
@@ -66,3 +68,18 @@ def test_an_empty_corpus_has_no_topics_and_no_categories(spark):
     model = CorpusModel(documents_of(spark, []), FEW_STEPS)
     assert model.topics().collect() == model.categories().collect() == []
     assert set(model.categories().columns) == {"doc_id", "topic_id", "share", "terms", "label"}
+
+
+def test_cells_get_their_shares_without_a_join_of_the_documents(spark, capsys):
+    documents = documents_of(spark, planted_texts(0, 200)).selectExpr("*", "doc_id % 2 AS cell_id")
+    shares = cell_topic_shares(documents, FEW_STEPS)
+    assert re.findall(r"Left keys \[1\]: \[(\w+)", plan_of(shares, capsys)) == ["topic_id"]
+    main = rows_of(shares.where("share > 0.9"), "cell_id", "n_docs", "left(label, 4)")
+    assert main == [(0, 100, "c0t0"), (1, 100, "c0t1")]
+
+
+def test_an_empty_corpus_still_has_the_columns_to_keep(spark):
+    documents = documents_of(spark, []).selectExpr("*", "doc_id AS cell_id")
+    mixes = corpus_lda.infer(documents, None, keep=["cell_id"])
+    assert mixes.dtypes[2:] == [("cell_id", "bigint")]
+    assert mixes.collect() == []
