@@ -3,9 +3,11 @@
 import random
 from collections import Counter, defaultdict
 from itertools import count, product
+from unittest.mock import patch
 
+from placewords.operators import spreading
 from placewords.operators.spreading import spread_categories
-from tests.helpers import as_if_large, rows_of
+from tests.helpers import as_if_large, plan_of, rows_of
 
 
 def spread_directly(visits: list[tuple], known: dict[str, int]) -> dict[str, tuple]:
@@ -38,3 +40,16 @@ def test_votes_spread_hop_by_hop_as_if_every_pair_were_counted(spark):
         rows = rows_of(spread)
     assert rows == sorted((url, *own) for url, own in spread_directly(visits, known).items())
     assert {row[1] for row in rows} >= {None, 0, 1, 2, 3}
+
+
+def test_neither_voters_nor_ballots_pass_through_the_driver(spark, capsys):
+    visits = [(0, "page"), (0, "image"), (1, "image"), (1, "video")]
+    with patch.object(spreading, "materialize", wraps=spreading.materialize) as materialize:
+        spread = spread_categories(
+            spark.createDataFrame(visits, "record_id long, url string"),
+            spark.createDataFrame([("page", 7)], "url string, topic_id int"),
+        )
+    plans = "".join(plan_of(call.args[0], capsys) for call in materialize.call_args_list)
+    assert "Join" in plans and "BroadcastExchange" not in plans
+    found = rows_of(spread, "hops", "url", "topic_id")
+    assert found == [(0, "page", 7), (1, "image", 7), (2, "video", 7)]
